@@ -1,0 +1,19 @@
+"""Plain SQL definitions of the analyses.
+
+An analysis with an exact answer has a ``.sql`` file beside its module. The file states the answer
+in DuckDB's dialect as directly as possible, with no regard for scale, and the tests hold the Spark
+plan to it.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def definition_sql(query: Callable) -> str | None:
+    """The SQL that defines a ``*_query`` function's result, or None if the result is not exact."""
+    name = query.__name__.removesuffix("_query")
+    path = Path(inspect.getfile(query)).with_name(f"{name}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None

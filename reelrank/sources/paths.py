@@ -1,0 +1,64 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class StoragePath:
+    """A path on local disk, HDFS or an object store, reached with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def entries(self) -> list[str]:
+        """The sorted names of what is in this folder; none if it does not exist."""
+        if not self._files.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def read_file(self, name: str) -> str:
+        """The content of a small UTF-8 file in this folder."""
+        stream = self._files.open(self._hadoop_path(self._location, name))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def new_file(self, name: str, text: str) -> OwnPath:
+        """Make a new small file appear whole, by writing it under a hidden name and renaming it."""
+        draft = self._hadoop_path(self._location, f"_{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        final = OwnPath(self._spark, f"{self.path}/{name}")
+        if self._files.exists(final._location) or not self._files.rename(draft, final._location):
+            raise FileExistsError(f"{final.path} was created by another writer")
+        return final
+
+    def new_folder(self, label: str) -> OwnPath:
+        """Create an empty subfolder with a name that nothing else uses."""
+        folder = OwnPath(self._spark, f"{self.path}/{label}-{uuid4().hex}")
+        self._files.mkdirs(folder._location)
+        return folder
+
+
+class OwnPath(StoragePath):
+    """A file or folder that this run has created, the only kind that the library ever removes."""
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._files.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove it when the application ends."""
+        self._files.deleteOnExit(self._location)

@@ -1,0 +1,147 @@
+"""Parquet tables that change in one step or not at all.
+
+Spark's ``overwrite`` mode deletes a table before it writes the new one, so a failed job, or a job
+that reads the table it replaces, loses data. Here every write goes to a new folder, and a small
+numbered JSON file, created last, lists the folders that now make up the table::
+
+    <table>/versions/0000000003.json
+    <table>/data/rows-<random>/[_part=<name>/]*.parquet
+
+A table has one writer at a time and any number of readers.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelrank.sources.paths import OwnPath, StoragePath
+
+WHOLE = "whole"
+# A writer keeps the files that it has superseded for this many commits, for slow readers.
+KEPT_VERSIONS = 20
+_PART_COLUMN = "_part"
+
+
+class Batch(NamedTuple):
+    """Identifies a change so that it is applied once. Numbers rise within one source."""
+
+    source: str
+    number: int = 0
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    schema: dict | None = None
+    parts: dict[str, str] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+
+class SavedTable:
+    """A table under ``path``, made of named parts that can be replaced separately."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._versions = StoragePath(spark, f"{path}/versions")
+        self._data = StoragePath(spark, f"{path}/data")
+        self._last_used: dict[OwnPath, int] = {}
+
+    def version(self) -> int:
+        """The number of commits so far. A write that stopped halfway does not count."""
+        return self._current().number
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.version() > 0
+
+    def parts(self) -> list[str]:
+        """The names of the current parts."""
+        return list(self._current().parts)
+
+    def last_batch(self, source: str) -> int | None:
+        """The number of the last batch committed from ``source``, if any."""
+        return self._current().batches.get(source)
+
+    def has(self, batch: Batch) -> bool:
+        """Whether ``batch`` has been committed."""
+        last = self.last_batch(batch.source)
+        return last is not None and last >= batch.number
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or only those of the named parts."""
+        current = self._current()
+        if current.schema is None:
+            raise FileNotFoundError(f"no table has been saved at {self.path}")
+        schema = StructType.fromJson(current.schema)
+        names = current.parts.keys() if parts is None else current.parts.keys() & set(parts)
+        if not names:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        folders = [f"{self._data.path}/{current.parts[name]}" for name in sorted(names)]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def replace(
+        self, rows: DataFrame, part: str | Column = WHOLE, batch: Batch | None = None
+    ) -> SavedTable:
+        """Make ``rows`` the whole table. They may be derived from the table itself.
+
+        ``part`` is the name of the single part, or an expression that names each row's part in
+        letters, digits and dashes.
+        """
+        current = self._current()
+        self._commit(current, rows.schema, self._write(rows, part), batch)
+        return self
+
+    def put(self, rows: DataFrame, part: str | Column, batch: Batch | None = None) -> SavedTable:
+        """Add or replace the parts that ``rows`` fall into, and keep all other parts."""
+        current = self._current()
+        self._commit(current, rows.schema, current.parts | self._write(rows, part), batch)
+        return self
+
+    def _current(self) -> _Version:
+        names = [name for name in self._versions.entries() if name.endswith(".json")]
+        return _Version(**json.loads(self._versions.read_file(names[-1]))) if names else _Version()
+
+    def _write(self, rows: DataFrame, part: str | Column) -> dict[str, str]:
+        """Write to a new folder and return where each part went, relative to the data folder."""
+        folder = self._data.new_folder("rows")
+        self._last_used[folder] = 0
+        if isinstance(part, str):
+            rows.write.parquet(folder.path, mode="append")
+            return {part: folder.name}
+        rows.withColumn(_PART_COLUMN, part).write.parquet(
+            folder.path, mode="append", partitionBy=_PART_COLUMN
+        )
+        prefix = f"{_PART_COLUMN}="
+        return {
+            entry.removeprefix(prefix): f"{folder.name}/{entry}"
+            for entry in folder.entries()
+            if entry.startswith(prefix)
+        }
+
+    def _commit(
+        self, base: _Version, schema: StructType, parts: dict[str, str], batch: Batch | None
+    ) -> None:
+        batches = base.batches | ({batch.source: batch.number} if batch else {})
+        version = _Version(base.number + 1, schema.jsonValue(), parts, batches)
+        record = self._versions.new_file(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._last_used[record] = version.number
+        self._drop_superseded(version)
+
+    def _drop_superseded(self, version: _Version) -> None:
+        """Remove what this object has written and no recent version uses."""
+        live = {path.partition("/")[0] for path in version.parts.values()}
+        for written, last_used in list(self._last_used.items()):
+            if written.name in live:
+                self._last_used[written] = version.number
+            elif version.number - last_used > KEPT_VERSIONS:
+                written.remove()
+                del self._last_used[written]

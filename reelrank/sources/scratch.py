@@ -1,0 +1,63 @@
+"""Intermediate results that are computed once and survive the loss of an executor.
+
+They live under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from reelrank.sources.paths import StoragePath
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The application's folder on shared storage. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelrank-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that lasts as long as the application."""
+    folder = StoragePath(spark, shared_folder(spark)).new_folder(label)
+    folder.remove_on_exit()
+    return folder.path
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``rows`` and take whole-table aggregates of them in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    return checkpoint(observed), observation.get
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into a scratch Parquet table.
+
+    This costs a little more than a checkpoint, but later scans read only the columns they need, and
+    Spark knows the table's true size when it chooses a join strategy.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def pin_list(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Compute a short list, such as a top-k, once and embed it in the plans that use it."""
+    table = rows.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        raise ValueError(f"expected a list of at most {max_rows} rows")
+    return rows.sparkSession.createDataFrame(table, rows.schema)

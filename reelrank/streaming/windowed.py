@@ -1,0 +1,130 @@
+"""Reports per time window, republished whenever new events change a window."""
+
+from __future__ import annotations
+
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from reelrank.functions.calendar import HOUR, floor_to
+from reelrank.operators.aggregates import activity, sums
+from reelrank.operators.merging import clustered_by_part, merge_into_parts
+from reelrank.plans.recall.hot import hot_lists
+from reelrank.sources.saved_table import SavedTable
+from reelrank.streaming.feed import StreamJob, first_deliveries, on_clock
+
+# An event is timely if it is received at most this many seconds after it happened.
+MAX_DELAY = 2 * HOUR
+
+
+class WindowedReport(StreamJob):
+    """Totals per one-hour window and movie in the stream, and a report on each changed window.
+
+    Update mode emits a movie's totals as soon as they change, so an open window is published
+    without waiting for the watermark. A report needs all movies of its window, so the totals are
+    also saved, parted by hour. Both writes replace rows and are safe to repeat.
+    """
+
+    period = "hour_start"
+    slide = HOUR
+
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        self._totals = SavedTable(self.spark, f"{self.folder}/totals")
+        self._reports = SavedTable(self.spark, f"{self.folder}/report")
+
+    def result(self) -> DataFrame:
+        return self._reports.read()
+
+    @abstractmethod
+    def _measure(self, feed: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows to count, with a watermarked ``clock``, and the aggregates to take of them."""
+
+    @abstractmethod
+    def _report(self, totals: DataFrame) -> DataFrame:
+        """The report on whole windows of per-movie totals."""
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        rows, measures = self._measure(stream)
+        window = F.window("clock", f"{HOUR} seconds", f"{self.slide} seconds")
+        totals = (
+            rows.groupBy(window, "movie_id")
+            .agg(*measures)
+            .withColumn(self.period, F.unix_seconds("window.start"))
+            .drop("window")
+        )
+        return totals.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        hour = floor_to(self.period, HOUR).cast("string")
+        touched = merge_into_parts(self._totals, changed, hour, self._overlay)
+        if touched or not self._reports.exists():
+            report = self._report(self._totals.read(touched))
+            self._reports.put(clustered_by_part(report, hour), hour)
+
+    def _overlay(self, saved: DataFrame, changed: DataFrame) -> DataFrame:
+        return saved.join(changed, [self.period, "movie_id"], "left_anti").unionByName(changed)
+
+
+class HourlyHotLists(WindowedReport):
+    """The hot list of each clock hour: ``hour_start, movie_id, place, hot_score``.
+
+    Only timely events count. That is decided from the event's own two times, not by the watermark,
+    so the lists do not depend on how the feed is cut into batches.
+    """
+
+    def _measure(self, feed: DataFrame) -> tuple[DataFrame, list[Column]]:
+        timely = feed.where(_delay().between(0, MAX_DELAY))
+        return first_deliveries(on_clock(timely, "ts", MAX_DELAY + self.max_disorder)), activity()
+
+    def _report(self, totals: DataFrame) -> DataFrame:
+        return hot_lists(totals.join(self.movies, "movie_id", "left_semi"), self.period)
+
+
+class SlidingHotLists(HourlyHotLists):
+    """The hot list of the sixty minutes from each quarter of an hour, by ``window_start``."""
+
+    period = "window_start"
+    slide = HOUR // 4
+
+
+class FeedHealth(WindowedReport):
+    """The feed's defects per hour of receipt.
+
+    Publishes ``hour_start, delivery_count, event_count, late_count, early_count, no_time_count,
+    unknown_count, max_delay``. All but the first count take each event once.
+    """
+
+    def _measure(self, feed: DataFrame) -> tuple[DataFrame, list[Column]]:
+        deliveries = on_clock(feed, "received_ts", self.max_disorder)
+        rows = deliveries.withColumn("is_event", F.lit(False)).unionByName(
+            first_deliveries(deliveries).withColumn("is_event", F.lit(True))
+        )
+        is_event = F.col("is_event")
+        return rows, [
+            F.count_if(~is_event).alias("delivery_count"),
+            F.count_if(is_event).alias("event_count"),
+            F.count_if(is_event & (_delay() > MAX_DELAY)).alias("late_count"),
+            F.count_if(is_event & (_delay() < 0)).alias("early_count"),
+            F.count_if(is_event & F.col("ts").isNull()).alias("no_time_count"),
+            F.max(_delay()).alias("max_delay"),
+        ]
+
+    def _report(self, totals: DataFrame) -> DataFrame:
+        known = self.movies.select("movie_id", F.lit(True).alias("known"))
+        return (
+            totals.join(known, "movie_id", "left")
+            .withColumn("unknown_count", F.when(F.col("known"), 0).otherwise(F.col("event_count")))
+            .groupBy(self.period)
+            .agg(
+                *sums("delivery_count", "event_count", "late_count", "early_count"),
+                *sums("no_time_count", "unknown_count"),
+                F.max("max_delay").alias("max_delay"),
+            )
+        )
+
+
+def _delay() -> Column:
+    return F.col("received_ts") - F.col("ts")
