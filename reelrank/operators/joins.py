@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.frequency import hot_values
+from reelrank.sources.scratch import checkpoint
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -17,18 +18,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    derived: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key: inner, left, left_semi or left_anti.
 
     A small lookup is broadcast. Otherwise a sample of ``rows`` finds the hot keys. Their lookup
     rows, a bounded number, are broadcast, so the rows of a hot key are joined where they lie and
-    never meet in one task. Only the long tail is shuffled. ``rows`` is then read more than once,
-    so it should be a scan or a checkpoint.
+    never meet in one task. Only the long tail is shuffled. That reads ``rows`` more than once, so
+    they are checkpointed first if they are ``derived`` at some cost rather than scanned.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if derived:
+        rows = checkpoint(rows)
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
     hot = hot_values(rows, key)
     if not hot:

@@ -15,7 +15,7 @@ from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.plans.recall.quality import quality_candidates
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, weekly_top_by_genre
-from reelrank.sources.scratch import checkpoint, materialize, pin_list
+from reelrank.sources.scratch import materialize, pin_list
 from reelrank.sources.tables import read_ratings_and_movies
 
 PER_USER = 10
@@ -59,8 +59,9 @@ def user_genre_candidates(
         )
         .dropna(subset="stars")
     )
-    favourites = checkpoint(top_k_per_group(tastes, "user_id", best_first("stars", "genre"), 1))
-    offers = join_lookup(_first_unseen(favourites, per_user), lists, ["genre", "list_place"])
+    favourites = top_k_per_group(tastes, "user_id", best_first("stars", "genre"), 1)
+    unseen = _first_unseen(favourites, per_user).drop("stars")
+    offers = join_lookup(unseen, lists, ["genre", "list_place"], derived=True)
     return offers.select("user_id", "movie_id", "place", "genre", "week_rating")
 
 
