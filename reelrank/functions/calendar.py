@@ -25,17 +25,22 @@ def floor_to(ts: ColumnOrName, seconds: int) -> Column:
     return column(ts) - F.pmod(column(ts), F.lit(seconds))
 
 
+def local_seconds(ts: ColumnOrName, zone: str = UTC) -> Column:
+    """The epoch second at which a UTC clock shows what a clock in ``zone`` shows at ``ts``."""
+    if zone == UTC:
+        return column(ts)
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(ts), zone))
+
+
 def local_time(ts: ColumnOrName, zone: str = UTC) -> Column:
     """The wall-clock time in ``zone``, as a timestamp without a time zone."""
-    in_utc = F.timestamp_add("SECOND", column(ts), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return in_utc if zone == UTC else F.convert_timezone(F.lit(UTC), F.lit(zone), in_utc)
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return epoch + local_seconds(ts, zone).cast("interval second")
 
 
 def event_date(ts: ColumnOrName, zone: str = UTC) -> Column:
     """The calendar date in ``zone``."""
-    if zone == UTC:
-        return F.date_from_unix_date(F.floor(column(ts) / DAY).cast("int"))
-    return local_time(ts, zone).cast("date")
+    return F.date_from_unix_date(F.floor(local_seconds(ts, zone) / DAY).cast("int"))
 
 
 def day_key(day: ColumnOrName) -> Column:

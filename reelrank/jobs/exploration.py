@@ -19,6 +19,7 @@ from reelrank.functions.calendar import UTC
 from reelrank.operators.aggregates import explode_genres, rating_sums
 from reelrank.operators.joins import join_movies
 from reelrank.operators.periods import filter_date_range
+from reelrank.operators.shuffling import use_all_cores
 from reelrank.plans.profile.facts import with_calendar
 from reelrank.plans.profile.genres import with_shares
 from reelrank.plans.profile.inputs import PREVIEW_ROWS, input_previews
@@ -87,7 +88,7 @@ def build_stages(
     the stage before it. A half-written stage has no commit, so it is built again.
     """
     steps: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "joined": partial(join_movies, movies=movies),
+        "joined": lambda rows: join_movies(use_all_cores(rows), movies),
         "dated": partial(add_dates, zone=zone),
         "by_genre": explode_genres,
     }
@@ -156,7 +157,7 @@ def save_dated_ratings(
     ratings: DataFrame, movies: DataFrame, path: str, *, zone: str = UTC
 ) -> SavedTable:
     """Save the ``dated`` form of the ratings in one step, replacing any earlier table."""
-    dated = add_dates(join_movies(ratings, movies), zone)
+    dated = add_dates(join_movies(use_all_cores(ratings), movies), zone)
     return SavedTable(ratings.sparkSession, path).replace(dated)
 
 

@@ -163,28 +163,34 @@ def catch_up(
     return table.read()
 
 
+def update_current_ratings(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Bring the current ratings at ``path`` up to date with a data folder's log and feed."""
+    batches = daily_batches(read_table(spark, data_dir, "rating_feed"))
+    return catch_up(CurrentRatings(spark, path), read_table(spark, data_dir, "ratings"), batches)
+
+
+def update_catalogue(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Bring the catalogue at ``path`` up to date with a data folder's edits, in three batches."""
+    batches = edit_batches(read_table(spark, data_dir, "movie_edits"), 3)
+    return catch_up(Catalogue(spark, path), read_table(spark, data_dir, "movies"), batches)
+
+
+def update_daily_totals(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Bring the daily totals at ``path`` up to date with a data folder's log and feed."""
+    batches = daily_batches(read_table(spark, data_dir, "rating_feed"))
+    return catch_up(DailyTotals(spark, path), read_table(spark, data_dir, "ratings"), batches)
+
+
 def current_ratings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie, after merging the feed day by day."""
-    return catch_up(
-        CurrentRatings(spark, scratch_folder(spark, "current-ratings")),
-        read_table(spark, data_dir, "ratings"),
-        daily_batches(read_table(spark, data_dir, "rating_feed")),
-    )
+    return update_current_ratings(spark, data_dir, scratch_folder(spark, "current-ratings"))
 
 
 def edited_catalogue_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue after its edits have been applied in three batches."""
-    return catch_up(
-        Catalogue(spark, scratch_folder(spark, "catalogue")),
-        read_table(spark, data_dir, "movies"),
-        edit_batches(read_table(spark, data_dir, "movie_edits"), 3),
-    )
+    """The catalogue after its edits have been applied batch by batch."""
+    return update_catalogue(spark, data_dir, scratch_folder(spark, "catalogue"))
 
 
 def daily_totals_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating totals per date and movie, after merging the feed day by day."""
-    return catch_up(
-        DailyTotals(spark, scratch_folder(spark, "daily-totals")),
-        read_table(spark, data_dir, "ratings"),
-        daily_batches(read_table(spark, data_dir, "rating_feed")),
-    )
+    return update_daily_totals(spark, data_dir, scratch_folder(spark, "daily-totals"))

@@ -36,7 +36,8 @@ def frequent_values(
             F.count("*").alias("row_count"),
         )
     )
-    merged = sketches.agg(
+    # The constant key keeps empty partitions from emitting an empty sketch, which Spark rejects.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("row_count").alias("total_rows"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import HOUR, UTC, day_start, event_date
+from reelrank.operators.joins import fits_broadcast, of_known_movies
 
 WEEK_DAYS = 7
 
@@ -37,10 +38,10 @@ def filter_before(rows: DataFrame, days: Sequence[date], zone: str = UTC) -> Dat
     return rows.where(F.col("ts") < day_start(min(days), zone)) if days else rows.limit(0)
 
 
-def distinct_days(rows: DataFrame, zone: str = UTC) -> DataFrame:
-    """The dates that have rows, as ``rating_date``. The calendar bounds their number."""
-    dated = rows.where(F.col("ts").isNotNull())
-    return dated.select(event_date("ts", zone).alias("rating_date")).distinct()
+def distinct_days(rows: DataFrame, zone: str = UTC) -> list[date]:
+    """The dates that have rows, latest first. The calendar bounds their number."""
+    days = rows.where(F.col("ts").isNotNull()).select(event_date("ts", zone)).distinct()
+    return sorted(days.toArrow()[0].to_pylist(), reverse=True)
 
 
 def latest_days(
@@ -48,24 +49,24 @@ def latest_days(
 ) -> list[date]:
     """The latest ``count`` dates that have rows, latest first; gaps between them are skipped.
 
-    With ``movies``, only the rows of those movies count. The whole log is never joined for that:
-    its dates are listed from ``ts`` alone, and only the latest ones are checked against the
-    catalogue, going further back while too few pass.
+    With ``movies``, only the rows of those movies count. The log is never shuffled for that. If the
+    catalogue is too large to broadcast, the dates are listed from ``ts`` alone and only the latest
+    are checked against it, going further back while too few pass.
     """
-    unchecked = _collect_latest_first(distinct_days(rows, zone))
     if movies is None:
-        return unchecked[:count]
+        return distinct_days(rows, zone)[:count]
+    if fits_broadcast(movies.select("movie_id")):
+        return distinct_days(of_known_movies(rows, movies), zone)[:count]
     found: list[date] = []
-    step = 2 * count
+    unchecked, step = distinct_days(rows, zone), 2 * count
     while unchecked and len(found) < count:
         probed, unchecked = unchecked[:step], unchecked[step:]
-        rated = (
+        one_per_day = (
             filter_date_range(rows, probed[-1], probed[0], zone)
-            .select("movie_id", event_date("ts", zone).alias("rating_date"))
-            .distinct()
+            .groupBy("movie_id", event_date("ts", zone))
+            .agg(F.min("ts").alias("ts"))
         )
-        known = rated.join(movies, "movie_id", "left_semi")
-        found += _collect_latest_first(known.select("rating_date").distinct())
+        found += distinct_days(one_per_day.join(movies, "movie_id", "left_semi"), zone)
         step *= 8
     return found[:count]
 
@@ -79,7 +80,3 @@ def spread_over_weeks(daily: DataFrame, days: DataFrame, length: int = WEEK_DAYS
     onwards = Window.orderBy("rating_date").rowsBetween(0, length - 1)
     weeks = days.select("rating_date", F.collect_list("rating_date").over(onwards).alias("as_of"))
     return daily.join(F.broadcast(weeks), "rating_date").withColumn("as_of", F.explode("as_of"))
-
-
-def _collect_latest_first(days: DataFrame) -> list[date]:
-    return sorted(days.agg(F.collect_list("rating_date")).first()[0], reverse=True)

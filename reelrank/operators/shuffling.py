@@ -1,4 +1,4 @@
-"""A repeatable random order for a table of any size."""
+"""Moving rows around: over all cores, or into a repeatable random order."""
 
 from __future__ import annotations
 
@@ -11,6 +11,17 @@ from reelrank.session import shuffle_partitions
 COPIES_PER_TASK = 10_000
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan that would leave most cores idle, ahead of heavy work on each row.
+
+    A large input has enough splits of its own and is returned as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if 2 * scanned.rdd.getNumPartitions() >= cores:
+        return scanned
+    return scanned.repartition(cores, *scanned.columns)
+
+
 def shuffle_rows(rows: DataFrame, seed: int, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Give every row a ``slot`` from 0 in a random order that depends only on the rows and seed.
 

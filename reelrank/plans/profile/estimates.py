@@ -23,12 +23,19 @@ QUANTILE_ACCURACY = 10_000
 
 
 def genre_audience(ratings: DataFrame, movies: DataFrame, *, zone: str = UTC) -> DataFrame:
-    """Distinct users per genre and year: ``genre, rating_year, user_estimate``."""
-    dated = ratings.where(F.col("ts").isNotNull())
+    """Distinct users per genre and year: ``genre, rating_year, user_estimate``.
+
+    Users are sketched per whole genre list, so it is the sketches that are exploded, not the log.
+    """
+    per_list = (
+        join_movies(ratings.where(F.col("ts").isNotNull()), movies.select("movie_id", "genres"))
+        .groupBy("genres", F.year(event_date("ts", zone)).alias("rating_year"))
+        .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+    )
     return (
-        explode_genres(join_movies(dated, movies.select("movie_id", "genres")))
-        .groupBy("genre", F.year(event_date("ts", zone)).alias("rating_year"))
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("user_estimate"))
+        explode_genres(per_list)
+        .groupBy("genre", "rating_year")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("user_estimate"))
     )
 
 

@@ -7,10 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.calendar import UTC, day_key, event_date, local_time, weekday_name
+from reelrank.functions.calendar import (
+    UTC,
+    day_key,
+    event_date,
+    local_seconds,
+    local_time,
+    weekday_name,
+)
 from reelrank.operators.aggregates import explode_genres
 from reelrank.operators.joins import join_movies
-from reelrank.operators.shuffling import shuffle_rows
+from reelrank.operators.shuffling import shuffle_rows, use_all_cores
 from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import read_ratings_and_movies, read_table
@@ -34,7 +41,7 @@ def as_facts(joined: DataFrame, zone: str = UTC, keep: Sequence[str] = ()) -> Da
 
 def rating_facts(ratings: DataFrame, movies: DataFrame, *, zone: str = UTC) -> DataFrame:
     """The fact table: one row per rating of a known movie and genre of that movie."""
-    return as_facts(join_movies(ratings, movies), zone)
+    return as_facts(join_movies(use_all_cores(ratings), movies), zone)
 
 
 def publish_facts(facts: DataFrame, path: str, view: str = FACTS_VIEW) -> DataFrame:
@@ -51,19 +58,19 @@ def publish_facts(facts: DataFrame, path: str, view: str = FACTS_VIEW) -> DataFr
 def local_calendar(ratings: DataFrame, zones: Sequence[str]) -> DataFrame:
     """Every rating's wall-clock time, date, date key and weekday in each zone, from one scan."""
     clocks = [
-        F.struct(F.lit(zone).alias("zone_name"), local_time("ts", zone).alias("clock"))
+        F.struct(F.lit(zone).alias("zone_name"), local_seconds("ts", zone).alias("clock"))
         for zone in zones
     ]
-    local_date = F.col("clock").cast("date")
-    return ratings.select("*", F.inline(F.array(*clocks))).select(
+    zoned = use_all_cores(ratings).select("*", F.inline(F.array(*clocks)))
+    return zoned.withColumn("local_date", event_date("clock")).select(
         "user_id",
         "movie_id",
         "ts",
         "zone_name",
-        F.col("clock").cast("string").alias("local_time"),
-        local_date.alias("local_date"),
-        day_key(local_date).alias("day_key"),
-        weekday_name(local_date).alias("weekday"),
+        local_time("clock").cast("string").alias("local_time"),
+        "local_date",
+        day_key("local_date").alias("day_key"),
+        weekday_name("local_date").alias("weekday"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.aggregates import explode_genres
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.operators.shuffling import use_all_cores
 from reelrank.plans.recall.quality import quality_candidates
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, weekly_top_by_genre
 from reelrank.sources.scratch import materialize, pin_list
@@ -51,7 +52,7 @@ def user_genre_candidates(
     places = lists.groupBy("movie_id").agg(_as_map("genre", "list_place").alias("places"))
     catalogue = materialize(movies.select("movie_id", "genres").join(places, "movie_id", "left"))
     tastes = (
-        explode_genres(join_lookup(ratings, catalogue, "movie_id"))
+        explode_genres(join_lookup(use_all_cores(ratings.drop("ts")), catalogue, "movie_id"))
         .groupBy("user_id", "genre")
         .agg(
             F.sum("rating").alias("stars"),

@@ -69,6 +69,13 @@ def movie_bad_share(
     )
 
 
+def candidate_verdicts(ratings: DataFrame, movies: DataFrame, *, k: int = WEEKLY_SIZE) -> DataFrame:
+    """The weekly list in order, with the :func:`movie_bad_share` that keeps or drops each movie."""
+    top = F.broadcast(pin_list(weekly_top(ratings, movies, k=k), k))
+    shares = movie_bad_share(ratings.join(top, "movie_id", "left_semi"), top)
+    return top.join(shares, "movie_id").orderBy("place")
+
+
 def quality_threshold_sweep(
     ratings: DataFrame,
     movies: DataFrame,
@@ -115,6 +122,11 @@ def movie_bad_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_bad_share(*read_ratings_and_movies(spark, data_dir))
 
 
+def candidate_verdicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly top 500 with the figures behind the quality filter's verdict on each."""
+    return candidate_verdicts(*read_ratings_and_movies(spark, data_dir))
+
+
 def quality_threshold_sweep_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weekly candidates survive sixteen settings of the quality filter."""
     return quality_threshold_sweep(*read_ratings_and_movies(spark, data_dir))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.joins import join_lookup
+from reelrank.operators.ranking import sum_before
 from reelrank.sources.layouts import Field, Layout
 from reelrank.sources.scratch import materialize
 
@@ -23,6 +24,38 @@ HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files of a folder as a dump. A file's id is the last number in its name.
+
+    Large files are read in splits. A line's number is its position in its split plus the length of
+    the file's earlier splits. A line that is not valid UTF-8 becomes null.
+    """
+    lines = materialize(
+        spark.read.text(str(folder)).select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.try_validate_utf8("value").alias("line_text"),
+        )
+    )
+    splits = materialize(
+        lines.groupBy("file", "split")
+        .agg(F.min("position").alias("first"), F.count("*").alias("length"))
+        .select(
+            "file",
+            "split",
+            F.regexp_extract("file", r"([0-9]+)[^0-9]*\z", 1).try_cast("long").alias("file_id"),
+            (sum_before("length", "split", ["file"]) + 1 - F.col("first")).alias("shift"),
+        )
+    )
+    files, ids = splits.agg(F.count_distinct("file"), F.count_distinct("file_id")).first()
+    if files != ids:
+        raise ValueError(f"every file in {folder} needs a number of its own in its name")
+    return join_lookup(lines, splits, ["file", "split"]).select(
+        "file_id", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add ``outcome``, the ``reason`` of a rejected line and the typed fields of an accepted one.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.functions.calendar import HOUR
+from reelrank.session import overriding
 from reelrank.sources.tables import SCHEMAS
 
 MAX_DISORDER = HOUR
@@ -66,11 +67,11 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new input every ``interval``."""
-        return self._resumable(stream).trigger(processingTime=interval).start()
+        return self._start(stream, processingTime=interval)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has landed, then stop."""
-        query = self._resumable(stream).trigger(availableNow=True).start()
+        query = self._start(stream, availableNow=True)
         query.awaitTermination()
         behind = sum(
             operator.numRowsDroppedByWatermark
@@ -88,5 +89,8 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's plan from ``stream`` to its sink."""
 
-    def _resumable(self, stream: DataFrame) -> DataStreamWriter:
-        return self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+    def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
+        # No job waits for the watermark before it publishes, so a batch without data has no use.
+        with overriding(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            return writer.trigger(**trigger).start()

@@ -17,6 +17,8 @@ from reelrank.streaming.feed import StreamJob, first_deliveries, on_clock
 
 # An event is timely if it is received at most this many seconds after it happened.
 MAX_DELAY = 2 * HOUR
+# Saved windows are parted so that those still open lie in one or two parts.
+_PART_SECONDS = 6 * HOUR
 
 
 class WindowedReport(StreamJob):
@@ -24,7 +26,7 @@ class WindowedReport(StreamJob):
 
     Update mode emits a movie's totals as soon as they change, so an open window is published
     without waiting for the watermark. A report needs all movies of its window, so the totals are
-    also saved, parted by hour. Both writes replace rows and are safe to repeat.
+    also saved, parted by time. Both writes replace rows and are safe to repeat.
     """
 
     period = "hour_start"
@@ -58,11 +60,11 @@ class WindowedReport(StreamJob):
         return totals.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        hour = floor_to(self.period, HOUR).cast("string")
-        touched = merge_into_parts(self._totals, changed, hour, self._overlay)
+        part = floor_to(self.period, _PART_SECONDS).cast("string")
+        touched = merge_into_parts(self._totals, changed, part, self._overlay)
         if touched or not self._reports.exists():
             report = self._report(self._totals.read(touched))
-            self._reports.put(clustered_by_part(report, hour), hour)
+            self._reports.put(clustered_by_part(report, part), part)
 
     def _overlay(self, saved: DataFrame, changed: DataFrame) -> DataFrame:
         return saved.join(changed, [self.period, "movie_id"], "left_anti").unionByName(changed)

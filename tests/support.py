@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -29,11 +28,16 @@ def epoch(text: str) -> int:
     return int(datetime.fromisoformat(text).replace(tzinfo=UTC).timestamp())
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A DataFrame of ``rows``; ``schema`` is DDL or the name of one of the library's tables."""
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """An Arrow table of ``rows``; ``schema`` is DDL or the name of one of the library's tables."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -46,19 +50,6 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuples(rows, *columns))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
