@@ -18,8 +18,8 @@ from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.scratch import checkpoint, materialize, scratch_folder
 from reelrank.sources.tables import read_ratings_and_movies
 
-# Misspelt genres have no bound, so k-means sees only this many of the most common ones. Centres and
-# distances cover all genres.
+# K-means sees at most this many genres, the most common ones, so that rare misspellings cannot
+# widen its vectors. Centres and distances cover all genres.
 CLUSTERED_GENRES = 256
 
 

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.frequency import hot_values
-from reelrank.sources.scratch import checkpoint
+from reelrank.operators.frequency import MAX_HOT_VALUES, hot_values
+from reelrank.sources.scratch import checkpoint, materialize
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= _broadcast_limit(rows.sparkSession)
 
 
 def join_lookup(
@@ -25,7 +25,7 @@ def join_lookup(
     *,
     derived: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key: inner, left, left_semi or left_anti.
+    """Join ``rows`` to a table with few rows per key: inner, left, left_semi or left_anti.
 
     A small lookup is broadcast. Otherwise a sample of ``rows`` finds the hot keys. Their lookup
     rows, a bounded number, are broadcast, so the rows of a hot key are joined where they lie and
@@ -38,7 +38,7 @@ def join_lookup(
     if derived:
         rows = checkpoint(rows)
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    hot = hot_values(rows, key)
+    hot = hot_values(rows, key, one_in=MAX_HOT_VALUES)
     if not hot:
         return rows.join(lookup, keys, how)
     is_hot = key.isin(hot)
@@ -53,6 +53,17 @@ def join_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def of_known_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """The log rows whose movie is in the catalogue."""
-    known = join_lookup(rows, movies.select("movie_id"), "movie_id", "left_semi")
-    return known.select(*rows.columns)
+    """The log rows whose movie is in the catalogue.
+
+    Far fewer ids are unknown than known. So when the catalogue is too large to broadcast, the
+    unknown ids are listed and looked up instead, which usually spares the log a shuffle.
+    """
+    ids, how = movies.select("movie_id"), "left_semi"
+    if not fits_broadcast(ids) and _broadcast_limit(rows.sparkSession) > 0:
+        unknown = rows.select("movie_id").distinct().join(ids, "movie_id", "left_anti")
+        ids, how = materialize(unknown), "left_anti"
+    return join_lookup(rows, ids, "movie_id", how).select(*rows.columns)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.functions.calendar import HOUR, UTC, day_start, event_date
 from reelrank.operators.joins import fits_broadcast, of_known_movies
@@ -71,12 +73,15 @@ def latest_days(
     return found[:count]
 
 
-def spread_over_weeks(daily: DataFrame, days: DataFrame, length: int = WEEK_DAYS) -> DataFrame:
+def spread_over_weeks(daily: DataFrame, days: Iterable[date], length: int = WEEK_DAYS) -> DataFrame:
     """Repeat each ``rating_date`` row for every week that holds it, adding that week's ``as_of``.
 
-    A week is one of ``days``, its ``as_of`` date, together with the ``length - 1`` before it. The
-    calendar bounds ``days``, so they are ordered in one task and broadcast.
+    A week is one of ``days``, its ``as_of`` date, together with the ``length - 1`` before it.
     """
-    onwards = Window.orderBy("rating_date").rowsBetween(0, length - 1)
-    weeks = days.select("rating_date", F.collect_list("rating_date").over(onwards).alias("as_of"))
+    ordered = sorted(days)
+    week_ends = [ordered[index : index + length] for index in range(len(ordered))]
+    weeks = daily.sparkSession.createDataFrame(
+        pa.table({"rating_date": ordered, "as_of": week_ends}),
+        StructType.fromDDL("rating_date DATE, as_of ARRAY<DATE>"),
+    )
     return daily.join(F.broadcast(weeks), "rating_date").withColumn("as_of", F.explode("as_of"))

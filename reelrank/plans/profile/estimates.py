@@ -53,8 +53,9 @@ def weekly_audience(sketches: DataFrame, *, days: int = WEEK_DAYS) -> DataFrame:
 
     Returns ``as_of, day_count, user_estimate``.
     """
+    dates = sketches.select("rating_date").toArrow()[0].to_pylist()
     return (
-        spread_over_weeks(sketches, sketches.select("rating_date"), days)
+        spread_over_weeks(sketches, dates, days)
         .groupBy("as_of")
         .agg(
             F.count("*").cast("int").alias("day_count"),

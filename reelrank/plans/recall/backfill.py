@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.calendar import HOUR, UTC, event_date, floor_to
 from reelrank.functions.scores import BAD_MAX, GRAVITY, MAX_BAD_PCT, passes_quality, percent
 from reelrank.operators.aggregates import activity, quality_counts
-from reelrank.operators.periods import WEEK_DAYS, spread_over_weeks
+from reelrank.operators.joins import of_known_movies
+from reelrank.operators.periods import WEEK_DAYS, distinct_days, spread_over_weeks
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.plans.recall.hot import HOT_SIZE, hot_lists
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, movie_weights
@@ -38,7 +39,7 @@ def weekly_top_backfill(
     zone: str = UTC,
 ) -> DataFrame:
     """The weekly list at the end of every date: ``as_of, movie_id, place, week_rating``."""
-    lists = _weekly_lists(_daily_totals(ratings, movies, zone), k, days)
+    lists = _weekly_lists(ratings, movie_weights(movies), k, days, zone)
     return lists.select("as_of", "movie_id", "place", "week_rating")
 
 
@@ -56,7 +57,7 @@ def quality_candidates_backfill(
 
     Returns ``as_of, movie_id, place, week_rating, bad_pct``.
     """
-    lists = _weekly_lists(_daily_totals(ratings, movies, zone, bad_max), k, days)
+    lists = _weekly_lists(ratings, movie_weights(movies), k, days, zone, bad_max)
     return lists.where(passes_quality(max_pct=max_pct)).select(
         "as_of",
         "movie_id",
@@ -66,25 +67,22 @@ def quality_candidates_backfill(
     )
 
 
-def _daily_totals(
-    ratings: DataFrame, movies: DataFrame, zone: str, bad_max: float = BAD_MAX
+def _weekly_lists(
+    ratings: DataFrame, weights: DataFrame, k: int, days: int, zone: str, bad_max: float = BAD_MAX
 ) -> DataFrame:
-    """Totals per date and eligible movie, partitioned by movie.
+    """Every date's top ``k``, with each movie's quality counts up to that date.
 
-    However popular, a movie has one row per date here. The catalogue join, the running counts and
-    the weekly sums all reuse this partitioning, so the sevenfold weekly rows are never shuffled.
+    However popular, a movie has only one total per date, so these are partitioned by movie. The
+    catalogue join, the running counts and the weekly sums all reuse that partitioning.
     """
-    return (
+    dates = distinct_days(of_known_movies(ratings, weights), zone)
+    daily = (
         ratings.where(F.col("ts").isNotNull())
         .groupBy(event_date("ts", zone).alias("rating_date"), "movie_id")
         .agg(F.sum("rating").alias("rating_sum"), *quality_counts(bad_max))
         .repartition(shuffle_partitions(ratings.sparkSession), "movie_id")
-        .join(movie_weights(movies), "movie_id")
+        .join(weights, "movie_id")
     )
-
-
-def _weekly_lists(daily: DataFrame, k: int, days: int) -> DataFrame:
-    """Every date's top ``k``, with each movie's quality counts up to that date."""
     to_date = (
         Window.partitionBy("movie_id")
         .orderBy("rating_date")
@@ -93,7 +91,7 @@ def _weekly_lists(daily: DataFrame, k: int, days: int) -> DataFrame:
     counts = ("rating_count", "bad_count")
     running = daily.withColumns({name: F.sum(name).over(to_date) for name in counts})
     weekly = (
-        spread_over_weeks(running, daily.select("rating_date").distinct(), days)
+        spread_over_weeks(running, dates, days)
         .groupBy("as_of", "movie_id")
         .agg(
             F.sum(F.col("rating_sum") * F.col("weight")).alias("week_rating"),

@@ -11,6 +11,7 @@ from reelrank.functions.scores import GRAVITY, gravity_score, span_hours
 from reelrank.operators.aggregates import activity
 from reelrank.operators.periods import filter_period
 from reelrank.operators.ranking import best_first, top_k, top_k_per_group
+from reelrank.sources.scratch import checkpoint_measured
 from reelrank.sources.tables import read_ratings_and_movies
 
 HOT_SIZE = 100
@@ -59,14 +60,14 @@ def gravity_since_debut(
     Every rating is one vote, and a movie ages from its first rating to the end of the log, so the
     result does not depend on when the job runs.
     """
-    per_movie = (
+    per_movie, log_end = checkpoint_measured(
         ratings.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
         .groupBy("movie_id")
         .agg(F.count("*").alias("votes"), F.min("ts").alias("debut"), F.max("ts").alias("last_ts"))
-        .join(movies, "movie_id", "left_semi")
+        .join(movies, "movie_id", "left_semi"),
+        ts=F.max("last_ts"),
     )
-    now = per_movie.agg(F.max("last_ts")).scalar()
-    aged = per_movie.withColumn("age_hours", span_hours("debut", now))
+    aged = per_movie.withColumn("age_hours", span_hours("debut", F.lit(log_end["ts"])))
     scored = aged.withColumn("hot_score", gravity_score("votes", "age_hours", gravity))
     listed = top_k(scored, best_first("hot_score"), k)
     return listed.select("movie_id", "place", "votes", "age_hours", "hot_score")

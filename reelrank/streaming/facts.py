@@ -6,25 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.operators.aggregates import sums
+from reelrank.operators.joins import join_lookup
 from reelrank.plans.profile.facts import as_facts
 from reelrank.plans.profile.genres import genre_counts, with_shares
 from reelrank.sources.saved_table import Batch, SavedTable
-from reelrank.streaming.feed import StreamJob, first_deliveries, on_clock
+from reelrank.streaming.event_log import EventLog
+from reelrank.streaming.feed import StreamJob
 
 
 class LiveFacts(StreamJob):
-    """Appends every event's facts, with its ``event_id``, to a Parquet table exactly once.
+    """Appends every event's facts, with its ``event_id``, to a saved table exactly once."""
 
-    The watermark follows receipt, so an event is kept however old its own ``ts`` is.
-    """
+    def __init__(self, movies: DataFrame, folder: str):
+        super().__init__(movies, folder)
+        self._facts = EventLog(self.spark, f"{self.folder}/facts", self._as_facts)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/facts")
+        return self._facts.read().drop("received_ts")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = first_deliveries(on_clock(stream, "received_ts", self.max_disorder))
-        facts = as_facts(events.join(self.movies, "movie_id"), keep=["event_id"])
-        return facts.writeStream.format("parquet").option("path", f"{self.folder}/facts")
+        return stream.writeStream.foreachBatch(self._append)
+
+    def _append(self, deliveries: DataFrame, batch_id: int) -> None:
+        self._facts.append(deliveries, Batch("stream", batch_id))
+
+    def _as_facts(self, events: DataFrame) -> DataFrame:
+        joined = join_lookup(events, self.movies, "movie_id", derived=True)
+        return as_facts(joined, keep=["event_id", "received_ts"])
 
 
 class LiveGenreDistribution(StreamJob):

@@ -1,8 +1,7 @@
 """Reading the live feed, and what all streaming jobs have in common.
 
-Feed files land in order of ``received_ts``, give or take ``max_disorder`` seconds. An event may be
-delivered again at any time, always with its first ``received_ts``. Its own ``ts`` comes from the
-user's device and may be days old, so only receipt times can say which events have been seen.
+An event may be delivered again at any time, always with its first ``received_ts``. Its own ``ts``
+comes from the user's device and may be days old.
 """
 
 from __future__ import annotations
@@ -10,16 +9,15 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelrank.functions.calendar import HOUR
+from reelrank.functions.calendar import HOUR, floor_to
 from reelrank.session import overriding
 from reelrank.sources.tables import SCHEMAS
 
-MAX_DISORDER = HOUR
 MAX_BATCH_BYTES = 1 << 30
+_PART_SECONDS = 6 * HOUR
 
 log = logging.getLogger(__name__)
 
@@ -36,19 +34,9 @@ def read_stream(
     return reader.parquet(str(inbox))
 
 
-def on_clock(feed: DataFrame, seconds: str, lag: int) -> DataFrame:
-    """Add the epoch column ``seconds`` as a timestamp, ``clock``, watermarked ``lag`` behind."""
-    timed = feed.withColumn("clock", F.timestamp_seconds(seconds))
-    return timed.withWatermark("clock", f"{lag} seconds")
-
-
-def first_deliveries(timed: DataFrame) -> DataFrame:
-    """Each event of an :func:`on_clock` stream once.
-
-    An event is remembered until the watermark passes it. A copy that comes later still carries the
-    old time, so the watermark itself drops it, and the state stays bounded.
-    """
-    return timed.dropDuplicates(["event_id", "clock"])
+def time_part(seconds: str) -> Column:
+    """Names a saved row's part by an epoch column, so that a live batch touches only one or two."""
+    return floor_to(seconds, _PART_SECONDS).cast("string")
 
 
 class StreamJob(ABC):
@@ -59,11 +47,10 @@ class StreamJob(ABC):
 
     input_table = "rating_feed"
 
-    def __init__(self, movies: DataFrame, folder: str, max_disorder: int = MAX_DISORDER):
+    def __init__(self, movies: DataFrame, folder: str):
         self.spark = movies.sparkSession
         self.movies = movies
         self.folder = str(folder)
-        self.max_disorder = max_disorder
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new input every ``interval``."""

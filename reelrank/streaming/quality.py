@@ -22,8 +22,9 @@ from reelrank.operators.ranking import best_first, number_list, top_k
 from reelrank.operators.sequences import running_sums
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, latest_week, movie_weights
 from reelrank.sources.saved_table import Batch, SavedTable
-from reelrank.sources.scratch import checkpoint_measured, pin_list
-from reelrank.streaming.feed import MAX_DISORDER, StreamJob, first_deliveries, on_clock
+from reelrank.sources.scratch import pin_list
+from reelrank.streaming.event_log import EventLog
+from reelrank.streaming.feed import StreamJob
 
 # A busy movie's events are ordered in slices of this many seconds of receipt.
 _SLICE_SECONDS = 600
@@ -32,11 +33,10 @@ _SLICE_SECONDS = 600
 class _CountingJob(StreamJob):
     """Keeps every movie's ``rating_count`` and ``bad_count`` over the history and the feed."""
 
-    def __init__(
-        self, history: DataFrame, movies: DataFrame, folder: str, max_disorder: int = MAX_DISORDER
-    ):
-        super().__init__(movies, folder, max_disorder)
+    def __init__(self, history: DataFrame, movies: DataFrame, folder: str):
+        super().__init__(movies, folder)
         self._history = history
+        self._events = EventLog(self.spark, f"{self.folder}/events")
         self._counts = LayeredTable(
             self.spark,
             f"{self.folder}/counts",
@@ -54,13 +54,12 @@ class _CountingJob(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         self._counts.start(_count(self._history))
-        events = first_deliveries(on_clock(stream, "received_ts", self.max_disorder))
-        return events.drop("clock").writeStream.foreachBatch(self._take)
+        return stream.writeStream.foreachBatch(self._take)
 
-    def _take(self, events: DataFrame, batch_id: int) -> None:
-        events, measured = checkpoint_measured(events, rows=F.count("*"))
-        if measured["rows"] or not self._published.exists():
-            self._apply(events, Batch("stream", batch_id))
+    def _take(self, deliveries: DataFrame, batch_id: int) -> None:
+        batch = Batch("stream", batch_id)
+        self._events.append(deliveries, batch)
+        self._apply(self._events.read(batch), batch)
 
 
 class LiveQualityCandidates(_CountingJob):
@@ -70,8 +69,8 @@ class LiveQualityCandidates(_CountingJob):
     onwards, one part per date. The catalogue's genre weights are applied as ratings come in.
     """
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
+    def __init__(self, history: DataFrame, movies: DataFrame, folder: str):
+        super().__init__(history, movies, folder)
         self._daily = SavedTable(self.spark, f"{self.folder}/daily")
         self._weights = movie_weights(self.movies)
 
@@ -113,8 +112,9 @@ class LiveQualityCandidates(_CountingJob):
 class QualityFlips(_CountingJob):
     """Raises an alert for each event that blocks a movie or unblocks it.
 
-    A movie is blocked while over 5% of its ratings are bad. Events count in order of receipt.
-    Publishes ``event_id, movie_id, received_ts, blocked, rating_count, bad_count``.
+    A movie is blocked while over 5% of its ratings are bad. Events count in order of receipt, which
+    is the order in which feed files should land. Publishes ``event_id, movie_id, received_ts,
+    blocked, rating_count, bad_count``.
     """
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:

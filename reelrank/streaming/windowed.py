@@ -1,4 +1,8 @@
-"""Reports per time window, republished whenever new events change a window."""
+"""Reports per time window, republished whenever new events change a window.
+
+These jobs hold their state in the stream and drop it by watermark. So they need feed files to land
+in order of ``received_ts``, give or take ``max_disorder`` seconds.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelrank.functions.calendar import HOUR, floor_to
+from reelrank.functions.calendar import HOUR
 from reelrank.operators.aggregates import activity, sums
 from reelrank.operators.merging import clustered_by_part, merge_into_parts
 from reelrank.plans.recall.hot import hot_lists
 from reelrank.sources.saved_table import SavedTable
-from reelrank.streaming.feed import StreamJob, first_deliveries, on_clock
+from reelrank.streaming.feed import StreamJob, time_part
 
 # An event is timely if it is received at most this many seconds after it happened.
 MAX_DELAY = 2 * HOUR
-# Saved windows are parted so that those still open lie in one or two parts.
-_PART_SECONDS = 6 * HOUR
 
 
 class WindowedReport(StreamJob):
@@ -32,8 +34,9 @@ class WindowedReport(StreamJob):
     period = "hour_start"
     slide = HOUR
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
+    def __init__(self, movies: DataFrame, folder: str, max_disorder: int = HOUR):
+        super().__init__(movies, folder)
+        self.max_disorder = max_disorder
         self._totals = SavedTable(self.spark, f"{self.folder}/totals")
         self._reports = SavedTable(self.spark, f"{self.folder}/report")
 
@@ -60,7 +63,7 @@ class WindowedReport(StreamJob):
         return totals.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        part = floor_to(self.period, _PART_SECONDS).cast("string")
+        part = time_part(self.period)
         touched = merge_into_parts(self._totals, changed, part, self._overlay)
         if touched or not self._reports.exists():
             report = self._report(self._totals.read(touched))
@@ -79,7 +82,7 @@ class HourlyHotLists(WindowedReport):
 
     def _measure(self, feed: DataFrame) -> tuple[DataFrame, list[Column]]:
         timely = feed.where(_delay().between(0, MAX_DELAY))
-        return first_deliveries(on_clock(timely, "ts", MAX_DELAY + self.max_disorder)), activity()
+        return _first_deliveries(_on_clock(timely, "ts", MAX_DELAY + self.max_disorder)), activity()
 
     def _report(self, totals: DataFrame) -> DataFrame:
         return hot_lists(totals.join(self.movies, "movie_id", "left_semi"), self.period)
@@ -100,9 +103,9 @@ class FeedHealth(WindowedReport):
     """
 
     def _measure(self, feed: DataFrame) -> tuple[DataFrame, list[Column]]:
-        deliveries = on_clock(feed, "received_ts", self.max_disorder)
+        deliveries = _on_clock(feed, "received_ts", self.max_disorder)
         rows = deliveries.withColumn("is_event", F.lit(False)).unionByName(
-            first_deliveries(deliveries).withColumn("is_event", F.lit(True))
+            _first_deliveries(deliveries).withColumn("is_event", F.lit(True))
         )
         is_event = F.col("is_event")
         return rows, [
@@ -128,5 +131,20 @@ class FeedHealth(WindowedReport):
         )
 
 
+def _on_clock(feed: DataFrame, seconds: str, lag: int) -> DataFrame:
+    """Add the epoch column ``seconds`` as a timestamp, ``clock``, watermarked ``lag`` behind."""
+    timed = feed.withColumn("clock", F.timestamp_seconds(seconds))
+    return timed.withWatermark("clock", f"{lag} seconds")
+
+
+def _first_deliveries(timed: DataFrame) -> DataFrame:
+    """Each event once.
+
+    An event is remembered until the watermark passes it. A copy that comes later still carries the
+    old time, so the watermark itself drops it, and the state stays bounded.
+    """
+    return timed.dropDuplicates(["event_id", "clock"])
+
+
 def _delay() -> Column:
     return F.col("received_ts") - F.col("ts")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.calendar import DAY, floor_to
 from reelrank.operators.edges import PartitionedEdges, fixed_partitioning
 from reelrank.operators.frequency import hot_values
-from reelrank.operators.joins import join_lookup
+from reelrank.operators.joins import fits_broadcast, join_lookup, of_known_movies
 from reelrank.operators.overlaps import count_shared_groups, later_partners
 from reelrank.operators.periods import filter_days, latest_days
 from reelrank.operators.ranking import best_first, number_rows
@@ -52,6 +52,17 @@ def test_the_lookup_join_keeps_a_hot_key_spread_out(spark, no_broadcast):
     assert largest_partition_share(join_lookup(rows, lookup, "key")) < 0.15
 
 
+def test_a_large_catalogue_filters_the_log_without_shuffling_it(spark, capsys):
+    rows = spark.range(3000).selectExpr("id % 1000 - 3 AS movie_id")
+    movies = spark.range(100_000).toDF("movie_id")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert not fits_broadcast(movies)
+        known = of_known_movies(rows, movies)
+        known.explain()
+        assert bag(known) == bag(rows.where("movie_id >= 0"))
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_hot_values_cope_with_empty_partitions_and_empty_input(spark):
     assert hot_values(half_on_one_key(spark), "key") == [0]
     assert hot_values(half_on_one_key(spark).where("id < 0"), "key") == []

@@ -68,6 +68,11 @@ def with_redelivery(feed):
     return feed.where(feed.received_ts < BORDER), feed
 
 
+def out_of_order(feed):
+    """Two batches with some events in common, each from all over the feed."""
+    return feed.where("event_id % 3 > 0"), feed.where("event_id % 3 < 2")
+
+
 def timely_events(feed):
     return feed.distinct().where("received_ts - ts BETWEEN 0 AND 7200")
 
@@ -103,8 +108,8 @@ def test_feed_health_counts_deliveries_and_events(run, feed, movies):
     assert sorted(tuples(run(partial(FeedHealth, movies), *batches))) == expected
 
 
-def test_facts_are_appended_once_however_late_the_event(run, feed, movies):
-    found = run(partial(LiveFacts, movies), *with_redelivery(feed))
+def test_facts_are_appended_once_in_whatever_order_events_come(run, feed, movies):
+    found = run(partial(LiveFacts, movies), *out_of_order(feed))
     assert bag(found.drop("event_id")) == bag(rating_facts(feed.distinct(), movies))
 
 
@@ -118,7 +123,7 @@ def test_the_live_quality_list_needs_the_history_only_once(run, history, feed, m
     histories = iter([history, history.limit(0)])
     found = run(
         lambda folder: LiveQualityCandidates(next(histories), movies, folder),
-        *with_redelivery(feed),
+        *out_of_order(feed),
     )
     everything = history.unionByName(feed.distinct().select(*history.columns))
     assert bag(found) == bag(quality_candidates(everything, movies))
