@@ -61,3 +61,11 @@ def gravity_score(votes: ColumnOrName, age_hours: ColumnOrName, gravity: float =
 def damped_mean(total: ColumnOrName, count: ColumnOrName, prior: Column, weight: float) -> Column:
     """A mean pulled towards ``prior`` as if it had ``weight`` more observations of that value."""
     return (column(total) + weight * prior) / (column(count) + weight)
+
+
+def damped_bad_share(
+    bad_count: ColumnOrName = "bad_count", rating_count: ColumnOrName = "rating_count"
+) -> Column:
+    """The share of bad ratings, which starts at the quality limit while there are few or none."""
+    counts = F.zeroifnull(bad_count), F.zeroifnull(rating_count)
+    return damped_mean(*counts, F.lit(MAX_BAD_PCT / 100), weight=10)

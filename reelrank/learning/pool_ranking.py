@@ -13,12 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import HOUR
 from reelrank.functions.genres import split_genres
-from reelrank.functions.scores import MAX_BAD_PCT, damped_mean
+from reelrank.functions.scores import damped_bad_share
 from reelrank.learning.logistic import LogisticModel, fit_logistic
 from reelrank.learning.taste_segments import genre_mixes
 from reelrank.mining.audiences import like_pairs
@@ -124,7 +124,7 @@ def take_snapshot(
     profiles = users.join(genre_mixes(history, movies), "user_id", "left").select(
         "user_id",
         F.array(*shares).cast("array<double>").alias("mix"),
-        _bad_share().alias("bad_share"),
+        damped_bad_share().alias("bad_share"),
         "seen",
         "liked",
     )
@@ -175,7 +175,7 @@ def _build_pool(history: DataFrame, movies: DataFrame, week: Sequence[date]) ->
         "pool_place",
         "movie_id",
         *[F.zeroifnull(name).alias(name) for name in ("week_rating", "hot_score")],
-        _bad_share().alias("bad_share"),
+        damped_bad_share().alias("bad_share"),
         F.coalesce(split_genres(), F.array()).alias("pieces"),
     )
     local = pooled.toArrow().sort_by("pool_place")
@@ -189,12 +189,6 @@ def _build_pool(history: DataFrame, movies: DataFrame, week: Sequence[date]) ->
     )
 
 
-def _bad_share() -> Column:
-    """The share of bad ratings, starting from the quality limit while there are few."""
-    counts = F.zeroifnull("bad_count"), F.zeroifnull("rating_count")
-    return damped_mean(*counts, F.lit(MAX_BAD_PCT / 100), weight=10)
-
-
 def _examples(batches: Batches, pool: Pool) -> Batches:
     for users in in_blocks(batches, _USERS_PER_BLOCK):
         liked = pool.marks(users["liked"])

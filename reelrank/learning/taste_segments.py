@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.genres import split_genres
 from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup, join_movies
-from reelrank.operators.ranking import best_first
+from reelrank.operators.periods import filter_days
+from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.plans.recall.weekly import latest_week
 from reelrank.session import shuffle_partitions
 from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.scratch import checkpoint, materialize, scratch_folder
@@ -68,6 +70,24 @@ def taste_segments(
     return Segments(_distances(shares, centres), centres)
 
 
+def segment_weekly_top(
+    ratings: DataFrame, movies: DataFrame, members: DataFrame, *, k: int = 20
+) -> DataFrame:
+    """Each segment's own weekly list, by the plain rating sum of its ``user_id, segment`` members.
+
+    Returns ``segment, movie_id, place, week_rating``.
+    """
+    in_week = filter_days(ratings, latest_week(ratings, movies))
+    sums_by_segment = (
+        join_lookup(in_week, materialize(members.select("user_id", "segment")), "user_id")
+        .groupBy("segment", "movie_id")
+        .agg(F.sum("rating").alias("week_rating"))
+        .join(movies, "movie_id", "left_semi")
+    )
+    listed = top_k_per_group(sums_by_segment, "segment", best_first("week_rating"), k)
+    return listed.select("segment", "movie_id", "place", "week_rating")
+
+
 def _assign(users: DataFrame, count: int, seed: int) -> DataFrame:
     totals = users.select(F.explode("mix").alias("genre", "share")).groupBy("genre")
     common = totals.agg(*sums("share")).orderBy(best_first("share", "genre")).take(CLUSTERED_GENRES)
@@ -98,3 +118,9 @@ def taste_segments_query(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = taste_segments(*read_ratings_and_movies(spark, data_dir))
     SavedTable(spark, scratch_folder(spark, "segment-centres")).replace(segments.centres)
     return segments.members
+
+
+def segment_weekly_top_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's top twenty movies of each taste segment."""
+    inputs = read_ratings_and_movies(spark, data_dir)
+    return segment_weekly_top(*inputs, taste_segments(*inputs).members)

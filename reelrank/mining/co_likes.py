@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.mining.audiences import like_pairs
+from reelrank.mining.audiences import audience_pairs, like_pairs
 from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.overlaps import count_shared_groups
@@ -20,6 +20,8 @@ from reelrank.sources.tables import read_ratings_and_movies
 
 HEAVY_LIKES = 1024
 _MASK_BITS = 63
+# Similarities are added as whole multiples of 1 / this, so that the order of adding cannot matter.
+_SCORE_UNITS = 10**9
 
 
 def co_liked_movies(
@@ -67,6 +69,24 @@ def co_liked_movies(
     )
 
 
+def user_co_liked_candidates(ratings: DataFrame, movies: DataFrame, *, k: int = 10) -> DataFrame:
+    """Each user's unrated movies that lie nearest to the ones they like.
+
+    A movie scores its similarity to every liked movie that lists it as a neighbour. Returns
+    ``user_id, movie_id, place, score, like_count``, the last being the number of such likes.
+    """
+    units = F.floor(F.col("similarity") * _SCORE_UNITS).alias("units")
+    neighbours = co_liked_movies(ratings, movies).select("movie_id", "neighbour_id", units)
+    scored = (
+        join_lookup(like_pairs(ratings, movies), materialize(neighbours), "movie_id", derived=True)
+        .groupBy("user_id", F.col("neighbour_id").alias("movie_id"))
+        .agg((F.sum("units") / _SCORE_UNITS).alias("score"), F.count("*").alias("like_count"))
+        .join(audience_pairs(ratings, movies), ["user_id", "movie_id"], "left_anti")
+    )
+    listed = top_k_per_group(scored, "user_id", best_first("score"), k)
+    return listed.select("user_id", "movie_id", "place", "score", "like_count")
+
+
 def _most_active_users(likes: DataFrame, heavy_likes: int) -> list[int]:
     active = likes.groupBy("user_id").count().where(F.col("count") > heavy_likes)
     return [row.user_id for row in active.orderBy(best_first("count", "user_id")).take(_MASK_BITS)]
@@ -128,3 +148,8 @@ def _nearest_first() -> list[Column]:
 def co_liked_movies_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the ten movies most liked by the same users."""
     return co_liked_movies(*read_ratings_and_movies(spark, data_dir))
+
+
+def user_co_liked_candidates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten unrated movies nearest to the ones they like."""
+    return user_co_liked_candidates(*read_ratings_and_movies(spark, data_dir))

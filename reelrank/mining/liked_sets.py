@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.mining.audiences import like_pairs
@@ -22,38 +22,86 @@ from reelrank.session import shuffle_partitions
 from reelrank.sources.scratch import checkpoint, checkpoint_measured, materialize
 from reelrank.sources.tables import read_ratings_and_movies
 
+MIN_USERS = 20
+MIN_SUPPORT = 0.0005
+
 
 def frequent_liked_sets(
-    ratings: DataFrame, movies: DataFrame, *, min_users: int = 20, min_support: float = 0.0005
+    ratings: DataFrame,
+    movies: DataFrame,
+    *,
+    min_users: int = MIN_USERS,
+    min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
     """``movie_ids, set_size, user_count, support`` for all frequent sets of two or more movies.
 
     A set is frequent if at least ``min_users`` users, and at least ``min_support`` of all users who
     like anything, like all of it.
     """
-    likes = checkpoint(like_pairs(ratings, movies))
-    users = likes.select("user_id").distinct().count()
-    min_count = max(min_users, math.ceil(users * Fraction(str(min_support))))
-    found = reduce(DataFrame.unionByName, _sets_by_size(_baskets(likes, min_count), min_count))
-    return found.select(
-        F.array_join(F.sort_array("members").cast("array<string>"), ",").alias("movie_ids"),
+    users, _, sets = _mine(ratings, movies, min_users, min_support)
+    return sets.select(
+        _as_text("members").alias("movie_ids"),
         F.size("members").alias("set_size"),
         "user_count",
         F.try_divide("user_count", F.lit(users)).alias("support"),
     )
 
 
-def _baskets(likes: DataFrame, min_count: int) -> DataFrame:
-    """Each user's frequent movies as a ``tail``, rarest first."""
+def liked_set_rules(
+    ratings: DataFrame,
+    movies: DataFrame,
+    *,
+    min_confidence: float = 0.5,
+    min_users: int = MIN_USERS,
+    min_support: float = MIN_SUPPORT,
+) -> DataFrame:
+    """Rules "whoever likes all of ``liked_ids`` also likes ``movie_id``", from the frequent sets.
+
+    Returns ``liked_ids, movie_id, user_count, confidence, lift``. Confidence is how often the rule
+    holds, and lift how many times more often than the movie is liked anyway.
+    """
+    users, singles, sets = _mine(ratings, movies, min_users, min_support)
+    premises = sets.toDF("premise", "premise_count").unionByName(
+        singles.select(F.array("movie_id").alias("premise"), F.col("fans").alias("premise_count"))
+    )
+    rules = (
+        sets.withColumn("movie_id", F.explode("members"))
+        .withColumn("premise", F.array_remove("members", F.col("movie_id")))
+        .join(premises, "premise")
+        .withColumn("confidence", F.col("user_count") / F.col("premise_count"))
+        .where(F.col("confidence") >= min_confidence)
+    )
+    return join_lookup(rules, singles, "movie_id", derived=True).select(
+        _as_text("premise").alias("liked_ids"),
+        "movie_id",
+        "user_count",
+        "confidence",
+        (F.col("confidence") * users / F.col("fans")).alias("lift"),
+    )
+
+
+def _as_text(members: str) -> Column:
+    return F.array_join(F.col(members).cast("array<string>"), ",")
+
+
+def _mine(
+    ratings: DataFrame, movies: DataFrame, min_users: int, min_support: float
+) -> tuple[int, DataFrame, DataFrame]:
+    """The number of users with a like, the frequent ``movie_id, fans``, and the larger sets."""
+    likes = checkpoint(like_pairs(ratings, movies))
+    users = likes.select("user_id").distinct().count()
+    min_count = max(min_users, math.ceil(users * Fraction(str(min_support))))
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("fans"))
-    return (
-        join_lookup(likes, materialize(fans.where(F.col("fans") >= min_count)), "movie_id")
+    singles = materialize(fans.where(F.col("fans") >= min_count))
+    baskets = (
+        join_lookup(likes, singles, "movie_id")
         .repartition(shuffle_partitions(likes.sparkSession), "user_id")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("fans", "movie_id")))["movie_id"].alias("tail"))
         .where(F.size("tail") >= 2)
         .select("tail")
     )
+    return users, singles, reduce(DataFrame.unionByName, _sets_by_size(baskets, min_count))
 
 
 def _sets_by_size(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
@@ -71,7 +119,8 @@ def _sets_by_size(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
             .agg(F.count("*").alias("user_count"))
             .where(F.col("user_count") >= min_count)
         )
-        yield frequent.select(F.array(*members, "last").alias("members"), "user_count")
+        ascending = F.sort_array(F.array(*members, "last"))
+        yield frequent.select(ascending.alias("members"), "user_count")
 
         # A set grows by two more movies only if it is frequent with each of them alone.
         extensions = frequent.groupBy(*members).agg(F.collect_list("last").alias("allowed"))
@@ -88,3 +137,8 @@ def _sets_by_size(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
 def frequent_liked_sets_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of movies liked together by at least 20 users and one user in 2,000."""
     return frequent_liked_sets(*read_ratings_and_movies(spark, data_dir))
+
+
+def liked_set_rules_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall rules drawn from the frequent sets that are right at least half of the time."""
+    return liked_set_rules(*read_ratings_and_movies(spark, data_dir))

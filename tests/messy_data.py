@@ -56,9 +56,9 @@ _TAG_LINES = ["1,1,null,5", '1,1," a, ""b"" ",', '1,2,"",5', "1,2,🍿\t,5", "1,
 def write_messy_tables(folder: Path, seed: int = 7) -> None:
     """Write all eight tables into ``folder``."""
     random = Random(seed)
+    movies = [(key, random.choice(_TEXTS), _GENRES[key % len(_GENRES)]) for key in range(-1, 40)]
     tables = {
-        "movies": [(HOT_MOVIE, "Hot", "Saga|Farce|Fable")]
-        + [(movie, random.choice(_TEXTS), _GENRES[movie % len(_GENRES)]) for movie in range(-1, 40)],
+        "movies": [(HOT_MOVIE, "Hot", "Saga|Farce|Fable"), *movies],
         "ratings": _ratings(random),
         "movie_tags": [
             (random.randrange(9), _movie(random), random.choice(_TEXTS), random.choice([None, 5]))
@@ -100,8 +100,8 @@ def _ratings(random: Random) -> list[tuple]:
         rows.append((user, _movie(random), random.choice(_STARS), ts))
     cult = [(user, movie, 5.0, 10**9 + user) for user in range(25) for movie in (2, 3, 4)]
     copies = [(HOT_USER, HOT_MOVIE, 4.5, epoch("2015-03-31T09:30"))] * 700
-    stragglers = [(1, 99, 5.0, 9_999_999_999), (1, 7, 5.0, epoch("2015-04-02")), (77, 2, None, None)]
-    return rows + cult + copies + stragglers
+    strays = [(1, 99, 5.0, 9_999_999_999), (1, 7, 5.0, epoch("2015-04-02")), (77, 2, None, None)]
+    return rows + cult + copies + strays
 
 
 def _feed(random: Random) -> list[tuple]:

@@ -50,7 +50,7 @@ def test_genre_pieces_are_kept_as_written(spark):
 
 
 def test_gravity_scores_of_lone_ratings(spark):
-    lone = table(spark, "votes DOUBLE, age DOUBLE", [(5.0, 0.0), (4.5, 0.0), (4.0, 0.0), (0.5, 0.0)])
+    lone = table(spark, "votes DOUBLE, age DOUBLE", [(5.0, 0), (4.5, 0), (4.0, 0), (0.5, 0)])
     scores = [row[0] for row in lone.select(gravity_score("votes", "age")).collect()]
     assert scores[:3] == [1.148698354997035, 1.0051110606224056, 0.8615237662477763]
     assert scores[3] < 0
@@ -83,4 +83,5 @@ def test_sql_functions_equal_the_column_expressions(spark):
         gravity_score("votes", "age"),
         gravity_score("votes", "age", 2.4),
     )
-    assert tuples(sql_over_views(spark, {"given": rows}, text, {"gravity": 2.4})) == expected.collect()
+    found = sql_over_views(spark, {"given": rows}, text, {"gravity": 2.4})
+    assert tuples(found) == expected.collect()

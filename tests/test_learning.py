@@ -13,7 +13,7 @@ from reelrank.learning.movie_neighbours import learned_movie_neighbours_query
 from reelrank.learning.pool_ranking import learned_pool_ranking, pool_ranking_backtest
 from reelrank.learning.rating_model import held_out_predictions
 from reelrank.learning.retrieval import best_unseen_movies, nearest_movies
-from reelrank.learning.taste_segments import taste_segments
+from reelrank.learning.taste_segments import segment_weekly_top, taste_segments
 from reelrank.learning.user_candidates import trial_user_candidates
 from reelrank.sources.tables import read_ratings_and_movies
 from tests.support import bag, duck, epoch, sample_dir, table, tuples
@@ -46,7 +46,7 @@ def flipped(ratings, condition: str):
 
 
 def by_pair(rows, value: str) -> dict:
-    return {(user, movie): found for user, movie, found in tuples(rows, "user_id", "movie_id", value)}
+    return {(row.user_id, row.movie_id): row[value] for row in rows.collect()}
 
 
 def test_factors_recover_a_matrix_whose_hot_columns_are_split(spark):
@@ -188,8 +188,20 @@ def test_segments_are_tight_and_their_distances_exact(sample, sql):
     assert (members.distance**2).sum() < 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
+def test_a_segments_list_counts_only_its_members_ratings_of_the_week(spark):
+    week = [(3, 1, 1.0, day * 86400) for day in range(1, 8)]
+    others = [(1, 1, 5.0, 0), (1, 1, 2.0, 86400), (1, 2, 4.0, 86400), (2, 2, None, 86400)]
+    found = segment_weekly_top(
+        table(spark, "ratings", [*week, *others, (1, 99, 5.0, 86400)]),
+        table(spark, "movies", [(1, "", None), (2, "", "Saga")]),
+        table(spark, "user_id BIGINT, segment INT", [(1, 0), (2, 1)]),
+    )
+    assert sorted(tuples(found)) == [(0, 1, 2, 2.0), (0, 2, 1, 4.0), (1, 2, 1, None)]
+
+
 def test_learned_neighbours_share_genres_that_the_model_never_saw(spark, sql):
-    genres = dict(sql("SELECT movie_id, string_split(coalesce(genres, ''), '|') FROM movies").fetchall())
+    pieces = sql("SELECT movie_id, coalesce(string_split(genres, '|'), []) FROM movies")
+    genres = dict(pieces.fetchall())
     found = learned_movie_neighbours_query(spark, sample_dir("sf0.01")).toPandas()
 
     def agreement(neighbours) -> float:

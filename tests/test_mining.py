@@ -100,7 +100,8 @@ def test_pairs_right_at_the_threshold_are_found_beside_a_user_who_rates_everythi
 
 
 def test_the_walk_spreads_the_score_of_a_dead_end_evenly(spark):
-    ratings = [(1, 1, 4.0, 0), (1, 1, 2.0, 0), (1, 2, None, 10**9), (2, 3, 4.0, 5), (2, 1, 4.0, None)]
+    one_move = [(1, 1, 4.0, 0), (1, 1, 2.0, 0), (1, 2, None, 10**9)]
+    ratings = [*one_move, (2, 3, 4.0, 5), (2, 1, 4.0, None)]
     movies = table(spark, "movies", [(movie, "", "") for movie in (1, 2, 3, 4)])
     scores = dict(tuples(movie_walk_rank(table(spark, "ratings", ratings), movies, steps=1)))
     even = 0.15 / 3 + 0.85 * (2 / 3) / 3

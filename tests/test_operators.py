@@ -107,8 +107,8 @@ def test_sliced_sequences_equal_whole_ones(spark):
     assert bag(steps) == Counter((a[2], b[2]) for own in by_owner for a, b in pairwise(own))
 
     opening = table(spark, "owner INT, total BIGINT", [(1, 100)])
-    amounts = {"total": F.col("value")}
-    assert bag(running_sums(rows, "owner", floor_to("ts", 20), ["ts"], amounts, opening)) == Counter(
+    sums = running_sums(rows, "owner", floor_to("ts", 20), ["ts"], {"total": rows.value}, opening)
+    assert bag(sums) == Counter(
         (*event, total + (100 if event[0] == 1 else 0))
         for own in by_owner
         for event, total in zip(own, accumulate(value for _, _, value in own))
@@ -132,7 +132,9 @@ def test_tiles_cover_every_pair_of_a_large_group_once(spark, groups):
     assert max(len(partners) for _, _, partners in stripes) < 20
     found = Counter((club, one, other) for club, one, partners in stripes for other in partners)
     assert found == Counter(
-        (club, *pair) for club, group in enumerate(groups) for pair in combinations(sorted(group), 2)
+        (club, *pair)
+        for club, group in enumerate(groups)
+        for pair in combinations(sorted(group), 2)
     )
 
 

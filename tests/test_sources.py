@@ -17,7 +17,7 @@ from tests.support import bag, table, tuples
 
 
 def test_awkward_titles_survive_csv(spark, tmp_path):
-    titles = ['Say "Hi", Bob', '"', "a\\", '\\",', " padded\t", "two\nlines", "Écho 🍿", "null", None]
+    titles = ['Say "Hi", Bob', '"', "a\\", '\\",', " padded\t", "two\nlines", "É🍿", "null", None]
     movies = table(spark, "movies", [(index, title, "A|B") for index, title in enumerate(titles)])
     write_csv(movies, tmp_path, MOVIES)
     assert bag(read_csv(spark, tmp_path, MOVIES)) == bag(movies)
