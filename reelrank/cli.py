@@ -18,9 +18,11 @@ from reelrank.plans.profile.analyst_sql import ask
 from reelrank.plans.profile.popularity import REPORT_PERIOD
 from reelrank.queries import find_queries
 from reelrank.session import build_session
+from reelrank.sources.csv_files import read_csv, write_csv
+from reelrank.sources.layouts import TABLE_LAYOUTS
 from reelrank.sources.raw_lines import read_lines
 from reelrank.sources.saved_table import SavedTable
-from reelrank.sources.tables import read_ratings_and_movies, read_table
+from reelrank.sources.tables import read_ratings_and_movies, read_table, write_table
 from reelrank.streaming.facts import LiveFacts, LiveGenreDistribution
 from reelrank.streaming.feed import read_stream
 from reelrank.streaming.quality import LiveQualityCandidates, QualityFlips
@@ -67,6 +69,18 @@ def _explore(args: Namespace) -> None:
     _deliver(run_exploration(build_session(), *folders, **options).charts())
 
 
+def _import(args: Namespace) -> None:
+    """Turn the three CSV files into the Parquet tables that queries read."""
+    for name, layout in TABLE_LAYOUTS.items():
+        write_table(read_csv(build_session(), args.input, layout), args.data, name)
+
+
+def _export(args: Namespace) -> None:
+    """Write the ratings, the catalogue and the tags as CSV files."""
+    for name, layout in TABLE_LAYOUTS.items():
+        write_csv(read_table(build_session(), args.data, name), args.output, layout)
+
+
 def _load(args: Namespace) -> None:
     """Load the new files of a dirty CSV dump, quarantining unusable lines."""
     _deliver(LOADERS[args.kind](read_lines(build_session(), args.input), args.output))
@@ -140,6 +154,8 @@ def _parser() -> ArgumentParser:
     for dated in (recall, explore):
         dated.add_argument("--zone", default=UTC, help="the time zone of dates and hours")
 
+    command("import", _import, "--input", "--data")
+    command("export", _export, "--data", "--output")
     command("load", _load, "--input", "--output").add_argument("kind", choices=LOADERS)
     command("merge", _merge, "--data", "--output").add_argument("table", choices=MERGERS)
     stream = command("stream", _stream, "--data", "--inbox", "--output")

@@ -19,7 +19,7 @@ from reelrank.functions.calendar import UTC
 from reelrank.operators.aggregates import explode_genres, rating_sums
 from reelrank.operators.joins import join_movies
 from reelrank.operators.periods import filter_date_range
-from reelrank.operators.shuffling import use_all_cores
+from reelrank.operators.sizes import use_all_cores
 from reelrank.plans.profile.facts import with_calendar
 from reelrank.plans.profile.genres import with_shares
 from reelrank.plans.profile.inputs import PREVIEW_ROWS, input_previews
@@ -84,8 +84,9 @@ def build_stages(
 ) -> dict[str, Stage]:
     """Save the stages up to ``through`` under ``stage_dir``.
 
-    With ``resume``, a stage is kept if it was committed and was built from the current version of
-    the stage before it. A half-written stage has no commit, so it is built again.
+    ``resume`` continues an earlier run with the same arguments. A stage is then kept if it was
+    committed and was built from the current version of the stage before it. A half-written stage
+    has no commit, so it is built again.
     """
     steps: dict[str, Callable[[DataFrame], DataFrame]] = {
         "joined": lambda rows: join_movies(use_all_cores(rows), movies),

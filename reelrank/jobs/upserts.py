@@ -133,6 +133,7 @@ def daily_batches(feed: DataFrame) -> Iterator[tuple[DataFrame, Batch]]:
 
     All deliveries of an event share its ``received_ts`` and so its batch. A batch is numbered by
     its last ``received_ts``, so a date that was still filling up is taken again by the next run.
+    The feed must be complete up to that second.
     """
     days = feed.groupBy(floor_to("received_ts", DAY)).agg(F.max("received_ts"))
     for start, last in sorted(days.collect()):

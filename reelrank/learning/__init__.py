@@ -1 +1 @@
-"""Models learned from the log, each with a held-out check against a simple rule."""
+"""Models learned from the log: ratings, risks, segments and personal candidates."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import split_genres
 from reelrank.operators.aggregates import sums
-from reelrank.operators.joins import join_lookup, join_movies
+from reelrank.operators.joins import join_lookup, join_movies_by_user
 from reelrank.operators.periods import filter_days
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.plans.recall.weekly import latest_week
@@ -35,9 +35,9 @@ class Segments:
 
 def genre_mixes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``user_id, row_count, mix``; the mix maps each genre to its share of the user's facts."""
-    pieces = join_movies(ratings.select("user_id", "movie_id"), movies.select("movie_id", "genres"))
     per_user = (
-        pieces.select("user_id", F.posexplode(split_genres()).alias("position", "genre"))
+        join_movies_by_user(ratings, movies.select("movie_id", "genres"))
+        .select("user_id", F.posexplode(split_genres()).alias("position", "genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("pieces"), F.count_if(F.col("position") == 0).alias("row_count"))
         .repartition(shuffle_partitions(ratings.sparkSession), "user_id")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.genres import split_genres
 from reelrank.functions.scores import BAD_MAX, is_bad, percent
+from reelrank.operators.frequency import hot_values
+from reelrank.session import shuffle_partitions
 
 
 def rating_sums(ratings: DataFrame) -> DataFrame:
@@ -45,6 +47,17 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def gather_tail(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each ordinary ``key`` together, ahead of an aggregate with a wide state.
+
+    Scattered over many tasks, a rare key would send that state through the shuffle once per row.
+    Hot keys stay where they lie, because every task has enough of their rows to fold.
+    """
+    partitions, hot = shuffle_partitions(rows.sparkSession), hot_values(rows, key)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return rows.where(~is_hot).repartition(partitions, key).unionByName(rows.where(is_hot))
+
+
 def share_of_total(rows: DataFrame, weight: str) -> Column:
     """Each row's ``weight`` as a percentage of its sum over all ``rows``."""
     return percent(weight, rows.agg(F.sum(weight)).scalar())

@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.aggregates import gather_tail
 from reelrank.operators.frequency import MAX_HOT_VALUES, hot_values
+from reelrank.operators.sizes import broadcast_limit, fits_broadcast
 from reelrank.sources.scratch import checkpoint, materialize
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= _broadcast_limit(rows.sparkSession)
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -52,6 +48,14 @@ def join_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:
     return join_lookup(rows, movies, "movie_id").select(*rows.columns, *added)
 
 
+def join_movies_by_user(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`join_movies` ahead of an aggregate per user and genre.
+
+    If the join will not move the rows, they are gathered by user while they are still narrow.
+    """
+    return join_movies(gather_tail(rows, "user_id") if fits_broadcast(movies) else rows, movies)
+
+
 def of_known_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """The log rows whose movie is in the catalogue.
 
@@ -59,11 +63,7 @@ def of_known_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:
     unknown ids are listed and looked up instead, which usually spares the log a shuffle.
     """
     ids, how = movies.select("movie_id"), "left_semi"
-    if not fits_broadcast(ids) and _broadcast_limit(rows.sparkSession) > 0:
+    if not fits_broadcast(ids) and broadcast_limit(rows.sparkSession) > 0:
         unknown = rows.select("movie_id").distinct().join(ids, "movie_id", "left_anti")
         ids, how = materialize(unknown), "left_anti"
     return join_lookup(rows, ids, "movie_id", how).select(*rows.columns)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -35,12 +35,13 @@ def merge_into_parts(
     """Rewrite the parts that ``changes`` fall into as ``merge(saved rows, changes)``.
 
     This suits tables parted by time, where a batch touches few parts. Returns those parts' names.
+    ``batch`` is recorded even if it changes nothing.
     """
     changes, measured = checkpoint_measured(changes, parts=F.collect_set(part))
     touched = measured["parts"]
     if not table.exists():
         table.replace(clustered_by_part(changes, part), part, batch)
-    elif touched:
+    elif touched or batch:
         table.put(clustered_by_part(merge(table.read(touched), changes), part), part, batch)
     return touched
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.functions.calendar import HOUR, UTC, day_start, event_date
-from reelrank.operators.joins import fits_broadcast, of_known_movies
+from reelrank.operators.joins import of_known_movies
+from reelrank.operators.sizes import fits_broadcast
 
 WEEK_DAYS = 7
 

@@ -9,6 +9,7 @@ from reelrank.functions.calendar import UTC, event_date, floor_to, weekday_name
 from reelrank.operators.aggregates import activity, quality_counts, sums
 from reelrank.operators.joins import of_known_movies
 from reelrank.operators.periods import WEEK_DAYS
+from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_ratings_and_movies, read_table
 
 SESSION_GAP = 1800
@@ -20,9 +21,9 @@ def daily_activity(ratings: DataFrame, movies: DataFrame, *, zone: str = UTC) ->
     Returns ``rating_date, weekday, row_count, user_count, movie_count, mean_rating, week_rows``,
     where ``week_rows`` covers the seven calendar dates that end on that one.
     """
-    daily = (
+    daily = checkpoint(
         of_known_movies(ratings.where(F.col("ts").isNotNull()), movies)
-        .groupBy(event_date("ts", zone).alias("active_date"))
+        .groupBy(event_date("ts", zone).alias("rating_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("user_id").alias("user_count"),
@@ -30,21 +31,16 @@ def daily_activity(ratings: DataFrame, movies: DataFrame, *, zone: str = UTC) ->
             F.avg("rating").alias("mean_rating"),
         )
     )
-    # From here on there is one row per date, so the calendar bounds both unpartitioned windows.
-    gap_end = F.date_sub(F.lead("active_date").over(Window.orderBy("active_date")), 1)
-    filled = daily.withColumn("gap_end", F.coalesce(gap_end, "active_date")).withColumn(
-        "rating_date", F.explode(F.sequence(F.unix_date("active_date"), F.unix_date("gap_end")))
-    )
-    filled = filled.withColumn("rating_date", F.date_from_unix_date("rating_date"))
-    active = F.col("rating_date") == F.col("active_date")
-    counts = ("row_count", "user_count", "movie_count")
+    span = daily.agg(F.sequence(F.min("rating_date"), F.max("rating_date")).alias("dates"))
+    calendar = span.select(F.explode("dates").alias("rating_date"))
+    # There is one row per date by now, so the calendar bounds this unpartitioned window.
     week = Window.orderBy("rating_date").rowsBetween(1 - WEEK_DAYS, Window.currentRow)
-    return filled.select(
-        "rating_date",
-        weekday_name("rating_date").alias("weekday"),
-        *[F.when(active, F.col(name)).otherwise(0).alias(name) for name in counts],
-        F.when(active, F.col("mean_rating")).alias("mean_rating"),
-    ).withColumn("week_rows", F.sum("row_count").over(week))
+    return (
+        calendar.withColumn("weekday", weekday_name("rating_date"))
+        .join(daily, "rating_date", "left")
+        .fillna(0, ["row_count", "user_count", "movie_count"])
+        .withColumn("week_rows", F.sum("row_count").over(week))
+    )
 
 
 def user_activity(ratings: DataFrame, *, session_gap: int = SESSION_GAP) -> DataFrame:

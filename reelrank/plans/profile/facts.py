@@ -17,7 +17,8 @@ from reelrank.functions.calendar import (
 )
 from reelrank.operators.aggregates import explode_genres
 from reelrank.operators.joins import join_movies
-from reelrank.operators.shuffling import shuffle_rows, use_all_cores
+from reelrank.operators.shuffling import shuffle_rows
+from reelrank.operators.sizes import use_all_cores
 from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import read_ratings_and_movies, read_table

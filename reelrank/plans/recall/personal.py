@@ -1,8 +1,7 @@
 """The rules' lists cut down to what each user has not rated yet.
 
-Users are never paired with a whole list. Each user is reduced to the list places they have seen,
-which the list's length bounds however active they are, and only their first free places become
-rows.
+Users are never paired with a whole list. However active, a user is reduced to one bit for each list
+place that they have seen, and only their first free places become rows.
 """
 
 from __future__ import annotations
@@ -10,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.bitsets import bitset_of, first_absent
 from reelrank.operators.aggregates import explode_genres
-from reelrank.operators.joins import join_lookup
+from reelrank.operators.joins import join_lookup, join_movies_by_user
 from reelrank.operators.ranking import best_first, top_k_per_group
-from reelrank.operators.shuffling import use_all_cores
 from reelrank.plans.recall.quality import quality_candidates
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, weekly_top_by_genre
 from reelrank.sources.scratch import materialize, pin_list
@@ -31,7 +30,7 @@ def user_unseen_candidates(
     users = (
         ratings.join(listed, "movie_id", "left")
         .groupBy("user_id")
-        .agg(F.collect_set("list_place").alias("seen"))
+        .agg(bitset_of("list_place", k).alias("seen"))
     )
     offers = _first_unseen(users, per_user).join(listed, "list_place")
     return offers.select("user_id", "movie_id", "place", "week_rating")
@@ -52,12 +51,10 @@ def user_genre_candidates(
     places = lists.groupBy("movie_id").agg(_as_map("genre", "list_place").alias("places"))
     catalogue = materialize(movies.select("movie_id", "genres").join(places, "movie_id", "left"))
     tastes = (
-        explode_genres(join_lookup(use_all_cores(ratings.drop("ts")), catalogue, "movie_id"))
+        explode_genres(join_movies_by_user(ratings, catalogue))
+        .withColumn("list_place", F.try_element_at("places", "genre"))
         .groupBy("user_id", "genre")
-        .agg(
-            F.sum("rating").alias("stars"),
-            F.collect_set(F.try_element_at("places", "genre")).alias("seen"),
-        )
+        .agg(F.sum("rating").alias("stars"), bitset_of("list_place", k).alias("seen"))
         .dropna(subset="stars")
     )
     favourites = top_k_per_group(tastes, "user_id", best_first("stars", "genre"), 1)
@@ -68,8 +65,7 @@ def user_genre_candidates(
 
 def _first_unseen(users: DataFrame, count: int) -> DataFrame:
     """One row for each of the first ``count`` values of ``list_place`` that are not ``seen``."""
-    reachable = F.sequence(F.lit(1), F.size("seen") + count)
-    unseen = F.slice(F.array_except(reachable, "seen"), 1, count)
+    unseen = first_absent("seen", count)
     offers = users.select("*", F.posexplode(unseen).alias("position", "list_place"))
     return offers.withColumn("place", F.col("position") + 1).drop("seen", "position")
 

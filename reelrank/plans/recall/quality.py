@@ -17,7 +17,7 @@ from reelrank.operators.aggregates import quality_counts
 from reelrank.operators.periods import WEEK_DAYS
 from reelrank.operators.ranking import number_list
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, weekly_top
-from reelrank.sources.scratch import pin_list
+from reelrank.sources.scratch import checkpoint_measured, pin_list
 from reelrank.sources.tables import read_ratings_and_movies
 
 log = logging.getLogger(__name__)
@@ -102,18 +102,23 @@ def quality_threshold_sweep(
             F.lit(bad_max).alias("bad_max"),
             F.lit(max_pct).alias("max_pct"),
             F.count_if(passes_quality(name, max_pct=max_pct)).alias("kept_count"),
-            F.count_if(~passes_quality(name, max_pct=max_pct)).alias("removed_count"),
         )
         for name, bad_max in bad_counts.items()
         for max_pct in max_pcts
     ]
-    return per_candidate.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return (
+        per_candidate.agg(F.array(*outcomes).alias("outcomes"), F.count("*").alias("listed"))
+        .select(F.inline("outcomes"), "listed")
+        .withColumn("removed_count", F.col("listed") - F.col("kept_count"))
+        .drop("listed")
+    )
 
 
 def quality_candidates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly top 500 without the movies that have over 5% bad ratings."""
-    kept = pin_list(quality_candidates(*read_ratings_and_movies(spark, data_dir)), WEEKLY_SIZE)
-    log.info("%d candidates pass the quality filter", kept.count())
+    candidates = quality_candidates(*read_ratings_and_movies(spark, data_dir))
+    kept, measured = checkpoint_measured(candidates, count=F.count("*"))
+    log.info("%d candidates pass the quality filter", measured["count"])
     return kept
 
 

@@ -53,3 +53,5 @@ _TAG = Field("tag", "tag", "STRING")
 RATINGS = Layout("ratings.csv", (_USER, _MOVIE, _RATING, _TIME))
 MOVIES = Layout("movies.csv", (_MOVIE, _TITLE, _GENRES))
 TAGS = Layout("tags.csv", (_USER, _MOVIE, _TAG, _TIME))
+
+TABLE_LAYOUTS = {"ratings": RATINGS, "movies": MOVIES, "movie_tags": TAGS}

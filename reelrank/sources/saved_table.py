@@ -18,10 +18,10 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.sources.paths import OwnPath, StoragePath
+from reelrank.sources.tables import empty_table
 
 WHOLE = "whole"
 # A writer keeps the files that it has superseded for this many commits, for slow readers.
@@ -83,8 +83,7 @@ class SavedTable:
         schema = StructType.fromJson(current.schema)
         names = current.parts.keys() if parts is None else current.parts.keys() & set(parts)
         if not names:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_table(self.spark, schema)
         folders = [f"{self._data.path}/{current.parts[name]}" for name in sorted(names)]
         return self.spark.read.schema(schema).parquet(*folders)
 

@@ -13,19 +13,23 @@ from reelrank.sources.paths import StoragePath
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The application's folder on shared storage. Only a local session may leave it unset."""
+    """The folder on shared storage. Only a local session may leave it unset."""
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="reelrank-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or _temporary(spark, tempfile.gettempdir(), "reelrank"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = StoragePath(spark, shared_folder(spark)).new_folder(label)
+    return _temporary(spark, shared_folder(spark), label)
+
+
+def _temporary(spark: SparkSession, parent: str, label: str) -> str:
+    folder = StoragePath(spark, parent).new_folder(label)
     folder.remove_on_exit()
     return folder.path
 

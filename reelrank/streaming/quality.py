@@ -75,15 +75,21 @@ class LiveQualityCandidates(_CountingJob):
         self._weights = movie_weights(self.movies)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = super()._writer(stream)
         if not self._daily.exists():
             week = latest_week(self._history, self._weights)
             self._add_daily_sums(filter_days(self._history, week), Batch("history"))
-        return super()._writer(stream)
+        if not self._published.exists():
+            self._publish()
+        return writer
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         self._counts.merge(_count(events), batch)
         if not self._daily.has(batch):
             self._add_daily_sums(events, batch)
+        self._publish()
+
+    def _publish(self) -> None:
         in_week = self._daily.read(self._week()).groupBy("movie_id").agg(*sums("week_rating"))
         top = pin_list(top_k(in_week, best_first("week_rating"), WEEKLY_SIZE), WEEKLY_SIZE)
         passed = self._counts.lookup(top).where(passes_quality()).join(top, "movie_id")

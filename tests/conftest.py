@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from reelrank.session import build_session, overriding
 from reelrank.sources.csv_files import write_csv
-from reelrank.sources.layouts import MOVIES, RATINGS, TAGS
+from reelrank.sources.layouts import TABLE_LAYOUTS
 from reelrank.sources.tables import read_table
 from tests.messy_data import write_messy_tables
 
@@ -52,6 +52,6 @@ def messy_dir(spark, tmp_path_factory) -> str:
 def csv_dir(spark, messy_dir, tmp_path_factory) -> str:
     """The messy ratings, catalogue and tags as well-formed CSV files."""
     folder = str(tmp_path_factory.mktemp("csv"))
-    for name, layout in {"ratings": RATINGS, "movies": MOVIES, "movie_tags": TAGS}.items():
+    for name, layout in TABLE_LAYOUTS.items():
         write_csv(read_table(spark, messy_dir, name), folder, layout)
     return folder

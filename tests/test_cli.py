@@ -5,6 +5,7 @@ from reelrank.sources.layouts import TAGS
 from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.tables import read_table
 from tests.messy_data import HOT_MOVIE
+from tests.support import bag
 
 
 def run(capsys, *argv) -> str:
@@ -39,6 +40,13 @@ def test_explore_takes_a_period(spark, csv_dir, tmp_path, capsys):
     assert SavedTable(spark, tmp_path / "bar").read().collect() == [(7, 0, 5.0)]
 
 
+def test_tables_survive_export_and_import(spark, messy_dir, tmp_path, capsys):
+    run(capsys, "export", "--data", messy_dir, "--output", tmp_path / "csv")
+    run(capsys, "import", "--input", tmp_path / "csv", "--data", tmp_path)
+    before, after = (read_table(spark, folder, "ratings") for folder in (messy_dir, tmp_path))
+    assert bag(after) == bag(before)
+
+
 def test_load_reads_a_folder_of_files(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "tags-1.csv").write_text(f'{TAGS.header}\n1,2,"dark, long",3\n')

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from reelrank.functions.calendar import DAY, floor_to
 from reelrank.operators.edges import PartitionedEdges, fixed_partitioning
 from reelrank.operators.frequency import hot_values
-from reelrank.operators.joins import fits_broadcast, join_lookup, of_known_movies
+from reelrank.operators.joins import join_lookup, of_known_movies
 from reelrank.operators.overlaps import count_shared_groups, later_partners
 from reelrank.operators.periods import filter_days, latest_days
 from reelrank.operators.ranking import best_first, number_rows
 from reelrank.operators.sequences import consecutive_pairs, running_sums
 from reelrank.operators.shuffling import shuffle_rows
+from reelrank.operators.sizes import fits_broadcast
 from reelrank.session import overriding
 from reelrank.sources.tables import read_table
 from tests.support import bag, sample_dir, table, tuples

@@ -16,13 +16,22 @@ from reelrank.sources.scratch import pin_list, scratch_folder, shared_folder
 from tests.support import bag, table, tuples
 
 
-def test_awkward_titles_survive_csv(spark, tmp_path):
-    titles = ['Say "Hi", Bob', '"', "a\\", '\\",', " padded\t", "two\nlines", "É🍿", "null", None]
+@pytest.mark.parametrize("last", ["one line", "two\nlines"])
+def test_awkward_titles_survive_csv(spark, tmp_path, last):
+    titles = ['Say "Hi", Bob', '"', "a\\", '\\",', " padded\t", "Écho 🍿", "null", None, last]
     movies = table(spark, "movies", [(index, title, "A|B") for index, title in enumerate(titles)])
     write_csv(movies, tmp_path, MOVIES)
     assert bag(read_csv(spark, tmp_path, MOVIES)) == bag(movies)
 
 
+def test_a_large_catalogue_file_is_read_in_splits(spark, tmp_path):
+    lines = [MOVIES.header, *[f'{movie},"Quiet, The",Saga' for movie in range(500)]]
+    (tmp_path / "movies.csv").write_text("\n".join(lines))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        movies = read_csv(spark, tmp_path, MOVIES)
+        assert movies.rdd.getNumPartitions() > 4 and movies.count() == 500
+
+
 def test_empty_csv_fields_are_null(spark, tmp_path):
     (tmp_path / "movies.csv").write_text('movieId,title,genres\r\n1,,""\r\n')
     assert tuples(read_csv(spark, tmp_path, MOVIES)) == [(1, None, None)]

@@ -18,7 +18,7 @@ from reelrank.streaming.feed import read_stream
 from reelrank.streaming.quality import LiveQualityCandidates, QualityFlips
 from reelrank.streaming.windowed import FeedHealth, HourlyHotLists, SlidingHotLists
 from tests.messy_data import FEED_START
-from tests.support import bag, tuples
+from tests.support import bag, table, tuples
 
 # In the middle of an hour, so that some windows span both batches.
 BORDER = FEED_START + 9 * 3600 + 1500
@@ -47,17 +47,19 @@ def history(spark, messy_dir):
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """Lands batches one by one for a new job each time. The job forgets that it finished the first
-    batch, as after a crash between its last write and its commit, and so runs that batch twice."""
+    """Lands batches one by one, for a new job object each time.
+
+    Each job forgets that it finished its batch, as after a crash between its last write and its
+    commit, so the next one runs that batch again.
+    """
 
     def land_and_run(open_job, *batches):
         for number, batch in enumerate(batches):
             batch.write.parquet(str(tmp_path / "inbox"), mode="append")
             job = open_job(tmp_path / "job")
             job.catch_up(read_stream(spark, tmp_path / "inbox", job.input_table))
-            if number == 0:
-                for record in Path(job.folder, "progress", "commits").iterdir():
-                    record.unlink()
+            for record in Path(job.folder, "progress", "commits").glob(f"*{number}*"):
+                record.unlink()
         return job.result()
 
     return land_and_run
@@ -129,6 +131,13 @@ def test_the_live_quality_list_needs_the_history_only_once(run, history, feed, m
     assert bag(found) == bag(quality_candidates(everything, movies))
 
 
+def test_the_live_quality_list_starts_out_as_the_historys(spark, history, movies, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = LiveQualityCandidates(history, movies, tmp_path / "job")
+    job.catch_up(read_stream(spark, tmp_path / "inbox", job.input_table))
+    assert bag(job.result()) == bag(quality_candidates(history, movies))
+
+
 def test_flips_are_those_of_counting_event_by_event(run, history, feed, movies):
     known = {row.movie_id for row in movies.collect()}
     rated = history.dropna(subset="rating").collect()
@@ -147,6 +156,13 @@ def test_flips_are_those_of_counting_event_by_event(run, history, feed, movies):
     assert expected and bag(found) == Counter(expected)
 
 
+def test_a_quiet_batch_stays_quiet_when_it_is_run_again(spark, run, movies):
+    history = table(spark, "ratings", [(1, 2, 4.0, 0)] * 19)
+    up_to_the_limit = table(spark, "rating_feed", [(1, 1, 2, 0.5, FEED_START, FEED_START)])
+    nothing = up_to_the_limit.limit(0)
+    assert run(partial(QualityFlips, history, movies), nothing, up_to_the_limit, nothing).isEmpty()
+
+
 def test_a_running_job_publishes_an_hour_that_is_still_open(spark, feed, movies, tmp_path):
     opening = feed.where(feed.received_ts < FEED_START + 1800)
     opening.write.parquet(str(tmp_path / "inbox"))
