@@ -14,8 +14,8 @@ from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup, join_movies_by_user
 from reelrank.operators.periods import filter_days
 from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.operators.sizes import partitions_for
 from reelrank.plans.recall.weekly import latest_week
-from reelrank.session import shuffle_partitions
 from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.scratch import checkpoint, materialize, scratch_folder
 from reelrank.sources.tables import read_ratings_and_movies
@@ -40,7 +40,7 @@ def genre_mixes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .select("user_id", F.posexplode(split_genres()).alias("position", "genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("pieces"), F.count_if(F.col("position") == 0).alias("row_count"))
-        .repartition(shuffle_partitions(ratings.sparkSession), "user_id")
+        .repartition(partitions_for(ratings), "user_id")
         .groupBy("user_id")
         .agg(
             *sums("row_count", "pieces"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelrank.mining.audiences import like_pairs
 from reelrank.operators.joins import join_lookup
-from reelrank.session import shuffle_partitions
+from reelrank.operators.sizes import partitions_for
 from reelrank.sources.scratch import checkpoint, checkpoint_measured, materialize
 from reelrank.sources.tables import read_ratings_and_movies
 
@@ -95,7 +95,7 @@ def _mine(
     singles = materialize(fans.where(F.col("fans") >= min_count))
     baskets = (
         join_lookup(likes, singles, "movie_id")
-        .repartition(shuffle_partitions(likes.sparkSession), "user_id")
+        .repartition(partitions_for(ratings), "user_id")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("fans", "movie_id")))["movie_id"].alias("tail"))
         .where(F.size("tail") >= 2)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.genres import split_genres
 from reelrank.functions.scores import BAD_MAX, is_bad, percent
 from reelrank.operators.frequency import hot_values
-from reelrank.session import shuffle_partitions
+from reelrank.operators.sizes import partitions_for
 
 
 def rating_sums(ratings: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def gather_tail(rows: DataFrame, key: str) -> DataFrame:
     Scattered over many tasks, a rare key would send that state through the shuffle once per row.
     Hot keys stay where they lie, because every task has enough of their rows to fold.
     """
-    partitions, hot = shuffle_partitions(rows.sparkSession), hot_values(rows, key)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    partitions = partitions_for(rows)
+    is_hot = F.coalesce(F.col(key).isin(hot_values(rows, key, one_in=partitions)), F.lit(False))
     return rows.where(~is_hot).repartition(partitions, key).unionByName(rows.where(is_hot))
 
 

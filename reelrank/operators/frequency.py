@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import ColumnOrName, column
-from reelrank.session import shuffle_partitions
 
 MAX_HOT_VALUES = 1000
 _HOT_SAMPLE_FRACTION = 0.02
@@ -48,13 +47,13 @@ def frequent_values(
     )
 
 
-def hot_values(rows: DataFrame, value: ColumnOrName, one_in: int | None = None) -> list:
-    """The few values that each hold ``one_in`` rows or more; by default, a whole shuffle partition.
+def hot_values(rows: DataFrame, value: ColumnOrName, one_in: int) -> list:
+    """The few values that each hold at least one in ``one_in`` rows.
 
     They are found in a sample. That is enough, because callers use them only to choose how rows are
     spread over tasks, never to decide a result.
     """
-    min_share = 1 / min(one_in or shuffle_partitions(rows.sparkSession), MAX_HOT_VALUES)
+    min_share = 1 / min(one_in, MAX_HOT_VALUES)
     sample = rows.select(column(value).alias("value")).sample(_HOT_SAMPLE_FRACTION, seed=0)
     found = frequent_values(sample, "value", min_share, max_error=min_share / 4)
     return [row.value for row in found.collect() if row.value is not None]

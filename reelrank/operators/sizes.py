@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import shuffle_partitions
+
 # Spark makes no split smaller than 4 MB, so with less than this per core most cores get none.
 _BUSY_BYTES_PER_CORE = 2 << 20
+_BYTES_PER_PARTITION = 16 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -18,6 +21,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def partitions_for(rows: DataFrame, row_count: int | None = None) -> int:
+    """How many ways to split ``rows`` where adaptive execution cannot choose.
+
+    That is one partition per core, and more as the table grows, up to the session's number of
+    shuffle partitions. A known ``row_count`` replaces the estimate, which joins inflate.
+    """
+    spark = rows.sparkSession
+    size = _estimated_bytes(rows) if row_count is None else row_count * len(rows.columns) * 8
+    wanted = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def use_all_cores(scanned: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle, ahead of heavy work on each row.
 

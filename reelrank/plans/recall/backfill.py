@@ -11,9 +11,9 @@ from reelrank.operators.aggregates import activity, quality_counts
 from reelrank.operators.joins import of_known_movies
 from reelrank.operators.periods import WEEK_DAYS, distinct_days, spread_over_weeks
 from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.operators.sizes import partitions_for
 from reelrank.plans.recall.hot import HOT_SIZE, hot_lists
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, movie_weights
-from reelrank.session import shuffle_partitions
 from reelrank.sources.tables import read_ratings_and_movies
 
 
@@ -80,7 +80,7 @@ def _weekly_lists(
         ratings.where(F.col("ts").isNotNull())
         .groupBy(event_date("ts", zone).alias("rating_date"), "movie_id")
         .agg(F.sum("rating").alias("rating_sum"), *quality_counts(bad_max))
-        .repartition(shuffle_partitions(ratings.sparkSession), "movie_id")
+        .repartition(partitions_for(ratings), "movie_id")
         .join(weights, "movie_id")
     )
     to_date = (

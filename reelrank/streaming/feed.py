@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.functions.calendar import HOUR, floor_to
-from reelrank.session import overriding
+from reelrank.session import overriding, shuffle_partitions
 from reelrank.sources.tables import SCHEMAS
 
 MAX_BATCH_BYTES = 1 << 30
+_MIN_PARTITIONS = 8
 _PART_SECONDS = 6 * HOUR
 
 log = logging.getLogger(__name__)
@@ -78,6 +79,12 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        # No job waits for the watermark before it publishes, so a batch without data has no use.
-        with overriding(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        # A batch is bounded, so one partition and state store per core is enough.
+        cores = max(self.spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
+        settings = {
+            "spark.sql.shuffle.partitions": str(min(cores, shuffle_partitions(self.spark))),
+            # No job waits for the watermark before it publishes, so an empty batch has no use.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        }
+        with overriding(self.spark, settings):
             return writer.trigger(**trigger).start()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import DAY, floor_to
-from reelrank.operators.edges import PartitionedEdges, fixed_partitioning
+from reelrank.operators.edges import iterating_over
 from reelrank.operators.frequency import hot_values
 from reelrank.operators.joins import join_lookup, of_known_movies
 from reelrank.operators.overlaps import count_shared_groups, later_partners
@@ -65,15 +65,17 @@ def test_a_large_catalogue_filters_the_log_without_shuffling_it(spark, capsys):
 
 
 def test_hot_values_cope_with_empty_partitions_and_empty_input(spark):
-    assert hot_values(half_on_one_key(spark), "key") == [0]
-    assert hot_values(half_on_one_key(spark).where("id < 0"), "key") == []
+    assert hot_values(half_on_one_key(spark), "key", one_in=8) == [0]
+    assert hot_values(half_on_one_key(spark).where("id < 0"), "key", one_in=8) == []
 
 
 def test_a_hubs_edges_are_spread_and_each_meets_its_value_once(spark):
     edges, values = half_on_one_key(spark), spark.range(500).selectExpr("id AS key", "-id AS value")
-    with fixed_partitioning(spark), PartitionedEdges(edges, "key") as partitioned:
+    with iterating_over(edges, "key") as (partitioned,):
         assert bag(partitioned.join(values)) == bag(edges.join(values, "key"))
         assert largest_partition_share(partitioned.join(values)) < 0.25
+    assert not partitioned.rows.is_cached
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 def test_row_numbers_and_running_sums_continue_across_partitions(spark):
