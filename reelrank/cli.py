@@ -25,8 +25,9 @@ from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.tables import read_ratings_and_movies, read_table, write_table
 from reelrank.streaming.facts import LiveFacts, LiveGenreDistribution
 from reelrank.streaming.feed import read_stream
+from reelrank.streaming.health import FeedHealth
+from reelrank.streaming.hot_lists import HourlyHotLists, SlidingHotLists
 from reelrank.streaming.quality import LiveQualityCandidates, QualityFlips
-from reelrank.streaming.windowed import FeedHealth, HourlyHotLists, SlidingHotLists
 
 LOADERS = {"ratings": ingest.load_ratings, "movies": ingest.load_movies, "tags": ingest.load_tags}
 MERGERS = {

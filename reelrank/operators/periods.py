@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.functions.calendar import HOUR, UTC, day_start, event_date
+from reelrank.functions.calendar import DAY, HOUR, UTC, day_start, event_date
 from reelrank.operators.joins import of_known_movies
-from reelrank.operators.sizes import fits_broadcast
+from reelrank.operators.sizes import estimated_bytes, fits_broadcast
 
 WEEK_DAYS = 7
+LARGE_LOG_BYTES = 1 << 30
 
 
 def filter_period(rows: DataFrame, start_ts: int, seconds: int = HOUR) -> DataFrame:
@@ -52,9 +54,22 @@ def latest_days(
 ) -> list[date]:
     """The latest ``count`` dates that have rows, latest first; gaps between them are skipped.
 
-    With ``movies``, only the rows of those movies count. The log is never shuffled for that. If the
-    catalogue is too large to broadcast, the dates are listed from ``ts`` alone and only the latest
-    are checked against it, going further back while too few pass.
+    With ``movies``, only the rows of those movies count. A large log that is still being written
+    has its answer in the last few weeks, so those are tried first and older files stay unread.
+    """
+    if estimated_bytes(rows) >= LARGE_LOG_BYTES:
+        recent = rows.where(F.col("ts") >= int(time.time()) - 3 * count * DAY)
+        found = _search_days(recent, movies, count, zone)
+        if len(found) == count:
+            return found
+    return _search_days(rows, movies, count, zone)
+
+
+def _search_days(rows: DataFrame, movies: DataFrame | None, count: int, zone: str) -> list[date]:
+    """Find the latest dates without shuffling the log.
+
+    If the catalogue is too large to broadcast, the dates are listed from ``ts`` alone and only the
+    latest are checked against it, going further back while too few pass.
     """
     if movies is None:
         return distinct_days(rows, zone)[:count]

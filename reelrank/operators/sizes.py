@@ -11,6 +11,11 @@ _BUSY_BYTES_PER_CORE = 2 << 20
 _BYTES_PER_PARTITION = 16 << 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate: close to the size on disk for a scan, far above for a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -18,7 +23,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's broadcast limit."""
-    return _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def partitions_for(rows: DataFrame, row_count: int | None = None) -> int:
@@ -28,7 +33,7 @@ def partitions_for(rows: DataFrame, row_count: int | None = None) -> int:
     shuffle partitions. A known ``row_count`` replaces the estimate, which joins inflate.
     """
     spark = rows.sparkSession
-    size = _estimated_bytes(rows) if row_count is None else row_count * len(rows.columns) * 8
+    size = estimated_bytes(rows) if row_count is None else row_count * len(rows.columns) * 8
     wanted = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
     return min(wanted, shuffle_partitions(spark))
 
@@ -39,10 +44,6 @@ def use_all_cores(scanned: DataFrame) -> DataFrame:
     A large input has enough splits of its own and is returned as it is.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(scanned) >= cores * _BUSY_BYTES_PER_CORE:
+    if estimated_bytes(scanned) >= cores * _BUSY_BYTES_PER_CORE:
         return scanned
     return scanned.repartition(cores, *scanned.columns)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

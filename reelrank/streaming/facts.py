@@ -9,7 +9,7 @@ from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup
 from reelrank.plans.profile.facts import as_facts
 from reelrank.plans.profile.genres import genre_counts, with_shares
-from reelrank.sources.saved_table import Batch, SavedTable
+from reelrank.sources.saved_table import Batch
 from reelrank.streaming.event_log import EventLog
 from reelrank.streaming.feed import StreamJob
 
@@ -19,7 +19,7 @@ class LiveFacts(StreamJob):
 
     def __init__(self, movies: DataFrame, folder: str):
         super().__init__(movies, folder)
-        self._facts = EventLog(self.spark, f"{self.folder}/facts", self._as_facts)
+        self._facts = EventLog(self.spark, self._published.path, self._as_facts)
 
     def result(self) -> DataFrame:
         return self._facts.read().drop("received_ts")
@@ -44,13 +44,6 @@ class LiveGenreDistribution(StreamJob):
 
     input_table = "ratings"
 
-    def __init__(self, movies: DataFrame, folder: str):
-        super().__init__(movies, folder)
-        self._published = SavedTable(self.spark, f"{self.folder}/distribution")
-
-    def result(self) -> DataFrame:
-        return self._published.read()
-
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("movie_id").writeStream.foreachBatch(self._publish)
 

@@ -10,12 +10,16 @@ import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.functions.calendar import HOUR, floor_to
 from reelrank.session import overriding, shuffle_partitions
+from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.tables import SCHEMAS
 
+# An event is timely if it is received at most this many seconds after it happened.
+MAX_DELAY = 2 * HOUR
 MAX_BATCH_BYTES = 1 << 30
 _MIN_PARTITIONS = 8
 _PART_SECONDS = 6 * HOUR
@@ -35,6 +39,11 @@ def read_stream(
     return reader.parquet(str(inbox))
 
 
+def delay() -> Column:
+    """The seconds from an event to its first receipt; negative if the device's clock ran ahead."""
+    return F.col("received_ts") - F.col("ts")
+
+
 def time_part(seconds: str) -> Column:
     """Names a saved row's part by an epoch column, so that a live batch touches only one or two."""
     return floor_to(seconds, _PART_SECONDS).cast("string")
@@ -43,7 +52,8 @@ def time_part(seconds: str) -> Column:
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its tables together under ``folder``.
 
-    A new object on the same folder resumes where the last one stopped.
+    Its output is the saved table ``<folder>/published``. A new object on the same folder resumes
+    where the last one stopped.
     """
 
     input_table = "rating_feed"
@@ -52,6 +62,7 @@ class StreamJob(ABC):
         self.spark = movies.sparkSession
         self.movies = movies
         self.folder = str(folder)
+        self._published = SavedTable(self.spark, f"{self.folder}/published")
 
     def start(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new input every ``interval``."""
@@ -69,9 +80,9 @@ class StreamJob(ABC):
         if behind:
             log.warning("%d deliveries lay behind the watermark and were taken for repeats", behind)
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """What the job has published so far."""
+        return self._published.read()
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

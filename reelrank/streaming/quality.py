@@ -43,10 +43,6 @@ class _CountingJob(StreamJob):
             ["movie_id"],
             lambda rows: rows.groupBy("movie_id").agg(*sums("rating_count", "bad_count")),
         )
-        self._published = SavedTable(self.spark, f"{self.folder}/published")
-
-    def result(self) -> DataFrame:
-        return self._published.read()
 
     @abstractmethod
     def _apply(self, events: DataFrame, batch: Batch) -> None:

@@ -1,5 +1,6 @@
 """The skew-proof operators against naive versions."""
 
+import time
 from collections import Counter
 from datetime import date
 from itertools import accumulate, combinations, pairwise
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import DAY, floor_to
+from reelrank.operators import periods
+from reelrank.operators.aggregates import gather_tail
 from reelrank.operators.edges import iterating_over
 from reelrank.operators.frequency import hot_values
 from reelrank.operators.joins import join_lookup, of_known_movies
@@ -64,6 +67,14 @@ def test_a_large_catalogue_filters_the_log_without_shuffling_it(spark, capsys):
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
+def test_gathering_the_tail_leaves_the_hot_key_spread_out(spark):
+    gathered = gather_tail(half_on_one_key(spark), "key")
+    placed = gathered.select("key", F.spark_partition_id().alias("partition"))
+    homes = Counter(key for key, _ in bag(placed))
+    assert homes.pop(0) == 8 and set(homes.values()) == {1}
+    assert bag(gathered) == bag(half_on_one_key(spark))
+
+
 def test_hot_values_cope_with_empty_partitions_and_empty_input(spark):
     assert hot_values(half_on_one_key(spark), "key", one_in=8) == [0]
     assert hot_values(half_on_one_key(spark).where("id < 0"), "key", one_in=8) == []
@@ -94,6 +105,15 @@ def test_the_week_is_found_behind_a_long_run_of_unknown_movies(spark, no_broadca
     assert found == [199, 198, 2, 1, 0]
 
 
+@pytest.mark.parametrize("ages", [range(-1, 40), [0, 3, *range(500, 520)]])
+def test_trying_recent_weeks_first_finds_the_same_week(spark, monkeypatch, ages):
+    now = int(time.time())
+    ratings = table(spark, "ratings", [(1, 1, 4.0, now - age * DAY) for age in ages])
+    from_the_whole_log = latest_days(ratings)
+    monkeypatch.setattr(periods, "LARGE_LOG_BYTES", 0)
+    assert latest_days(ratings) == from_the_whole_log and len(from_the_whole_log) == 7
+
+
 def test_chosen_dates_need_not_be_consecutive(spark):
     rows = table(spark, "ts BIGINT", [(0,), (DAY - 1,), (DAY,), (2 * DAY,), (3 * DAY,), (None,)])
     chosen = filter_days(rows, [date(1970, 1, 3), date(1970, 1, 1)])

@@ -15,8 +15,9 @@ from reelrank.session import overriding
 from reelrank.sources.tables import read_table
 from reelrank.streaming.facts import LiveFacts, LiveGenreDistribution
 from reelrank.streaming.feed import read_stream
+from reelrank.streaming.health import FeedHealth
+from reelrank.streaming.hot_lists import HourlyHotLists, SlidingHotLists
 from reelrank.streaming.quality import LiveQualityCandidates, QualityFlips
-from reelrank.streaming.windowed import FeedHealth, HourlyHotLists, SlidingHotLists
 from tests.messy_data import FEED_START
 from tests.support import bag, table, tuples
 
@@ -96,7 +97,8 @@ def test_sliding_lists_equal_four_shifted_backfills(run, feed, movies):
 def test_feed_health_counts_deliveries_and_events(run, feed, movies):
     known = {row.movie_id for row in movies.collect()}
     hours = defaultdict(list)
-    for row in feed.collect():
+    first, second = out_of_order(feed)
+    for row in first.union(second).collect():
         hours[row.received_ts // 3600 * 3600].append(row)
     expected = []
     for hour, deliveries in sorted(hours.items()):
@@ -106,8 +108,7 @@ def test_feed_health_counts_deliveries_and_events(run, feed, movies):
         unknown = sum(event.movie_id not in known for event in events)
         counts = (len(deliveries), len(events), late, early, len(events) - len(delays), unknown)
         expected.append((hour, *counts, max(delays, default=None)))
-    batches = feed.where(feed.received_ts < BORDER), feed.where(feed.received_ts >= BORDER)
-    assert sorted(tuples(run(partial(FeedHealth, movies), *batches))) == expected
+    assert sorted(tuples(run(partial(FeedHealth, movies), first, second))) == expected
 
 
 def test_facts_are_appended_once_in_whatever_order_events_come(run, feed, movies):
