@@ -13,6 +13,7 @@ A table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -28,6 +29,8 @@ WHOLE = "whole"
 KEPT_VERSIONS = 20
 _PART_COLUMN = "_part"
 
+log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """Identifies a change so that it is applied once. Numbers rise within one source."""
@@ -132,6 +135,7 @@ class SavedTable:
         batches = base.batches | ({batch.source: batch.number} if batch else {})
         version = _Version(base.number + 1, schema.jsonValue(), parts, batches)
         record = self._versions.new_file(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        log.info("Saved version %d of %s", version.number, self.path)
         self._last_used[record] = version.number
         self._drop_superseded(version)
 
