@@ -21,8 +21,8 @@ from reelrank.session import build_session
 from reelrank.sources.csv_files import read_csv, write_csv
 from reelrank.sources.layouts import TABLE_LAYOUTS
 from reelrank.sources.raw_lines import read_lines
-from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.tables import read_ratings_and_movies, read_table, write_table
+from reelrank.storage.saved_table import SavedTable
 from reelrank.streaming.facts import LiveFacts, LiveGenreDistribution
 from reelrank.streaming.feed import read_stream
 from reelrank.streaming.health import FeedHealth

@@ -26,9 +26,9 @@ from reelrank.plans.profile.inputs import PREVIEW_ROWS, input_previews
 from reelrank.plans.profile.popularity import REPORT_PERIOD, top_bars
 from reelrank.sources.csv_files import read_csv
 from reelrank.sources.layouts import MOVIES, RATINGS, TAGS
-from reelrank.sources.saved_table import Batch, SavedTable
-from reelrank.sources.scratch import materialize, pin_list, scratch_folder
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.saved_table import Batch, SavedTable
+from reelrank.storage.scratch import materialize, pin_list, scratch_folder
 
 STAGES = ("joined", "dated", "by_genre")
 

@@ -10,9 +10,9 @@ from reelrank.operators.merging import latest_by_key
 from reelrank.plans.recall.weekly import weekly_top
 from reelrank.sources.layouts import MOVIES, RATINGS, TAGS, Layout
 from reelrank.sources.raw_lines import ACCEPTED, HEADER, REJECTED, check_lines
-from reelrank.sources.saved_table import SavedTable
-from reelrank.sources.scratch import materialize, scratch_folder
 from reelrank.sources.tables import read_table
+from reelrank.storage.saved_table import SavedTable
+from reelrank.storage.scratch import materialize, scratch_folder
 
 REJECT_COLUMNS = ("file_id", "line_no", "reason", "line_text")
 

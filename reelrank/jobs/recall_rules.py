@@ -20,8 +20,8 @@ from reelrank.plans.recall.quality import keep_well_rated
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, latest_week
 from reelrank.sources.csv_files import read_csv
 from reelrank.sources.layouts import MOVIES, RATINGS
-from reelrank.sources.saved_table import SavedTable
-from reelrank.sources.scratch import materialize, pin_list
+from reelrank.storage.saved_table import SavedTable
+from reelrank.storage.scratch import materialize, pin_list
 
 WEEKLY_VIEW = "weekly_top"
 QUALITY_VIEW = "quality_candidates"

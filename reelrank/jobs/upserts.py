@@ -18,9 +18,9 @@ from reelrank.operators.merging import (
     latest_by_key,
     merge_into_parts,
 )
-from reelrank.sources.saved_table import Batch, SavedTable
-from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import read_table
+from reelrank.storage.saved_table import Batch, SavedTable
+from reelrank.storage.scratch import scratch_folder
 
 
 class CurrentRatings:

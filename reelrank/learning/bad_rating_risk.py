@@ -17,8 +17,8 @@ from reelrank.learning.logistic import LogisticModel, area_under_roc, fit_logist
 from reelrank.learning.splits import hold_out_latest_week
 from reelrank.operators.aggregates import quality_counts, sums
 from reelrank.operators.joins import join_lookup
-from reelrank.sources.scratch import checkpoint, checkpoint_measured, materialize
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import checkpoint, checkpoint_measured, materialize
 
 _OWNERS = ("user", "movie")
 _TOTALS = ("rating_count", "bad_count", "rating_sum")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import sum_before
-from reelrank.sources.scratch import checkpoint_measured
+from reelrank.storage.scratch import checkpoint_measured
 
 _ROC_BINS = 100_000
 

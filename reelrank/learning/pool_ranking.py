@@ -37,8 +37,8 @@ from reelrank.plans.recall.hot import hourly_hot
 from reelrank.plans.recall.pool import merge_lists
 from reelrank.plans.recall.quality import keep_well_rated
 from reelrank.plans.recall.weekly import latest_weeks, movie_weights, top_of_week
-from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import checkpoint
 
 FEATURES = ("rule_order", "week_rating", "hot_score", "bad_share", "genre_taste", "harshness")
 # The pool's own order, written as a model that weighs nothing else.

@@ -16,9 +16,9 @@ from reelrank.operators.periods import filter_days
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.operators.sizes import partitions_for
 from reelrank.plans.recall.weekly import latest_week
-from reelrank.sources.saved_table import SavedTable
-from reelrank.sources.scratch import checkpoint, materialize, scratch_folder
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.saved_table import SavedTable
+from reelrank.storage.scratch import checkpoint, materialize, scratch_folder
 
 # K-means sees at most this many genres, the most common ones, so that rare misspellings cannot
 # widen its vectors. Centres and distances cover all genres.

@@ -13,8 +13,8 @@ from reelrank.learning.factors import FactorSettings, factorise
 from reelrank.learning.retrieval import best_unseen_movies
 from reelrank.learning.splits import hold_out_seconds
 from reelrank.operators.ranking import best_first, number_rows
-from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import checkpoint
 
 LIKES = FactorSettings(rank=8, iterations=6, regularisation=0.1, confidence=5.0)
 

@@ -15,8 +15,8 @@ from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.overlaps import count_shared_groups
 from reelrank.operators.ranking import best_first, top_k_per_group
-from reelrank.sources.scratch import checkpoint, materialize
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import checkpoint, materialize
 
 HEAVY_LIKES = 1024
 _MASK_BITS = 63

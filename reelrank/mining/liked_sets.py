@@ -1,9 +1,12 @@
 """The sets of movies that many users like together, mined exactly, one size at a time.
 
 A working row is a frequent set that one user likes, with the ``tail`` of that user's movies that
-could still extend it. Tails hold only frequent movies, whose number the support threshold bounds
-whatever the log's size. They run from the rarest movie to the most liked, so that the popular
+could still extend it. Tails run from the rarest movie to the most liked, so that the popular
 movies, which most users hold, have the least left to extend.
+
+Tails hold only frequent movies. There are at most (mean likes per user) / ``min_support`` of those,
+whatever the log's size and however active one user is. That bounds each tail, and also the partial
+counts that a task folds its rows into before the shuffle.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 from reelrank.mining.audiences import like_pairs
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.sizes import partitions_for
-from reelrank.sources.scratch import checkpoint, checkpoint_measured, materialize
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import checkpoint, checkpoint_measured, materialize
 
 MIN_USERS = 20
 MIN_SUPPORT = 0.0005

@@ -48,12 +48,12 @@ def frequent_values(
 
 
 def hot_values(rows: DataFrame, value: ColumnOrName, one_in: int) -> list:
-    """The few values that each hold at least one in ``one_in`` rows.
+    """The few values that each hold at least one in ``one_in`` rows, the most frequent first.
 
-    They are found in a sample. That is enough, because callers use them only to choose how rows are
-    spread over tasks, never to decide a result.
+    They are found in a sample, which is enough for choosing how to spread work over tasks.
     """
     min_share = 1 / min(one_in, MAX_HOT_VALUES)
     sample = rows.select(column(value).alias("value")).sample(_HOT_SAMPLE_FRACTION, seed=0)
     found = frequent_values(sample, "value", min_share, max_error=min_share / 4)
-    return [row.value for row in found.collect() if row.value is not None]
+    hottest_first = sorted(found.dropna().collect(), key=lambda row: -row.count_estimate)
+    return [row.value for row in hottest_first]

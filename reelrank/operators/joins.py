@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.aggregates import gather_tail
 from reelrank.operators.frequency import MAX_HOT_VALUES, hot_values
 from reelrank.operators.sizes import broadcast_limit, fits_broadcast
-from reelrank.sources.scratch import checkpoint, materialize
+from reelrank.storage.scratch import checkpoint, materialize
 
 
 def join_lookup(

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.sources.saved_table import WHOLE, Batch, SavedTable
-from reelrank.sources.scratch import checkpoint_measured
+from reelrank.storage.saved_table import WHOLE, Batch, SavedTable
+from reelrank.storage.scratch import checkpoint_measured
 
 MAX_LAYERS = 16
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import ColumnOrName, column
-from reelrank.sources.scratch import checkpoint
+from reelrank.storage.scratch import checkpoint
 
 # monotonically_increasing_id() keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33

@@ -9,8 +9,8 @@ from reelrank.functions.calendar import UTC, event_date, floor_to, weekday_name
 from reelrank.operators.aggregates import activity, quality_counts, sums
 from reelrank.operators.joins import of_known_movies
 from reelrank.operators.periods import WEEK_DAYS
-from reelrank.sources.scratch import checkpoint
 from reelrank.sources.tables import read_ratings_and_movies, read_table
+from reelrank.storage.scratch import checkpoint
 
 SESSION_GAP = 1800
 

@@ -12,9 +12,9 @@ from reelrank.operators.aggregates import explode_genres
 from reelrank.operators.frequency import frequent_values
 from reelrank.operators.joins import join_movies, of_known_movies
 from reelrank.operators.periods import WEEK_DAYS, spread_over_weeks
-from reelrank.sources.saved_table import SavedTable
-from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import read_ratings_and_movies, read_table
+from reelrank.storage.saved_table import SavedTable
+from reelrank.storage.scratch import scratch_folder
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -19,9 +19,9 @@ from reelrank.operators.aggregates import explode_genres
 from reelrank.operators.joins import join_movies
 from reelrank.operators.shuffling import shuffle_rows
 from reelrank.operators.sizes import use_all_cores
-from reelrank.sources.saved_table import SavedTable
-from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.tables import read_ratings_and_movies, read_table
+from reelrank.storage.saved_table import SavedTable
+from reelrank.storage.scratch import scratch_folder
 
 FACTS_VIEW = "rating_facts"
 FACT_COLUMNS = ("rating_date", "weekday", "ts", "user_id", "movie_id", "title", "genre", "rating")

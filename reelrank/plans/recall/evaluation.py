@@ -18,8 +18,8 @@ from reelrank.plans.recall.weekly import (
     top_of_week,
     weekly_top,
 )
-from reelrank.sources.scratch import pin_list
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import pin_list
 
 
 def recall_backtest(ratings: DataFrame, movies: DataFrame, *, k: int = WEEKLY_SIZE) -> DataFrame:

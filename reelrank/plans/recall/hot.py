@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.calendar import HOUR, day_start
 from reelrank.functions.scores import GRAVITY, gravity_score, span_hours
 from reelrank.operators.aggregates import activity
 from reelrank.operators.periods import filter_period
 from reelrank.operators.ranking import best_first, top_k, top_k_per_group
-from reelrank.sources.scratch import checkpoint_measured
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import checkpoint_measured
 
 HOT_SIZE = 100
-# The hour that the standard reports cover, in epoch seconds.
-REPORT_HOUR = int(datetime(2015, 3, 31, 9, tzinfo=UTC).timestamp())
+# The UTC hour that the standard reports cover, in epoch seconds.
+REPORT_HOUR = day_start(date(2015, 3, 31)) + 9 * HOUR
 
 
 def hot_score(gravity: float = GRAVITY) -> Column:

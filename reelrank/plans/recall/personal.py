@@ -15,8 +15,8 @@ from reelrank.operators.joins import join_lookup, join_movies_by_user
 from reelrank.operators.ranking import best_first, top_k_per_group
 from reelrank.plans.recall.quality import quality_candidates
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, weekly_top_by_genre
-from reelrank.sources.scratch import materialize, pin_list
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import materialize, pin_list
 
 PER_USER = 10
 

@@ -17,8 +17,8 @@ from reelrank.operators.aggregates import quality_counts
 from reelrank.operators.periods import WEEK_DAYS
 from reelrank.operators.ranking import number_list
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, weekly_top
-from reelrank.sources.scratch import checkpoint_measured, pin_list
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.scratch import checkpoint_measured, pin_list
 
 log = logging.getLogger(__name__)
 

@@ -1 +1 @@
-"""Readers and writers: Parquet tables, CSV files, raw dumps, saved tables and scratch space."""
+"""The inputs: typed Parquet tables, well-formed CSV files and dirty dumps."""

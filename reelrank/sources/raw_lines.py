@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import sum_before
 from reelrank.sources.layouts import Field, Layout
-from reelrank.sources.scratch import materialize
+from reelrank.storage.scratch import materialize
 
 HEADER, ACCEPTED, REJECTED = "header", "accepted", "rejected"
 

@@ -8,8 +8,6 @@ and a rated movie need not be in the catalogue.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _LINES = "file_id BIGINT, line_no BIGINT, line_text STRING"
 
@@ -46,9 +44,3 @@ def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
     if "ts" in rows.columns:
         rows = rows.orderBy("ts", "user_id", "movie_id")
     rows.write.parquet(f"{data_dir}/{name}.parquet")
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, in a form that the optimiser removes from the plans that use it."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)

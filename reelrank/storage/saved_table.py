@@ -21,8 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelrank.sources.paths import OwnPath, StoragePath
-from reelrank.sources.tables import empty_table
+from reelrank.storage.paths import OwnPath, StoragePath
+from reelrank.storage.scratch import empty_table
 
 WHOLE = "whole"
 # A writer keeps the files that it has superseded for this many commits, for slow readers.

@@ -8,8 +8,10 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelrank.sources.paths import StoragePath
+from reelrank.storage.paths import StoragePath
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,3 +67,9 @@ def pin_list(rows: DataFrame, max_rows: int) -> DataFrame:
     if table.num_rows > max_rows:
         raise ValueError(f"expected a list of at most {max_rows} rows")
     return rows.sparkSession.createDataFrame(table, rows.schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, in a form that the optimiser removes from the plans that use it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)

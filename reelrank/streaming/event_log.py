@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.merging import clustered_by_part
-from reelrank.sources.saved_table import Batch, SavedTable
+from reelrank.storage.saved_table import Batch, SavedTable
 from reelrank.streaming.feed import time_part
 
 

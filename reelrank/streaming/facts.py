@@ -9,7 +9,7 @@ from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup
 from reelrank.plans.profile.facts import as_facts
 from reelrank.plans.profile.genres import genre_counts, with_shares
-from reelrank.sources.saved_table import Batch
+from reelrank.storage.saved_table import Batch
 from reelrank.streaming.event_log import EventLog
 from reelrank.streaming.feed import StreamJob
 

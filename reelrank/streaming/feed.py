@@ -15,8 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelrank.functions.calendar import HOUR, floor_to
 from reelrank.session import overriding, shuffle_partitions
-from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.tables import SCHEMAS
+from reelrank.storage.saved_table import SavedTable
 
 # An event is timely if it is received at most this many seconds after it happened.
 MAX_DELAY = 2 * HOUR

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.functions.calendar import HOUR, floor_to
-from reelrank.sources.saved_table import Batch
+from reelrank.storage.saved_table import Batch
 from reelrank.streaming.event_log import EventLog
 from reelrank.streaming.feed import MAX_DELAY, StreamJob, delay
 

@@ -17,7 +17,7 @@ from reelrank.functions.calendar import HOUR
 from reelrank.operators.aggregates import activity
 from reelrank.operators.merging import clustered_by_part, merge_into_parts
 from reelrank.plans.recall.hot import hot_lists
-from reelrank.sources.saved_table import SavedTable
+from reelrank.storage.saved_table import SavedTable
 from reelrank.streaming.feed import MAX_DELAY, StreamJob, delay, time_part
 
 

@@ -21,8 +21,8 @@ from reelrank.operators.periods import WEEK_DAYS, filter_days
 from reelrank.operators.ranking import best_first, number_list, top_k
 from reelrank.operators.sequences import running_sums
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, latest_week, movie_weights
-from reelrank.sources.saved_table import Batch, SavedTable
-from reelrank.sources.scratch import pin_list
+from reelrank.storage.saved_table import Batch, SavedTable
+from reelrank.storage.scratch import pin_list
 from reelrank.streaming.event_log import EventLog
 from reelrank.streaming.feed import StreamJob
 

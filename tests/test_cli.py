@@ -2,8 +2,8 @@
 
 from reelrank.cli import main
 from reelrank.sources.layouts import TAGS
-from reelrank.sources.saved_table import SavedTable
 from reelrank.sources.tables import read_table
+from reelrank.storage.saved_table import SavedTable
 from tests.messy_data import HOT_MOVIE
 from tests.support import bag
 

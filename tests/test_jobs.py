@@ -24,8 +24,8 @@ from reelrank.plans.recall.quality import quality_candidates
 from reelrank.plans.recall.weekly import weekly_top
 from reelrank.sources.csv_files import read_csv
 from reelrank.sources.layouts import MOVIES, RATINGS
-from reelrank.sources.saved_table import Batch, SavedTable
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.saved_table import Batch, SavedTable
 from tests.support import bag, epoch, table, tuples
 
 

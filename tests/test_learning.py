@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.learning.bad_rating_risk import bad_rating_risk
 from reelrank.learning.factors import FactorSettings, factorise
 from reelrank.learning.logistic import area_under_roc
-from reelrank.learning.movie_neighbours import learned_movie_neighbours_query
+from reelrank.learning.movie_neighbours import learned_movie_neighbours_query, movie_vectors
 from reelrank.learning.pool_ranking import learned_pool_ranking, pool_ranking_backtest
 from reelrank.learning.rating_model import held_out_predictions
 from reelrank.learning.retrieval import best_unseen_movies, nearest_movies
@@ -31,6 +31,20 @@ def messy(spark, messy_dir):
     return read_ratings_and_movies(spark, messy_dir)
 
 
+@pytest.fixture(scope="module")
+def two_camps(spark):
+    """Even users like even movies, which are sagas, and odd users odd ones, which are farces."""
+    random = np.random.default_rng(3)
+    likes = [
+        (user, int(2 * pick + user % 2), 5.0, 5 * position + 1)
+        for user in range(80)
+        for position, pick in enumerate(random.permutation(20)[:12])
+    ]
+    odd_rows = [*likes[:30], (0, 999, 5.0, 1), (1, 1, None, None), (500, 0, 0.5, 6)]
+    movies = [(movie, None, "Farce" if movie % 2 else "Saga|") for movie in range(40)]
+    return table(spark, "ratings", likes + odd_rows), table(spark, "movies", movies)
+
+
 @pytest.fixture(scope="module")
 def sql():
     return duck(sample_dir("sf0.01")).sql
@@ -148,6 +162,12 @@ def test_learned_candidates_are_unseen_personal_and_competitive(sample, sql):
     assert trial.model_hits > 0.8 * trial.baseline_hits
 
 
+def test_learned_candidates_come_from_the_users_own_camp(two_camps):
+    settings = FactorSettings(rank=2, iterations=5, regularisation=0.1, confidence=5.0)
+    offers = tuples(trial_user_candidates(*two_camps, k=3, settings=settings).lists)
+    assert len(offers) == 80 * 3 and all(user % 2 == movie % 2 for user, _, movie, _ in offers)
+
+
 def test_risks_separate_bad_ratings_and_are_calibrated(sample):
     scored = bad_rating_risk(*sample)
     found = scored.toPandas()
@@ -188,6 +208,25 @@ def test_segments_are_tight_and_their_distances_exact(sample, sql):
     assert (members.distance**2).sum() < 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
 
+def test_segments_are_the_two_camps(two_camps):
+    members = tuples(taste_segments(*two_camps).members, "user_id", "segment", "distance")
+    assert len(members) == 80 and max(distance for _, _, distance in members) < 1e-6
+    assert len({(user % 2, segment) for user, segment, _ in members}) == 2
+
+
+def test_a_movie_that_is_only_tagged_finds_neighbours_in_its_camp(spark, two_camps):
+    ratings, movies = two_camps
+    tags = [(1, movie, " Silly" if movie % 2 else "epic", None) for movie in range(40)]
+    learned = movie_vectors(
+        ratings,
+        movies.union(table(spark, "movies", [(41, "Unrated", None)])),
+        table(spark, "movie_tags", [*tags, (2, 41, "silly", 1), (2, 41, None, 1), (2, 99, "x", 1)]),
+        FactorSettings(rank=2, iterations=5, regularisation=0.1, confidence=5.0),
+    )
+    pairs = tuples(nearest_movies(learned, 3), "movie_id", "neighbour_id")
+    assert len(pairs) == 41 * 3 and all(movie % 2 == other % 2 for movie, other in pairs)
+
+
 def test_a_segments_list_counts_only_its_members_ratings_of_the_week(spark):
     week = [(3, 1, 1.0, day * 86400) for day in range(1, 8)]
     others = [(1, 1, 5.0, 0), (1, 1, 2.0, 86400), (1, 2, 4.0, 86400), (2, 2, None, 86400)]

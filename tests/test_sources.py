@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.session import overriding
-from reelrank.sources import saved_table
 from reelrank.sources.csv_files import read_csv, write_csv
 from reelrank.sources.layouts import MOVIES, RATINGS
 from reelrank.sources.raw_lines import check_lines, read_lines
-from reelrank.sources.saved_table import Batch, SavedTable
-from reelrank.sources.scratch import pin_list, scratch_folder, shared_folder
+from reelrank.storage import saved_table
+from reelrank.storage.saved_table import Batch, SavedTable
+from reelrank.storage.scratch import pin_list, scratch_folder, shared_folder
 from tests.support import bag, table, tuples
 
 
