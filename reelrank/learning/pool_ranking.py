@@ -13,14 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import HOUR
 from reelrank.functions.genres import split_genres
 from reelrank.functions.scores import damped_bad_share
 from reelrank.learning.logistic import LogisticModel, fit_logistic
-from reelrank.learning.taste_segments import genre_mixes
+from reelrank.learning.taste_segments import genre_mixes, mix_shares
 from reelrank.mining.audiences import like_pairs
 from reelrank.operators.aggregates import quality_counts
 from reelrank.operators.batches import (
@@ -31,14 +31,14 @@ from reelrank.operators.batches import (
     list_entries,
     map_batches,
 )
-from reelrank.operators.joins import of_known_movies
+from reelrank.operators.joins import join_lookup, of_known_movies
 from reelrank.operators.periods import filter_before, filter_days
 from reelrank.plans.recall.hot import hourly_hot
 from reelrank.plans.recall.pool import merge_lists
 from reelrank.plans.recall.quality import keep_well_rated
 from reelrank.plans.recall.weekly import latest_weeks, movie_weights, top_of_week
 from reelrank.sources.tables import read_ratings_and_movies
-from reelrank.storage.scratch import checkpoint
+from reelrank.storage.scratch import checkpoint, materialize
 
 FEATURES = ("rule_order", "week_rating", "hot_score", "bad_share", "genre_taste", "harshness")
 # The pool's own order, written as a model that weighs nothing else.
@@ -60,16 +60,20 @@ class Pool:
     genres: list[str]
     genre_shares: np.ndarray
 
+    def holds_movie(self) -> Column:
+        """Whether a row's ``movie_id`` is in the pool."""
+        return F.col("movie_id").isin(self.movie_ids.tolist())
+
     def features(self, users: pa.RecordBatch) -> list[np.ndarray]:
-        """One user-by-movie matrix for each of ``FEATURES``, for training and ranking alike."""
-        return np.broadcast_arrays(
+        """The ``FEATURES``, per movie or per user and movie, for training and ranking alike."""
+        return [
             -np.log1p(np.arange(len(self.movie_ids))),
             np.log1p(self.week_rating),
             np.log1p(self.hot_score.clip(0)),
             self.bad_share,
             as_matrix(users["mix"]) @ self.genre_shares,
             users["bad_share"].to_numpy()[:, None] * self.bad_share,
-        )
+        ]
 
     def marks(self, movie_lists: pa.ListArray) -> np.ndarray:
         """A user-by-movie matrix that is true where a user's list holds that pooled movie."""
@@ -82,13 +86,13 @@ class Pool:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A pool, and ``user_id, mix, bad_share, seen, liked`` for the users to rank it for."""
+    """A pool, and ``user_id, mix, bad_share, seen`` of the users to rank it for."""
 
     pool: Pool
     users: DataFrame
 
     def fit(self) -> LogisticModel:
-        """Learn which unseen pooled movies the users went on to like."""
+        """Learn which unseen pooled movies the users of a past snapshot went on to like."""
         examples = map_batches(
             self.users,
             partial(_examples, pool=self.pool),
@@ -105,37 +109,30 @@ class Snapshot:
         )
 
 
-def take_snapshot(
-    history: DataFrame, movies: DataFrame, week: Sequence[date], likes: DataFrame | None = None
-) -> Snapshot:
-    """The state at the end of ``history``, whose latest dates are ``week``.
+def current_snapshot(ratings: DataFrame, movies: DataFrame, week: Sequence[date]) -> Snapshot:
+    """The pool of the log's latest ``week``, with all users."""
+    pool = _build_pool(ratings, movies, week)
+    return Snapshot(pool, _profiles(_records(ratings, pool), genre_mixes(ratings, movies), pool))
 
-    With later ``likes``, its users are those who liked a pooled movie, newcomers included.
-    """
-    pool = _build_pool(history, movies, week)
-    pooled = F.when(F.col("movie_id").isin(pool.movie_ids.tolist()), F.col("movie_id"))
-    users = history.groupBy("user_id").agg(*quality_counts(), F.collect_set(pooled).alias("seen"))
-    if likes is None:
-        users = users.withColumn("liked", F.lit(None).cast("array<long>"))
-    else:
-        liked = likes.where(pooled.isNotNull()).groupBy("user_id")
-        users = liked.agg(F.collect_list("movie_id").alias("liked")).join(users, "user_id", "left")
-    shares = [F.zeroifnull(F.try_element_at("mix", F.lit(genre))) for genre in pool.genres]
-    profiles = users.join(genre_mixes(history, movies), "user_id", "left").select(
-        "user_id",
-        F.array(*shares).cast("array<double>").alias("mix"),
-        damped_bad_share().alias("bad_share"),
-        "seen",
-        "liked",
-    )
-    return Snapshot(pool, profiles if len(pool.movie_ids) else profiles.limit(0))
+
+def past_snapshot(
+    ratings: DataFrame, movies: DataFrame, week: Sequence[date], week_before: Sequence[date]
+) -> Snapshot:
+    """The state when ``week`` began, for the users who then ``liked`` pooled movies in it."""
+    history = filter_before(ratings, week)
+    pool = _build_pool(history, movies, week_before)
+    likes = like_pairs(filter_days(ratings, week), movies).where(pool.holds_movie())
+    likers = materialize(likes.groupBy("user_id").agg(F.collect_list("movie_id").alias("liked")))
+    theirs = materialize(join_lookup(history, likers.select("user_id"), "user_id"))
+    users = likers.join(_records(theirs, pool), "user_id", "left")
+    return Snapshot(pool, checkpoint(_profiles(users, genre_mixes(theirs, movies), pool)))
 
 
 def learned_pool_ranking(ratings: DataFrame, movies: DataFrame, *, k: int = 10) -> DataFrame:
     """Learn from the latest week, then order today's pool for every user."""
     this_week, last_week = latest_weeks(ratings, movies, 2)
-    model = _snapshot_before(ratings, movies, this_week, last_week).fit()
-    return take_snapshot(ratings, movies, this_week).rank(model, k)
+    model = past_snapshot(ratings, movies, this_week, last_week).fit()
+    return current_snapshot(ratings, movies, this_week).rank(model, k)
 
 
 def pool_ranking_backtest(ratings: DataFrame, movies: DataFrame, *, k: int = 10) -> DataFrame:
@@ -144,9 +141,8 @@ def pool_ranking_backtest(ratings: DataFrame, movies: DataFrame, *, k: int = 10)
     Returns ``ordering, user_count, hit_count`` for the ``learned`` and the ``rules`` ordering.
     """
     this_week, last_week, week_before = latest_weeks(ratings, movies, 3)
-    model = _snapshot_before(ratings, movies, last_week, week_before).fit()
-    test = _snapshot_before(ratings, movies, this_week, last_week)
-    test = Snapshot(test.pool, checkpoint(test.users))
+    model = past_snapshot(ratings, movies, last_week, week_before).fit()
+    test = past_snapshot(ratings, movies, this_week, last_week)
 
     def measure(name: str, ordering: LogisticModel) -> DataFrame:
         shown = test.rank(ordering, k).join(test.users.select("user_id", "liked"), "user_id")
@@ -159,14 +155,21 @@ def pool_ranking_backtest(ratings: DataFrame, movies: DataFrame, *, k: int = 10)
     return measure("learned", model).unionByName(measure("rules", RULE_ORDER))
 
 
-def _snapshot_before(
-    ratings: DataFrame, movies: DataFrame, week: Sequence[date], week_before: Sequence[date]
-) -> Snapshot:
-    likes = like_pairs(filter_days(ratings, week), movies)
-    return take_snapshot(filter_before(ratings, week), movies, week_before, likes)
+def _records(history: DataFrame, pool: Pool) -> DataFrame:
+    """Each user's quality counts, and the pooled movies that they have ``seen``."""
+    seen = F.collect_set(F.when(pool.holds_movie(), F.col("movie_id")))
+    return history.groupBy("user_id").agg(*quality_counts(), seen.alias("seen"))
+
+
+def _profiles(records: DataFrame, mixes: DataFrame, pool: Pool) -> DataFrame:
+    profiles = records.join(mixes.select("user_id", "mix"), "user_id", "left").withColumns(
+        {"mix": mix_shares(pool.genres), "bad_share": damped_bad_share()}
+    )
+    return profiles if len(pool.movie_ids) else profiles.limit(0)
 
 
 def _build_pool(history: DataFrame, movies: DataFrame, week: Sequence[date]) -> Pool:
+    """Merge the quality list of ``week`` with the hot list of its last sixty minutes."""
     end = of_known_movies(filter_days(history, week[:1]), movies).agg(F.max("ts")).first()[0] or 0
     quality = keep_well_rated(top_of_week(history, movie_weights(movies), week), history)
     merged = merge_lists(quality, hourly_hot(history, movies, end + 1 - HOUR))
@@ -195,7 +198,8 @@ def _examples(batches: Batches, pool: Pool) -> Batches:
         turn = users["user_id"].to_numpy()[:, None] % _NEGATIVE_STRIDE
         drawn = np.arange(len(pool.movie_ids)) % _NEGATIVE_STRIDE == turn
         kept = (liked | drawn) & ~pool.marks(users["seen"])
-        columns = [*pool.features(users), liked, np.where(liked, 1, _NEGATIVE_STRIDE)]
+        weights = np.where(liked, 1, _NEGATIVE_STRIDE)
+        columns = np.broadcast_arrays(*pool.features(users), liked, weights)
         yield pa.record_batch(
             [column[kept].astype(float) for column in columns], [*FEATURES, "liked", "weight"]
         )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.genres import split_genres
@@ -51,6 +52,12 @@ def genre_mixes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return per_user.select("user_id", "row_count", mix.alias("mix"))
 
 
+def mix_shares(genres: Sequence[str]) -> Column:
+    """The shares of the given genres in a user's ``mix``, as an array."""
+    names = F.lit(list(genres)).cast("array<string>")
+    return F.transform(names, lambda genre: F.zeroifnull(F.try_element_at("mix", genre)))
+
+
 def taste_segments(
     ratings: DataFrame, movies: DataFrame, *, count: int = 8, min_rows: int = 10, seed: int = 42
 ) -> Segments:
@@ -93,8 +100,8 @@ def _assign(users: DataFrame, count: int, seed: int) -> DataFrame:
     common = totals.agg(*sums("share")).orderBy(best_first("share", "genre")).take(CLUSTERED_GENRES)
     if not common:
         return users.withColumn("segment", F.lit(0))
-    shares = [F.zeroifnull(F.try_element_at("mix", F.lit(row.genre))) for row in sorted(common)]
-    points = checkpoint(users.withColumn("features", array_to_vector(F.array(*shares))))
+    shares = mix_shares(sorted(row.genre for row in common))
+    points = checkpoint(users.withColumn("features", array_to_vector(shares)))
     model = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
