@@ -14,9 +14,14 @@ import reelrank
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` that sends the kernel's code along, so executors need not have the package."""
+def send_code_along() -> None:
+    """Pack this package's functions into the tasks that call them, so executors need no copy."""
     cloudpickle.register_pickle_by_value(reelrank)
+
+
+def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` that sends the kernel's code along."""
+    send_code_along()
     return rows.mapInArrow(kernel, schema)
 
 

@@ -10,26 +10,27 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-import reelrank
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+RATING_PACKAGES = ("reelrank.plans", "reelrank.jobs", "reelrank.mining", "reelrank.learning")
 _SUFFIX = "_query"
 
 
-def find_queries() -> dict[str, Query]:
-    """All queries of the package, by name."""
+def find_queries(packages: Iterable[str] = RATING_PACKAGES) -> dict[str, Query]:
+    """All queries in ``packages``, by name."""
     found = {}
-    for entry in pkgutil.walk_packages(reelrank.__path__, "reelrank."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if name.endswith(_SUFFIX) and not name.startswith("_"):
-                found[name.removesuffix(_SUFFIX)] = function
+    for package in packages:
+        folders = importlib.import_module(package).__path__
+        for entry in pkgutil.walk_packages(folders, f"{package}."):
+            module = importlib.import_module(entry.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if name.endswith(_SUFFIX) and not name.startswith("_"):
+                    found[name.removesuffix(_SUFFIX)] = function
     return found
 
 

@@ -20,6 +20,8 @@ from reelrank.sources.tables import SCHEMAS
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -53,10 +55,9 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
