@@ -226,7 +226,8 @@ def _findings(cases: pa.RecordBatch, rule: PassageRule) -> Batches:
     found = at[pc.is_in(wanted, pa.array(known)).to_numpy(zero_copy_only=False)]
 
     _, runs = words.run_starts(rule.min_words)
-    found_before = bounds_of(np.bincount(found, minlength=size))
+    is_found = np.bincount(found, minlength=size) > 0
+    found_before = bounds_of(is_found)
     repeated = found_before[runs + rule.run_shingles] - found_before[runs] >= rule.min_shared
     firsts, lasts = true_ranges(np.bincount(runs[repeated], minlength=size) > 0)
     # A passage reaches from the first to the last shared shingle of consecutive repeated runs.
@@ -243,7 +244,8 @@ def _findings(cases: pa.RecordBatch, rule: PassageRule) -> Batches:
         }
 
     yield pa.record_batch(spans(firsts, lasts) | {"run_hash": pa.nulls(len(firsts), pa.int64())})
-    left = runs[from_blobs(excerpts.field("doubtful"), np.bool_)[0] & ~repeated]
+    explained = repeated & is_found[runs] & is_found[runs + rule.run_shingles - 1]
+    left = runs[from_blobs(excerpts.field("doubtful"), np.bool_)[0] & ~explained]
     hashes = RollingHash(words.hashes).between(left, left + rule.min_words)
     yield pa.record_batch(spans(left, left + rule.min_words) | {"run_hash": hashes.view(np.int64)})
 
