@@ -8,7 +8,7 @@ histogram, to its table. So a score is a handful of lookups, and each table can
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -23,9 +23,9 @@ class Boosting:
     bins: int = 64
     cycles: int = 80
     pairs: int = 6
-    pair_cycles: int = 20
+    pair_cycles: int = 40
     leaves: int = 4
-    learning_rate: float = 0.05
+    learning_rate: float = 0.1
     ridge: float = 5.0
 
 
@@ -69,10 +69,13 @@ def fit_additive_model(
         return *_grow_tree(gradient, curvature, boosting), cells
 
     def boost(terms: list[Term], cycles: int) -> None:
+        # Steps follow the terms' gains, or weak features would fit noise while they wait their turn.
+        gains = {term: next_tree(term)[1] for term in terms}
         for term in terms * cycles:
-            tree, _, cells = next_tree(term)
-            tables[term] = tables.get(term, 0) + boosting.learning_rate * tree
-            log_odds[:] += boosting.learning_rate * tree.ravel()[cells]
+            tree, gains[term], cells = next_tree(term)
+            tree *= boosting.learning_rate * gains[term] / (max(gains.values()) or 1)
+            tables[term] = tables.get(term, 0) + tree
+            log_odds[:] += tree.ravel()[cells]
 
     boost([(feature,) for feature in range(len(edges))], boosting.cycles)
     by_gain = sorted(combinations(range(len(edges)), 2), key=lambda pair: -next_tree(pair)[1])
@@ -81,12 +84,12 @@ def fit_additive_model(
 
 
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Borders near the quantiles, each halfway between two values that occur."""
-    distinct = np.unique(values)
-    quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
-    below = np.searchsorted(distinct, quantiles)
-    below = np.union1d(below, below[np.diff(below, append=-1) == 0] - 1)
-    below = below[(below >= 0) & (below < len(distinct) - 1)]
+    """Borders halfway between two values that occur: at the quantiles, and in the widest gaps."""
+    distinct, by_quantile = np.unique(values), bins * 3 // 4
+    quantiles = np.quantile(values, np.arange(1, by_quantile) / by_quantile, method="lower")
+    widest_gaps = np.argsort(-np.diff(distinct), kind="stable")[: bins - by_quantile]
+    below = np.union1d(np.searchsorted(distinct, quantiles), widest_gaps)
+    below = below[below < len(distinct) - 1]
     return (distinct[below] + distinct[below + 1]) / 2
 
 
@@ -101,7 +104,10 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _grow_tree(
     gradient: np.ndarray, curvature: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, float]:
-    """The Newton step of a best-first tree over a histogram, as a table, and the tree's gain."""
+    """The Newton step of a best-first tree over a histogram, as a table, and the tree's gain.
+
+    An interaction may show in no single cut, so a pair's tree starts from its best quadrants.
+    """
 
     def best_split(box: Box) -> tuple[float, Box, list[Box]]:
         gain, halves = 0.0, []
@@ -115,12 +121,27 @@ def _grow_tree(
                 halves = [(*box[:axis], side, *box[axis + 1 :]) for side in sides]
         return gain, box, halves
 
-    leaves, total_gain = [best_split(tuple(slice(0, size) for size in gradient.shape))], 0.0
+    whole = tuple(slice(0, size) for size in gradient.shape)
+    boxes = [whole] if len(whole) == 1 else _best_quadrants(gradient, curvature, boosting.ridge)
+    leaves = sorted(map(best_split, boxes), key=lambda leaf: leaf[0])
     while len(leaves) < boosting.leaves and leaves[-1][0] > 0:
-        gain, _, halves = leaves.pop()
-        total_gain += gain
+        halves = leaves.pop()[2]
         leaves = sorted([*leaves, *map(best_split, halves)], key=lambda leaf: leaf[0])
     table = np.zeros(gradient.shape)
     for _, box, _ in leaves:
         table[box] = gradient[box].sum() / (curvature[box].sum() + boosting.ridge)
-    return table, total_gain
+    return table, float((table * gradient).sum())
+
+
+def _best_quadrants(gradient: np.ndarray, curvature: np.ndarray, ridge: float) -> list[Box]:
+    """Try every crossing of two cuts at once, from cumulative sums."""
+
+    def quadrant_sums(values: np.ndarray) -> np.ndarray:
+        corner = values.cumsum(axis=0).cumsum(axis=1)
+        rows, columns, total = corner[:, -1:], corner[-1:, :], corner[-1, -1]
+        return np.stack([corner, rows - corner, columns - corner, total - rows - columns + corner])
+
+    fit = (quadrant_sums(gradient) ** 2 / (quadrant_sums(curvature) + ridge)).sum(axis=0)
+    cuts = np.add(np.unravel_index(fit.argmax(), fit.shape), 1)
+    sides = [(slice(0, cut), slice(cut, size)) for cut, size in zip(cuts, fit.shape, strict=True)]
+    return [box for box in product(*sides) if gradient[box].size]
