@@ -29,6 +29,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` with some other settings, which leaves the caller's untouched."""
+    side = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - side.conf.getAll.items())
+    for key, value in (inherited | dict(settings)).items():
+        side.conf.set(key, value)
+    return side
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -58,6 +58,7 @@ class OwnPath(StoragePath):
     def remove(self) -> None:
         """Remove it now."""
         self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
     def remove_on_exit(self) -> None:
         """Remove it when the application ends."""

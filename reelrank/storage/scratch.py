@@ -6,12 +6,17 @@ They live under the shared folder that the cluster names in ``spark.checkpoint.d
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.storage.paths import StoragePath
+from reelrank.storage.paths import OwnPath, StoragePath
+
+_short_lived: ContextVar[list[OwnPath] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,23 +26,43 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or _temporary(spark, tempfile.gettempdir(), "reelrank"))
+        folder = configured or _temporary(spark, tempfile.gettempdir(), "reelrank").path
+        context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return _temporary(spark, shared_folder(spark), label)
+    folder = _temporary(spark, shared_folder(spark), label)
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Release the scratch folders and checkpoints that a block makes as soon as it ends."""
+    made: list[OwnPath] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
 
 
-def _temporary(spark: SparkSession, parent: str, label: str) -> str:
+def _temporary(spark: SparkSession, parent: str, label: str) -> OwnPath:
     folder = StoragePath(spark, parent).new_folder(label)
     folder.remove_on_exit()
-    return folder.path
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage."""
+    if _short_lived.get() is not None:
+        # Spark offers no way to release a checkpoint, so a table takes its place.
+        return materialize(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -73,3 +98,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, in a form that the optimiser removes from the plans that use it."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).limit(0)
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, such that what is built on them runs under the settings of ``spark``."""
+    return empty_table(spark, rows.schema).union(rows)
