@@ -28,6 +28,7 @@ WHOLE = "whole"
 # A writer keeps the files that it has superseded for this many commits, for slow readers.
 KEPT_VERSIONS = 20
 _PART_COLUMN = "_part"
+_FOLDER_LABEL = "rows"
 
 log = logging.getLogger(__name__)
 
@@ -91,37 +92,67 @@ class SavedTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def replace(
-        self, rows: DataFrame, part: str | Column = WHOLE, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        part: str | Column = WHOLE,
+        batch: Batch | None = None,
+        sort_by: str | None = None,
     ) -> SavedTable:
         """Make ``rows`` the whole table. They may be derived from the table itself.
 
         ``part`` is the name of the single part, or an expression that names each row's part in
-        letters, digits and dashes.
+        letters, digits and dashes. The files of such parts can be sorted by one column.
         """
         current = self._current()
-        self._commit(current, rows.schema, self._write(rows, part), batch)
+        self._commit(current, rows.schema, self._write(rows, part, sort_by), batch)
         return self
 
-    def put(self, rows: DataFrame, part: str | Column, batch: Batch | None = None) -> SavedTable:
-        """Add or replace the parts that ``rows`` fall into, and keep all other parts."""
-        current = self._current()
-        self._commit(current, rows.schema, current.parts | self._write(rows, part), batch)
+    def put(
+        self,
+        rows: DataFrame,
+        part: str | Column,
+        batch: Batch | None = None,
+        instead_of: Iterable[str] = (),
+    ) -> SavedTable:
+        """Add or replace the parts that ``rows`` fall into; keep all others but ``instead_of``."""
+        current, dropped = self._current(), set(instead_of)
+        kept = {name: folder for name, folder in current.parts.items() if name not in dropped}
+        self._commit(current, rows.schema, kept | self._write(rows, part), batch)
         return self
 
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The data folders that none of the latest ``kept_versions`` needs.
+
+        A writer only clears what it has written itself, so those of earlier runs are left for the
+        table's owner to delete. The list is only valid while nothing writes to the table.
+        """
+        if kept_versions < 1 or not self.exists():
+            raise ValueError(f"at least one version of a table at {self.path} must be kept")
+        versions = self._latest(kept_versions)
+        used = {path.partition("/")[0] for version in versions for path in version.parts.values()}
+        own = [name for name in self._data.entries() if name.startswith(f"{_FOLDER_LABEL}-")]
+        return [f"{self._data.path}/{name}" for name in own if name not in used]
+
     def _current(self) -> _Version:
+        return next(iter(self._latest(1)), _Version())
+
+    def _latest(self, count: int) -> list[_Version]:
         names = [name for name in self._versions.entries() if name.endswith(".json")]
-        return _Version(**json.loads(self._versions.read_file(names[-1]))) if names else _Version()
+        return [_Version(**json.loads(self._versions.read_file(name))) for name in names[-count:]]
 
-    def _write(self, rows: DataFrame, part: str | Column) -> dict[str, str]:
+    def _write(
+        self, rows: DataFrame, part: str | Column, sort_by: str | None = None
+    ) -> dict[str, str]:
         """Write to a new folder and return where each part went, relative to the data folder."""
-        folder = self._data.new_folder("rows")
+        folder = self._data.new_folder(_FOLDER_LABEL)
         self._last_used[folder] = 0
         if isinstance(part, str):
             rows.write.parquet(folder.path, mode="append")
             return {part: folder.name}
-        rows.withColumn(_PART_COLUMN, part).write.parquet(
-            folder.path, mode="append", partitionBy=_PART_COLUMN
-        )
+        parted = rows.withColumn(_PART_COLUMN, part)
+        if sort_by:
+            parted = parted.sortWithinPartitions(_PART_COLUMN, sort_by)
+        parted.write.parquet(folder.path, mode="append", partitionBy=_PART_COLUMN)
         prefix = f"{_PART_COLUMN}="
         return {
             entry.removeprefix(prefix): f"{folder.name}/{entry}"
