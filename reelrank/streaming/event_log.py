@@ -7,20 +7,25 @@ batch is checked only against the periods that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.merging import clustered_by_part
 from reelrank.storage.saved_table import Batch, SavedTable
-from reelrank.streaming.feed import time_part
+from reelrank.streaming.feed import part_start, time_part
+
+# Once this many parts hold a single batch each, they are merged into one part per period.
+MAX_BATCH_PARTS = 16
+_MERGED = "merged"
 
 
 class EventLog:
     """An append-only table with the rows that ``as_rows`` makes of each new event.
 
-    Those rows must keep ``event_id`` and ``received_ts``. Parts are named ``<period>-<batch>``.
+    Those rows must keep ``event_id`` and ``received_ts``. Parts are named ``<period>-<batch>`` or
+    ``<period>-merged``.
     """
 
     def __init__(
@@ -38,15 +43,34 @@ class EventLog:
             return
         period, events = time_part("received_ts"), deliveries.distinct()
         if self._table.exists():
+            self._compact()
             touched = deliveries.agg(F.collect_set(period)).first()[0]
-            earlier = [part for part in self._table.parts() if part.rpartition("-")[0] in touched]
-            events = events.join(self._table.read(earlier), "event_id", "left_anti")
+            events = events.join(self._table.read(self._parts_of(touched)), "event_id", "left_anti")
         part = F.concat(period, F.lit(f"-{batch.number}"))
         self._table.put(clustered_by_part(self._as_rows(events), period), part, batch)
 
     def read(self, batch: Batch | None = None) -> DataFrame:
-        """All rows, or those that one batch added."""
+        """All rows, or those that the latest ``batch`` added."""
         if batch is None:
             return self._table.read()
         suffix = f"-{batch.number}"
         return self._table.read(part for part in self._table.parts() if part.endswith(suffix))
+
+    def received_since(self, start: int) -> DataFrame:
+        """The rows with a ``received_ts`` of ``start`` or later. Earlier periods stay unread."""
+        parts = [part for part in self._table.parts() if int(_period(part)) >= part_start(start)]
+        return self._table.read(parts).where(F.col("received_ts") >= start)
+
+    def _parts_of(self, periods: Collection[str]) -> list[str]:
+        return [part for part in self._table.parts() if _period(part) in periods]
+
+    def _compact(self) -> None:
+        loose = [part for part in self._table.parts() if not part.endswith(_MERGED)]
+        if len(loose) >= MAX_BATCH_PARTS:
+            parts, period = self._parts_of(set(map(_period, loose))), time_part("received_ts")
+            rows = clustered_by_part(self._table.read(parts), period)
+            self._table.put(rows, F.concat(period, F.lit(f"-{_MERGED}")), instead_of=parts)
+
+
+def _period(part: str) -> str:
+    return part.rpartition("-")[0]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup
@@ -24,11 +23,8 @@ class LiveFacts(StreamJob):
     def result(self) -> DataFrame:
         return self._facts.read().drop("received_ts")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._append)
-
-    def _append(self, deliveries: DataFrame, batch_id: int) -> None:
-        self._facts.append(deliveries, Batch("stream", batch_id))
+    def _take(self, deliveries: DataFrame, batch: Batch) -> None:
+        self._facts.append(deliveries, batch)
 
     def _as_facts(self, events: DataFrame) -> DataFrame:
         joined = join_lookup(events, self.movies, "movie_id", derived=True)
@@ -43,12 +39,9 @@ class LiveGenreDistribution(StreamJob):
     """
 
     input_table = "ratings"
+    input_columns = ("movie_id",)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("movie_id").writeStream.foreachBatch(self._publish)
-
-    def _publish(self, ratings: DataFrame, batch_id: int) -> None:
-        batch = Batch("stream", batch_id)
+    def _take(self, ratings: DataFrame, batch: Batch) -> None:
         if self._published.has(batch):
             return
         counts = genre_counts(ratings, self.movies)

@@ -1,22 +1,22 @@
 """Reading the live feed, and what all streaming jobs have in common.
 
 An event may be delivered again at any time, always with its first ``received_ts``. Its own ``ts``
-comes from the user's device and may be days old.
+comes from the user's device and may be days old. Files may land in any order: no job drops an
+event for coming late, and no result depends on how the feed is cut into batches.
 """
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.calendar import HOUR, floor_to
-from reelrank.session import overriding, shuffle_partitions
 from reelrank.sources.tables import SCHEMAS
-from reelrank.storage.saved_table import SavedTable
+from reelrank.storage.saved_table import Batch, SavedTable
+from reelrank.storage.scratch import short_lived_scratch
 
 # An event is timely if it is received at most this many seconds after it happened.
 MAX_DELAY = 2 * HOUR
@@ -24,8 +24,6 @@ MAX_BATCH_BYTES = 1 << 30
 _MIN_PARTITIONS = 8
 _PART_SECONDS = 6 * HOUR
 
-log = logging.getLogger(__name__)
-
 
 def read_stream(
     spark: SparkSession, inbox: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -49,6 +47,11 @@ def time_part(seconds: str) -> Column:
     return floor_to(seconds, _PART_SECONDS).cast("string")
 
 
+def part_start(ts: int) -> int:
+    """The start of the :func:`time_part` that holds ``ts``."""
+    return ts - ts % _PART_SECONDS
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its tables together under ``folder``.
 
@@ -57,6 +60,7 @@ class StreamJob(ABC):
     """
 
     input_table = "rating_feed"
+    input_columns = ("*",)
 
     def __init__(self, movies: DataFrame, folder: str):
         self.spark = movies.sparkSession
@@ -70,32 +74,25 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has landed, then stop."""
-        query = self._start(stream, availableNow=True)
-        query.awaitTermination()
-        behind = sum(
-            operator.numRowsDroppedByWatermark
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
-        )
-        if behind:
-            log.warning("%d deliveries lay behind the watermark and were taken for repeats", behind)
+        self._start(stream, availableNow=True).awaitTermination()
 
     def result(self) -> DataFrame:
         """What the job has published so far."""
         return self._published.read()
 
+    def _prepare(self) -> None:
+        """Save what the job starts from, unless an earlier run has."""
+
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's plan from ``stream`` to its sink."""
+    def _take(self, rows: DataFrame, batch: Batch) -> None:
+        """Apply one micro-batch. After a crash, the last one is offered again."""
 
     def _start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        # A batch is bounded, so one partition and state store per core is enough.
-        cores = max(self.spark.sparkContext.defaultParallelism, _MIN_PARTITIONS)
-        settings = {
-            "spark.sql.shuffle.partitions": str(min(cores, shuffle_partitions(self.spark))),
-            # No job waits for the watermark before it publishes, so an empty batch has no use.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        with overriding(self.spark, settings):
-            return writer.trigger(**trigger).start()
+        def take(rows: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch():
+                self._take(rows, Batch("stream", batch_id))
+
+        with short_lived_scratch():
+            self._prepare()
+        writer = stream.select(*self.input_columns).writeStream.foreachBatch(take)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")

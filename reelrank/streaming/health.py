@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.functions.calendar import HOUR, floor_to
 from reelrank.storage.saved_table import Batch
@@ -33,14 +32,10 @@ class FeedHealth(StreamJob):
         super().__init__(movies, folder)
         self._events = EventLog(self.spark, f"{self.folder}/events")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        hourly = stream.withColumn("hour_start", floor_to("received_ts", HOUR))
-        return hourly.writeStream.foreachBatch(self._publish)
-
-    def _publish(self, deliveries: DataFrame, batch_id: int) -> None:
-        batch = Batch("stream", batch_id)
+    def _take(self, deliveries: DataFrame, batch: Batch) -> None:
         if self._published.has(batch):
             return
+        deliveries = deliveries.withColumn("hour_start", floor_to("received_ts", HOUR))
         self._events.append(deliveries, batch)
         counts = (
             deliveries.groupBy("hour_start")

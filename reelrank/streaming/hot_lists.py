@@ -1,65 +1,67 @@
 """The hot list of every window of the live feed, republished whenever new events change it.
 
-The stream keeps each movie's activity per window and drops that state by watermark. So feed files
-must land in order of ``received_ts``, give or take ``max_disorder`` seconds.
-
-Only timely events count. That is decided from an event's own two times, and the watermark trails
-too far behind to decide it, so the lists do not depend on how the feed is cut into batches.
+Only timely events count. That is decided from an event's own two times and not by a watermark, so
+a file that lands late still corrects the windows that it belongs to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from reelrank.functions.calendar import HOUR
+from reelrank.functions.calendar import HOUR, floor_to
 from reelrank.operators.aggregates import activity
 from reelrank.operators.merging import clustered_by_part, merge_into_parts
 from reelrank.plans.recall.hot import hot_lists
-from reelrank.storage.saved_table import SavedTable
+from reelrank.storage.saved_table import Batch, SavedTable
+from reelrank.streaming.event_log import EventLog
 from reelrank.streaming.feed import MAX_DELAY, StreamJob, delay, time_part
 
 
 class HourlyHotLists(StreamJob):
     """The hot list of each clock hour: ``hour_start, movie_id, place, hot_score``.
 
-    Update mode emits a movie's activity as soon as it changes, so an open hour is published without
-    waiting for the watermark. Ranking needs all movies of the hour, so the activity is also saved,
-    parted by time. Both writes replace rows and are safe to repeat.
+    Each movie's activity per window is saved, parted by time. A batch's new events are added to it
+    once, under the batch's number, and the lists of the touched parts are ranked again. An hour is
+    therefore published while it is still open.
     """
 
     period = "hour_start"
     slide = HOUR
 
-    def __init__(self, movies: DataFrame, folder: str, max_disorder: int = HOUR):
+    def __init__(self, movies: DataFrame, folder: str):
         super().__init__(movies, folder)
-        self._lag = MAX_DELAY + max_disorder
+        self._events = EventLog(self.spark, f"{self.folder}/events")
         self._activity = SavedTable(self.spark, f"{self.folder}/activity")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        changed = (
-            stream.where(delay().between(0, MAX_DELAY))
-            .withColumn("rated_at", F.timestamp_seconds("ts"))
-            .withWatermark("rated_at", f"{self._lag} seconds")
-            # A copy that outlives this state still has its old time, so the watermark drops it.
-            .dropDuplicates(["event_id", "rated_at"])
-            .groupBy(F.window("rated_at", f"{HOUR} seconds", f"{self.slide} seconds"), "movie_id")
-            .agg(*activity())
-            .withColumn(self.period, F.unix_seconds("window.start"))
-            .drop("window")
+    def _take(self, deliveries: DataFrame, batch: Batch) -> None:
+        if self._published.has(batch):
+            return
+        self._events.append(deliveries.where(delay().between(0, MAX_DELAY)), batch)
+        news, part = self._activity_of(self._events.read(batch)), time_part(self.period)
+        if self._activity.has(batch):
+            touched = news.agg(F.collect_set(part)).first()[0]
+        else:
+            touched = merge_into_parts(self._activity, news, part, self._add, batch)
+        known = self._activity.read(touched).join(self.movies, "movie_id", "left_semi")
+        self._published.put(clustered_by_part(hot_lists(known, self.period), part), part, batch)
+
+    def _activity_of(self, events: DataFrame) -> DataFrame:
+        latest = floor_to("ts", self.slide)
+        starts = F.sequence(latest - HOUR + self.slide, latest, F.lit(self.slide).cast("long"))
+        in_windows = events.withColumn(self.period, F.explode(starts))
+        return in_windows.groupBy(self.period, "movie_id").agg(*activity())
+
+    def _add(self, saved: DataFrame, news: DataFrame) -> DataFrame:
+        return (
+            saved.unionByName(news)
+            .groupBy(self.period, "movie_id")
+            .agg(
+                F.sum("votes").alias("votes"),
+                F.min("first_ts").alias("first_ts"),
+                F.max("last_ts").alias("last_ts"),
+            )
         )
-        return changed.writeStream.outputMode("update").foreachBatch(self._publish)
-
-    def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        part = time_part(self.period)
-        touched = merge_into_parts(self._activity, changed, part, self._overlay)
-        if touched or not self._published.exists():
-            known = self._activity.read(touched).join(self.movies, "movie_id", "left_semi")
-            self._published.put(clustered_by_part(hot_lists(known, self.period), part), part)
-
-    def _overlay(self, saved: DataFrame, changed: DataFrame) -> DataFrame:
-        return saved.join(changed, [self.period, "movie_id"], "left_anti").unionByName(changed)
 
 
 class SlidingHotLists(HourlyHotLists):

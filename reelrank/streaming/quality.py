@@ -11,20 +11,20 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.functions.calendar import event_date, floor_to
 from reelrank.functions.scores import MAX_BAD_PCT, exceeds_pct, is_bad, passes_quality
 from reelrank.operators.aggregates import quality_counts, sums
-from reelrank.operators.merging import LayeredTable, merge_into_parts
+from reelrank.operators.joins import join_lookup
+from reelrank.operators.merging import LayeredTable, clustered_by_part, merge_into_parts
 from reelrank.operators.periods import WEEK_DAYS, filter_days
 from reelrank.operators.ranking import best_first, number_list, top_k
 from reelrank.operators.sequences import running_sums
 from reelrank.plans.recall.weekly import WEEKLY_SIZE, latest_week, movie_weights
 from reelrank.storage.saved_table import Batch, SavedTable
-from reelrank.storage.scratch import pin_list
+from reelrank.storage.scratch import materialize, pin_list
 from reelrank.streaming.event_log import EventLog
-from reelrank.streaming.feed import StreamJob
+from reelrank.streaming.feed import StreamJob, part_start, time_part
 
 # A busy movie's events are ordered in slices of this many seconds of receipt.
 _SLICE_SECONDS = 600
@@ -46,16 +46,16 @@ class _CountingJob(StreamJob):
 
     @abstractmethod
     def _apply(self, events: DataFrame, batch: Batch) -> None:
-        """Take in a batch of events that have not been seen before."""
+        """Take in a batch of new events, which the counts already include."""
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _prepare(self) -> None:
         self._counts.start(_count(self._history))
-        return stream.writeStream.foreachBatch(self._take)
 
-    def _take(self, deliveries: DataFrame, batch_id: int) -> None:
-        batch = Batch("stream", batch_id)
+    def _take(self, deliveries: DataFrame, batch: Batch) -> None:
         self._events.append(deliveries, batch)
-        self._apply(self._events.read(batch), batch)
+        events = self._events.read(batch)
+        self._counts.merge(_count(events), batch)
+        self._apply(events, batch)
 
 
 class LiveQualityCandidates(_CountingJob):
@@ -70,17 +70,15 @@ class LiveQualityCandidates(_CountingJob):
         self._daily = SavedTable(self.spark, f"{self.folder}/daily")
         self._weights = movie_weights(self.movies)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = super()._writer(stream)
+    def _prepare(self) -> None:
+        super()._prepare()
         if not self._daily.exists():
             week = latest_week(self._history, self._weights)
             self._add_daily_sums(filter_days(self._history, week), Batch("history"))
         if not self._published.exists():
             self._publish()
-        return writer
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
-        self._counts.merge(_count(events), batch)
         if not self._daily.has(batch):
             self._add_daily_sums(events, batch)
         self._publish()
@@ -114,20 +112,45 @@ class LiveQualityCandidates(_CountingJob):
 class QualityFlips(_CountingJob):
     """Raises an alert for each event that blocks a movie or unblocks it.
 
-    A movie is blocked while over 5% of its ratings are bad. Events count in order of receipt, which
-    is the order in which feed files should land. Publishes ``event_id, movie_id, received_ts,
-    blocked, rating_count, bad_count``.
+    A movie is blocked while over 5% of its ratings are bad. Events count in order of receipt and
+    then of id. Publishes ``event_id, movie_id, received_ts, blocked, rating_count, bad_count``.
+
+    The movies of a batch are recounted from the batch's earliest receipt on. If files land in
+    order, that covers just the batch. If one lands late, the alerts after it are corrected.
     """
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
-        rated = events.dropna(subset="rating")
-        # The alerts start from the counts before the batch, so they are committed first.
-        if not self._published.has(batch):
-            day = event_date("received_ts").cast("string")
-            merge_into_parts(self._published, self._flips(rated), day, DataFrame.unionByName, batch)
-        self._counts.merge(_count(rated), batch)
+        if self._published.has(batch):
+            return
+        since = events.agg(F.min("received_ts")).first()[0]
+        part = time_part("received_ts")
+        if since is None or not self._published.exists():
+            self._published.put(clustered_by_part(self._flips(events), part), part, batch)
+            return
+        touched = materialize(events.select("movie_id").distinct())
+        recounted = join_lookup(self._events.received_since(since), touched, "movie_id")
+        stale = [name for name in self._published.parts() if int(name) >= part_start(since)]
+        saved, is_earlier = self._published.read(stale), F.col("received_ts") < since
+        alerts = (
+            self._flips(recounted)
+            .unionByName(saved.where(is_earlier))
+            .unionByName(saved.where(~is_earlier).join(touched, "movie_id", "left_anti"))
+        )
+        self._published.put(clustered_by_part(alerts, part), part, batch, instead_of=stale)
 
-    def _flips(self, rated: DataFrame) -> DataFrame:
+    def _flips(self, events: DataFrame) -> DataFrame:
+        """The alerts of the last events of some movies, whose counts are wound back to begin."""
+        rated = events.dropna(subset="rating")
+        own = _count(rated).toDF("movie_id", "own_ratings", "own_bad")
+        opening = (
+            self._counts.lookup(rated)
+            .join(own, "movie_id")
+            .select(
+                "movie_id",
+                (F.col("rating_count") - F.col("own_ratings")).alias("rating_count"),
+                (F.col("bad_count") - F.col("own_bad")).alias("bad_count"),
+            )
+        )
         bad = is_bad().cast("long")
         counted = running_sums(
             rated,
@@ -135,7 +158,7 @@ class QualityFlips(_CountingJob):
             floor_to("received_ts", _SLICE_SECONDS),
             ["received_ts", "event_id"],
             {"rating_count": F.lit(1), "bad_count": bad},
-            opening=self._counts.lookup(rated),
+            opening,
         )
         was_blocked = exceeds_pct(F.col("bad_count") - bad, F.col("rating_count") - 1, MAX_BAD_PCT)
         return (

@@ -13,6 +13,9 @@ from reelrank.plans.recall.backfill import hourly_hot_backfill
 from reelrank.plans.recall.quality import quality_candidates
 from reelrank.session import overriding
 from reelrank.sources.tables import read_table
+from reelrank.storage import saved_table
+from reelrank.storage.saved_table import SavedTable
+from reelrank.streaming import event_log
 from reelrank.streaming.facts import LiveFacts, LiveGenreDistribution
 from reelrank.streaming.feed import read_stream
 from reelrank.streaming.health import FeedHealth
@@ -26,7 +29,7 @@ BORDER = FEED_START + 9 * 3600 + 1500
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(spark):
+def few_partitions(spark):
     with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -139,7 +142,8 @@ def test_the_live_quality_list_starts_out_as_the_historys(spark, history, movies
     assert bag(job.result()) == bag(quality_candidates(history, movies))
 
 
-def test_flips_are_those_of_counting_event_by_event(run, history, feed, movies):
+@pytest.mark.parametrize("batches", [with_redelivery, out_of_order])
+def test_flips_are_those_of_counting_event_by_event(run, history, feed, movies, batches):
     known = {row.movie_id for row in movies.collect()}
     rated = history.dropna(subset="rating").collect()
     total = Counter(row.movie_id for row in rated)
@@ -153,7 +157,7 @@ def test_flips_are_those_of_counting_event_by_event(run, history, feed, movies):
         if movie in known and (20 * bad[movie] > total[movie]) != was_blocked:
             state = (not was_blocked, total[movie], bad[movie])
             expected.append((event.event_id, movie, event.received_ts, *state))
-    found = run(partial(QualityFlips, history, movies), *with_redelivery(feed))
+    found = run(partial(QualityFlips, history, movies), *batches(feed))
     assert expected and bag(found) == Counter(expected)
 
 
@@ -174,3 +178,39 @@ def test_a_running_job_publishes_an_hour_that_is_still_open(spark, feed, movies,
         assert job.result().agg(F.max("hour_start")).first()[0] == FEED_START
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("job_type", [HourlyHotLists, SlidingHotLists, QualityFlips])
+def test_a_shuffled_backlog_gives_the_same_rows_in_tiny_batches(
+    spark, history, feed, movies, tmp_path, monkeypatch, job_type
+):
+    monkeypatch.setattr(event_log, "MAX_BATCH_PARTS", 6)
+    feed.repartition(4).write.parquet(str(tmp_path / "inbox"))
+    inputs = (history, movies) if job_type is QualityFlips else (movies,)
+    results = []
+    for max_batch_bytes, last_batch in ((1 << 30, 0), (1, 3)):
+        job = job_type(*inputs, tmp_path / str(max_batch_bytes))
+        job.catch_up(read_stream(spark, tmp_path / "inbox", job.input_table, max_batch_bytes))
+        assert SavedTable(spark, f"{job.folder}/published").last_batch("stream") == last_batch
+        results.append(bag(job.result()))
+    assert results[0] and results[0] == results[1]
+
+
+def test_parts_and_scratch_space_stay_bounded_over_many_batches(
+    spark, no_broadcast, movies, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(event_log, "MAX_BATCH_PARTS", 4)
+    monkeypatch.setattr(saved_table, "KEPT_VERSIONS", 2)
+    events = [(event, 1, 2, 4.0, FEED_START, FEED_START + event) for event in range(50)]
+    feed = table(spark, "rating_feed", events)
+    feed.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "inbox"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.rglob("part-*"))
+
+    job = LiveFacts(movies, tmp_path / "job")
+    job.catch_up(read_stream(spark, tmp_path / "inbox", job.input_table, max_batch_bytes=1))
+    published = SavedTable(spark, tmp_path / "job" / "published")
+    assert published.last_batch("stream") == 49 and len(published.parts()) <= 5
+    assert len(list(Path(published.path, "data").iterdir())) <= 10
+    assert set(shared.rglob("part-*")) <= scratch_before
+    assert bag(job.result().drop("event_id")) == bag(rating_facts(feed, movies))
