@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
@@ -13,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from reelrank.functions.calendar import DAY, HOUR, UTC, day_start, event_date
 from reelrank.operators.joins import of_known_movies
-from reelrank.operators.sizes import estimated_bytes, fits_broadcast
+from reelrank.sources.file_facts import stored_range
 
 WEEK_DAYS = 7
-LARGE_LOG_BYTES = 1 << 30
+# The search for dates first looks this many times as far back as they need, and so on from there.
+_WIDENING = 4
 
 
 def filter_period(rows: DataFrame, start_ts: int, seconds: int = HOUR) -> DataFrame:
@@ -54,38 +54,18 @@ def latest_days(
 ) -> list[date]:
     """The latest ``count`` dates that have rows, latest first; gaps between them are skipped.
 
-    With ``movies``, only the rows of those movies count. A large log that is still being written
-    has its answer in the last few weeks, so those are tried first and older files stay unread.
+    With ``movies``, only the rows of those movies count. The search starts at the log's greatest
+    time, which its files' statistics give, and goes back in ever longer ranges until it has enough
+    dates. If the log is stored in time order, its older rows stay unread.
     """
-    if estimated_bytes(rows) >= LARGE_LOG_BYTES:
-        recent = rows.where(F.col("ts") >= int(time.time()) - 3 * count * DAY)
-        found = _search_days(recent, movies, count, zone)
-        if len(found) == count:
-            return found
-    return _search_days(rows, movies, count, zone)
-
-
-def _search_days(rows: DataFrame, movies: DataFrame | None, count: int, zone: str) -> list[date]:
-    """Find the latest dates without shuffling the log.
-
-    If the catalogue is too large to broadcast, the dates are listed from ``ts`` alone and only the
-    latest are checked against it, going further back while too few pass.
-    """
-    if movies is None:
-        return distinct_days(rows, zone)[:count]
-    if fits_broadcast(movies.select("movie_id")):
-        return distinct_days(of_known_movies(rows, movies), zone)[:count]
+    first, start = stored_range(rows, "ts") or rows.agg(F.min("ts"), F.max("ts")).first()
     found: list[date] = []
-    unchecked, step = distinct_days(rows, zone), 2 * count
-    while unchecked and len(found) < count:
-        probed, unchecked = unchecked[:step], unchecked[step:]
-        one_per_day = (
-            filter_date_range(rows, probed[-1], probed[0], zone)
-            .groupBy("movie_id", event_date("ts", zone))
-            .agg(F.min("ts").alias("ts"))
-        )
-        found += distinct_days(one_per_day.join(movies, "movie_id", "left_semi"), zone)
-        step *= 8
+    days_back = count
+    while start is not None and len(found) < count:
+        days_back *= _WIDENING
+        start = start - days_back * DAY if start - days_back * DAY > first else None
+        recent = rows if start is None else rows.where(F.col("ts") >= start)
+        found = distinct_days(recent if movies is None else of_known_movies(recent, movies), zone)
     return found[:count]
 
 

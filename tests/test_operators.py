@@ -1,16 +1,16 @@
 """The skew-proof operators against naive versions."""
 
-import time
 from collections import Counter
 from datetime import date
 from itertools import accumulate, combinations, pairwise
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import DAY, floor_to
-from reelrank.operators import periods
 from reelrank.operators.aggregates import gather_tail
 from reelrank.operators.edges import iterating_over
 from reelrank.operators.frequency import hot_values
@@ -23,7 +23,7 @@ from reelrank.operators.shuffling import shuffle_rows
 from reelrank.operators.sizes import fits_broadcast
 from reelrank.session import overriding
 from reelrank.sources.tables import read_table
-from tests.support import bag, sample_dir, table, tuples
+from tests.support import bag, epoch, sample_dir, table, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -83,10 +83,10 @@ def test_hot_values_cope_with_empty_partitions_and_empty_input(spark):
 def test_a_hubs_edges_are_spread_and_each_meets_its_value_once(spark):
     edges, values = half_on_one_key(spark), spark.range(500).selectExpr("id AS key", "-id AS value")
     with iterating_over(edges, "key") as (partitioned,):
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
         assert bag(partitioned.join(values)) == bag(edges.join(values, "key"))
         assert largest_partition_share(partitioned.join(values)) < 0.25
     assert not partitioned.rows.is_cached
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 def test_row_numbers_and_running_sums_continue_across_partitions(spark):
@@ -105,13 +105,31 @@ def test_the_week_is_found_behind_a_long_run_of_unknown_movies(spark, no_broadca
     assert found == [199, 198, 2, 1, 0]
 
 
-@pytest.mark.parametrize("ages", [range(-1, 40), [0, 3, *range(500, 520)]])
-def test_trying_recent_weeks_first_finds_the_same_week(spark, monkeypatch, ages):
-    now = int(time.time())
-    ratings = table(spark, "ratings", [(1, 1, 4.0, now - age * DAY) for age in ages])
-    from_the_whole_log = latest_days(ratings)
-    monkeypatch.setattr(periods, "LARGE_LOG_BYTES", 0)
-    assert latest_days(ratings) == from_the_whole_log and len(from_the_whole_log) == 7
+@pytest.mark.parametrize("statistics", [True, False])
+@pytest.mark.parametrize("ages", [range(40), [0, 3, *range(500, 520)], [5, 9000]])
+def test_the_search_goes_back_until_it_has_a_week(spark, tmp_path, ages, statistics):
+    times = pa.table({"ts": [None, *[(10_000 - age) * DAY for age in ages]]})
+    pq.write_table(times, tmp_path / "log.parquet", write_statistics=statistics)
+    found = latest_days(spark.read.parquet(str(tmp_path)))
+    assert [10_000 - (day - date(1970, 1, 1)).days for day in found] == list(ages)[:7]
+
+
+def test_finding_the_week_leaves_old_files_unread(spark, tmp_path):
+    for year in range(2005, 2016):
+        times = [epoch(f"{year}-01-01") + day * DAY for day in range(90)]
+        path = tmp_path / f"{year}.parquet"
+        pq.write_table(pa.table({"movie_id": [1] * 88 + [2] * 2, "ts": times}), path)
+        if year < 2015:
+            # Deliberately corrupted: everything but the footer, so that reading a row fails.
+            data = path.read_bytes()
+            footer = 8 + int.from_bytes(data[-8:-4], "little")
+            path.write_bytes(data[:4].ljust(len(data) - footer, b"\xff") + data[-footer:])
+    log = spark.read.parquet(str(tmp_path))
+    week = latest_days(log, table(spark, "movies", [(1, "", "")]))
+    assert week == [date(2015, 3, day) for day in range(29, 22, -1)]
+    assert filter_days(log, week).count() == 7
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        log.collect()
 
 
 def test_chosen_dates_need_not_be_consecutive(spark):
