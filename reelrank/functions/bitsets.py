@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.functions.columns import ColumnOrName
+
 
 def bitset_of(name: str, largest: int) -> Column:
     """An aggregate: the set of the named column's non-null values, from 0 to ``largest``."""
@@ -19,9 +21,20 @@ def bitset_of(name: str, largest: int) -> Column:
     return F.array(*words)
 
 
+def bitset_size(bitset: ColumnOrName) -> Column:
+    """The number of values in a set."""
+    return F.aggregate(bitset, F.lit(0), lambda total, word: total + F.bit_count(word))
+
+
+def common_size(one: str, other: str, largest: int) -> Column:
+    """The number of values, up to ``largest``, that two named sets share."""
+    words = [f"bit_count({one}[{word}] & {other}[{word}])" for word in range(largest // 64 + 1)]
+    return F.expr(" + ".join(words))
+
+
 def first_absent(bitset: str, count: int) -> Column:
     """The ``count`` smallest numbers from 1 up that are not in the named set."""
-    size = F.aggregate(bitset, F.lit(0), lambda total, word: total + F.bit_count(word))
+    size = bitset_size(bitset)
 
     def is_absent(number: Column) -> Column:
         word = F.zeroifnull(F.get(bitset, F.shiftright(number, 6)))

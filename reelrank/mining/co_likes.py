@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.bitsets import bitset_of, bitset_size, common_size
 from reelrank.mining.audiences import audience_pairs, like_pairs
 from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.overlaps import count_shared_groups
-from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.operators.ranking import best_first, number_list, top_k_per_group
 from reelrank.sources.tables import read_ratings_and_movies
 from reelrank.storage.scratch import checkpoint, materialize
 
+NEIGHBOURS = 10
+MIN_SHARED = 3
 HEAVY_LIKES = 1024
-_MASK_BITS = 63
+# A heavy user also has over one in this many of all likes, which bounds the length of a mask.
+_HEAVY_ONE_IN = 8192
 # Similarities are added as whole multiples of 1 / this, so that the order of adding cannot matter.
 _SCORE_UNITS = 10**9
 
@@ -28,32 +32,63 @@ def co_liked_movies(
     ratings: DataFrame,
     movies: DataFrame,
     *,
-    k: int = 10,
-    min_shared: int = 3,
+    k: int = NEIGHBOURS,
+    min_shared: int = MIN_SHARED,
     heavy_likes: int = HEAVY_LIKES,
 ) -> DataFrame:
     """``movie_id, neighbour_id, place, shared_fans, similarity``, given ``min_shared`` fans.
 
-    Users with over ``heavy_likes`` likes go into the masks while there is room. That choice affects
-    only the speed.
+    Users with over ``heavy_likes`` likes go into the masks. That choice affects only the speed.
     """
+    return _neighbours(checkpoint(like_pairs(ratings, movies)), k, min_shared, heavy_likes)
+
+
+def user_co_liked_candidates(ratings: DataFrame, movies: DataFrame, *, k: int = 10) -> DataFrame:
+    """Each user's unrated movies that lie nearest to the ones they like.
+
+    A movie scores its similarity to every liked movie that lists it as a neighbour. Returns
+    ``user_id, movie_id, place, score, like_count``, the last being the number of such likes.
+    """
+    units = F.floor(F.col("similarity") * _SCORE_UNITS).alias("units")
     likes = checkpoint(like_pairs(ratings, movies))
-    heavy = _most_active_users(likes, heavy_likes)
-    is_heavy = F.col("user_id").isin(heavy)
-    profiles = materialize(_profiles(likes, heavy).where(F.col("fans") >= min_shared))
+    neighbours = _neighbours(likes, NEIGHBOURS, MIN_SHARED, HEAVY_LIKES)
+    scored = (
+        join_lookup(
+            likes, materialize(neighbours.select("movie_id", "neighbour_id", units)), "movie_id"
+        )
+        .groupBy("user_id", F.col("neighbour_id").alias("movie_id"))
+        .agg((F.sum("units") / _SCORE_UNITS).alias("score"), F.count("*").alias("like_count"))
+        .join(audience_pairs(ratings, movies), ["user_id", "movie_id"], "left_anti")
+    )
+    listed = top_k_per_group(scored, "user_id", best_first("score"), k)
+    return listed.select("user_id", "movie_id", "place", "score", "like_count")
+
+
+def _neighbours(likes: DataFrame, k: int, min_shared: int, heavy_likes: int) -> DataFrame:
+    bar = max(heavy_likes, likes.count() // _HEAVY_ONE_IN)
+    active = likes.groupBy("user_id").count().where(F.col("count") > bar).drop("count")
+    heavy = materialize(number_list(active, ["user_id"], "bit", first=0))
+    heavy_count = heavy.count()
+    likes, is_heavy = likes.join(F.broadcast(heavy), "user_id", "left"), F.col("bit").isNotNull()
+    profiles = materialize(
+        likes.groupBy("movie_id")
+        .agg(F.count("*").alias("fans"), bitset_of("bit", heavy_count).alias("mask"))
+        .where(F.col("fans") >= min_shared)
+    )
+    likes = checkpoint(join_lookup(likes, profiles.select("movie_id"), "movie_id"))
 
-    still_needed = (min_shared - F.bit_count("mask")).alias("min_shared")
-    helped = profiles.where(F.col("mask") != 0).select("movie_id", still_needed)
+    still_needed = (min_shared - bitset_size("mask")).alias("min_shared")
+    helped = profiles.select("movie_id", still_needed).where(F.col("min_shared") < min_shared)
     pairs = _both_ways(
         count_shared_groups(
             likes.where(~is_heavy), "user_id", "movie_id", min_shared, exceptions=helped
         )
     )
-    if len(heavy) >= min_shared:
+    if heavy_count >= min_shared:
         extra = _best_through_masks(likes.where(is_heavy), profiles, k, min_shared)
         pairs = pairs.unionByName(extra).groupBy("movie_id", "neighbour_id").agg(*sums("shared"))
 
-    in_masks = F.bit_count(F.col("mask").bitwiseAND(F.col("neighbour_mask")))
+    in_masks = common_size("mask", "neighbour_mask", heavy_count)
     counted = (
         _with_profiles(pairs, profiles)
         .withColumn("shared", F.col("shared") + in_masks)
@@ -69,36 +104,6 @@ def co_liked_movies(
     )
 
 
-def user_co_liked_candidates(ratings: DataFrame, movies: DataFrame, *, k: int = 10) -> DataFrame:
-    """Each user's unrated movies that lie nearest to the ones they like.
-
-    A movie scores its similarity to every liked movie that lists it as a neighbour. Returns
-    ``user_id, movie_id, place, score, like_count``, the last being the number of such likes.
-    """
-    units = F.floor(F.col("similarity") * _SCORE_UNITS).alias("units")
-    neighbours = co_liked_movies(ratings, movies).select("movie_id", "neighbour_id", units)
-    scored = (
-        join_lookup(like_pairs(ratings, movies), materialize(neighbours), "movie_id", derived=True)
-        .groupBy("user_id", F.col("neighbour_id").alias("movie_id"))
-        .agg((F.sum("units") / _SCORE_UNITS).alias("score"), F.count("*").alias("like_count"))
-        .join(audience_pairs(ratings, movies), ["user_id", "movie_id"], "left_anti")
-    )
-    listed = top_k_per_group(scored, "user_id", best_first("score"), k)
-    return listed.select("user_id", "movie_id", "place", "score", "like_count")
-
-
-def _most_active_users(likes: DataFrame, heavy_likes: int) -> list[int]:
-    active = likes.groupBy("user_id").count().where(F.col("count") > heavy_likes)
-    return [row.user_id for row in active.orderBy(best_first("count", "user_id")).take(_MASK_BITS)]
-
-
-def _profiles(likes: DataFrame, heavy: list[int]) -> DataFrame:
-    """``movie_id, fans, mask``, where bit i of the mask says that ``heavy[i]`` is a fan."""
-    position = F.array_position(F.lit(heavy).cast("array<long>"), F.col("user_id"))
-    bit = F.get(F.lit([0] + [1 << index for index in range(len(heavy))]), position.cast("int"))
-    return likes.groupBy("movie_id").agg(F.count("*").alias("fans"), F.bit_or(bit).alias("mask"))
-
-
 def _best_through_masks(
     heavy_likes: DataFrame, profiles: DataFrame, k: int, min_shared: int
 ) -> DataFrame:
@@ -108,7 +113,7 @@ def _best_through_masks(
     cosine. So only the ``k + 1`` least liked of each mask can be anyone's neighbour that way, and
     all movies of a mask have the same ``k + 1`` best such neighbours, one of which may be itself.
     """
-    reachable = profiles.where(F.bit_count("mask") >= min_shared)
+    reachable = profiles.where(bitset_size("mask") >= min_shared)
     delegates = top_k_per_group(reachable, "mask", ["fans", "movie_id"], k + 1)
     their_likes = checkpoint(heavy_likes.join(delegates, "movie_id", "left_semi"))
     pairs = _both_ways(count_shared_groups(their_likes, "user_id", "movie_id", min_shared))

@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from reelrank.mining.audiences import like_pairs
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.sizes import partitions_for
+from reelrank.session import shuffle_partitions
 from reelrank.sources.tables import read_ratings_and_movies
 from reelrank.storage.scratch import checkpoint, checkpoint_measured, materialize
 
 MIN_USERS = 20
 MIN_SUPPORT = 0.0005
+# One task extends a row by at most this many of the movies in its tail.
+HEADS_PER_ROW = 64
 
 
 def frequent_liked_sets(
@@ -83,6 +86,20 @@ def liked_set_rules(
     )
 
 
+def spread_long_tails(rows: DataFrame) -> DataFrame:
+    """Repeat a row with a long ``tail`` from every ``HEADS_PER_ROW``-th movie on, in many tasks."""
+    is_long = F.size("tail") > HEADS_PER_ROW
+    starts = F.sequence(F.lit(1), F.size("tail"), F.lit(HEADS_PER_ROW))
+    pieces = (
+        rows.where(is_long)
+        .withColumn("start", F.explode(starts))
+        .withColumn("tail", F.slice("tail", F.col("start"), F.size("tail")))
+        .drop("start")
+    )
+    spread = pieces.repartition(shuffle_partitions(rows.sparkSession))
+    return rows.where(~is_long).unionByName(spread)
+
+
 def _as_text(members: str) -> Column:
     return F.array_join(F.col(members).cast("array<string>"), ",")
 
@@ -113,9 +130,9 @@ def _sets_by_size(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
     rows = checkpoint(baskets)
     while True:
         members = [*members, f"member_{len(members)}"]
-        grown = rows.select("*", F.posexplode("tail").alias("position", members[-1])).select(
-            *members, F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail")
-        )
+        heads = F.posexplode(F.slice("tail", 1, HEADS_PER_ROW)).alias("position", members[-1])
+        rest = F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail")
+        grown = spread_long_tails(rows).select("*", heads).select(*members, rest)
         frequent = materialize(
             grown.select(*members, F.explode("tail").alias("last"))
             .groupBy(*members, "last")

@@ -8,11 +8,18 @@ from random import Random
 
 import pytest
 
+from reelrank.mining import co_likes, liked_sets
+from reelrank.mining.audiences import audience_pairs
 from reelrank.mining.co_likes import co_liked_movies
-from reelrank.mining.liked_sets import frequent_liked_sets
-from reelrank.mining.similar_audiences import similar_audiences, similar_audiences_query
+from reelrank.mining.liked_sets import frequent_liked_sets, spread_long_tails
+from reelrank.mining.similar_audiences import (
+    candidate_pairs,
+    similar_audiences,
+    similar_audiences_query,
+)
 from reelrank.mining.walk_rank import movie_walk_rank
-from tests.support import duck, sample_dir, table, tuples
+from reelrank.operators.overlaps import count_shared_groups
+from tests.support import bag, duck, sample_dir, table, tuples
 
 
 def liked(spark, baskets: list[set[int]]):
@@ -31,11 +38,7 @@ def fans_of(baskets: list[set[int]]) -> dict[int, set[int]]:
     return fans
 
 
-@pytest.mark.parametrize("heavy_likes", [1000, 70, 30, 1])
-def test_neighbours_do_not_depend_on_which_users_are_masked(spark, heavy_likes):
-    random = Random(3)
-    bots = [set(random.sample(range(80), size)) for size in (80, 75, 70, 60, 40)]
-    baskets = bots + [set(random.sample(range(50), random.randint(1, 7))) for _ in range(90)]
+def four_nearest(baskets: list[set[int]]) -> list[tuple]:
     fans = fans_of(baskets)
     expected = []
     for movie, own in fans.items():
@@ -47,11 +50,41 @@ def test_neighbours_do_not_depend_on_which_users_are_masked(spark, heavy_likes):
         for place, other in enumerate(ranked[:4], 1):
             cosine = shared[other] / math.sqrt(len(own) * len(fans[other]))
             expected.append((movie, other, place, shared[other], cosine))
+    return sorted(expected)
+
+
+@pytest.mark.parametrize("heavy_likes", [1000, 70, 30, 1])
+def test_neighbours_do_not_depend_on_which_users_are_masked(spark, heavy_likes):
+    random = Random(3)
+    bots = [set(random.sample(range(80), size)) for size in (80, 75, 70, 60, 40)]
+    baskets = bots + [set(random.sample(range(50), random.randint(1, 7))) for _ in range(90)]
     found = co_liked_movies(*liked(spark, baskets), k=4, heavy_likes=heavy_likes)
-    assert sorted(tuples(found)) == sorted(expected)
+    assert sorted(tuples(found)) == four_nearest(baskets)
+
+
+def test_two_hundred_heavy_accounts_are_counted_without_being_expanded(spark, monkeypatch):
+    random, longest = Random(5), []
+
+    def watched(likes, *arguments, **options):
+        longest.append(max(bag(likes, "user_id").values()))
+        return count_shared_groups(likes, *arguments, **options)
 
+    monkeypatch.setattr(co_likes, "count_shared_groups", watched)
+    baskets = [set(range(bot % 3 * 40, 200)) for bot in range(200)]
+    baskets += [set(random.sample(range(200), 6)) for _ in range(100)]
+    found = co_liked_movies(*liked(spark, baskets), k=4, heavy_likes=100)
+    assert sorted(tuples(found)) == four_nearest(baskets) and max(longest) <= 15
 
-def test_frequent_sets_of_every_size_are_found(spark):
+
+def test_one_long_basket_is_spread_over_tasks(spark):
+    pieces = spread_long_tails(table(spark, "tail ARRAY<BIGINT>", [(list(range(2000)),)]))
+    tasks = bag(pieces.selectExpr("spark_partition_id() AS task"))
+    assert tasks.total() == 32 and max(tasks.values()) == 4
+
+
+@pytest.mark.parametrize("heads_per_row", [64, 3])
+def test_frequent_sets_of_every_size_are_found(spark, monkeypatch, heads_per_row):
+    monkeypatch.setattr(liked_sets, "HEADS_PER_ROW", heads_per_row)
     random = Random(4)
     baskets = [{movie for movie in range(4, 14) if random.random() < 0.6} for _ in range(100)]
     counts = Counter(
@@ -70,7 +103,7 @@ def test_frequent_sets_of_every_size_are_found(spark):
     assert sorted(tuples(found)) == sorted(expected)
 
 
-def test_similar_audiences_are_exact_and_nearly_complete(spark):
+def test_similar_audiences_are_exact_and_complete(spark):
     data_dir = sample_dir("sf0.01")
     exact = duck(data_dir).sql("""
         WITH audiences AS (
@@ -85,18 +118,23 @@ def test_similar_audiences_are_exact_and_nearly_complete(spark):
         GROUP BY one.movie_id, other.movie_id, one.size, other.size HAVING jaccard >= 0.5
     """)
     expected, found = set(exact.fetchall()), tuples(similar_audiences_query(spark, data_dir))
-    assert len(set(found)) == len(found) >= 0.95 * len(expected)
-    assert set(found) <= expected
+    assert expected and sorted(found) == sorted(expected)
 
 
-def test_pairs_right_at_the_threshold_are_found_beside_a_user_who_rates_everything(spark):
+@pytest.mark.parametrize("bots", [0, 1, 3, 5, 20])
+def test_pairs_right_at_the_threshold_are_found_beside_users_who_rate_everything(spark, bots):
     twins = [(2 * index, 2 * index + 1) for index in range(150)]
-    baskets = [set(range(300))]
+    shared = max(4, bots + 2 - bots % 2)
+    baskets = [set(range(300))] * bots
     for one, other in twins:
-        baskets += [{one, other}] * 3 + [{one}] * 2 + [{other}] * 2
+        baskets += [{one, other}] * (shared - bots) + [{one}, {other}] * (shared // 2)
     found = tuples(similar_audiences(*liked(spark, baskets)))
-    assert set(found) <= {(*pair, 4, 0.5) for pair in twins}
-    assert len(found) >= 0.93 * len(twins)
+    assert sorted(found) == [(*pair, shared, 0.5) for pair in twins]
+
+
+def test_users_who_rate_everything_make_no_candidates(spark):
+    baskets = [set(range(1000))] * 5 + [{movie} for movie in range(1000)] * 6
+    assert candidate_pairs(audience_pairs(*liked(spark, baskets)), 0.5, 5).count() == 0
 
 
 def test_the_walk_spreads_the_score_of_a_dead_end_evenly(spark):
