@@ -42,6 +42,11 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def list_entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Every element of a column of arrays, as its row's position and its value."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
