@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.calendar import HOUR
+from reelrank.functions.calendar import HOUR, day_start
 from reelrank.functions.genres import split_genres
-from reelrank.functions.scores import damped_bad_share
+from reelrank.functions.scores import damped_bad_share, passes_quality
 from reelrank.learning.logistic import LogisticModel, fit_logistic
-from reelrank.learning.taste_segments import genre_mixes, mix_shares
+from reelrank.learning.taste_segments import genre_mixes, genre_pieces, mix_shares
 from reelrank.mining.audiences import like_pairs
-from reelrank.operators.aggregates import quality_counts
+from reelrank.operators.aggregates import quality_counts, sums
 from reelrank.operators.batches import (
     Batches,
     as_matrix,
@@ -31,21 +31,20 @@ from reelrank.operators.batches import (
     list_entries,
     map_batches,
 )
-from reelrank.operators.joins import join_lookup, of_known_movies
+from reelrank.operators.joins import of_known_movies
 from reelrank.operators.periods import filter_before, filter_days
+from reelrank.operators.ranking import number_list
 from reelrank.plans.recall.hot import hourly_hot
 from reelrank.plans.recall.pool import merge_lists
-from reelrank.plans.recall.quality import keep_well_rated
-from reelrank.plans.recall.weekly import latest_weeks, movie_weights, top_of_week
+from reelrank.plans.recall.weekly import WEEKLY_SIZE, latest_weeks, movie_weights, top_of_week
 from reelrank.sources.tables import read_ratings_and_movies
-from reelrank.storage.scratch import checkpoint, materialize
+from reelrank.storage.scratch import checkpoint, checkpoint_measured, materialize, pin_list
 
 FEATURES = ("rule_order", "week_rating", "hot_score", "bad_share", "genre_taste", "harshness")
 # The pool's own order, written as a model that weighs nothing else.
 RULE_ORDER = LogisticModel(0.0, tuple(float(name == "rule_order") for name in FEATURES))
 
-# Training keeps one in this many of the candidates that a user passed over, at that weight.
-_NEGATIVE_STRIDE = 17
+MAX_EXAMPLES = 400_000
 _USERS_PER_BLOCK = 1024
 
 
@@ -62,7 +61,7 @@ class Pool:
 
     def holds_movie(self) -> Column:
         """Whether a row's ``movie_id`` is in the pool."""
-        return F.col("movie_id").isin(self.movie_ids.tolist())
+        return F.expr(f"movie_id IN ({', '.join(map(str, self.movie_ids)) or 'NULL'})")
 
     def features(self, users: pa.RecordBatch) -> list[np.ndarray]:
         """The ``FEATURES``, per movie or per user and movie, for training and ranking alike."""
@@ -86,19 +85,32 @@ class Pool:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A pool, and ``user_id, mix, bad_share, seen`` of the users to rank it for."""
+    """A pool, and ``user_id, mix, bad_share, seen`` of every user known at the time.
+
+    In a past snapshot, users also have the pooled movies that they ``liked`` in the next week.
+    """
 
     pool: Pool
     users: DataFrame
 
-    def fit(self) -> LogisticModel:
-        """Learn which unseen pooled movies the users of a past snapshot went on to like."""
+    def fit(self, max_examples: int = MAX_EXAMPLES) -> LogisticModel:
+        """Learn the chance that a user likes an unseen pooled movie within the next week.
+
+        Every pair of user and unseen movie is an example. ``max_examples`` bounds the number fitted:
+        a label with more than half that many is sampled by a hash, and weighted to make up for it.
+        """
+        users, totals = checkpoint_measured(
+            self.users, users=F.count("*"), likes=F.zeroifnull(F.sum(F.array_size("liked")))
+        )
+        counts = totals["users"] * len(self.pool.movie_ids), totals["likes"]
+        shares = [min(max_examples / 2 / max(count, 1), 1) for count in counts]
         examples = map_batches(
-            self.users,
-            partial(_examples, pool=self.pool),
+            users.withColumn("draw", F.xxhash64("user_id") / 2.0**64 + 0.5),
+            partial(_examples, pool=self.pool, shares=shares),
             ", ".join(f"{name} DOUBLE" for name in (*FEATURES, "liked", "weight")),
         )
-        return fit_logistic(examples, list(map(F.col, FEATURES)), F.col("liked"), F.col("weight"))
+        weight = F.col("weight")
+        return fit_logistic(examples, list(map(F.col, FEATURES)), F.col("liked") * weight, weight)
 
     def rank(self, model: LogisticModel, k: int) -> DataFrame:
         """Each user's best ``k`` unseen movies: ``user_id, place, movie_id, pool_place, score``."""
@@ -109,40 +121,69 @@ class Snapshot:
         )
 
 
-def current_snapshot(ratings: DataFrame, movies: DataFrame, week: Sequence[date]) -> Snapshot:
-    """The pool of the log's latest ``week``, with all users."""
-    pool = _build_pool(ratings, movies, week)
-    return Snapshot(pool, _profiles(_records(ratings, pool), genre_mixes(ratings, movies), pool))
+def snapshots(ratings: DataFrame, movies: DataFrame, count: int) -> list[Snapshot]:
+    """The state at the end of each of the latest ``count`` weeks, latest first.
 
+    The log is totalled once per movie, per user and per user and genre, split by its rows' ``age``
+    in weeks. Each snapshot adds up the totals that are old enough for it.
+    """
+    weeks = latest_weeks(ratings, movies, count)
+    borders = [F.col("ts") < day_start(min(week)) for week in weeks[:-1] if week]
+    age = sum((F.when(before, 1).otherwise(0) for before in borders), F.lit(0))
+    aged = ratings.withColumn("age", age)
+
+    def as_of(totals: DataFrame, index: int) -> DataFrame:
+        return totals.where(F.col("age") >= index)
+
+    movie_totals = materialize(aged.groupBy("movie_id", "age").agg(*quality_counts()))
+    histories = [ratings, *[filter_before(ratings, week) for week in weeks[:-1]]]
+    pools = [
+        _build_pool(history, movies, week, as_of(movie_totals, index))
+        for index, (history, week) in enumerate(zip(histories, weeks, strict=True))
+    ]
+    seen = [
+        F.collect_set(F.when(pool.holds_movie(), F.col("movie_id"))).alias(f"seen_{index}")
+        for index, pool in enumerate(pools)
+    ]
+    user_totals = materialize(aged.groupBy("user_id", "age").agg(*quality_counts(), *seen))
+    pieces = materialize(genre_pieces(aged.select("user_id", "movie_id", "age"), movies, "age"))
+
+    def snapshot(index: int, pool: Pool) -> Snapshot:
+        all_seen = F.flatten(F.collect_list(f"seen_{index}")).alias("seen")
+        users = (
+            as_of(user_totals, index)
+            .groupBy("user_id")
+            .agg(*sums("rating_count", "bad_count"), all_seen)
+            .join(genre_mixes(as_of(pieces, index)).select("user_id", "mix"), "user_id", "left")
+            .withColumns({"mix": mix_shares(pool.genres), "bad_share": damped_bad_share()})
+        )
+        if index:
+            likes = like_pairs(filter_days(ratings, weeks[index - 1]), movies)
+            liked = F.collect_list("movie_id").alias("liked")
+            likers = likes.where(pool.holds_movie()).groupBy("user_id").agg(liked)
+            users = users.join(likers, "user_id", "left")
+        return Snapshot(pool, users if len(pool.movie_ids) else users.limit(0))
 
-def past_snapshot(
-    ratings: DataFrame, movies: DataFrame, week: Sequence[date], week_before: Sequence[date]
-) -> Snapshot:
-    """The state when ``week`` began, for the users who then ``liked`` pooled movies in it."""
-    history = filter_before(ratings, week)
-    pool = _build_pool(history, movies, week_before)
-    likes = like_pairs(filter_days(ratings, week), movies).where(pool.holds_movie())
-    likers = materialize(likes.groupBy("user_id").agg(F.collect_list("movie_id").alias("liked")))
-    theirs = materialize(join_lookup(history, likers.select("user_id"), "user_id"))
-    users = likers.join(_records(theirs, pool), "user_id", "left")
-    return Snapshot(pool, checkpoint(_profiles(users, genre_mixes(theirs, movies), pool)))
+    return [snapshot(index, pool) for index, pool in enumerate(pools)]
 
 
-def learned_pool_ranking(ratings: DataFrame, movies: DataFrame, *, k: int = 10) -> DataFrame:
+def learned_pool_ranking(
+    ratings: DataFrame, movies: DataFrame, *, k: int = 10, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Learn from the latest week, then order today's pool for every user."""
-    this_week, last_week = latest_weeks(ratings, movies, 2)
-    model = past_snapshot(ratings, movies, this_week, last_week).fit()
-    return current_snapshot(ratings, movies, this_week).rank(model, k)
+    today, last_week = snapshots(ratings, movies, 2)
+    return today.rank(last_week.fit(max_examples), k)
 
 
-def pool_ranking_backtest(ratings: DataFrame, movies: DataFrame, *, k: int = 10) -> DataFrame:
+def pool_ranking_backtest(
+    ratings: DataFrame, movies: DataFrame, *, k: int = 10, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Learn a week earlier, and count the latest week's likes in each user's first ``k``.
 
     Returns ``ordering, user_count, hit_count`` for the ``learned`` and the ``rules`` ordering.
     """
-    this_week, last_week, week_before = latest_weeks(ratings, movies, 3)
-    model = past_snapshot(ratings, movies, last_week, week_before).fit()
-    test = past_snapshot(ratings, movies, this_week, last_week)
+    _, test, training = snapshots(ratings, movies, 3)
+    model, test = training.fit(max_examples), Snapshot(test.pool, checkpoint(test.users))
 
     def measure(name: str, ordering: LogisticModel) -> DataFrame:
         shown = test.rank(ordering, k).join(test.users.select("user_id", "liked"), "user_id")
@@ -155,26 +196,23 @@ def pool_ranking_backtest(ratings: DataFrame, movies: DataFrame, *, k: int = 10)
     return measure("learned", model).unionByName(measure("rules", RULE_ORDER))
 
 
-def _records(history: DataFrame, pool: Pool) -> DataFrame:
-    """Each user's quality counts, and the pooled movies that they have ``seen``."""
-    seen = F.collect_set(F.when(pool.holds_movie(), F.col("movie_id")))
-    return history.groupBy("user_id").agg(*quality_counts(), seen.alias("seen"))
-
+def _build_pool(
+    history: DataFrame, movies: DataFrame, week: Sequence[date], totals: DataFrame
+) -> Pool:
+    """Merge the quality list of ``week`` with the hot list of its last sixty minutes.
 
-def _profiles(records: DataFrame, mixes: DataFrame, pool: Pool) -> DataFrame:
-    profiles = records.join(mixes.select("user_id", "mix"), "user_id", "left").withColumns(
-        {"mix": mix_shares(pool.genres), "bad_share": damped_bad_share()}
-    )
-    return profiles if len(pool.movie_ids) else profiles.limit(0)
+    Only that week of the ``history`` is read. Bad shares come from the movies' ``totals``.
+    """
 
+    def judged(listed: DataFrame) -> DataFrame:
+        own = totals.join(F.broadcast(listed), "movie_id")
+        return own.groupBy(*listed.columns).agg(*sums("rating_count", "bad_count"))
 
-def _build_pool(history: DataFrame, movies: DataFrame, week: Sequence[date]) -> Pool:
-    """Merge the quality list of ``week`` with the hot list of its last sixty minutes."""
     end = of_known_movies(filter_days(history, week[:1]), movies).agg(F.max("ts")).first()[0] or 0
-    quality = keep_well_rated(top_of_week(history, movie_weights(movies), week), history)
+    top = pin_list(top_of_week(history, movie_weights(movies), week), WEEKLY_SIZE)
+    quality = number_list(judged(top).where(passes_quality()), ["place"]).select(*top.columns)
     merged = merge_lists(quality, hourly_hot(history, movies, end + 1 - HOUR))
-    judged = history.join(F.broadcast(merged), "movie_id").groupBy(*merged.columns)
-    pooled = movies.join(F.broadcast(judged.agg(*quality_counts())), "movie_id").select(
+    pooled = movies.join(F.broadcast(judged(merged)), "movie_id").select(
         "pool_place",
         "movie_id",
         *[F.zeroifnull(name).alias(name) for name in ("week_rating", "hot_score")],
@@ -192,14 +230,15 @@ def _build_pool(history: DataFrame, movies: DataFrame, week: Sequence[date]) ->
     )
 
 
-def _examples(batches: Batches, pool: Pool) -> Batches:
+def _examples(batches: Batches, pool: Pool, shares: Sequence[float]) -> Batches:
+    """The examples, of which ``shares`` are kept among the passed-over and the liked ones."""
+    movie_draws = np.random.default_rng(0).random(len(pool.movie_ids))
     for users in in_blocks(batches, _USERS_PER_BLOCK):
         liked = pool.marks(users["liked"])
-        turn = users["user_id"].to_numpy()[:, None] % _NEGATIVE_STRIDE
-        drawn = np.arange(len(pool.movie_ids)) % _NEGATIVE_STRIDE == turn
-        kept = (liked | drawn) & ~pool.marks(users["seen"])
-        weights = np.where(liked, 1, _NEGATIVE_STRIDE)
-        columns = np.broadcast_arrays(*pool.features(users), liked, weights)
+        share = np.where(liked, shares[1], shares[0])
+        drawn = (users["draw"].to_numpy()[:, None] + movie_draws) % 1 < share
+        kept = drawn & ~pool.marks(users["seen"])
+        columns = np.broadcast_arrays(*pool.features(users), liked, 1 / share)
         yield pa.record_batch(
             [column[kept].astype(float) for column in columns], [*FEATURES, "liked", "weight"]
         )

@@ -6,25 +6,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.functions.genres import split_genres
 from reelrank.operators.aggregates import sums
 from reelrank.operators.joins import join_lookup, join_movies_by_user
 from reelrank.operators.periods import filter_days
-from reelrank.operators.ranking import best_first, top_k_per_group
+from reelrank.operators.ranking import best_first, number_rows, top_k_per_group
 from reelrank.operators.sizes import partitions_for
 from reelrank.plans.recall.weekly import latest_week
 from reelrank.sources.tables import read_ratings_and_movies
 from reelrank.storage.saved_table import SavedTable
 from reelrank.storage.scratch import checkpoint, materialize, scratch_folder
 
-# K-means sees at most this many genres, the most common ones, so that rare misspellings cannot
-# widen its vectors. Centres and distances cover all genres.
-CLUSTERED_GENRES = 256
-
 
 @dataclass(frozen=True)
 class Segments:
@@ -34,14 +31,25 @@ class Segments:
     centres: DataFrame
 
 
-def genre_mixes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``user_id, row_count, mix``; the mix maps each genre to its share of the user's facts."""
-    per_user = (
+def genre_pieces(ratings: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
+    """The facts of each user, genre and ``by`` value, as ``pieces``.
+
+    Each rating is also counted once, under its movie's first genre, in ``row_count``.
+    """
+    return (
         join_movies_by_user(ratings, movies.select("movie_id", "genres"))
-        .select("user_id", F.posexplode(split_genres()).alias("position", "genre"))
-        .groupBy("user_id", "genre")
+        .select("user_id", *by, F.posexplode(split_genres()).alias("position", "genre"))
+        .groupBy("user_id", *by, "genre")
         .agg(F.count("*").alias("pieces"), F.count_if(F.col("position") == 0).alias("row_count"))
-        .repartition(partitions_for(ratings), "user_id")
+    )
+
+
+def genre_mixes(pieces: DataFrame) -> DataFrame:
+    """``user_id, row_count, mix``; the mix maps each genre to its share of the user's pieces."""
+    per_user = (
+        pieces.repartition(partitions_for(pieces), "user_id")
+        .groupBy("user_id", "genre")
+        .agg(*sums("row_count", "pieces"))
         .groupBy("user_id")
         .agg(
             *sums("row_count", "pieces"),
@@ -62,9 +70,8 @@ def taste_segments(
     ratings: DataFrame, movies: DataFrame, *, count: int = 8, min_rows: int = 10, seed: int = 42
 ) -> Segments:
     """Group the users who have at least ``min_rows`` ratings into ``count`` segments."""
-    active = genre_mixes(ratings, movies).where(F.col("row_count") >= min_rows)
-    # A fixed row order makes the seeded start of k-means, and so the segments, repeatable.
-    users = checkpoint(_assign(checkpoint(active.sortWithinPartitions("user_id")), count, seed))
+    active = genre_mixes(genre_pieces(ratings, movies)).where(F.col("row_count") >= min_rows)
+    users = checkpoint(_assign(checkpoint(active), count, seed))
     shares = users.select(
         "user_id", "row_count", "segment", F.explode("mix").alias("genre", "share")
     )
@@ -96,14 +103,35 @@ def segment_weekly_top(
 
 
 def _assign(users: DataFrame, count: int, seed: int) -> DataFrame:
-    totals = users.select(F.explode("mix").alias("genre", "share")).groupBy("genre")
-    common = totals.agg(*sums("share")).orderBy(best_first("share", "genre")).take(CLUSTERED_GENRES)
-    if not common:
+    """Add the ``segment``. Mixes are sparse vectors, so rare genres cost only where they occur."""
+    shares = users.select("user_id", F.explode("mix").alias("genre", "share"))
+    genres = materialize(number_rows(shares.select("genre").distinct(), ["genre"]))
+    if not (width := genres.count()):
         return users.withColumn("segment", F.lit(0))
-    shares = mix_shares(sorted(row.genre for row in common))
-    points = checkpoint(users.withColumn("features", array_to_vector(shares)))
+    entry = F.struct((F.col("place") - 1).alias("index"), "share")
+    points = (
+        join_lookup(shares, genres, "genre")
+        .repartition(partitions_for(users, users.count()), "user_id")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("user_id", _sparse_vector(width, "entries.index", "entries.share").alias("features"))
+    )
+    # A fixed row order makes the seeded start of k-means, and so the segments, repeatable.
+    points = checkpoint(points.sortWithinPartitions("user_id"))
     model = KMeans(k=count, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    return users.join(model.transform(points).drop("features"), "user_id")
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """An MLlib vector. SQL has no constructor for one, but can parse its fields from JSON."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col(indices).alias("indices"),
+        F.col(values).alias("values"),
+    )
+    text = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _distances(shares: DataFrame, centres: DataFrame) -> DataFrame:

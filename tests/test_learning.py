@@ -10,11 +10,13 @@ from reelrank.learning.bad_rating_risk import bad_rating_risk
 from reelrank.learning.factors import FactorSettings, factorise
 from reelrank.learning.logistic import area_under_roc
 from reelrank.learning.movie_neighbours import learned_movie_neighbours_query, movie_vectors
-from reelrank.learning.pool_ranking import learned_pool_ranking, pool_ranking_backtest
+from reelrank.learning.pool_ranking import learned_pool_ranking, pool_ranking_backtest, snapshots
 from reelrank.learning.rating_model import held_out_predictions
 from reelrank.learning.retrieval import best_unseen_movies, nearest_movies
 from reelrank.learning.taste_segments import segment_weekly_top, taste_segments
-from reelrank.learning.user_candidates import trial_user_candidates
+from reelrank.learning.user_candidates import LIKES, trial_user_candidates
+from reelrank.operators import edges
+from reelrank.session import overriding
 from reelrank.sources.tables import read_ratings_and_movies
 from tests.support import bag, duck, epoch, sample_dir, table, tuples
 
@@ -63,7 +65,8 @@ def by_pair(rows, value: str) -> dict:
     return {(row.user_id, row.movie_id): row[value] for row in rows.collect()}
 
 
-def test_factors_recover_a_matrix_whose_hot_columns_are_split(spark):
+def test_factors_recover_a_matrix_whose_hot_columns_are_split(spark, monkeypatch):
+    monkeypatch.setattr(edges, "hot_values", lambda *_, **__: [0, -1, -2])
     random = np.random.default_rng(0)
     truth = random.normal(size=(200, 2)) @ random.normal(size=(2, 12))
     cells = [(2**40 + row, -column, value) for (row, column), value in np.ndenumerate(truth)]
@@ -73,12 +76,25 @@ def test_factors_recover_a_matrix_whose_hot_columns_are_split(spark):
             table(spark, "user_id BIGINT, movie_id BIGINT, value DOUBLE", cells),
             *("user_id", "movie_id", "value"),
             FactorSettings(rank=2, iterations=8, regularisation=0.001),
-            min_cells_per_slot=50,
         )
     )
     assert np.abs(rows @ columns.T - truth).mean() < 0.05
 
 
+def test_a_movie_that_everyone_likes_scores_alike_in_any_number_of_tasks(spark, monkeypatch):
+    picks = "explode(array(0, 1 + id % 50, 51 + id % 7)) AS movie_id"
+    likes = spark.range(2000).selectExpr("id AS user_id", picks, "1.0 AS liked")
+    scores = []
+    for tasks, batch_rows in ((4, "50"), (64, "10000")):
+        monkeypatch.setattr(edges, "partitions_for", lambda *_, tasks=tasks: tasks)
+        with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            users, movies = factorise(likes, "user_id", "movie_id", "liked", LIKES)
+        tastes = np.array([vector for _, vector in sorted(tuples(users))])
+        scores.append(tastes @ dict(tuples(movies))[0])
+    assert scores[0].mean() > 0.9
+    np.testing.assert_allclose(*scores, atol=1e-4)
+
+
 def test_predicted_ratings_beat_the_training_mean(sample, sql):
     found = held_out_predictions(*sample).toPandas()
     [(mean, held_out)] = sql(
@@ -130,6 +146,20 @@ def test_blocked_search_finds_most_true_neighbours(spark):
     assert sum(other in nearest[movie] for movie, other in found) > 0.9 * nearest.size
 
 
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_recall_holds_as_the_catalogue_grows_whatever_its_partitions(spark, count):
+    points = np.random.default_rng(count).normal(size=(count, 24))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-points[:500] @ points.T, axis=1)[:, 1:11]
+    movies = vectors(spark, "movie_id", points)
+    found, again = (
+        bag(nearest_movies(rows, 10, block_size=256).where("movie_id < 500"))
+        for rows in (movies, movies.repartition(13))
+    )
+    assert found == again
+    assert sum(other in nearest[movie] for movie, other, _, _ in found) > 0.9 * nearest.size
+
+
 def test_learned_candidates_are_unseen_personal_and_competitive(sample, sql):
     trial = trial_user_candidates(*sample)
     seen, likes, fans = defaultdict(set), defaultdict(int), defaultdict(int)
@@ -214,6 +244,15 @@ def test_segments_are_the_two_camps(two_camps):
     assert len({(user % 2, segment) for user, segment, _ in members}) == 2
 
 
+def test_segments_can_differ_only_in_the_rarest_of_many_genres(spark):
+    common = [(movie, None, "|".join(f"g{8 * movie + i}" for i in range(8))) for movie in range(40)]
+    rare = [(100 + group, None, f"rare{group}") for group in range(8)]
+    ratings = [(u, m, 4.0, 1) for u in range(160) for m in [*range(40), *[100 + u % 8] * 5]]
+    found = taste_segments(table(spark, "ratings", ratings), table(spark, "movies", common + rare))
+    groups = {(user % 8, segment) for user, segment in tuples(found.members, "user_id", "segment")}
+    assert len(groups) == len({segment for _, segment in groups}) == 8
+
+
 def test_a_movie_that_is_only_tagged_finds_neighbours_in_its_camp(spark, two_camps):
     ratings, movies = two_camps
     tags = [(1, movie, " Silly" if movie % 2 else "epic", None) for movie in range(40)]
@@ -265,3 +304,11 @@ def test_pool_rankings_are_ordered_and_hold_only_unseen_movies(messy):
     for _, offers in found.groupby("user_id"):
         assert list(offers.place) == list(range(1, len(offers) + 1))
         assert offers.score.is_monotonic_decreasing and offers.movie_id.is_unique
+
+
+@pytest.mark.parametrize("max_examples", [20_000, 10**9])
+def test_pool_scores_add_up_to_the_number_of_likes_among_all_users(spark, max_examples):
+    _, past = snapshots(*read_ratings_and_movies(spark, sample_dir("sf0.001")), 2)
+    likes = past.users.agg(F.sum(F.array_size(F.array_except("liked", "seen")))).first()[0]
+    scored = past.rank(past.fit(max_examples), k=len(past.pool.movie_ids))
+    assert scored.agg(F.sum("score")).first()[0] == pytest.approx(likes, rel=0.15)
