@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
+from itertools import product
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from reelrank.jobs.exploration import run_exploration
 from reelrank.jobs.recall_rules import run_recall_rules
 from reelrank.plans.profile.analyst_sql import ask
 from reelrank.plans.profile.popularity import REPORT_PERIOD
+from reelrank.plans.recall.settings import RuleSettings
 from reelrank.queries import find_queries
 from reelrank.session import build_session
 from reelrank.sources.csv_files import read_csv, write_csv
@@ -59,7 +62,8 @@ def _recall(args: Namespace) -> None:
     """Build the weekly, quality and hot lists from ratings.csv and movies.csv."""
     hour = args.hour if args.hour.tzinfo else args.hour.replace(tzinfo=ZoneInfo(args.zone))
     start = int(hour.timestamp())
-    report = run_recall_rules(build_session(), args.input, args.output, start, zone=args.zone)
+    options = {"rules": _rules(args), "zone": args.zone, "multi_line": args.multi_line}
+    report = run_recall_rules(build_session(), args.input, args.output, start, **options)
     _deliver(report.lists.orderBy("place", "list_name"))
 
 
@@ -67,13 +71,14 @@ def _explore(args: Namespace) -> None:
     """Build the saved stages and the chart tables from the three CSV files."""
     folders = args.input, args.stages, args.output
     options = {"period": tuple(args.period), "resume": args.resume, "zone": args.zone}
-    _deliver(run_exploration(build_session(), *folders, **options).charts())
+    found = run_exploration(build_session(), *folders, multi_line=args.multi_line, **options)
+    _deliver(found.charts())
 
 
 def _import(args: Namespace) -> None:
     """Turn the three CSV files into the Parquet tables that queries read."""
     for name, layout in TABLE_LAYOUTS.items():
-        write_table(read_csv(build_session(), args.input, layout), args.data, name)
+        write_table(read_csv(build_session(), args.input, layout, args.multi_line), args.data, name)
 
 
 def _export(args: Namespace) -> None:
@@ -111,8 +116,9 @@ def _query(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """Run SQL over the view rated_movies, with weekday_name and gravity_score defined."""
-    _deliver(ask(*read_ratings_and_movies(build_session(), args.data), args.text), args.save)
+    """Run SQL over the views rated_movies, rating_facts, weekly_top and quality_candidates."""
+    inputs = read_ratings_and_movies(build_session(), args.data)
+    _deliver(ask(*inputs, args.text, rules=_rules(args)), args.save)
 
 
 def _show(args: Namespace) -> None:
@@ -120,12 +126,22 @@ def _show(args: Namespace) -> None:
     _deliver(SavedTable(build_session(), args.table).read())
 
 
+def _unused(args: Namespace) -> None:
+    """Print the folders of a saved table that earlier runs left and that can be deleted."""
+    for folder in SavedTable(build_session(), args.table).unused_folders(args.keep):
+        print(folder)
+
+
 def _list(args: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in sorted(find_queries().items()):
         print(f"{name:28} {query.__doc__}")
 
 
+def _rules(args: Namespace) -> RuleSettings:
+    return RuleSettings(*[getattr(args, setting.name) for setting in fields(RuleSettings)])
+
+
 def _deliver(result: DataFrame, path: str | None = None) -> None:
     if path:
         result = SavedTable(result.sparkSession, path).replace(result).read()
@@ -155,7 +171,10 @@ def _parser() -> ArgumentParser:
     for dated in (recall, explore):
         dated.add_argument("--zone", default=UTC, help="the time zone of dates and hours")
 
-    command("import", _import, "--input", "--data")
+    for reading in (recall, explore, command("import", _import, "--input", "--data")):
+        reading.add_argument(
+            "--multi-line", action="store_true", help="allow line breaks inside quoted text"
+        )
     command("export", _export, "--data", "--output")
     command("load", _load, "--input", "--output").add_argument("kind", choices=LOADERS)
     command("merge", _merge, "--data", "--output").add_argument("table", choices=MERGERS)
@@ -170,6 +189,17 @@ def _parser() -> ArgumentParser:
     for answering in (query, sql):
         answering.add_argument("--save", metavar="FOLDER", help="save the result as a table")
 
+    for tuned, setting in product((recall, sql), fields(RuleSettings)):
+        tuned.add_argument(
+            f"--{setting.name.replace('_', '-')}",
+            type=type(setting.default),
+            default=setting.default,
+            help=f"{setting.metadata['meaning']} (%(default)s)",
+        )
+
+    unused = command("unused", _unused)
+    unused.add_argument("table", metavar="FOLDER")
+    unused.add_argument("--keep", type=int, default=1, help="the number of versions still read")
     command("show", _show).add_argument("table", metavar="FOLDER")
     command("list", _list)
     return parser

@@ -7,6 +7,7 @@ The stages are ``joined`` (ratings with their movies), ``dated`` (with date key
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -18,30 +19,37 @@ from pyspark.sql import functions as F
 from reelrank.functions.calendar import UTC
 from reelrank.operators.aggregates import explode_genres, rating_sums
 from reelrank.operators.joins import join_movies
-from reelrank.operators.periods import filter_date_range
-from reelrank.operators.sizes import use_all_cores
 from reelrank.plans.profile.facts import with_calendar
 from reelrank.plans.profile.genres import with_shares
-from reelrank.plans.profile.inputs import PREVIEW_ROWS, input_previews
+from reelrank.plans.profile.inputs import input_previews
 from reelrank.plans.profile.popularity import REPORT_PERIOD, top_bars
 from reelrank.sources.csv_files import read_csv
+from reelrank.sources.file_facts import fingerprint
 from reelrank.sources.layouts import MOVIES, RATINGS, TAGS
 from reelrank.sources.tables import read_ratings_and_movies
+from reelrank.storage.dated_table import DatedTable, in_time_order
 from reelrank.storage.saved_table import Batch, SavedTable
-from reelrank.storage.scratch import materialize, pin_list, scratch_folder
+from reelrank.storage.scratch import materialize, scratch_folder
 
 STAGES = ("joined", "dated", "by_genre")
+# A saved stage records a checksum of what it was built from as the batch number of this source.
+_ORIGIN = "origin"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A stage's saved rows, and whether they were left by an earlier run."""
+    """A stage's saved table, and whether it was left by an earlier run."""
 
-    rows: DataFrame
+    table: DatedTable
     reused: bool
 
+    @property
+    def rows(self) -> DataFrame:
+        """All of the stage's rows."""
+        return self.table.read()
+
 
 @dataclass(frozen=True)
 class Exploration:
@@ -81,28 +89,29 @@ def build_stages(
     resume: bool = False,
     through: str = STAGES[-1],
     zone: str = UTC,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> dict[str, Stage]:
     """Save the stages up to ``through`` under ``stage_dir``.
 
-    ``resume`` continues an earlier run with the same arguments. A stage is then kept if it was
-    committed and was built from the current version of the stage before it. A half-written stage
-    has no commit, so it is built again.
+    With ``resume``, a stage is kept if it was committed and was built from the same input files, in
+    the same zone, and from the current version of the stage before it. A half-written stage has no
+    commit, so it is built again. ``prepare`` is applied to the inputs if they have to be read.
     """
     steps: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "joined": lambda rows: join_movies(use_all_cores(rows), movies),
+        "joined": lambda rows: in_time_order(join_movies(prepare(rows), prepare(movies))),
         "dated": partial(add_dates, zone=zone),
         "by_genre": explode_genres,
     }
     stages = {}
-    rows, built_from = ratings, Batch("inputs")
+    rows, origin = ratings, fingerprint(ratings, movies)
     for name in STAGES[: STAGES.index(through) + 1]:
-        table = SavedTable(ratings.sparkSession, f"{stage_dir}/{name}")
-        reused = resume and table.has(built_from)
+        table = DatedTable(ratings.sparkSession, f"{stage_dir}/{name}")
+        reused = resume and table.last_batch(_ORIGIN) == origin
         if not reused:
-            table.replace(steps[name](rows), batch=built_from)
+            table.save(steps[name](rows), Batch(_ORIGIN, origin))
         log.info("Stage %s was %s", name, "reused" if reused else "built")
-        rows, built_from = table.read(), Batch(name, table.version())
-        stages[name] = Stage(rows, reused)
+        rows, origin = table.read(), zlib.crc32(f"{origin} {table.version()} {zone}".encode())
+        stages[name] = Stage(table, reused)
     return stages
 
 
@@ -130,21 +139,23 @@ def run_exploration(
     resume: bool = False,
     seed: int = 42,
     zone: str = UTC,
+    multi_line: bool = False,
 ) -> Exploration:
     """Explore ``ratings.csv``, ``movies.csv`` and ``tags.csv``.
 
     Saves the period's top ten movies to ``<output_dir>/bar`` and the genre shares to
     ``<output_dir>/pie``. The slices are shuffled by ``seed``, so that thin ones do not crowd
-    together.
+    together. A run that can ``resume`` every stage parses none of the files.
     """
-    ratings = materialize(read_csv(spark, input_dir, RATINGS))
-    movies = materialize(read_csv(spark, input_dir, MOVIES))
-    tags = read_csv(spark, input_dir, TAGS)
-    previews = pin_list(input_previews(ratings, movies, tags), 3 * PREVIEW_ROWS)
+    inputs = [read_csv(spark, input_dir, layout, multi_line) for layout in (RATINGS, MOVIES, TAGS)]
+    first_rows, origin = SavedTable(spark, f"{stage_dir}/previews"), fingerprint(*inputs)
+    if not resume or first_rows.last_batch(_ORIGIN) != origin:
+        first_rows.replace(input_previews(*inputs), batch=Batch(_ORIGIN, origin))
+    previews = first_rows.read()
     log.info("The inputs begin with:\n%s", previews.toPandas().to_string(index=False))
 
-    stages = build_stages(ratings, movies, stage_dir, resume=resume, zone=zone)
-    bar = top_bars(rating_sums(filter_date_range(stages["dated"].rows, *period, zone)))
+    stages = build_stages(*inputs[:2], stage_dir, resume=resume, zone=zone, prepare=materialize)
+    bar = top_bars(rating_sums(stages["dated"].table.between(*period, zone)))
     counts = stages["by_genre"].rows.groupBy("genre").agg(F.count("*").alias("rating_count"))
     pie = with_shares(counts).orderBy(F.xxhash64(F.lit(seed), "genre"))
     return Exploration(
@@ -156,18 +167,18 @@ def run_exploration(
 
 def save_dated_ratings(
     ratings: DataFrame, movies: DataFrame, path: str, *, zone: str = UTC
-) -> SavedTable:
+) -> DatedTable:
     """Save the ``dated`` form of the ratings in one step, replacing any earlier table."""
-    dated = add_dates(join_movies(use_all_cores(ratings), movies), zone)
-    return SavedTable(ratings.sparkSession, path).replace(dated)
+    dated = add_dates(in_time_order(join_movies(ratings, movies)), zone)
+    return DatedTable(ratings.sparkSession, path).save(dated)
 
 
-def replace_with_genre_rows(table: SavedTable) -> SavedTable:
+def replace_with_genre_rows(table: DatedTable) -> DatedTable:
     """Replace a saved dated table by its per-genre form; one already in that form is left alone."""
     dated = table.read()
     if "genres" not in dated.columns:
         return table
-    return table.replace(explode_genres(dated).select("genre", *dated.drop("genres").columns))
+    return table.save(explode_genres(dated).select("genre", *dated.drop("genres").columns))
 
 
 def dated_ratings_query(spark: SparkSession, data_dir: str) -> DataFrame:

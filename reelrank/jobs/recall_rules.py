@@ -14,18 +14,17 @@ from reelrank.functions.calendar import UTC
 from reelrank.operators.aggregates import rating_sums
 from reelrank.operators.periods import filter_days
 from reelrank.operators.ranking import best_first, top_k
-from reelrank.plans.profile.facts import publish_facts, rating_facts
+from reelrank.plans.profile.analyst_sql import QUALITY_VIEW, WEEKLY_VIEW
+from reelrank.plans.profile.facts import publish_facts
 from reelrank.plans.recall.hot import hourly_hot
 from reelrank.plans.recall.quality import keep_well_rated
-from reelrank.plans.recall.weekly import WEEKLY_SIZE, latest_week
+from reelrank.plans.recall.settings import RuleSettings
+from reelrank.plans.recall.weekly import latest_week
 from reelrank.sources.csv_files import read_csv
 from reelrank.sources.layouts import MOVIES, RATINGS
 from reelrank.storage.saved_table import SavedTable
 from reelrank.storage.scratch import materialize, pin_list
 
-WEEKLY_VIEW = "weekly_top"
-QUALITY_VIEW = "quality_candidates"
-
 log = logging.getLogger(__name__)
 
 
@@ -39,7 +38,14 @@ class RecallReport:
 
 
 def run_recall_rules(
-    spark: SparkSession, input_dir: str, output_dir: str, hour_start: int, *, zone: str = UTC
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    hour_start: int,
+    *,
+    rules: RuleSettings = RuleSettings(),
+    zone: str = UTC,
+    multi_line: bool = False,
 ) -> RecallReport:
     """Turn ``ratings.csv`` and ``movies.csv`` into the weekly, the quality and the hot list.
 
@@ -48,21 +54,25 @@ def run_recall_rules(
     """
     # Saving the inputs whole parses each file once and checks every field before any output.
     ratings = materialize(read_csv(spark, input_dir, RATINGS))
-    movies = materialize(read_csv(spark, input_dir, MOVIES))
-    facts = publish_facts(rating_facts(ratings, movies, zone=zone), f"{output_dir}/facts")
+    movies = materialize(read_csv(spark, input_dir, MOVIES, multi_line))
+    facts = publish_facts(ratings, movies, f"{output_dir}/facts", zone=zone).read()
 
-    week = latest_week(facts, None, zone=zone)
+    # The facts lie in time order, so finding and summing the week reads only their last rows.
+    week = latest_week(facts, None, rules.days, zone)
     sums = rating_sums(filter_days(facts, week, zone)).toDF("movie_id", "week_rating")
-    top = top_k(sums, best_first("week_rating"), WEEKLY_SIZE)
-    weekly = pin_list(top.select("movie_id", "place", "week_rating"), WEEKLY_SIZE)
+    top = top_k(sums, best_first("week_rating"), rules.weekly_size)
+    weekly = pin_list(top.select("movie_id", "place", "week_rating"), rules.weekly_size)
     weekly.createOrReplaceTempView(WEEKLY_VIEW)
 
-    quality = pin_list(keep_well_rated(weekly, facts), WEEKLY_SIZE)
+    # A movie's bad share is the same in the log as in the facts, which are several times longer.
+    passed = keep_well_rated(weekly, ratings, rules.bad_max, rules.max_pct)
+    quality = pin_list(passed, rules.weekly_size)
     quality.createOrReplaceTempView(QUALITY_VIEW)
     quality_count = quality.count()
     log.info("%d candidates pass the quality filter", quality_count)
 
-    lists = _stack(weekly=weekly, quality=quality, hot=hourly_hot(ratings, movies, hour_start))
+    hot = hourly_hot(ratings, movies, hour_start, k=rules.hot_size, gravity=rules.gravity)
+    lists = _stack(weekly=weekly, quality=quality, hot=hot)
     saved = SavedTable(spark, f"{output_dir}/lists").replace(lists.coalesce(1))
     return RecallReport(week, quality_count, saved.read())
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import shuffle_partitions
 
-# Spark makes no split smaller than 4 MB, so with less than this per core most cores get none.
-_BUSY_BYTES_PER_CORE = 2 << 20
 _BYTES_PER_PARTITION = 16 << 20
 
 
@@ -36,14 +34,3 @@ def partitions_for(rows: DataFrame, row_count: int | None = None) -> int:
     size = estimated_bytes(rows) if row_count is None else row_count * len(rows.columns) * 8
     wanted = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARTITION)
     return min(wanted, shuffle_partitions(spark))
-
-
-def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread a scan that would leave most cores idle, ahead of heavy work on each row.
-
-    A large input has enough splits of its own and is returned as it is.
-    """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scanned) >= cores * _BUSY_BYTES_PER_CORE:
-        return scanned
-    return scanned.repartition(cores, *scanned.columns)

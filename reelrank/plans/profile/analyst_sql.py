@@ -1,4 +1,4 @@
-"""Reports written as Spark SQL over a named view, the way an analyst would ask for them."""
+"""Reports written as Spark SQL over named views, the way an analyst would ask for them."""
 
 from __future__ import annotations
 
@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.sql import sql_over_views
-from reelrank.operators.joins import join_movies
+from reelrank.plans.profile.facts import FACTS_VIEW, as_facts
 from reelrank.plans.recall.hot import HOT_SIZE, REPORT_HOUR
+from reelrank.plans.recall.quality import keep_well_rated
+from reelrank.plans.recall.settings import RuleSettings
+from reelrank.plans.recall.weekly import weekly_top
 from reelrank.sources.tables import read_ratings_and_movies
 
+WEEKLY_VIEW = "weekly_top"
+QUALITY_VIEW = "quality_candidates"
+
 # Ratings are summed per whole genre list first, so only those few totals are exploded.
 WEEKDAY_PROFILE = """
 WITH per_list AS (
@@ -48,13 +54,24 @@ SELECT gravity, movie_id, place, hot_score FROM ranked WHERE place <= :k
 
 
 def ask(
-    ratings: DataFrame, movies: DataFrame, text: str, parameters: Mapping[str, Any] | None = None
+    ratings: DataFrame,
+    movies: DataFrame,
+    text: str,
+    parameters: Mapping[str, Any] | None = None,
+    rules: RuleSettings = RuleSettings(),
 ) -> DataFrame:
-    """Run SQL over ``rated_movies``, the ratings joined to the catalogue.
+    """Run SQL over ``rated_movies``, ``rating_facts``, ``weekly_top`` and ``quality_candidates``.
 
-    The text may call ``weekday_name`` and ``gravity_score`` and use ``:name`` parameters.
+    The first is the ratings joined to the catalogue. It is a plain join, so the text's filters reach
+    the scan, and Spark splits a popular movie's rows at run time. The text may call
+    ``weekday_name`` and ``gravity_score`` and use ``:name`` parameters.
     """
-    views = {"rated_movies": join_movies(ratings, movies)}
+    joined = ratings.join(movies, "movie_id").select(*ratings.columns, "title", "genres")
+    views = {"rated_movies": joined, FACTS_VIEW: as_facts(joined)}
+    # Defining the lists means finding the week, so that is left undone unless they are named.
+    if WEEKLY_VIEW in text.lower() or QUALITY_VIEW in text.lower():
+        views[WEEKLY_VIEW] = top = weekly_top(ratings, movies, k=rules.weekly_size, days=rules.days)
+        views[QUALITY_VIEW] = keep_well_rated(top, ratings, rules.bad_max, rules.max_pct)
     return sql_over_views(ratings.sparkSession, views, text, parameters)
 
 

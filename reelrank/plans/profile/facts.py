@@ -18,9 +18,8 @@ from reelrank.functions.calendar import (
 from reelrank.operators.aggregates import explode_genres
 from reelrank.operators.joins import join_movies
 from reelrank.operators.shuffling import shuffle_rows
-from reelrank.operators.sizes import use_all_cores
 from reelrank.sources.tables import read_ratings_and_movies, read_table
-from reelrank.storage.saved_table import SavedTable
+from reelrank.storage.dated_table import DatedTable, in_time_order
 from reelrank.storage.scratch import scratch_folder
 
 FACTS_VIEW = "rating_facts"
@@ -42,17 +41,20 @@ def as_facts(joined: DataFrame, zone: str = UTC, keep: Sequence[str] = ()) -> Da
 
 def rating_facts(ratings: DataFrame, movies: DataFrame, *, zone: str = UTC) -> DataFrame:
     """The fact table: one row per rating of a known movie and genre of that movie."""
-    return as_facts(join_movies(use_all_cores(ratings), movies), zone)
+    return as_facts(join_movies(ratings, movies), zone)
 
 
-def publish_facts(facts: DataFrame, path: str, view: str = FACTS_VIEW) -> DataFrame:
-    """Save the facts and name them ``view`` for SQL.
+def publish_facts(
+    ratings: DataFrame, movies: DataFrame, path: str, *, zone: str = UTC, view: str = FACTS_VIEW
+) -> DatedTable:
+    """Save the facts in time order and name them ``view`` for SQL.
 
     They are kept as Parquet rather than in the cache: the table is larger than the log, outlives
-    any executor, and later queries read only the columns they need.
+    any executor, and later queries read only the columns and the dates they need.
     """
-    saved = SavedTable(facts.sparkSession, path).replace(facts).read()
-    saved.createOrReplaceTempView(view)
+    saved = DatedTable(ratings.sparkSession, path)
+    saved.save(as_facts(in_time_order(join_movies(ratings, movies)), zone))
+    saved.read().createOrReplaceTempView(view)
     return saved
 
 
@@ -62,7 +64,7 @@ def local_calendar(ratings: DataFrame, zones: Sequence[str]) -> DataFrame:
         F.struct(F.lit(zone).alias("zone_name"), local_seconds("ts", zone).alias("clock"))
         for zone in zones
     ]
-    zoned = use_all_cores(ratings).select("*", F.inline(F.array(*clocks)))
+    zoned = ratings.select("*", F.inline(F.array(*clocks)))
     return zoned.withColumn("local_date", event_date("clock")).select(
         "user_id",
         "movie_id",
@@ -77,8 +79,8 @@ def local_calendar(ratings: DataFrame, zones: Sequence[str]) -> DataFrame:
 
 def rating_facts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, saved for reuse and named ``rating_facts`` for SQL."""
-    facts = rating_facts(*read_ratings_and_movies(spark, data_dir))
-    return publish_facts(facts, scratch_folder(spark, "facts"))
+    inputs = read_ratings_and_movies(spark, data_dir)
+    return publish_facts(*inputs, scratch_folder(spark, "facts")).read()
 
 
 def local_calendar_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,16 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, layout: Layout, multi_line: bool = False
+) -> DataFrame:
     """Read the layout's file, or folder of files, from ``folder``; an empty field is null.
 
     A wrong header or an unreadable number fails the job. Spark parses only the columns that a plan
     uses, so save the result whole if every field must be checked.
+
+    A record is one line, so a large file is read in splits. ``multi_line`` allows line breaks inside
+    quoted text, at the price of reading each file with text fields in one task.
     """
     path = f"{folder}/{layout.file_name}"
     has_text = any(field.type == "STRING" for field in layout.fields)
@@ -30,7 +35,7 @@ def read_csv(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
         schema=", ".join(f"`{field.heading}` {field.type}" for field in layout.fields),
         mode="FAILFAST",
         enforceSchema=False,
-        multiLine=has_text and _has_quoted_line_breaks(spark, path),
+        multiLine=has_text and multi_line,
     )
     return rows.select(*[_checked(field).alias(field.name) for field in layout.fields])
 
@@ -41,12 +46,6 @@ def write_csv(rows: DataFrame, folder: str, layout: Layout) -> None:
     headed.write.options(**_DIALECT).csv(f"{folder}/{layout.file_name}")
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. Only then must files be read whole, not in splits."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    return spark.read.text(path).where(quotes % 2 == 1).count() > 0
-
-
 def _checked(field: Field) -> Column:
     """The field's value. Spark reads NaN and Inf as numbers, but either would spoil every sum."""
     value = F.col(field.heading)

@@ -1,8 +1,11 @@
 """Each command runs its job and leaves the promised output."""
 
 from reelrank.cli import main
-from reelrank.sources.layouts import TAGS
-from reelrank.sources.tables import read_table
+from reelrank.plans.recall.hot import REPORT_HOUR, hourly_hot
+from reelrank.plans.recall.quality import quality_candidates
+from reelrank.sources.csv_files import read_csv
+from reelrank.sources.layouts import MOVIES, RATINGS, TAGS
+from reelrank.sources.tables import read_ratings_and_movies, read_table
 from reelrank.storage.saved_table import SavedTable
 from tests.messy_data import HOT_MOVIE
 from tests.support import bag
@@ -34,6 +37,34 @@ def test_recall_reads_its_hour_in_the_given_zone(spark, csv_dir, tmp_path, capsy
     assert lists.where("list_name = 'hot' AND place = 1").first().movie_id == HOT_MOVIE
 
 
+def test_recall_takes_the_rules_settings(spark, csv_dir, tmp_path, capsys):
+    folders = ("--input", csv_dir, "--output", tmp_path, "--hour", "2015-03-31T09:00")
+    run(capsys, "recall", *folders, "--bad-max", 1.5, "--gravity", 0.5, "--hot-size", 3)
+    lists = SavedTable(spark, tmp_path / "lists").read()
+    quality, hot = (bag(lists.where(lists[0] == name).drop(lists[0])) for name in ("quality", "hot"))
+    inputs = read_csv(spark, csv_dir, RATINGS), read_csv(spark, csv_dir, MOVIES)
+    assert quality == bag(quality_candidates(*inputs, bad_max=1.5))
+    assert quality != bag(quality_candidates(*inputs))
+    assert hot == bag(hourly_hot(*inputs, REPORT_HOUR, k=3, gravity=0.5))
+
+
+def test_sql_sees_the_facts_and_both_lists(spark, messy_dir, tmp_path, capsys):
+    text = """
+        SELECT movie_id, quality.place, weekly.week_rating
+        FROM quality_candidates AS quality JOIN weekly_top AS weekly USING (movie_id)
+        WHERE movie_id IN (SELECT movie_id FROM rating_facts WHERE genre IS NOT NULL)
+    """
+    run(capsys, "sql", text, "--data", messy_dir, "--save", tmp_path, "--days", 2, "--max-pct", 9)
+    expected = quality_candidates(*read_ratings_and_movies(spark, messy_dir), days=2, max_pct=9)
+    assert bag(SavedTable(spark, tmp_path).read()) == bag(expected) != {}
+
+
+def test_unused_names_what_a_rerun_has_superseded(spark, tmp_path, capsys):
+    for _ in range(3):
+        SavedTable(spark, tmp_path).replace(spark.range(1))
+    assert len(run(capsys, "unused", tmp_path).splitlines()) == 2
+
+
 def test_explore_takes_a_period(spark, csv_dir, tmp_path, capsys):
     folders = ("--input", csv_dir, "--stages", tmp_path / "stages", "--output", tmp_path)
     run(capsys, "explore", *folders, "--period", "2015-04-02", "2015-04-02")

@@ -17,16 +17,17 @@ from reelrank.jobs.recall_rules import run_recall_rules
 from reelrank.jobs.upserts import Catalogue, CurrentRatings, DailyTotals, catch_up, daily_batches
 from reelrank.operators.aggregates import explode_genres, sums
 from reelrank.operators.merging import LayeredTable
+from reelrank.operators.periods import filter_date_range
 from reelrank.plans.profile.genres import genre_distribution
 from reelrank.plans.profile.popularity import REPORT_PERIOD, period_top
 from reelrank.plans.recall.hot import REPORT_HOUR, hourly_hot
 from reelrank.plans.recall.quality import quality_candidates
 from reelrank.plans.recall.weekly import weekly_top
 from reelrank.sources.csv_files import read_csv
-from reelrank.sources.layouts import MOVIES, RATINGS
+from reelrank.sources.layouts import MOVIES, RATINGS, TAGS
 from reelrank.sources.tables import read_ratings_and_movies
 from reelrank.storage.saved_table import Batch, SavedTable
-from tests.support import bag, epoch, table, tuples
+from tests.support import bag, epoch, sample_dir, table, tuples
 
 
 def explode_then_fail(rows):
@@ -97,6 +98,31 @@ def test_stages_left_from_older_inputs_are_not_reused(spark, messy_dir, tmp_path
     assert resumed["dated"].rows.count() == 1
 
 
+def test_resuming_rebuilds_what_other_files_or_another_zone_have_made_stale(spark, tmp_path):
+    inputs = {RATINGS: "1,2,4.0,86399", MOVIES: "2,Other,Saga", TAGS: "1,2,fine,5"}
+    for layout, line in inputs.items():
+        (tmp_path / layout.file_name).write_text(f"{layout.header}\n{line}\n")
+
+    def versions(**options) -> list[int]:
+        run_exploration(spark, tmp_path, tmp_path / "stages", tmp_path, resume=True, **options)
+        names = ("previews", *exploration.STAGES)
+        return [SavedTable(spark, tmp_path / "stages" / name).version() for name in names]
+
+    assert versions() == versions() == [1, 1, 1, 1]
+    assert versions(zone="Asia/Shanghai") == [1, 1, 2, 2]
+    (tmp_path / "ratings.csv").write_text(f"{RATINGS.header}\n1,2,0.5,7\n")
+    assert versions(zone="Asia/Shanghai") == [2, 2, 3, 3]
+
+
+def test_a_stage_is_in_time_order_and_read_by_date(spark, tmp_path):
+    ratings, movies = read_ratings_and_movies(spark, sample_dir("sf0.001"))
+    saved = save_dated_ratings(ratings, movies, tmp_path)
+    period = saved.between(*REPORT_PERIOD)
+    assert all("=1996/" in path for path in period.inputFiles())
+    assert tuples(period, "ts") == sorted(tuples(filter_date_range(saved.read(), *REPORT_PERIOD), "ts"))
+    assert not period.isEmpty()
+
+
 def test_a_stopped_replacement_leaves_the_dated_table(spark, messy_dir, tmp_path):
     saved = save_dated_ratings(*read_ratings_and_movies(spark, messy_dir), tmp_path)
     dated = bag(saved.read())

@@ -39,3 +39,12 @@ def test_backfills_cut_each_list_before_the_shuffle(spark, capsys, name):
 )
 def test_no_plan_needs_python_or_a_cross_join(spark, capsys, name):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(spark, name, capsys))
+
+
+def test_every_scan_of_the_log_for_the_gravity_sweep_carries_the_hour(spark, no_broadcast, capsys):
+    spark.sparkContext.setJobGroup("sweep", "building the plan")
+    plan = plan_of(spark, "gravity_sweep", capsys)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("sweep")
+    [scan] = [part for part in plan.split("\n\n") if "ratings.parquet" in part]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,\d+\), LessThan\(ts,\d+\)", scan)

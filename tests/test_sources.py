@@ -21,11 +21,12 @@ def test_awkward_titles_survive_csv(spark, tmp_path, last):
     titles = ['Say "Hi", Bob', '"', "a\\", '\\",', " padded\t", "Écho 🍿", "null", None, last]
     movies = table(spark, "movies", [(index, title, "A|B") for index, title in enumerate(titles)])
     write_csv(movies, tmp_path, MOVIES)
-    assert bag(read_csv(spark, tmp_path, MOVIES)) == bag(movies)
+    assert bag(read_csv(spark, tmp_path, MOVIES, multi_line="\n" in last)) == bag(movies)
 
 
-def test_a_large_catalogue_file_is_read_in_splits(spark, tmp_path):
+def test_a_large_catalogue_file_is_read_in_splits_despite_a_stray_quote(spark, tmp_path):
     lines = [MOVIES.header, *[f'{movie},"Quiet, The",Saga' for movie in range(500)]]
+    lines[7] = '6,12" vinyl,Saga'
     (tmp_path / "movies.csv").write_text("\n".join(lines))
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         movies = read_csv(spark, tmp_path, MOVIES)
@@ -124,6 +125,15 @@ def test_a_writer_clears_only_its_own_superseded_files(spark, tmp_path, monkeypa
     assert (earlier_run.count(), writer.read().count(), writer.version()) == (7, 4, 5)
 
 
+def test_the_folders_left_by_earlier_runs_are_listed_but_for_kept_versions(spark, tmp_path):
+    runs = [SavedTable(spark, tmp_path).replace(spark.range(size)).read() for size in (1, 2, 3)]
+    folders = [Path(rows.inputFiles()[0]).parent.name for rows in runs]
+    (tmp_path / "data" / "notes").mkdir()
+    for kept in (1, 2, 3):
+        unused = SavedTable(spark, tmp_path).unused_folders(kept)
+        assert {Path(folder).name for folder in unused} == set(folders[:-kept])
+
+
 def test_reading_a_missing_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         SavedTable(spark, tmp_path).read()
