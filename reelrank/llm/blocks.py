@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.llm.arrays import from_blobs, opens_group, owners_of, to_blobs
-from reelrank.llm.frames import KEY, NO_ID, document_key, whole_text
+from reelrank.llm.frames import KEY, NO_ID, document_key, in_even_groups, whole_text
 from reelrank.operators.batches import send_code_along
-from reelrank.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
-_REQUESTS = "shard LONG, block LONG, start LONG, keys BINARY, totals BINARY, places BINARY"
-_REPLIES = "block LONG, positions BINARY, totals BINARY, places BINARY"
+# Copies of one row are folded into it if they would fill this many blocks.
+_FOLDED_BLOCKS = 4
+_REQUESTS = "shard INT, block INT, start LONG, keys BINARY, totals BINARY, places BINARY"
+_REPLIES = "block INT, positions BINARY, totals BINARY, places BINARY"
 
 
 class Occurrences(NamedTuple):
@@ -66,12 +67,26 @@ class Blocks:
 
     @classmethod
     def deal(cls, rows: DataFrame, by: Sequence[str], block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Measure the texts, and deal the rows by a hash of the columns ``by``."""
-        spark = rows.sparkSession
-        size = rows.agg(F.sum(F.octet_length(whole_text()) + _ROW_BYTES)).first()[0] or 0
-        count = max(math.ceil(size / block_bytes), 2 * spark.sparkContext.defaultParallelism)
-        dealt = rows.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count)))
-        return cls(dealt.repartition(shuffle_partitions(spark), "block"), count)
+        """Measure the texts, and deal the rows by a hash of the columns ``by``.
+
+        Equal rows go to one block. So that a mass of them cannot swamp it, such a mass is folded
+        into one row. The column ``copies`` says how many rows each stands for.
+        """
+        draw, size = F.xxhash64(*by), F.octet_length(whole_text()) + _ROW_BYTES
+        groups = rows.groupBy(draw.alias("draw")).agg(
+            F.max(size).alias("one"), F.sum(size).alias("all")
+        )
+        is_mass = F.col("all") - F.col("one") > _FOLDED_BLOCKS * block_bytes
+        total, masses = groups.agg(
+            F.zeroifnull(F.sum(F.when(is_mass, F.col("one")).otherwise(F.col("all")))),
+            F.collect_list(F.when(is_mass, F.col("draw"))),
+        ).first()
+        single = rows.where(~draw.isin(masses)).withColumn("copies", F.lit(1))
+        folded = rows.where(draw.isin(masses)).groupBy(*rows.columns).agg(F.count("*"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(total / block_bytes), cores)
+        block = F.pmod(draw, F.lit(count)).cast("int")
+        return cls(single.union(folded).withColumn("block", block), count)
 
     def census(
         self, survey: Survey, report: Report, schema: StructType | str, key_bytes: int = 8
@@ -98,11 +113,11 @@ class Blocks:
             occurrences, notes = survey(rows)
             return report(notes, _corpus_tally(occurrences, replies))
 
-        requests = self.rows.groupBy("block").applyInArrow(ask, _REQUESTS)
-        replies = requests.groupBy("shard").applyInArrow(answer, _REPLIES)
-        replies = replies.repartition(shuffle_partitions(self.rows.sparkSession), "block")
-        together = self.rows.groupBy("block").cogroup(replies.groupBy("block"))
-        return together.applyInArrow(conclude, schema)
+        # Both passes over the blocks read the same shuffle files.
+        blocks = in_even_groups(self.rows, "block")
+        requests = in_even_groups(blocks.applyInArrow(ask, _REQUESTS), "shard")
+        replies = in_even_groups(requests.applyInArrow(answer, _REPLIES), "block")
+        return blocks.cogroup(replies).applyInArrow(conclude, schema)
 
 
 def document_blocks(documents: DataFrame, without: DataFrame | None = None) -> Blocks:
@@ -148,8 +163,8 @@ def _requests(block: int, occurrences: Occurrences, shards: int, key_bytes: int)
     bounds = np.append(starts, len(keys))
     return pa.table(
         {
-            "shard": shard_of[starts],
-            "block": np.full(len(starts), block),
+            "shard": shard_of[starts].astype(np.int32),
+            "block": np.full(len(starts), block, np.int32),
             "start": starts,
             "keys": to_blobs(keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes], bounds),
             "totals": to_blobs(tally.totals, bounds),

@@ -17,7 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import KEY, document_key, keyed_rows, save_step, unpack_rows, whole_text
+from reelrank.llm.frames import (
+    KEY,
+    document_key,
+    join_summary,
+    keyed_rows,
+    save_step,
+    unpack_rows,
+    whole_text,
+)
 
 # ASCII letters and digits, and everything beyond ASCII. Java tests listed characters by a table.
 _WORD = rf"[{string.ascii_letters}{string.digits}\x{{80}}-\x{{10FFFF}}]+"
@@ -66,7 +74,7 @@ def measure_contamination(
         F.col("doc_id").alias("given_id"),
         F.regexp_count(whole_text(), F.lit(_WORD)).cast("long").alias("n_words"),
     )
-    return counted.join(hits, KEY, "left").select(
+    return join_summary(counted, hits, KEY, "left").select(
         F.col("given_id").alias("doc_id"),
         "n_words",
         F.zeroifnull(F.array_size("hit_words")).cast("long").alias("n_hit"),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelrank.session import overriding
+from reelrank.session import overriding, shuffle_partitions
 from reelrank.storage.scratch import materialize
 
 # What tells documents apart, even where ids are missing or repeated.
@@ -61,7 +61,17 @@ def save_step(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def in_even_groups(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an INT column of consecutive numbers, which the partitions take in turn.
+
+    Hashing a few large groups would give some tasks several times the work of others.
+    """
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to an aggregate by the same key, such that a hot key is split over tasks.
 
     Spark only splits a skewed join whose sides both come straight from a shuffle. The hint keeps

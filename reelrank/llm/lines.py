@@ -39,7 +39,7 @@ from reelrank.llm.blocks import (
     block_documents,
     document_blocks,
 )
-from reelrank.llm.frames import KEY, NO_ID, keyed_rows, save_step, unpack_rows
+from reelrank.llm.frames import KEY, NO_ID, join_summary, keyed_rows, save_step, unpack_rows
 from reelrank.llm.words import NON_WHITESPACE, RollingHash, Words, split_words, words_of
 from reelrank.operators.batches import Batches, map_batches
 
@@ -85,7 +85,7 @@ def remove_repeated_lines(documents: DataFrame, bound: EditBound = EditBound())
     numbers = repeated_lines(documents, bound).groupBy(*KEY).agg(
         F.collect_list(F.col("line_no").cast("int")).alias("removed")
     )
-    split = keyed_rows(documents).join(numbers, KEY, "left").withColumn(
+    split = join_summary(keyed_rows(documents), numbers, KEY, "left").withColumn(
         "lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")

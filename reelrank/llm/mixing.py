@@ -50,7 +50,7 @@ def mix_sources(
     source first runs dry. In a longer one, such a source leaves its slots empty.
 
     ``None`` is the key of the null source. Rows of a source without weight get no slot and are not
-    in the mixture. The text is not read, so null, empty and long ones are placed like any other.
+    in the mixture. Ids and texts only seed the shuffle, so null, empty or long ones are no matter.
     Repeated rows each get a position of their own, and other columns pass through.
     """
     if block_size < 1:
@@ -76,7 +76,7 @@ def mix_sources(
         F.struct("*").alias("row"),
         F.col("source").cast("string").alias("source"),
         _size(size).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text"))).alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     ).join(
         broadcast("name STRING, lane LONG, quota LONG", lanes),
         F.col("source").eqNullSafe(F.col("name")),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import save_step, unpack_rows
+from reelrank.llm.frames import join_summary, save_step, unpack_rows
 
 ACTIONS = ("remove", "allow", "block")
 SLICE_CHANGES = 64
@@ -71,7 +71,7 @@ def apply_url_lists(
         F.max(F.struct("labels", "segments", *shown)).alias("entry")
     )
     return unpack_rows(
-        rows.join(verdicts.hint("rebalance"), ["url_key", "ts"], "left"),
+        join_summary(rows, verdicts, ["url_key", "ts"], "left"),
         blocked=F.col("entry.action").eqNullSafe("block"),
         **{name: F.col("entry")[name] for name in shown},
     )

@@ -62,6 +62,13 @@ def test_the_census_gives_every_occurrence_its_total_and_earliest_place(spark):
     assert bag(found) == Counter((i, totals[w], firsts[w]) for i, text in rows for w in text.split())
 
 
+def test_a_mass_of_equal_rows_is_folded_before_it_can_swamp_a_block(spark):
+    rows = texts(spark, [(7, "again")] * 1000 + [(i, "twice") for i in range(100, 300)] * 2)
+    blocks = Blocks.deal(rows, ["doc_id", "text"], block_bytes=1000)
+    assert bag(blocks.rows, "text", "copies") == {("again", 1000): 1, ("twice", 1): 400}
+    assert max(bag(blocks.rows, "block").values()) < 50
+
+
 @examples
 @given(st.lists(st.lists(st.integers(1, 12), max_size=25), min_size=1), st.integers(1, 6))
 def test_compact_windows_hold_each_long_subsequence_once_under_its_minimum(sequences, width):
