@@ -8,8 +8,9 @@ A *run* is ``min_words`` consecutive words, and its tokens are its word shingles
 4. Those runs are verified against that document's text.
 
 Comparing with the earliest document alone keeps the work linear, however many documents share a
-passage. It can mislead when still earlier documents hold scraps of the passage. The runs left in
-that doubt are matched by a hash of all their words, so no word-for-word repeat is missed.
+passage. It misleads where that document holds only scraps or a distant variant of the passage. So
+the runs that it leaves unexplained are matched again among themselves, by hashes of each whole run
+and of every half run, one of which survives an edit. No word-for-word repeat is missed.
 """
 
 from __future__ import annotations
@@ -28,35 +29,31 @@ from pyspark.sql import functions as F
 from reelrank.llm.arrays import (
     bounds_of,
     coverage,
-    expand_ranges,
-    from_blobs,
     opens_group,
     slices_by_size,
     sums_between,
     tagged,
-    to_blobs,
     true_ranges,
 )
-from reelrank.llm.blocks import BLOCK_BYTES, Occurrences, Tally, block_documents, document_blocks
-from reelrank.llm.compact_windows import compact_windows, join_intervals, run_intervals
-from reelrank.llm.frames import (
-    KEY,
-    NO_ID,
-    join_summary,
-    keyed_rows,
-    save_step,
-    unpack_rows,
-    whole_text,
+from reelrank.llm.blocks import (
+    BLOCK_BYTES,
+    Blocks,
+    Occurrences,
+    Tally,
+    block_documents,
+    document_blocks,
 )
+from reelrank.llm.compact_windows import compact_windows, join_intervals, run_intervals
+from reelrank.llm.frames import KEY, NO_ID, join_summary, keyed_rows, save_step, unpack_rows
 from reelrank.llm.words import RollingHash, Words, words_of
 from reelrank.operators.batches import Batches, map_batches
 
 _CLAIMS = (
-    "source_id LONG, excerpts ARRAY<STRUCT<doc_id: LONG, text_hash: LONG, offset: LONG,"
-    " text: BINARY, doubtful: BINARY>>"
+    "source_id LONG, excerpts ARRAY<STRUCT<doc_id: LONG, text_hash: LONG, start_byte: LONG,"
+    " end_byte: LONG, text: BINARY>>"
 )
 _FINDINGS = (
-    "doc_id LONG, text_hash LONG, start_byte LONG, end_byte LONG, source_id LONG, run_hash LONG"
+    "doc_id LONG, text_hash LONG, start_byte LONG, end_byte LONG, text BINARY, source_id LONG"
 )
 
 
@@ -105,7 +102,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     Rows without an id come last, repeated rows get the same cuts, and other columns pass through.
     """
     spans = repeated_spans(documents, rule)
-    joined = keyed_rows(documents).join(_merged_per_document(spans), KEY, "left")
+    joined = join_summary(keyed_rows(documents), _merged_per_document(spans), KEY, "left")
     cut = joined.select(
         "row",
         F.coalesce("passages", F.array()).alias("passages"),
@@ -123,35 +120,38 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 
 def repeated_spans(documents: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The document key, ``start_byte, end_byte, source_id`` of repeats, which may overlap."""
-    claims = document_blocks(documents).census(
-        partial(_survey_windows, rule=rule), partial(_claims, rule=rule), _CLAIMS, key_bytes=6
-    )
-    sources = documents.select(F.col("doc_id").alias("source_id"), "text")
-    cases = save_step(claims).join(sources, "source_id", "left").withColumn("text", whole_text())
-    findings = save_step(map_batches(cases, lambda rows: _verify(rows, rule), _FINDINGS))
+    blocks = document_blocks(documents)
+    sources = blocks.rows.select(F.col("doc_id").alias("source_id"), "text")
 
-    runs = findings.where(F.col("run_hash").isNotNull()).drop("source_id")
-    owners = runs.groupBy("run_hash").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    )
-    shared = owners.where(F.col("source_id") < F.col("last_id"))
-    verbatim = join_summary(runs, shared, "run_hash").where(F.col("source_id") < F.col("doc_id"))
-    verified = findings.where(F.col("run_hash").isNull()).drop("run_hash")
-    return verified.unionByName(verbatim.select(*verified.columns))
+    def verify(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+        cases = save_step(claims).join(sources, "source_id", "left").fillna({"text": ""})
+        findings = save_step(map_batches(cases, lambda rows: _verify(rows, rule), _FINDINGS))
+        is_passage = F.col("text").isNull()
+        return findings.where(is_passage).drop("text"), findings.where(~is_passage)
 
+    by_windows = partial(_survey_windows, rule=rule), partial(_claims_by_windows, rule=rule)
+    passages, unexplained = verify(blocks.census(*by_windows, _CLAIMS, key_bytes=6))
+    rest = Blocks.deal(unexplained, [*KEY, "start_byte"])
+    by_halves = partial(_survey_halves, rule=rule), partial(_claims_by_halves, rule=rule)
+    return passages.unionByName(verify(rest.census(*by_halves, _CLAIMS, key_bytes=6))[0])
 
-class _Windows(NamedTuple):
-    """A block's documents and words, and the interval of run starts of each compact window."""
 
-    documents: pa.Table
+class _Intervals(NamedTuple):
+    """Texts, their words, and for each of some keys the interval of the runs that have it."""
+
+    texts: pa.Table
     words: Words
     starts: np.ndarray
     ends: np.ndarray
-    doc_ids: np.ndarray
+
+    @property
+    def doc_ids(self) -> np.ndarray:
+        return self.texts["doc_id"].to_numpy()[_text_of(self.words, self.starts)]
 
 
-def _survey_windows(block: pa.Table, rule: PassageRule) -> tuple[Occurrences, _Windows]:
+def _survey_windows(block: pa.Table, rule: PassageRule) -> tuple[Occurrences, _Intervals]:
     documents = block_documents(block)
+    documents = documents.append_column("start_byte", [np.zeros(documents.num_rows, np.int64)])
     words = words_of(documents["text"])
     shingles = words.shingles(rule.shingle_words)
     lows, highs = words.bounds[:-1], words.bounds[1:] - rule.shingle_words + 1
@@ -161,48 +161,68 @@ def _survey_windows(block: pa.Table, rule: PassageRule) -> tuple[Occurrences, _W
         windows.append(compact_windows(hashes, lows, highs, rule.run_shingles))
         # Minima are small numbers; hashing them again spreads them evenly over the shards.
         signatures.append(tagged(hashes[windows[-1][1]], function))
-    starts, ends = run_intervals(np.concatenate(windows, axis=1), rule.run_shingles)
-    doc_ids = documents["doc_id"].to_numpy()[_text_of(words, starts)]
-    occurrences = Occurrences(np.concatenate(signatures), places=[doc_ids])
-    return occurrences, _Windows(documents, words, starts, ends, doc_ids)
-
-
-def _claims(windows: _Windows, tally: Tally, rule: PassageRule) -> pa.Table:
-    """The excerpts to verify, in one row per source, so its text is fetched once per block."""
-    documents, words, starts, ends, doc_ids = windows
-    size = len(words.hashes)
-    earliest = tally.earliest[:, 0]
-    borrowed, shared = earliest < doc_ids, tally.totals > 1
-    sources, firsts, lasts = join_intervals(
-        earliest[borrowed], starts[borrowed], ends[borrowed], rule.votes, rule.min_words - 2
-    )
-    # A run that is repeated word for word shares all its signatures. If its first document owns
-    # enough of them, the later ones are verified against it. Otherwise the run is doubtful.
-    doubtful = coverage(starts[shared], ends[shared], size) == rule.hashes
-    doubtful &= coverage(starts[~borrowed], ends[~borrowed], size) < rule.votes
-    stray_firsts, stray_lasts = true_ranges(doubtful & (coverage(firsts, lasts, size) == 0))
-    sources = np.append(sources, np.full(len(stray_firsts), NO_ID))
-    firsts, lasts = np.append(firsts, stray_firsts), np.append(lasts, stray_lasts)
-
-    rows = _text_of(words, firsts)
-    from_byte, to_byte = words.starts[firsts], words.ends[lasts + rule.min_words - 2]
-    texts = [words.data[start:end].tobytes() for start, end in zip(from_byte, to_byte, strict=True)]
-    fields = {
-        **{name: documents[name].to_numpy()[rows] for name in KEY},
-        "offset": from_byte - words.offsets[rows],
-        "text": pa.array(texts, pa.binary()),
-        "doubtful": to_blobs(doubtful[expand_ranges(firsts, lasts)[1]], bounds_of(lasts - firsts)),
-    }
+    found = _Intervals(documents, words, *run_intervals(np.hstack(windows), rule.run_shingles))
+    return Occurrences(np.concatenate(signatures), places=[found.doc_ids]), found
+
+
+def _claims_by_windows(windows: _Intervals, tally: Tally, rule: PassageRule) -> pa.Table:
+    """The stretches of runs for which enough hash functions name one earlier document."""
+    earliest, size = tally.earliest[:, 0], len(windows.words.hashes)
+    borrowed = earliest < windows.doc_ids
+    starts, ends = windows.starts[borrowed], windows.ends[borrowed]
+    agreed = join_intervals(earliest[borrowed], starts, ends, rule.votes, rule.min_words - 2)
+    # Runs whose votes are split between documents get no source, and so count as unexplained.
+    split = coverage(starts, ends, size) >= min(rule.votes, rule.hashes - rule.votes + 1)
+    firsts, lasts = true_ranges(split & (coverage(*agreed[1:], size) == 0))
+    stretches = np.hstack([agreed, (np.full(len(firsts), NO_ID), firsts, lasts)])
+    return _claims(windows, *stretches, rule)
+
+
+def _survey_halves(excerpts: pa.Table, rule: PassageRule) -> tuple[Occurrences, _Intervals]:
+    words = words_of(excerpts["text"])
+    rolling, keys, starts, ends = RollingHash(words.hashes), [], [], []
+    for width in (rule.min_words, max(rule.run_shingles // 2, rule.shingle_words)):
+        rows, at = words.run_starts(width)
+        keys.append(tagged(rolling.between(at, at + width), width))
+        starts.append(np.maximum(at + width - rule.min_words, words.bounds[rows]))
+        ends.append(np.minimum(at, words.bounds[rows + 1] - rule.min_words) + 1)
+    found = _Intervals(excerpts, words, np.concatenate(starts), np.concatenate(ends))
+    return Occurrences(np.concatenate(keys), places=[found.doc_ids]), found
+
+
+def _claims_by_halves(halves: _Intervals, tally: Tally, rule: PassageRule) -> pa.Table:
+    borrowed = tally.earliest[:, 0] < halves.doc_ids
+    intervals = tally.earliest[borrowed, 0], halves.starts[borrowed], halves.ends[borrowed]
+    return _claims(halves, *join_intervals(*intervals, 1, rule.min_words - 2), rule)
+
+
+def _claims(
+    found: _Intervals, sources: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, rule: PassageRule
+) -> pa.Table:
+    """The stretches of runs to verify, in one row per source, which is fetched once per block."""
+    fields = _excerpts(found.texts, found.words, firsts, lasts - 1 + rule.min_words)
     opens = np.flatnonzero(opens_group(sources))
-    excerpts = pa.record_batch(fields).to_struct_array()
+    bounds = np.append(opens, len(sources))
     return pa.table(
         {
             "source_id": pa.array(sources[opens], mask=sources[opens] == NO_ID),
-            "excerpts": pa.ListArray.from_arrays(np.append(opens, len(sources)), excerpts),
+            "excerpts": pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array()),
         }
     )
 
 
+def _excerpts(texts: pa.Table, words: Words, firsts: np.ndarray, ends: np.ndarray) -> dict:
+    """Ranges of words as their document's key, their place in that document, and their text."""
+    rows, starts, ends = _text_of(words, firsts), words.starts[firsts], words.ends[ends - 1]
+    shift = texts["start_byte"].to_numpy()[rows] - words.offsets[rows]
+    pieces = [words.data[span].tobytes() for span in map(slice, starts, ends)]
+    return {name: texts[name].to_numpy()[rows] for name in KEY} | {
+        "start_byte": starts + shift,
+        "end_byte": ends + shift,
+        "text": pa.array(pieces, pa.binary()),
+    }
+
+
 def _verify(batches: Batches, rule: PassageRule) -> Batches:
     for batch in batches:
         excerpt_bytes = pc.binary_length(batch["excerpts"].flatten().field("text")).to_numpy()
@@ -213,11 +233,17 @@ def _verify(batches: Batches, rule: PassageRule) -> Batches:
 
 
 def _findings(cases: pa.RecordBatch, rule: PassageRule) -> Batches:
-    """The verified passages, and the doubtful runs that their source does not explain."""
-    excerpts = cases["excerpts"].flatten()
+    """The verified passages, without text, and the stretches that their source does not explain."""
+    excerpts = pa.Table.from_struct_array(cases["excerpts"].flatten())
     case_of = np.repeat(np.arange(cases.num_rows), cases["excerpts"].value_lengths().to_numpy())
-    words, source_words = words_of(excerpts.field("text")), words_of(cases["text"])
-    size = len(words.hashes)
+    words, source_words = words_of(excerpts["text"]), words_of(cases["text"])
+
+    def marked(positions: np.ndarray) -> np.ndarray:
+        return np.bincount(positions, minlength=len(words.hashes)) > 0
+
+    def rows(firsts: np.ndarray, ends: np.ndarray) -> dict:
+        sources = cases["source_id"].take(case_of[_text_of(words, firsts)])
+        return _excerpts(excerpts, words, firsts, ends) | {"source_id": sources}
 
     source_rows, at = source_words.run_starts(rule.shingle_words)
     known = tagged(source_words.shingles(rule.shingle_words)[at], source_rows)
@@ -226,28 +252,18 @@ def _findings(cases: pa.RecordBatch, rule: PassageRule) -> Batches:
     found = at[pc.is_in(wanted, pa.array(known)).to_numpy(zero_copy_only=False)]
 
     _, runs = words.run_starts(rule.min_words)
-    is_found = np.bincount(found, minlength=size) > 0
+    is_found = marked(found)
     found_before = bounds_of(is_found)
     repeated = found_before[runs + rule.run_shingles] - found_before[runs] >= rule.min_shared
-    firsts, lasts = true_ranges(np.bincount(runs[repeated], minlength=size) > 0)
+    firsts, lasts = true_ranges(marked(runs[repeated]))
     # A passage reaches from the first to the last shared shingle of consecutive repeated runs.
     firsts = found[found_before[firsts]]
     lasts = found[found_before[lasts - 1 + rule.run_shingles] - 1] + rule.shingle_words
+    yield pa.record_batch(rows(firsts, lasts) | {"text": pa.nulls(len(firsts), pa.binary())})
 
-    def spans(first_words: np.ndarray, end_words: np.ndarray) -> dict[str, np.ndarray]:
-        rows = _text_of(words, first_words)
-        shift = excerpts.field("offset").to_numpy()[rows] - words.offsets[rows]
-        return {name: excerpts.field(name).take(rows) for name in KEY} | {
-            "start_byte": words.starts[first_words] + shift,
-            "end_byte": words.ends[end_words - 1] + shift,
-            "source_id": cases["source_id"].take(case_of[rows]),
-        }
-
-    yield pa.record_batch(spans(firsts, lasts) | {"run_hash": pa.nulls(len(firsts), pa.int64())})
     explained = repeated & is_found[runs] & is_found[runs + rule.run_shingles - 1]
-    left = runs[from_blobs(excerpts.field("doubtful"), np.bool_)[0] & ~explained]
-    hashes = RollingHash(words.hashes).between(left, left + rule.min_words)
-    yield pa.record_batch(spans(left, left + rule.min_words) | {"run_hash": hashes.view(np.int64)})
+    firsts, lasts = true_ranges(marked(runs[~explained]))
+    yield pa.record_batch(rows(firsts, lasts - 1 + rule.min_words))
 
 
 def _text_of(words: Words, positions: np.ndarray) -> np.ndarray:

@@ -66,8 +66,25 @@ def test_a_repeat_is_found_behind_earlier_scraps_of_all_of_it(spark):
     passage = made_up_words(random, 52)
     scraps = [f"{prose(random, 60)} {' '.join(passage[at : at + 12])}" for at in range(0, 48, 4)]
     whole = [f"{lead} {' '.join(passage)}." for lead in ("First:", "Él dijo:", "Third:")]
-    found = dict(tuples(remove_repeated_passages(texts(spark, enumerate(scraps + whole))), "doc_id", "text"))
-    assert [found[index] for index in sorted(found)] == [*scraps, whole[0], "Él dijo: .", "Third: ."]
+    near = " ".join([*passage[:30], "changed", *passage[31:]])
+    found = remove_repeated_passages(texts(spark, enumerate([*scraps, *whole, near])))
+    expected = [*scraps, whole[0], "Él dijo: .", "Third: .", ""]
+    assert sorted(tuples(found, "doc_id", "text")) == list(enumerate(expected))
+
+
+def test_near_repeats_are_found_behind_many_earlier_distant_variants(spark):
+    random = Random(4)
+    base = made_up_words(random, 60)
+    variants = [
+        [prose(random, 1) if at % 16 == shift % 16 else word for at, word in enumerate(base)]
+        for shift in range(40)
+    ]
+    near = [[*words[:at], "changed", *words[at + 1 :]] for at, words in enumerate(variants, 10)]
+    corpus = list(map(" ".join, [base, *variants, *near]))
+    found = sorted(tuples(remove_repeated_passages(texts(spark, enumerate(corpus))), "doc_id", "text"))
+    assert [text for _, text in found[41:]] == [""] * 40
+    for index, text in found[:41]:
+        assert text == corpus[index] or repeated_words(corpus, index, 41)
 
 
 def test_a_passage_in_most_documents_stays_in_the_earliest_only(spark):
