@@ -64,14 +64,17 @@ _TOLERANCE = 1e-9
 class SimilarityRule:
     """When two texts are near duplicates, and how they are searched for.
 
-    A shingle weighs its count in the text times ``1 + ln((1 + N) / (1 + df))``, where ``df`` of the
-    ``N`` distinct texts have it. The default bands miss 6 in 100,000 pairs right at the threshold.
-    ``panel_size`` is the number of features of one bucket that a task verifies at a time; it
-    bounds memory and does not change the result.
+    A shingle weighs its count in the text times ``(1 + ln((1 + N) / (1 + df))) ** idf_power``,
+    where ``df`` of the ``N`` distinct texts have it. At a power of 1, the common core of thousands
+    of near copies weighs so little that their few differences keep them apart; hence the default.
+
+    The default bands miss 6 in 100,000 pairs right at the threshold. ``panel_size`` is the number
+    of features of one bucket that a task verifies at a time. It does not change the result.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
+    idf_power: float = 0.5
     bands: int = 32
     band_samples: int = 6
     panel_size: int = 200_000
@@ -105,10 +108,9 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
     """One row, with all its columns, of the earliest document of each class."""
     earliest = _classes(documents, rule).where(F.col("node") == F.col("root")).select("node.*")
-    kept = keyed_rows(documents).join(earliest, KEY, "left_semi")
     among_repeats = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
-    numbered = kept.withColumn("number", F.row_number().over(among_repeats))
-    return unpack_rows(numbered.where(F.col("number") == 1))
+    numbered = keyed_rows(documents).withColumn("number", F.row_number().over(among_repeats))
+    return unpack_rows(numbered.where(F.col("number") == 1).join(earliest, KEY, "left_semi"))
 
 
 def _classes(documents: DataFrame, rule: SimilarityRule) -> DataFrame:
@@ -165,7 +167,7 @@ def _survey_shingles(block: pa.Table, rule: SimilarityRule) -> tuple[Occurrences
 def _vectors(shingles: _Shingles, tally: Tally, texts: int, rule: SimilarityRule) -> pa.Table:
     """The shared features and the buckets of the texts that can have a partner."""
     documents, bounds, features, counts = shingles
-    weights = counts * (1 + np.log((1 + texts) / (1 + tally.totals)))
+    weights = counts * (1 + np.log((1 + texts) / (1 + tally.totals))) ** rule.idf_power
     shared = tally.totals > 1
     total, own = sums_between(weights, bounds), sums_between(weights * ~shared, bounds)
     possible = (total > 0) & (total - own >= (rule.similarity - _TOLERANCE) * total)

@@ -27,7 +27,7 @@ from tests.support import bag, tuples
 def brute_force_classes(corpus: list[str]) -> list[int]:
     counts = {text: Counter(shingles_of(words_in(text))) for text in corpus}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {key: 1 + math.log((1 + len(counts)) / (1 + df)) for key, df in frequency.items()}
+    idf = {key: (1 + math.log((1 + len(counts)) / (1 + df))) ** 0.5 for key, df in frequency.items()}
     vectors = [Counter({key: tf * idf[key] for key, tf in counts[text].items()}) for text in corpus]
     classes = list(range(len(corpus)))
     for (a, one), (b, other) in combinations(enumerate(vectors), 2):
