@@ -69,7 +69,7 @@ def fit_additive_model(
         return *_grow_tree(gradient, curvature, boosting), cells
 
     def boost(terms: list[Term], cycles: int) -> None:
-        # Steps follow the terms' gains, or weak features would fit noise while they wait their turn.
+        # Steps follow the terms' gains, which keeps weak features from fitting noise.
         gains = {term: next_tree(term)[1] for term in terms}
         for term in terms * cycles:
             tree, gains[term], cells = next_tree(term)

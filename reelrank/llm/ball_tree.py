@@ -17,7 +17,7 @@ _NO_MATCH = np.iinfo(np.int64).max
 
 @dataclass(frozen=True)
 class Ball:
-    """Some rows of a matrix of points, a ball around them, and its two halves unless it is a leaf."""
+    """A ball around some rows of a matrix of points, and its two halves unless it is a leaf."""
 
     rows: np.ndarray
     centre: np.ndarray

@@ -177,7 +177,8 @@ def _replies(requests: pa.Table, key_bytes: int) -> pa.Table:
     asked, bounds = _unpack_tally(requests)
     keys = np.zeros((bounds[-1], 8), np.uint8)
     keys[:, :key_bytes] = from_blobs(requests["keys"])[0].reshape(-1, key_bytes)
-    _, groups, tally = _tally(Occurrences(keys.view(np.uint64)[:, 0], asked.totals, asked.earliest.T))
+    keys = keys.view(np.uint64)[:, 0]
+    _, groups, tally = _tally(Occurrences(keys, asked.totals, asked.earliest.T))
     news = np.flatnonzero(tally.totals[groups] > asked.totals)
     rows = owners_of(bounds)[news]
     positions = news - bounds[rows] + requests["start"].to_numpy()[rows]

@@ -35,7 +35,12 @@ def train_forest(
         F.col(label).cast("double").alias("y"),
     )
     learner = RandomForestClassifier(
-        featuresCol="x", labelCol="y", numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
+        featuresCol="x",
+        labelCol="y",
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=2,
+        seed=seed,
     )
     outlines = (tree.toDebugString.splitlines()[1:] for tree in learner.fit(vectors).trees)
     return Forest(tuple(_as_sql(iter(outline), features) for outline in outlines))

@@ -1,9 +1,9 @@
 """Interleaving sources to target weights by Pfair scheduling (Baruah et al., 1996).
 
 Each source is shuffled and cut into blocks, and the mixture is a sequence of slots with one block
-each. Block ``j`` (from 0) of a source with weight ``w`` is released at slot ``floor(j / w)`` and due
-before slot ``ceil((j + 1) / w)``. Serving the earliest deadline first meets them all, so after any
-number of slots ``t``, every source is less than one block away from its ``w * t``. Training can
+each. Block ``j`` (from 0) of a source with weight ``w`` is released at slot ``floor(j / w)`` and
+due before slot ``ceil((j + 1) / w)``. Serving the earliest deadline first meets them all, so after
+any number of slots ``t``, every source is less than one block away from its ``w * t``. Training can
 therefore stop anywhere and still have seen the target mixture.
 
 With whole-number weights the order repeats after their sum. One such period is worked out and
@@ -18,12 +18,14 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.llm.frames import unpack_rows
 from reelrank.operators.ranking import sum_before
 from reelrank.session import shuffle_partitions
+from reelrank.storage.scratch import empty_table
 
 BLOCK_SIZE = 4
 # Weights that need a longer period are rounded. This bounds the table that is broadcast.
@@ -65,28 +67,27 @@ def mix_sources(
         dry = (full * period + own[rest] for (full, rest), own in zip(rounds, turns, strict=True))
         slots = min(dry, default=0)
 
-    def broadcast(schema: str, rows: list[tuple]) -> DataFrame:
-        empty = spark.createDataFrame([], schema).limit(0)
-        table = pa.table(list(map(list, zip(*rows, strict=True))), empty.columns) if rows else None
-        return F.broadcast(spark.createDataFrame(table, empty.schema)) if rows else empty
-
-    lanes = [(source, lane, quota) for lane, (source, quota) in enumerate(quotas.items())]
-    timetable = [(lane, *turn) for lane, own in enumerate(turns) for turn in enumerate(own)]
+    lanes = _broadcast_table(
+        spark,
+        "name STRING, lane LONG, quota LONG",
+        [(source, lane, quota) for lane, (source, quota) in enumerate(quotas.items())],
+    )
+    timetable = _broadcast_table(
+        spark,
+        "lane LONG, turn LONG, first_slot LONG",
+        [(lane, *turn) for lane, own in enumerate(turns) for turn in enumerate(own)],
+    )
     rows = documents.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string").alias("source"),
         _size(size).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-    ).join(
-        broadcast("name STRING, lane LONG, quota LONG", lanes),
-        F.col("source").eqNullSafe(F.col("name")),
-        "left",
-    )
+    ).join(lanes, F.col("source").eqNullSafe(F.col("name")), "left")
     placed = (
         _with_offsets(rows.fillna({"lane": -1}))
         .withColumn("block", F.expr(f"offset div {block_size}"))
         .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(broadcast("lane LONG, turn LONG, first_slot LONG", timetable), ["lane", "turn"], "left")
+        .join(timetable, ["lane", "turn"], "left")
         .withColumn("slot", F.expr("block div quota") * period + F.col("first_slot"))
     )
     return unpack_rows(
@@ -154,6 +155,14 @@ def pfair_period(quotas: Sequence[int]) -> list[list[int]]:
     return turns
 
 
+def _broadcast_table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    if not rows:
+        return empty_table(spark, struct)
+    columns = pa.table([list(column) for column in zip(*rows, strict=True)], struct.names)
+    return F.broadcast(spark.createDataFrame(columns, struct))
+
+
 def _size(size: Column | None) -> Column:
     return F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
 

@@ -105,7 +105,9 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, rule: SimilarityRule = SimilarityRule()
+) -> DataFrame:
     """One row, with all its columns, of the earliest document of each class."""
     earliest = _classes(documents, rule).where(F.col("node") == F.col("root")).select("node.*")
     among_repeats = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))

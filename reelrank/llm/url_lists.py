@@ -30,8 +30,8 @@ def apply_url_lists(
 ) -> DataFrame:
     """Add ``blocked`` to every capture, and the entry that decided it.
 
-    ``captures`` has ``url, fetched_ts`` and ``changes`` is as for :func:`validity_intervals`. Of the
-    entries in force at the fetch time, the one with the longest host and then the longest path
+    ``captures`` has ``url, fetched_ts`` and ``changes`` is as for :func:`validity_intervals`. Of
+    the entries in force at the fetch time, the one with the longest host and then the longest path
     decides, and a block wins a tie. It is given as ``pattern, list_name, action, valid_from,
     valid_to``. Hosts ignore case and ports; paths match by whole segments.
 
@@ -45,12 +45,12 @@ def apply_url_lists(
         F.unhex(F.md5("url")).alias("url_key"),
         F.col("fetched_ts").cast("long").alias("ts"),
     )
-    visits = rows.select(
-        "url_key", "ts", _host(F.col("row.url")).alias("host"), _path(F.col("row.url")).alias("path")
-    ).dropna()
+    url = F.col("row.url")
+    visits = rows.select("url_key", "ts", _host(url).alias("host"), _path(url).alias("path"))
     covering = F.explode(_covering_patterns(labels or 1, segments or 0))
     listed = (
-        visits.select("url_key", "ts", covering.alias("pattern"))
+        visits.dropna()
+        .select("url_key", "ts", covering.alias("pattern"))
         .join(slicing, "pattern")
         .withColumn("slice", _slice_of(F.col("ts")))
     )

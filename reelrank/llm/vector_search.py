@@ -34,7 +34,7 @@ def top_inner_products(
     skip_own_id: bool = False,
     part_components: int = PART_COMPONENTS,
 ) -> DataFrame:
-    """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all if there are fewer.
+    """``query_id, rank, vec_id, score``: each query's ``k`` best vectors, or all there are.
 
     Both tables have ``vec_id, embedding``. Ranks start at 1 and ties go to the smaller id. Scores
     are exact whole numbers if both embeddings are, and doubles otherwise. With ``skip_own_id``, a

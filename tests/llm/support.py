@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import table
 
-_SYLLABLES = ["ka", "lo", "mi", "nu", "pe", "ra", "so", "ti", "vé", "zu", "bor", "dan", "gel", "ñis"]
+_SYLLABLES = "ka lo mi nu pe ra so ti vé zu bor dan gel ñis".split()
 # Names that the operators use for their own working and result columns, and two awkward ones.
 CLASHING = (
     "row text_hash block node root number size offset range lane draw slot start value length"

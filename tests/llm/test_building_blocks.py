@@ -59,7 +59,8 @@ def test_the_census_gives_every_occurrence_its_total_and_earliest_place(spark):
     found = Blocks.deal(texts(spark, [*rows, (400, None)]), ["doc_id"], block_bytes=500).census(
         survey, report, "doc_id LONG, total LONG, first LONG", key_bytes=6
     )
-    assert bag(found) == Counter((i, totals[w], firsts[w]) for i, text in rows for w in text.split())
+    expected = [(i, totals[word], firsts[word]) for i, text in rows for word in text.split()]
+    assert bag(found) == Counter(expected)
 
 
 def test_a_mass_of_equal_rows_is_folded_before_it_can_swamp_a_block(spark):
@@ -87,7 +88,7 @@ def test_compact_windows_hold_each_long_subsequence_once_under_its_minimum(seque
         for start in range(low, high)
         for end in range(start + width, high + 1)
     )
-    starts = [start for interval in zip(*run_intervals(windows, width)) for start in range(*interval)]
+    starts = [start for span in map(range, *run_intervals(windows, width)) for start in span]
     assert sorted(starts) == sorted(start for start, end, _ in found if end - start == width)
 
 
@@ -104,7 +105,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(size):
     one = random.lognormal(1, 1, size)
     other = one * random.lognormal(0, 0.4, size)
     similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
-    samples = weighted_samples(features, one, 4000), weighted_samples(features[::-1], other[::-1], 4000)
+    vectors = (features, one), (features[::-1], other[::-1])
+    samples = [weighted_samples(*vector, 4000) for vector in vectors]
     assert np.equal(*samples).mean() == pytest.approx(similarity, abs=0.025)
 
 
@@ -112,4 +114,5 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(1).sample(range(100), 100)
     links = [*pairwise(chain), *[(900, node) for node in range(500, 800)] * 2, (999, 999)]
     roots = tuples(connected_components(table(spark, "one BIGINT, other BIGINT", links)))
-    assert sorted(roots) == [(n, 0) for n in range(1, 100)] + [(n, 500) for n in [*range(501, 800), 900]]
+    expected = [(node, 500 * (node > 500)) for node in [*range(1, 100), *range(501, 800), 900]]
+    assert sorted(roots) == expected

@@ -69,8 +69,8 @@ def test_odd_rows_and_clashing_columns(spark):
         "doc_id", "n_words", "n_hit", "size(item_ids) AS items"
     )
     assert bag(found) == Counter(
-        [(1, 0, 0, 0), (2, 0, 0, 0), (3, 1, 0, 0), (4, 9, 0, 0), (4, 50_012, 12, 1), (None, 1, 1, 1)]
-        + [(5, 2, 1, 0)] * 2
+        [(1, 0, 0, 0), (2, 0, 0, 0), (3, 1, 0, 0), (4, 9, 0, 0), (4, 50_012, 12, 1)]
+        + [(5, 2, 1, 0), (5, 2, 1, 0), (None, 1, 1, 1)]
     )
     remaining = drop_contaminated(documents, benchmark)
     assert bag(remaining, "doc_id", "text") == Counter(clean)

@@ -63,25 +63,28 @@ def test_word_order_and_spelling_both_count_and_neighbours_do_not(spark, model):
     fluent = "it rained we all went home early the cat sat on the mat " * 9
     jumbled = " ".join(Random(1).sample(fluent.split(), len(fluent.split())))
     rows = list(enumerate([fluent, jumbled, prose(Random(1), 100)]))
-    found = dict(tuples(score_texts(texts(spark, rows).coalesce(1), model), "doc_id", "bits_per_byte"))
+    together = score_texts(texts(spark, rows).coalesce(1), model)
+    found = dict(tuples(together, "doc_id", "bits_per_byte"))
     assert found[0] < 0.5 and 2 * found[0] < found[1] < found[2]
     assert score_texts(texts(spark, rows[1:2]), model).first().bits_per_byte == found[1]
 
 
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark):
-    documents = tuples(read_corpus_table(spark, sample_dir("sf0.01"), "documents"), "doc_id", "text")
+    data_dir = sample_dir("sf0.01")
+    documents = tuples(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text")
     tokens = {doc_id: [*(text or "").encode().lower().split(), None] for doc_id, text in documents}
     held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 10 == 0}
     counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
     total = counts.total()
     denominator = total + 0.1 * (len(counts) + 1)
 
-    found = text_likelihoods_query(spark, sample_dir("sf0.01")).collect()
+    found = text_likelihoods_query(spark, data_dir).collect()
     assert len(found) == len(documents)
     for row in found:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (row.doc_id in held_out, len(own), sum(map(bool, own)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((c + 0.1) / denominator) for c in own))
+        expected = sum(math.log10((count + 0.1) / denominator) for count in own)
+        assert row.base_score == pytest.approx(expected, rel=1e-10)
     tested = [row for row in found if row.held_out]
     assert sum(row.base_score for row in tested) < sum(row.score for row in tested) < 0
 

@@ -27,7 +27,8 @@ def assert_fair(order: list, weights: dict) -> None:
     served, total = Counter(), sum(weights.values())
     for slots, source in enumerate(order, 1):
         served[source] += 1
-        assert all(abs(served[name] - Fraction(slots * w, total)) < 1 for name, w in weights.items())
+        for name, weight in weights.items():
+            assert abs(served[name] - Fraction(slots * weight, total)) < 1
 
 
 @settings(database=None, deadline=None, derandomize=True)

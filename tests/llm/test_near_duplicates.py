@@ -27,8 +27,10 @@ from tests.support import bag, tuples
 def brute_force_classes(corpus: list[str]) -> list[int]:
     counts = {text: Counter(shingles_of(words_in(text))) for text in corpus}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {key: (1 + math.log((1 + len(counts)) / (1 + df))) ** 0.5 for key, df in frequency.items()}
-    vectors = [Counter({key: tf * idf[key] for key, tf in counts[text].items()}) for text in corpus]
+    idf = {key: 1 + math.log((1 + len(counts)) / (1 + df)) for key, df in frequency.items()}
+    vectors = [
+        Counter({key: tf * idf[key] ** 0.5 for key, tf in counts[text].items()}) for text in corpus
+    ]
     classes = list(range(len(corpus)))
     for (a, one), (b, other) in combinations(enumerate(vectors), 2):
         if (one & other).total() >= 0.8 * (one | other).total():
@@ -75,11 +77,13 @@ def test_large_groups_of_exact_and_near_copies_become_one_class_each(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(Random(2), 40_000)
-    kept = [(1, "Two words"), (1, "same id"), (3, None), (5, "?!"), (6, "!?"), (7, long), (None, "x")]
+    kept = [(1, "Two words"), (1, "same id"), (3, None), (5, "?!"), (6, "!?"), (7, long)]
+    kept += [(None, "x")]
     dropped = [(2, "two, WORDS!"), (4, ""), (8, f"{long} more"), (None, "same id")]
     documents = with_clashing_columns(texts(spark, [*kept, *dropped, kept[0]]))
     assert bag(near_duplicate_classes(documents)) == Counter(
-        [(i, i, False) for i, _ in kept] + [(2, 1, True), (4, 3, True), (8, 7, True), (None, 1, True)]
+        [(i, i, False) for i, _ in kept]
+        + [(2, 1, True), (4, 3, True), (8, 7, True), (None, 1, True)]
     )
     remaining = drop_near_duplicates(documents).cache()
     assert bag(remaining, "doc_id", "text") == Counter(kept)

@@ -81,7 +81,8 @@ def test_near_repeats_are_found_behind_many_earlier_distant_variants(spark):
     ]
     near = [[*words[:at], "changed", *words[at + 1 :]] for at, words in enumerate(variants, 10)]
     corpus = list(map(" ".join, [base, *variants, *near]))
-    found = sorted(tuples(remove_repeated_passages(texts(spark, enumerate(corpus))), "doc_id", "text"))
+    cleaned = remove_repeated_passages(texts(spark, enumerate(corpus)))
+    found = sorted(tuples(cleaned, "doc_id", "text"))
     assert [text for _, text in found[41:]] == [""] * 40
     for index, text in found[:41]:
         assert text == corpus[index] or repeated_words(corpus, index, 41)

@@ -29,7 +29,8 @@ def labelled(spark):
 
     labels = [(index, 1 - index % 2) for index in range(200)]
     odd_labels = [(0, 1), (2, None), (None, 0), (10**6, 0)]
-    return texts(spark, [(i, text(i)) for i in range(400)]), table(spark, LABELS, labels + odd_labels)
+    documents = texts(spark, [(index, text(index)) for index in range(400)])
+    return documents, table(spark, LABELS, labels + odd_labels)
 
 
 def test_features_of_a_hand_counted_text():
@@ -94,7 +95,9 @@ def test_odd_rows_and_clashing_columns(spark, labelled):
     assert score_quality(documents.limit(0), model).collect() == []
 
 
-@pytest.mark.parametrize(("condition", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.9, 1)])
+@pytest.mark.parametrize(
+    ("condition", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.9, 1)]
+)
 def test_labels_of_one_kind_or_none_give_a_flat_model(labelled, condition, low, high):
     documents, labels = labelled
     scores = score_quality(documents, train_quality_model(documents, labels.where(condition)))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from reelrank.llm.__main__ import main
 from reelrank.llm.frames import save_step
 from reelrank.llm.tables import SCHEMAS, read_corpus_table
 from reelrank.queries import definition_sql, find_queries
@@ -25,7 +26,7 @@ def write_tables(folder, **rows: list[tuple]) -> str:
 def test_exact_queries_match_their_sql(spark, tmp_path, name):
     odd_dir = write_tables(
         tmp_path,
-        documents=[(i, text, None, None, None) for i, text in [(1, None), (2, "É a-B"), (2, "a b")]],
+        documents=[(*row, None, None, None) for row in [(1, None), (2, "É a-B"), (2, "a b")]],
         benchmark=[(9, "a b"), (10, "É"), (11, None), (100, "B")],
         embeddings=[
             (100 * i, vector, None)
@@ -36,6 +37,11 @@ def test_exact_queries_match_their_sql(spark, tmp_path, name):
         assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, definition_sql(QUERIES[name]))
 
 
+def test_the_command_line_writes_a_querys_result(spark, tmp_path):
+    main(["nearest_vectors", "--data", sample_dir("sf0.001"), "--output", str(tmp_path / "out")])
+    assert set(pq.read_table(tmp_path / "out")["rank"].to_pylist()) == set(range(1, 11))
+
+
 def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_path):
     random = Random(0)
     question, footer = prose(random, 12), prose(random, 8)

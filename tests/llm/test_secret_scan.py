@@ -65,7 +65,9 @@ def test_held_out_secrets_are_found_and_look_alikes_removed_without_python(spark
 def test_the_sql_trees_vote_like_the_trained_ones(spark):
     rows = spark.range(500, numPartitions=1).selectExpr("sin(id) * 1e-5 AS a", "id % 7 AS b")
     rows = rows.selectExpr("*", "(a > 0) != (b > 2 AND b < 6) AS y")
-    vectors = rows.withColumns({"features": array_to_vector(F.array("a", "b")), "label": F.expr("double(y)")})
+    vectors = rows.withColumns(
+        {"features": array_to_vector(F.array("a", "b")), "label": F.expr("double(y)")}
+    )
     [tree] = RandomForestClassifier(numTrees=1, minInstancesPerNode=2, seed=0).fit(vectors).trees
     votes = train_forest(rows, ["a", "b"], "y", trees=1, depth=5).vote_share()
     assert set(tuples(tree.transform(vectors).withColumn("vote", votes), "vote", "prediction")) == {
@@ -82,7 +84,8 @@ def test_the_dictionary_holds_the_most_frequent_words(spark):
 def test_odd_rows_and_clashing_columns(spark, model):
     line = 'token = "9f3a61c0b7d24e58a1c6f0937be2d4a8"\n'
     filler = "é😀 word " * 30_000
-    rows = [(1, "a.py", None), (2, "a.py", ""), (3, None, line), (3, None, line), (None, "a.py", line)]
+    rows = [(1, "a.py", None), (2, "a.py", ""), (3, None, line), (3, None, line)]
+    rows += [(None, "a.py", line)]
     rows += [(4, "a.py", line + filler + line), (5, "a.py", "checksum=" + "0a1b" * 20_000)]
     files = with_clashing_columns(table(spark, FILES, rows))
     found = tuples(scan_secrets(files, model), "doc_id", "start", "length", "masked")
