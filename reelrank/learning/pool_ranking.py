@@ -96,8 +96,8 @@ class Snapshot:
     def fit(self, max_examples: int = MAX_EXAMPLES) -> LogisticModel:
         """Learn the chance that a user likes an unseen pooled movie within the next week.
 
-        Every pair of user and unseen movie is an example. ``max_examples`` bounds the number fitted:
-        a label with more than half that many is sampled by a hash, and weighted to make up for it.
+        Every pair of user and unseen movie is an example. ``max_examples`` bounds their number: a
+        label with more than half that many is sampled by a hash, and weighted to make up for it.
         """
         users, totals = checkpoint_measured(
             self.users, users=F.count("*"), likes=F.zeroifnull(F.sum(F.array_size("liked")))

@@ -114,7 +114,8 @@ def _assign(users: DataFrame, count: int, seed: int) -> DataFrame:
         .repartition(partitions_for(users, users.count()), "user_id")
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("user_id", _sparse_vector(width, "entries.index", "entries.share").alias("features"))
+        .withColumn("features", _sparse_vector(width, "entries.index", "entries.share"))
+        .drop("entries")
     )
     # A fixed row order makes the seeded start of k-means, and so the segments, repeatable.
     points = checkpoint(points.sortWithinPartitions("user_id"))

@@ -62,8 +62,8 @@ def ask(
 ) -> DataFrame:
     """Run SQL over ``rated_movies``, ``rating_facts``, ``weekly_top`` and ``quality_candidates``.
 
-    The first is the ratings joined to the catalogue. It is a plain join, so the text's filters reach
-    the scan, and Spark splits a popular movie's rows at run time. The text may call
+    The first is the ratings joined to the catalogue. It is a plain join, so the text's filters
+    reach the scan, and Spark splits a popular movie's rows at run time. The text may call
     ``weekday_name`` and ``gravity_score`` and use ``:name`` parameters.
     """
     joined = ratings.join(movies, "movie_id").select(*ratings.columns, "title", "genres")

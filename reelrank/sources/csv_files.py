@@ -25,8 +25,8 @@ def read_csv(
     A wrong header or an unreadable number fails the job. Spark parses only the columns that a plan
     uses, so save the result whole if every field must be checked.
 
-    A record is one line, so a large file is read in splits. ``multi_line`` allows line breaks inside
-    quoted text, at the price of reading each file with text fields in one task.
+    A record is one line, so a large file is read in splits. ``multi_line`` allows line breaks
+    inside quoted text, at the price of reading each file with text fields in one task.
     """
     path = f"{folder}/{layout.file_name}"
     has_text = any(field.type == "STRING" for field in layout.fields)

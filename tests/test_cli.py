@@ -41,7 +41,9 @@ def test_recall_takes_the_rules_settings(spark, csv_dir, tmp_path, capsys):
     folders = ("--input", csv_dir, "--output", tmp_path, "--hour", "2015-03-31T09:00")
     run(capsys, "recall", *folders, "--bad-max", 1.5, "--gravity", 0.5, "--hot-size", 3)
     lists = SavedTable(spark, tmp_path / "lists").read()
-    quality, hot = (bag(lists.where(lists[0] == name).drop(lists[0])) for name in ("quality", "hot"))
+    quality, hot = (
+        bag(lists.where(lists.list_name == name).drop("list_name")) for name in ("quality", "hot")
+    )
     inputs = read_csv(spark, csv_dir, RATINGS), read_csv(spark, csv_dir, MOVIES)
     assert quality == bag(quality_candidates(*inputs, bad_max=1.5))
     assert quality != bag(quality_candidates(*inputs))

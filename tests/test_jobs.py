@@ -119,8 +119,8 @@ def test_a_stage_is_in_time_order_and_read_by_date(spark, tmp_path):
     saved = save_dated_ratings(ratings, movies, tmp_path)
     period = saved.between(*REPORT_PERIOD)
     assert all("=1996/" in path for path in period.inputFiles())
-    assert tuples(period, "ts") == sorted(tuples(filter_date_range(saved.read(), *REPORT_PERIOD), "ts"))
-    assert not period.isEmpty()
+    expected = sorted(tuples(filter_date_range(saved.read(), *REPORT_PERIOD), "ts"))
+    assert expected and tuples(period, "ts") == expected
 
 
 def test_a_stopped_replacement_leaves_the_dated_table(spark, messy_dir, tmp_path):

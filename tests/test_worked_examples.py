@@ -36,7 +36,7 @@ RATINGS = [
 
 @pytest.fixture
 def answer(spark, tmp_path):
-    """Runs a query on the tables above, or on the given ones in their place; returns sorted rows."""
+    """Runs a query on the tables above, or on given ones in their place; sorts the rows."""
 
     def run(name: str, **tables: list[tuple]) -> list[tuple]:
         tables = {"ratings": RATINGS, "movies": MOVIES} | tables
@@ -206,7 +206,8 @@ def test_the_audit_counts_each_fault(answer):
 
 
 def test_only_plain_spaces_are_trimmed_from_tags(answer):
-    given = [(1, " Fun "), (1, "FUN"), (2, "fun"), (3, "\tfun"), (4, "fun\xa0"), (5, "  "), (6, None)]
+    given = [(1, " Fun "), (1, "FUN"), (2, "fun"), (3, "\tfun"), (4, "fun\xa0")]
+    given += [(5, "  "), (6, None)]
     assert answer("movie_top_tags", movie_tags=[(user, 1, tag, None) for user, tag in given]) == [
         (1, "\tfun", 2, 1),
         (1, "fun", 1, 2),
