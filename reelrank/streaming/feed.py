@@ -21,7 +21,6 @@ from reelrank.storage.scratch import short_lived_scratch
 # An event is timely if it is received at most this many seconds after it happened.
 MAX_DELAY = 2 * HOUR
 MAX_BATCH_BYTES = 1 << 30
-_MIN_PARTITIONS = 8
 _PART_SECONDS = 6 * HOUR
 
 
