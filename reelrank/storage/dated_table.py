@@ -11,16 +11,14 @@ from reelrank.functions.calendar import UTC, event_date
 from reelrank.operators.periods import filter_date_range
 from reelrank.storage.saved_table import Batch, SavedTable
 
-_UNDATED = "undated"
-
 
 def in_time_order(rows: DataFrame) -> DataFrame:
-    """Give each task one stretch of time. The ids spread a mass of rows that share one time."""
-    return rows.repartitionByRange("ts", "user_id", "movie_id")
+    """Sort log rows by time. The ids spread a mass of rows that share one time over tasks."""
+    return rows.orderBy("ts", "user_id", "movie_id")
 
 
 class DatedTable(SavedTable):
-    """A saved table with one part per UTC year of ``ts``.
+    """A saved table with one part per UTC year of ``ts``, and part 0 for undated rows.
 
     The parts spare a reader the files of other years. Within a year, rows that were saved
     :func:`in_time_order` let Parquet's statistics skip all but the row groups of the wanted dates.
@@ -28,8 +26,7 @@ class DatedTable(SavedTable):
 
     def save(self, rows: DataFrame, batch: Batch | None = None) -> DatedTable:
         """Make ``rows`` the whole table."""
-        year = F.coalesce(F.year(event_date("ts")).cast("string"), F.lit(_UNDATED))
-        self.replace(rows, year, batch, sort_by="ts")
+        self.replace(rows, F.zeroifnull(F.year(event_date("ts"))), batch, sort_by="ts")
         return self
 
     def between(self, first: date, last: date, zone: str = UTC) -> DataFrame:
