@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from reelrank.llm.arrays import (
     bounds_of,
     expand_ranges,
-    from_blobs,
     mix,
     opens_group,
     sums_between,
@@ -46,6 +45,7 @@ from reelrank.llm.frames import (
     unpack_rows,
     whole_text,
 )
+from reelrank.llm.panels import panel_links
 from reelrank.llm.weighted_minhash import band_keys, weighted_samples
 from reelrank.llm.words import RollingHash, words_of
 
@@ -85,6 +85,11 @@ class SimilarityRule:
         if min(self.shingle_words, self.bands, self.band_samples, self.panel_size) < 1:
             raise ValueError("sizes and counts must be at least 1")
 
+    @property
+    def share_needed(self) -> float:
+        """The weight that two near duplicates have in common, over the sum of their weights."""
+        return self.similarity / (1 + self.similarity) - _TOLERANCE
+
 
 def near_duplicate_classes(
     documents: DataFrame, rule: SimilarityRule = SimilarityRule()
@@ -201,96 +206,67 @@ def _vectors(shingles: _Shingles, tally: Tally, texts: int, rule: SimilarityRule
 
 def _connect(vectors: DataFrame, rule: SimilarityRule) -> DataFrame:
     """The components of the verified links between texts that share a bucket."""
-
-    def parts_for(size: Column) -> Column:
-        return F.ceil(F.sum(size) / rule.panel_size)
-
-    def part_among(parts: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(parts))
-
-    def all_of(parts: str) -> Column:
-        return F.sequence(F.lit(0), F.col(parts) - 1)
-
-    oddness = (F.col("own_weight") / F.col("weight")).alias("oddness")
-    entries = vectors.select("node", "size", oddness, F.explode("buckets").alias("bucket"))
+    entries = vectors.select(
+        "node", "size", "weight", "own_weight", F.explode("buckets").alias("bucket")
+    )
+    most_typical = F.min(F.struct(F.col("own_weight") / F.col("weight"), "node"))["node"]
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("members"),
-        F.min(F.struct("oddness", "node"))["node"].alias("chair"),
-        parts_for(F.col("size")).alias("parts"),
+        most_typical.alias("chair"),
+        F.min("weight").alias("lightest"),
+        _panels_needed(rule).alias("parts"),
     )
-    entries = join_summary(entries, buckets.where(F.col("members") > 1), "bucket")
-    entries = save_step(entries.select("bucket", "chair", "parts", "node", "size"))
+    entries = save_step(join_summary(entries, buckets.where(F.col("members") > 1), "bucket"))
 
-    # Buckets with the same chair share their panels, so a vector is not sent once per band.
-    parts = F.when(F.col("node") == F.col("chair"), all_of("parts"))
-    seats = entries.withColumn("part", F.explode(parts.otherwise(F.array(part_among("parts")))))
+    parts = F.when(F.col("node") == F.col("chair"), _all_of("parts"))
+    seats = entries.withColumn("part", F.explode(parts.otherwise(F.array(_one_of("parts")))))
     seats = seats.select(
         F.xxhash64("chair", "parts", "part").alias("panel"), "node", F.col("node").alias("root")
     )
     roots = connected_components(_verified_links(seats, vectors, rule))
-
     split = entries.where(F.col("parts") > 1)
     if split.isEmpty():
         return roots
+    more_links = _verified_links(_visiting_seats(split, roots, rule), vectors, rule)
+    return connected_components(roots.unionByName(more_links))
+
+
+def _visiting_seats(split: DataFrame, roots: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """Panels on which the members outside their chair's class meet the rest of their bucket."""
     split = split.join(roots, "node", "left").join(roots.toDF("chair", "main"), "chair", "left")
     split = split.withColumn("root", F.coalesce("root", "node"))
-    split = save_step(split.withColumn("outside", F.col("root") != F.coalesce("main", "chair")))
-    open_buckets = split.where("outside").groupBy("bucket").agg(
-        parts_for(F.col("size")).alias("visits")
-    )
-    split = join_summary(split, open_buckets, "bucket")
-    hosts = split.withColumns({"part": part_among("parts"), "visit": F.explode(all_of("visits"))})
-    visitors = split.where("outside").withColumns(
-        {"part": F.explode(all_of("parts")), "visit": part_among("visits")}
+    least_needed = rule.share_needed * (F.col("weight") + F.col("lightest"))
+    has_a_chance = F.col("weight") - F.col("own_weight") >= least_needed
+    is_outside = F.col("root") != F.coalesce("main", "chair")
+    split = save_step(split.withColumn("visitor", is_outside & has_a_chance))
+    visited = split.where("visitor").groupBy("bucket").agg(_panels_needed(rule).alias("visits"))
+    split = join_summary(split, visited, "bucket")
+    hosts = split.withColumns({"part": _one_of("parts"), "visit": F.explode(_all_of("visits"))})
+    visitors = split.where("visitor").withColumns(
+        {"part": F.explode(_all_of("parts")), "visit": _one_of("visits")}
     )
-    seats = hosts.unionByName(visitors).select(
+    return hosts.unionByName(visitors).select(
         F.xxhash64("chair", "parts", "visits", "part", "visit").alias("panel"), "node", "root"
     )
-    return connected_components(roots.unionByName(_verified_links(seats, vectors, rule)))
+
+
+def _panels_needed(rule: SimilarityRule) -> Column:
+    """A power of two, so that like buckets of one chair share panels and vectors travel once."""
+    exponent = F.ceil(F.log2(F.ceil(F.sum("size") / rule.panel_size)))
+    return F.pow(2, exponent).cast("long")
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
+
+
+def _all_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _verified_links(seats: DataFrame, vectors: DataFrame, rule: SimilarityRule) -> DataFrame:
     """Links between the ``root`` values, the classes so far, of the nodes on each ``panel``."""
     panels = seats.distinct().join(vectors, "node").groupBy("panel")
     return panels.applyInArrow(
-        lambda panel: _panel_links(panel, rule.similarity), f"node {_NODE}, root {_NODE}"
-    )
-
-
-def _panel_links(panel: pa.Table, similarity: float) -> pa.Table:
-    features, bounds = from_blobs(panel["features"], np.uint64)
-    weights, _ = from_blobs(panel["weights"], np.float64)
-    vocabulary, features = np.unique(features, return_inverse=True)
-    totals = panel["weight"].to_numpy()
-    shareable = totals - panel["own_weight"].to_numpy()
-    buckets = panel["buckets"].combine_chunks().flatten().to_numpy().reshape(panel.num_rows, -1)
-    first_rows: dict[tuple, int] = {}
-    roots = zip(*(column.to_pylist() for column in panel["root"].flatten()), strict=True)
-    before = np.array([first_rows.setdefault(root, row) for row, root in enumerate(roots)])
-
-    # shared / (a + b - shared) >= similarity, solved for the shared weight.
-    share_needed = similarity / (1 + similarity) - _TOLERANCE
-    classes, dense = before.copy(), np.zeros(len(vocabulary))
-    waiting = np.argsort(-shareable / totals)
-    while len(waiting) > 1:
-        row, waiting = waiting[0], waiting[1:]
-        others = waiting[classes[waiting] != classes[row]]
-        needed = share_needed * (totals[others] + totals[row])
-        worth_it = np.minimum(shareable[others], shareable[row]) >= needed
-        worth_it &= (buckets[others] == buckets[row]).any(axis=1)
-        others, needed = others[worth_it], needed[worth_it]
-        if not len(others):
-            continue
-        span = slice(bounds[row], bounds[row + 1])
-        dense[features[span]] = weights[span]
-        owners, at = expand_ranges(bounds[others], bounds[others + 1])
-        shared = np.bincount(owners, np.minimum(weights[at], dense[features[at]]), len(others))
-        dense[features[span]] = 0
-        classes[np.isin(classes, classes[others[shared >= needed]])] = classes[row]
-
-    # Each class links to its earliest member, which leaves the least for the components to do.
-    order = np.array([row for _, row in sorted(first_rows.items())])
-    _, firsts, groups = np.unique(classes[order], return_index=True, return_inverse=True)
-    return pa.table(
-        {"node": panel["root"].take(order), "root": panel["root"].take(order[firsts][groups])}
+        lambda panel: panel_links(panel, rule.share_needed), f"node {_NODE}, root {_NODE}"
     )
