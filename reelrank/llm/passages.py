@@ -131,7 +131,7 @@ def repeated_spans(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
 
     by_windows = partial(_survey_windows, rule=rule), partial(_claims_by_windows, rule=rule)
     passages, unexplained = verify(blocks.census(*by_windows, _CLAIMS, key_bytes=6))
-    rest = Blocks.deal(unexplained, [*KEY, "start_byte"])
+    rest = Blocks.deal(unexplained, [*KEY, "start_byte"], BLOCK_BYTES // 2)
     by_halves = partial(_survey_halves, rule=rule), partial(_claims_by_halves, rule=rule)
     return passages.unionByName(verify(rest.census(*by_halves, _CLAIMS, key_bytes=6))[0])
 
