@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,6 +76,12 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(sizes)])
 
 
+def text_chunks(texts: pa.Array, limit: int, row_bytes: int = 64) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``limit`` bytes, in which even an empty text has some size."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes
+    return (texts[part] for part in slices_by_size(sizes, limit))
+
+
 def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each sequence as one binary value, which Spark moves far faster than its elements."""
     values = np.ascontiguousarray(values)

@@ -7,13 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from reelrank.llm.arrays import (
-    from_blobs,
-    opens_group,
-    owners_of,
-    slices_by_size,
-    sums_between,
-)
+from reelrank.llm.arrays import opens_group, owners_of, sums_between, text_chunks
 from reelrank.llm.words import words_of
 
 _CHUNK_BYTES = 1 << 20
@@ -46,8 +40,7 @@ FEATURES = (
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of ``FEATURES`` per text. They are all zero for a null or empty one."""
-    sizes = np.diff(from_blobs(texts)[1]) + _ROW_BYTES
-    chunks = [_measure(texts[part]) for part in slices_by_size(sizes, _CHUNK_BYTES)]
+    chunks = map(_measure, text_chunks(texts, _CHUNK_BYTES, _ROW_BYTES))
     return np.concatenate([np.zeros((0, len(FEATURES))), *chunks])
 
 

@@ -41,7 +41,8 @@ def model(spark, corpus):
 def test_tables_equal_counting_in_one_place_however_tasks_flush(spark, corpus, model, monkeypatch):
     streams = [token_stream(text.encode()) for text in corpus]
     cells = model.tables.shape[1]
-    for events, found in zip(context_events(streams, cells.bit_length() - 1), model.tables):
+    all_events = context_events(streams, model.code, cells.bit_length() - 1)
+    for events, found in zip(all_events, model.tables):
         counts = np.zeros((cells, 2), np.int64)
         count_decisions(counts, events, np.ones(len(events), np.int64), model.code)
         assert found.any() and (found == log_odds_table(counts)).all()
