@@ -124,7 +124,9 @@ def repeated_spans(documents: DataFrame, rule: PassageRule = PassageRule()) -> D
     sources = blocks.rows.select(F.col("doc_id").alias("source_id"), "text")
 
     def verify(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cases = save_step(claims).join(sources, "source_id", "left").fillna({"text": ""})
+        claims = save_step(claims)
+        sourceless = claims.where(F.col("source_id").isNull()).withColumn("text", F.lit(""))
+        cases = claims.join(sources, "source_id").unionByName(sourceless)
         findings = save_step(map_batches(cases, lambda rows: _verify(rows, rule), _FINDINGS))
         is_passage = F.col("text").isNull()
         return findings.where(is_passage).drop("text"), findings.where(~is_passage)
@@ -289,7 +291,9 @@ def _text_between(text: Column, passages: Column) -> Column:
     starts = F.array_prepend(passages["end_byte"], F.lit(0).cast("long"))
     ends = F.array_append(passages["start_byte"], F.octet_length(text).cast("long"))
 
-    def piece(start: Column, end: Column) -> Column:
-        return text.cast("binary").substr(start + 1, end - start).cast("string")
+    def kept(data: Column) -> Column:
+        pieces = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
+        return F.array_join(pieces.cast("array<string>"), "")
 
-    return F.array_join(F.zip_with(starts, ends, piece), "")
+    # As a lambda's argument, the text is turned into bytes once and not once per piece.
+    return F.transform(F.array(text.cast("binary")), kept)[0]
