@@ -27,6 +27,8 @@ from reelrank.llm.frames import KEY, NO_ID, document_key, in_even_groups, whole_
 from reelrank.operators.batches import send_code_along
 
 BLOCK_BYTES = 4 << 20
+_MAX_GROWTH = 8
+_TEXT_PER_REQUEST = 64
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
 # Copies of one row are folded into it if they would fill this many blocks.
@@ -60,7 +62,7 @@ Report = Callable[[Any, Tally], pa.Table]
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a ``text``, each assigned to one of ``count`` blocks of a few megabytes."""
+    """Rows with a ``text``, each assigned to one of ``count`` blocks of bounded size."""
 
     rows: DataFrame
     count: int
@@ -84,7 +86,7 @@ class Blocks:
         single = rows.where(~draw.isin(masses)).withColumn("copies", F.lit(1))
         folded = rows.where(draw.isin(masses)).groupBy(*rows.columns).agg(F.count("*"))
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(total / block_bytes), cores)
+        count = max(block_count(total, block_bytes), cores)
         block = F.pmod(draw, F.lit(count)).cast("int")
         return cls(single.union(folded).withColumn("block", block), count)
 
@@ -98,7 +100,7 @@ class Blocks:
         notes and the corpus-wide tally of each occurrence, and returns rows of ``schema``.
 
         The shard implies a key's high bits, so ``key_bytes`` may be as low as 6: two keys of one
-        shard are then confused about once in a billion keys.
+        shard are then confused a few times in a billion keys.
         """
         send_code_along()
         shards = self.count
@@ -120,6 +122,16 @@ class Blocks:
         return blocks.cogroup(replies).applyInArrow(conclude, schema)
 
 
+def block_count(total_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """How many blocks, and shards, a corpus gets.
+
+    Beyond a few hundred gigabytes, blocks grow with the square root of the corpus, up to a limit
+    that memory sets. A block then still has several keys to pack into its row for each shard.
+    """
+    growth = math.sqrt(total_bytes * _TEXT_PER_REQUEST) / BLOCK_BYTES
+    return math.ceil(total_bytes / (block_bytes * min(max(growth, 1), _MAX_GROWTH)))
+
+
 def document_blocks(documents: DataFrame, without: DataFrame | None = None) -> Blocks:
     """Blocks to be read by :func:`block_documents`, leaving out the keys in ``without``."""
     rows = documents.select(*document_key(), whole_text().alias("text"))

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelrank.llm.arrays import mix, owners_of
-from reelrank.llm.blocks import Blocks, Occurrences
+from reelrank.llm.blocks import Blocks, Occurrences, block_count
 from reelrank.llm.compact_windows import compact_windows, join_intervals, run_intervals
 from reelrank.llm.components import connected_components
 from reelrank.llm.weighted_minhash import weighted_samples
@@ -63,6 +63,11 @@ def test_the_census_gives_every_occurrence_its_total_and_earliest_place(spark):
     assert bag(found) == Counter(expected)
 
 
+def test_blocks_grow_slowly_with_the_corpus_and_within_a_limit():
+    megabytes = [(1 << bits) // block_count(1 << bits) >> 20 for bits in (30, 38, 42, 44, 50)]
+    assert megabytes == [4, 4, 16, 32, 32]
+
+
 def test_a_mass_of_equal_rows_is_folded_before_it_can_swamp_a_block(spark):
     rows = texts(spark, [(7, "again")] * 1000 + [(i, "twice") for i in range(100, 300)] * 2)
     blocks = Blocks.deal(rows, ["doc_id", "text"], block_bytes=1000)
