@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from reelrank.operators.periods import latest_days
-from reelrank.plans.profile.facts import publish_facts, rating_facts
+from reelrank.plans.profile.facts import publish_facts
 from reelrank.plans.profile.genres import genre_distribution
 from reelrank.plans.profile.popularity import period_top
 from reelrank.plans.recall.backfill import quality_candidates_backfill, weekly_top_backfill
@@ -91,7 +91,7 @@ def test_the_period_includes_its_last_date(inputs):
 
 
 def test_genre_counts_add_up_to_the_published_facts(spark, inputs, tmp_path):
-    publish_facts(rating_facts(*inputs), tmp_path)
+    publish_facts(*inputs, tmp_path)
     counted = spark.sql("SELECT genre, count(*) AS facts FROM rating_facts GROUP BY genre")
     expected = {"Drama": 7, "Comedy": 4, "(unsorted)": 4, "Action": 2, "Sci-Fi": 2}
     assert dict(tuples(counted)) == expected
