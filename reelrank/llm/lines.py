@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import (
@@ -85,14 +85,16 @@ def remove_repeated_lines(documents: DataFrame, bound: EditBound = EditBound())
     numbers = repeated_lines(documents, bound).groupBy(*KEY).agg(
         F.collect_list(F.col("line_no").cast("int")).alias("removed")
     )
-    split = join_summary(keyed_rows(documents), numbers, KEY, "left").withColumn(
-        "lines", F.when(F.col("removed").isNotNull(), F.split("row.text", "\n"))
-    )
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shorter = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+
+    def without_removed(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    # As a lambda's argument, the text is split once, whatever the optimiser inlines.
+    shorter = F.transform(F.array(F.split("row.text", "\n")), without_removed)[0]
     return unpack_rows(
-        split,
-        text=F.coalesce(shorter, "row.text"),
+        join_summary(keyed_rows(documents), numbers, KEY, "left"),
+        text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shorter),
         removed_lines=F.zeroifnull(F.array_size("removed")).cast("long"),
     )
 
@@ -111,7 +113,7 @@ def repeated_lines(documents: DataFrame, bound: EditBound = EditBound()) -> Data
         _earliest_partners,
         ", ".join([_PLACES, "text BINARY", *[f"{name} LONG" for name in _PARTNER]]),
     )
-    pairs = pairs.join(suspects.toDF(*_PARTNER, "partner_text"), _PARTNER)
+    pairs = save_step(pairs).join(suspects.toDF(*_PARTNER, "partner_text"), _PARTNER)
     return exact.unionByName(map_batches(pairs, lambda rows: _verify(rows, bound), _PLACES))
 
 

@@ -55,6 +55,12 @@ def test_a_template_in_every_document_stays_once(spark):
     assert sorted(found) == [rows[0], *[(i, f"body{i}") for i in range(1, 3000)]]
 
 
+def test_the_result_for_a_document_of_very_many_lines_can_be_filtered(spark):
+    distinct = "\n".join(map(str, range(100_000)))
+    found = remove_repeated_lines(texts(spark, [(1, f"{distinct}\n{distinct}")]))
+    assert tuples(found.where("text != ''")) == [(1, distinct, 100_000)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(Random(1), 50_000)
     cases = [
