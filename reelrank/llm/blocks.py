@@ -74,7 +74,7 @@ class Blocks:
         Equal rows go to one block. So that a mass of them cannot swamp it, such a mass is folded
         into one row. The column ``copies`` says how many rows each stands for.
         """
-        draw, size = F.xxhash64(*by), F.octet_length(whole_text()) + _ROW_BYTES
+        draw, size = F.xxhash64(*by), F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
         groups = rows.groupBy(draw.alias("draw")).agg(
             F.max(size).alias("one"), F.sum(size).alias("all")
         )

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from reelrank.llm.lines import EditBound, remove_repeated_lines
+from reelrank.session import overriding
 from tests.llm.support import assert_passed_through, prose, texts, with_clashing_columns
 from tests.support import bag, tuples
 
@@ -49,9 +50,11 @@ def test_removed_lines_are_those_of_brute_force(spark, bound):
     assert sorted(tuples(remove_repeated_lines(documents, bound))) == expected
 
 
-def test_a_template_in_every_document_stays_once(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_template_in_every_document_stays_once(spark, ansi):
     rows = [(i, f"body{i}\nThis page was viewed {i} times") for i in range(3000)]
-    found = tuples(remove_repeated_lines(texts(spark, rows)), "doc_id", "text")
+    with overriding(spark, {"spark.sql.ansi.enabled": ansi}):
+        found = tuples(remove_repeated_lines(texts(spark, rows)), "doc_id", "text")
     assert sorted(found) == [rows[0], *[(i, f"body{i}") for i in range(1, 3000)]]
 
 
