@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -53,6 +54,29 @@ def test_tables_equal_counting_in_one_place_however_tasks_flush(spark, corpus, m
     assert (again.mixer.weights == model.mixer.weights).all()
 
 
+def test_tables_keep_growing_with_the_distinct_contexts(spark):
+    # Made-up noise, in which nearly every context is new.
+    random = Random(2)
+    noise = [(index, random.randbytes(5000).hex()) for index in range(250)]
+    grown = train_language_model(texts(spark, noise), warm_up_texts=4)
+    assert grown.tables is None and grown.table_bits == 25 and grown.parts.count() == 128
+    scored = score_texts(texts(spark, [noise[0], (1, random.randbytes(5000).hex())]), grown)
+    found = dict(tuples(scored, "doc_id", "bits_per_byte"))
+    assert found[0] < 4 < found[1] < 4.5
+
+
+def test_tables_that_stay_in_spark_give_the_same_scores(spark, corpus, model, monkeypatch):
+    monkeypatch.setattr(language_model, "_CELLS_PER_HISTORY", 4096)
+    broadcast = train_language_model(texts(spark, enumerate(corpus)))
+    assert broadcast.table_bits > model.table_bits
+    odd = [(1, None), (1, None), (None, "It\tRAINED "), (2, "é\0😀 it rained " * 5000)]
+    rows = [*enumerate(corpus), *odd, (3, prose(Random(3), 9000))]
+    documents = with_clashing_columns(texts(spark, rows))
+    looked_up = score_texts(documents, replace(broadcast, tables=None))
+    assert Counter(looked_up.collect()) == Counter(score_texts(documents, broadcast).collect())
+    assert score_texts(documents.limit(0), replace(broadcast, tables=None)).collect() == []
+
+
 def test_probabilities_of_different_texts_add_up_to_at_most_one(model):
     candidates = ["", *PHRASES, *[f"{one} {other}" for one in PHRASES for other in PHRASES]]
     candidates += [f"{text} {phrase}" for text in candidates[5:] for phrase in PHRASES]
