@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from copy import deepcopy
 from dataclasses import replace
 from random import Random
 
@@ -77,6 +78,22 @@ def test_tables_that_stay_in_spark_give_the_same_scores(spark, corpus, model, mo
     assert score_texts(documents.limit(0), replace(broadcast, tables=None)).collect() == []
 
 
+def test_the_byte_code_knows_a_script_that_only_one_text_has(spark, corpus):
+    rare = "ξένο"
+    code = train_language_model(texts(spark, enumerate([*corpus, rare])), warm_up_texts=1).code
+    assert not code.symbols(np.frombuffer(b" " * 6 + rare.encode(), np.uint8)).any()
+
+
+def test_a_text_that_no_predictor_knows_teaches_its_own_copy_of_the_mixer(model):
+    before, unseen = deepcopy(model.mixer), np.zeros_like(model.tables)
+    streams = [token_stream("ξένο ".encode() * times) for times in (10, 1000)]
+    short, long = code_lengths(streams, model.code, unseen, model.mixer)
+    assert long / 1000 < short / 10 / 2
+    assert code_lengths(streams[:1], model.code, unseen, model.mixer) == [short]
+    assert (model.mixer.weights == before.weights).all()
+    assert (model.mixer.corrections == before.corrections).all()
+
+
 def test_probabilities_of_different_texts_add_up_to_at_most_one(model):
     candidates = ["", *PHRASES, *[f"{one} {other}" for one in PHRASES for other in PHRASES]]
     candidates += [f"{text} {phrase}" for text in candidates[5:] for phrase in PHRASES]
