@@ -38,7 +38,7 @@ Weights = Mapping[str | None, float]
 def mix_sources(
     documents: DataFrame,
     weights: Weights,
-    slots: int | None = None,
+    slots: int | Mapping[str | None, int] | None = None,
     block_size: int = BLOCK_SIZE,
     size: Column | None = None,
     seed: int = 0,
@@ -49,7 +49,8 @@ def mix_sources(
     much size. A document then belongs to the block in which it starts, and a null or lower size
     counts as 1. Adds ``target_weight``, ``slot``, ``position`` (sort by it for the training order)
     and ``in_mix``, which marks the first ``slots`` slots. By default, the mixture ends where a
-    source first runs dry. In a longer one, such a source leaves its slots empty.
+    source first runs dry. In a longer one, such a source leaves its slots empty. ``slots`` may also
+    give each source its own number of blocks, which are then in the mixture wherever they fall.
 
     ``None`` is the key of the null source. Rows of a source without weight get no slot and are not
     in the mixture. Ids and texts only seed the shuffle, so null, empty or long ones are no matter.
@@ -66,11 +67,15 @@ def mix_sources(
         rounds = [divmod(blocks.get(source, 0), quota) for source, quota in quotas.items()]
         dry = (full * period + own[rest] for (full, rest), own in zip(rounds, turns, strict=True))
         slots = min(dry, default=0)
+    if isinstance(slots, Mapping):
+        budgets, in_mix = slots, F.col("block") < F.col("budget")
+    else:
+        budgets, in_mix = {}, F.col("slot") < slots
 
     lanes = _broadcast_table(
         spark,
-        "name STRING, lane LONG, quota LONG",
-        [(source, lane, quota) for lane, (source, quota) in enumerate(quotas.items())],
+        "name STRING, lane LONG, quota LONG, budget LONG",
+        [(name, lane, quotas[name], budgets.get(name, 0)) for lane, name in enumerate(quotas)],
     )
     timetable = _broadcast_table(
         spark,
@@ -95,7 +100,7 @@ def mix_sources(
         target_weight=F.zeroifnull("quota") / period,
         slot=F.col("slot"),
         position=F.col("slot") * block_size + F.col("offset") % block_size,
-        in_mix=F.coalesce(F.col("slot") < slots, F.lit(False)),
+        in_mix=F.coalesce(in_mix, F.lit(False)),
     )
 
 
@@ -103,12 +108,13 @@ def mix_evenly(documents: DataFrame, times_mean: float = 1.0) -> DataFrame:
     """:func:`mix_sources` with weights that keep the large sources from drowning the others.
 
     Each source weighs what it holds, up to ``times_mean`` the documents of the average source. The
-    mixture is as long as that allows, so the smaller sources are used whole.
+    mixture is as long as that allows, so the smaller sources are used whole. Where the weights
+    have to be rounded to fit a period, that moves blocks in the order but drops none.
     """
     blocks = source_blocks(documents)
     cap = math.ceil(times_mean * sum(blocks.values()) / max(len(blocks), 1))
     weights = {source: min(count, cap) for source, count in blocks.items()}
-    return mix_sources(documents, weights, slots=sum(weights.values()))
+    return mix_sources(documents, weights, slots=weights)
 
 
 def source_blocks(

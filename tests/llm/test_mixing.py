@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reelrank.llm import mixing
 from reelrank.llm.mixing import MAX_PERIOD, mix_evenly, mix_sources, pfair_period, whole_quotas
 from reelrank.session import overriding
 from tests.llm.support import assert_passed_through, with_clashing_columns
@@ -75,6 +76,14 @@ def test_mixing_evenly_cuts_only_the_dominant_source(documents):
     }
 
 
+def test_mixing_evenly_keeps_the_same_documents_when_weights_are_rounded(documents, monkeypatch):
+    expected = bag(mix_evenly(documents).where("in_mix"), "source", "doc_id")
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 8)
+    rounded = mix_evenly(documents).where("in_mix")
+    assert bag(rounded, "source", "doc_id") == expected
+    assert set(bag(rounded, "position").values()) == {1}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a", None), (1, "a", None), (None, None, ""), (2, None, "x" * 10**6), (3, "b", "")]
     documents = with_clashing_columns(table(spark, DOCUMENTS, rows))
