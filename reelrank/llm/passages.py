@@ -11,6 +11,10 @@ Comparing with the earliest document alone keeps the work linear, however many d
 passage. It misleads where that document holds only scraps or a distant variant of the passage. So
 the runs that it leaves unexplained are matched again among themselves, by hashes of each whole run
 and of every half run, one of which survives an edit. No word-for-word repeat is missed.
+
+A passage may also drift, so that a run is near a variant of it but no longer near the earliest
+text. It then shares with that variant a shingle that the earliest text lacks. So the *edits* that
+verification comes across join the second matching, where their shingles lead to the variants.
 """
 
 from __future__ import annotations
@@ -182,18 +186,24 @@ def _claims_by_windows(windows: _Intervals, tally: Tally, rule: PassageRule) ->
 
 def _survey_halves(excerpts: pa.Table, rule: PassageRule) -> tuple[Occurrences, _Intervals]:
     words = words_of(excerpts["text"])
-    rolling, keys, starts, ends = RollingHash(words.hashes), [], [], []
-    for width in (rule.min_words, max(rule.run_shingles // 2, rule.shingle_words)):
+    rolling, keys, starts, ends, offers = RollingHash(words.hashes), [], [], [], []
+    is_edit = np.diff(words.bounds) < rule.min_words
+    half = max(rule.run_shingles // 2, rule.shingle_words)
+    # Runs ask for every kind of key, but only edits are sources of single shingles.
+    kinds = (rule.min_words, ~is_edit), (half, ~is_edit), (rule.shingle_words, is_edit)
+    for kind, (width, is_source) in enumerate(kinds):
         rows, at = words.run_starts(width)
-        keys.append(tagged(rolling.between(at, at + width), width))
+        keys.append(tagged(rolling.between(at, at + width), kind))
         starts.append(np.maximum(at + width - rule.min_words, words.bounds[rows]))
         ends.append(np.minimum(at, words.bounds[rows + 1] - rule.min_words) + 1)
+        offers.append(is_source[rows])
     found = _Intervals(excerpts, words, np.concatenate(starts), np.concatenate(ends))
-    return Occurrences(np.concatenate(keys), places=[found.doc_ids]), found
+    places = np.where(np.concatenate(offers), found.doc_ids, NO_ID)
+    return Occurrences(np.concatenate(keys), places=[places]), found
 
 
 def _claims_by_halves(halves: _Intervals, tally: Tally, rule: PassageRule) -> pa.Table:
-    borrowed = tally.earliest[:, 0] < halves.doc_ids
+    borrowed = (tally.earliest[:, 0] < halves.doc_ids) & (halves.starts < halves.ends)
     intervals = tally.earliest[borrowed, 0], halves.starts[borrowed], halves.ends[borrowed]
     return _claims(halves, *join_intervals(*intervals, 1, rule.min_words - 2), rule)
 
@@ -235,7 +245,7 @@ def _verify(batches: Batches, rule: PassageRule) -> Batches:
 
 
 def _findings(cases: pa.RecordBatch, rule: PassageRule) -> Batches:
-    """The verified passages, without text, and the stretches that their source does not explain."""
+    """The verified passages, without text, the stretches left unexplained, and the edits."""
     excerpts = pa.Table.from_struct_array(cases["excerpts"].flatten())
     case_of = np.repeat(np.arange(cases.num_rows), cases["excerpts"].value_lengths().to_numpy())
     words, source_words = words_of(excerpts["text"]), words_of(cases["text"])
@@ -267,6 +277,11 @@ def _findings(cases: pa.RecordBatch, rule: PassageRule) -> Batches:
     firsts, lasts = true_ranges(marked(runs[~explained]))
     yield pa.record_batch(rows(firsts, lasts - 1 + rule.min_words))
 
+    # An edit is a gap between two shared shingles. It is known by being shorter than a run.
+    gaps, within_text = np.diff(found), np.diff(_text_of(words, found)) == 0
+    edits = np.flatnonzero(within_text & (gaps > 1) & (gaps <= rule.run_shingles))
+    yield pa.record_batch(rows(found[edits] + 1, found[edits + 1] - 1 + rule.shingle_words))
+
 
 def _text_of(words: Words, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.bounds, positions, side="right") - 1

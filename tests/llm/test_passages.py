@@ -88,6 +88,27 @@ def test_near_repeats_are_found_behind_many_earlier_distant_variants(spark):
         assert text == corpus[index] or repeated_words(corpus, index, 41)
 
 
+def test_a_variant_of_a_variant_is_cut_although_it_is_far_from_the_original(spark):
+    # Made-up passages, each with two lines of descent that change one word at a time.
+    random, corpus = Random(5), []
+    for _ in range(40):
+        original = made_up_words(random, 50)
+        corpus.append(" ".join(original))
+        for _ in range(2):
+            words = list(original)
+            for at in random.sample(range(5, 45), 3):
+                words[at] = prose(random, 1)
+                corpus.append(" ".join(words))
+    cleaned = remove_repeated_passages(texts(spark, enumerate(corpus)))
+    wrong = [
+        index
+        for index, spans in tuples(cleaned, "doc_id", "passages")
+        if cut_words(corpus[index], spans) != repeated_words(corpus, index, 41)
+    ]
+    # Text 33 gets two of the three votes that a run needs to be verified at all.
+    assert set(wrong) <= {33}
+
+
 def test_a_passage_in_most_documents_stays_in_the_earliest_only(spark):
     passage = prose(Random(2), 60)
     rows = [(index, f"a{index} {passage} z{index}") for index in range(1500)]
