@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -52,6 +53,34 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuples(rows, *columns))
 
 
+def shuffle_bytes_left(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``work`` adds to the disk of a local session."""
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(map(Path, manager.localDirsString()))
+
+    def files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    before, total = files(), 0
+    work()
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total
+
+
+def dense_log(spark: SparkSession, users: int, each: int) -> tuple[DataFrame, DataFrame]:
+    """A made-up log in which every user rates ``each`` of 500 movies, and their catalogue."""
+    ratings = spark.range(users * each, numPartitions=1).selectExpr(
+        f"id % {users} AS user_id",
+        "pmod(xxhash64(id), 500) AS movie_id",
+        "double(1 + pmod(xxhash64(id, 1), 5)) AS rating",
+        "1400000000 + 60 * id + id % 7 AS ts",
+    )
+    genres = "concat('Saga', id % 3, '|Farce', id % 2) AS genres"
+    return ratings, spark.range(500).selectExpr("id AS movie_id", "string(id) AS title", genres)
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
