@@ -190,6 +190,19 @@ def count_decisions(
     np.add.at(counts.reshape(-1), (2 * slots).take(positions) ^ steps, repeats.take(positions))
 
 
+def left_out_log_odds(
+    counts: np.ndarray, events: np.ndarray, repeats: np.ndarray, code: ByteCode
+) -> np.ndarray:
+    """The log-odds of each decision of some events, had those events not been counted."""
+    positions, steps = code.decisions(events & 0xFF)
+    slots = (events >> 8).astype(np.intp) % len(counts)
+    outcomes, own = (2 * slots).take(positions) ^ steps, repeats.take(positions)
+    np.subtract.at(counts.reshape(-1), outcomes, own)
+    others = counts.take(outcomes >> 1, axis=0)
+    np.add.at(counts.reshape(-1), outcomes, own)
+    return log_odds_table(others)
+
+
 def log_odds_table(counts: np.ndarray) -> np.ndarray:
     """Turn pairs of counts into one byte of log-odds each. Zero means that nothing was seen."""
     noes, ayes = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)

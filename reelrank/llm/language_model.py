@@ -4,12 +4,13 @@ Counts add up, so every training text is counted where it lies and only the dist
 task are shuffled, to the part of the hash tables that they fall in. The finished tables have one
 byte per cell, and grow with the number of distinct contexts. Up to 64 MB they are broadcast. Larger
 ones stay in Spark, where each block of texts asks each part for its distinct events. The scores are
-the same either way.
+the same either way. The mixer is trained on all texts too, through the same kind of lookup.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.arrays import from_blobs, opens_group, text_chunks, to_blobs
-from reelrank.llm.blocks import block_documents, document_blocks
+from reelrank.llm.blocks import BLOCK_BYTES, Blocks, block_count, block_documents, document_blocks
 from reelrank.llm.context_mixing import (
     ORDERS,
     ByteCode,
@@ -32,6 +33,7 @@ from reelrank.llm.context_mixing import (
     decision_cells,
     distinct_events,
     history_hashes,
+    left_out_log_odds,
     log_odds_table,
     token_stream,
 )
@@ -54,6 +56,9 @@ _CELLS_PER_HISTORY = 8
 _SKETCH_SIZE = 4096
 # Blocks are scored in up to this many waves, and a wave's shuffle files are freed before the next.
 _WAVES = 8
+# The mixer learns on at least this many blocks, so that most counts remain when one is left out.
+_MIN_BLOCKS = 8
+_TEXT_OVERHEAD = 64
 _PART_BITS = 18
 _CHUNK_BYTES = 4 << 20
 # A task sends its counts on when it holds this many distinct events, or before one can overflow.
@@ -85,45 +90,35 @@ class LanguageModel:
 def train_language_model(documents: DataFrame, warm_up_texts: int = WARM_UP_TEXTS) -> LanguageModel:
     """Count every byte of every ``text``, null as empty and repeated rows each time.
 
-    The byte code and the tables come from all texts. The mixer, a logistic classifier of the next
-    bit, goes on learning within every text that is scored. Only its starting point comes from up to
-    ``warm_up_texts`` texts, chosen by a hash. It reads them with their own counts left out, so it
-    learns how far to trust each predictor on new text. No texts give eight bits per byte.
+    The byte code, the tables and the mixer all come from all texts. The mixer, a logistic
+    classifier of the next bit, reads every text with its own counts left out, so it learns how far
+    to trust each predictor on new text. It is handed ``warm_up_texts`` of them at a time, and goes
+    on learning within every text that is scored. No texts give eight bits per byte.
     """
+    if warm_up_texts < 1:
+        raise ValueError("the mixer must read at least one text at a time")
     documents = documents.select("doc_id", whole_text().alias("text"))
     texts = documents.select("text")
-    count = texts.count()
     code, histories = _survey(texts)
     table_bits = max((_CELLS_PER_HISTORY * histories).bit_length(), _PART_BITS)
-    sample = documents.orderBy(F.xxhash64("doc_id", "text")).limit(min(warm_up_texts, count // 8))
-    sample = save_step(sample.select("text"))
-    streams = _streams(sample.toArrow()["text"])
 
     def finish(key: tuple, partial_counts: Batches) -> Batches:
-        total, sampled = counts = np.zeros((2, *_PART_SHAPE), np.int64)
+        counts = np.zeros(_PART_SHAPE, np.int64)
         for batch in partial_counts:
             for row in batch.to_pylist():
                 cells, repeats = _unpack(row["payload"])
-                counts[row["sampled"], row["predictor"]].reshape(-1)[cells] += repeats
-        tables = pa.compress(log_odds_table(total).tobytes(), "zstd", asbytes=True)
-        total, sampled = total.reshape(-1, 2), sampled.reshape(-1, 2)
-        cells = np.flatnonzero(sampled[:, 0] | sampled[:, 1])
-        left_out = log_odds_table(total[cells] - sampled[cells]).view(np.uint8)
-        warm_up = pa.array([_pack(cells, left_out) if len(cells) else None], pa.binary())
-        part = pa.array([key[0].as_py()], pa.int32())
-        yield pa.record_batch([part, [tables], warm_up], ["part", "tables", "warm_up"])
-
-    parts = (
+                counts[row["predictor"]].reshape(-1)[cells] += repeats
+        tables = pa.compress(log_odds_table(counts).tobytes(), "zstd", asbytes=True)
+        cells = np.flatnonzero(counts)
+        part, packed = pa.array([key[0].as_py()], pa.int32()), _pack(cells, counts.take(cells))
+        yield pa.record_batch([part, [tables], [packed]], ["part", "tables", "counts"])
+
+    parts = save_step(
         _decision_counts(texts, code, table_bits)
-        .withColumn("sampled", F.lit(0))
-        .unionByName(_decision_counts(sample, code, table_bits).withColumn("sampled", F.lit(1)))
         .groupBy("part")
-        .applyInArrow(finish, "part INT, tables BINARY, warm_up BINARY")
+        .applyInArrow(finish, "part INT, tables BINARY, counts BINARY")
     )
-    parts, mixer = save_step(parts), Mixer.neutral()
-    if streams:
-        excerpt = _warm_up_excerpt(parts, streams, code, table_bits)
-        code_lengths(streams, code, excerpt, mixer, learn=True)
+    mixer = _fit_mixer(documents, parts.select("part", "counts"), code, table_bits, warm_up_texts)
     parts = parts.select("part", "tables")
     fits = len(ORDERS) << table_bits <= MAX_BROADCAST_BYTES
     tables = _gather(parts, table_bits) if fits else None
@@ -195,27 +190,98 @@ def _costs_by_block(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
         block = block_documents(block)
         streams = _streams(block["text"])
-        replies = replies.sort_by([("predictor", "ascending"), ("part", "ascending")])
-        excerpt = Excerpt.of(streams, code, table_bits, from_blobs(replies["payload"], np.int8)[0])
+        excerpt = _excerpt(streams, replies, code, table_bits)
         bits, sizes = code_lengths(streams, code, excerpt, mixer), list(map(len, streams))
         return pa.table({name: block[name] for name in KEY} | {"bits": bits, "bytes": sizes})
 
-    def costs(rows: DataFrame) -> DataFrame:
+    return _in_waves(document_blocks(documents), model.parts, ask, answer, conclude, _COSTS)
+
+
+def _fit_mixer(
+    documents: DataFrame, parts: DataFrame, code: ByteCode, table_bits: int, texts_at_once: int
+) -> Mixer:
+    """The mean, by bytes, of the mixers that all blocks learn from the other blocks' counts."""
+
+    def ask(key: tuple, block: pa.Table) -> pa.Table:
+        tallies = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * len(ORDERS)
+        all_copies = block["copies"].to_numpy().astype(np.int64)
+        for copies in np.unique(all_copies):
+            texts = block["text"].filter(all_copies == copies).combine_chunks()
+            for streams in map(_streams, text_chunks(texts, _CHUNK_BYTES)):
+                fresh = list(map(_tally, context_events(streams, code, table_bits)))
+                for index, (events, repeats) in enumerate(fresh):
+                    tallies[index] = _merge_tallies(tallies[index], (events, repeats * copies))
+        requests = pa.Table.from_batches(list(map(_tally_rows, range(len(ORDERS)), tallies)))
+        number = pa.array(np.full(requests.num_rows, key[0].as_py(), np.int32))
+        return requests.select(["part", "predictor", "payload"]).add_column(1, "block", number)
+
+    def answer(requests: pa.Table, part: pa.Table) -> pa.Table:
+        counts = np.zeros(_PART_SHAPE, np.int64)
+        if part.num_rows and requests.num_rows:
+            counts.put(*_unpack(part["counts"][0].as_py()))
+        replies = [
+            left_out_log_odds(counts[row["predictor"]], *_unpack(row["payload"]), code).tobytes()
+            for row in requests.to_pylist()
+        ]
+        payloads = pa.array(replies, pa.binary())
+        return requests.drop_columns("payload").append_column("payload", payloads)
+
+    def learn(block: pa.Table, replies: pa.Table) -> pa.Table:
+        streams, mixer = _streams(block_documents(block)["text"]), Mixer.neutral()
+        excerpt = _excerpt(streams, replies, code, table_bits)
+        for first in range(0, len(streams), texts_at_once):
+            some = streams[first : first + texts_at_once]
+            own = excerpt.select(first + np.arange(len(some)))
+            code_lengths(some, code, own, mixer, learn=True)
+        values = np.append(mixer.weights, mixer.corrections)
+        return pa.table({"learned": [values], "bytes": [sum(map(len, streams))]})
+
+    # The blocks depend on the texts alone, so that every cluster learns the same mixer.
+    size = documents.agg(F.zeroifnull(F.sum(F.octet_length("text") + _TEXT_OVERHEAD))).first()[0]
+    count = max(block_count(size, BLOCK_BYTES), _MIN_BLOCKS)
+    block = F.pmod(F.xxhash64(*KEY), F.lit(count)).cast("int")
+    blocks = Blocks(document_blocks(documents).rows.withColumn("block", block), count)
+    mixers = _in_waves(blocks, parts, ask, answer, learn, "learned ARRAY<FLOAT>, bytes LONG")
+    # Decimals add up to the same in any order.
+    total = F.sum(F.col("col").cast("decimal(16, 8)") * F.col("bytes")).cast("double")
+    entries = mixers.select("bytes", F.posexplode("learned"))
+    means = entries.groupBy("pos").agg(total / F.sum("bytes"))
+    values, mixer = np.array([mean for _, mean in sorted(means.collect())]), Mixer.neutral()
+    if len(values):
+        mixer.weights.flat[:], mixer.corrections[:] = np.split(values, [mixer.weights.size])
+    return mixer
+
+
+def _excerpt(streams: list[bytes], replies: pa.Table, code: ByteCode, table_bits: int) -> Excerpt:
+    replies = replies.sort_by([("predictor", "ascending"), ("part", "ascending")])
+    return Excerpt.of(streams, code, table_bits, from_blobs(replies["payload"], np.int8)[0])
+
+
+def _in_waves(
+    blocks: Blocks,
+    parts: DataFrame,
+    ask: Callable,
+    answer: Callable,
+    conclude: Callable,
+    schema: str,
+) -> DataFrame:
+    """Let blocks ``ask``, the parts of the tables ``answer``, and the blocks ``conclude``."""
+
+    def outcome(rows: DataFrame) -> DataFrame:
         # Both passes over the blocks read the same shuffle files.
         texts = in_even_groups(rows, "block")
         requests = in_even_groups(texts.applyInArrow(ask, _LOOKUPS), "part")
-        by_part = requests.cogroup(in_even_groups(model.parts, "part"))
+        by_part = requests.cogroup(in_even_groups(parts, "part"))
         replies = in_even_groups(by_part.applyInArrow(answer, _LOOKUPS), "block")
-        return save_step(texts.cogroup(replies).applyInArrow(conclude, _COSTS))
+        return save_step(texts.cogroup(replies).applyInArrow(conclude, schema))
 
-    blocks = document_blocks(documents)
-    cores = documents.sparkSession.sparkContext.defaultParallelism
+    cores = parts.sparkSession.sparkContext.defaultParallelism
     per_wave = cores * max(math.ceil(blocks.count / (_WAVES * cores)), 2)
     waves = (
         blocks.rows.where(F.col("block").between(first, first + per_wave - 1))
         for first in range(0, blocks.count, per_wave)
     )
-    return reduce(DataFrame.unionByName, map(costs, waves))
+    return reduce(DataFrame.unionByName, map(outcome, waves))
 
 
 @dataclass(frozen=True)
@@ -315,10 +381,8 @@ def _count_events(batches: Batches, code: ByteCode, table_bits: int) -> Batches:
     tallies, counted = [empty] * len(ORDERS), 0
 
     def flush() -> Batches:
-        for predictor, (events, repeats) in enumerate(tallies):
-            parts, bounds = _part_bounds(events)
-            spans = map(slice, bounds[:-1], bounds[1:])
-            yield _count_rows(predictor, parts, [_pack(events[at], repeats[at]) for at in spans])
+        for predictor, tally in enumerate(tallies):
+            yield _tally_rows(predictor, tally)
             tallies[predictor] = empty
 
     for batch in batches:
@@ -357,6 +421,13 @@ def _merge_tallies(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]
     return events[opens], repeats[opens]
 
 
+def _tally_rows(predictor: int, tally: tuple) -> pa.RecordBatch:
+    events, repeats = tally
+    parts, bounds = _part_bounds(events)
+    spans = map(slice, bounds[:-1], bounds[1:])
+    return _count_rows(predictor, parts, [_pack(events[at], repeats[at]) for at in spans])
+
+
 def _count_rows(predictor: int, parts: np.ndarray | list, payloads: list[bytes]) -> pa.RecordBatch:
     numbers = [pa.array(own, pa.int32()) for own in ([predictor] * len(parts), parts)]
     columns = [*numbers, pa.array(payloads, pa.binary())]

@@ -55,6 +55,22 @@ def test_tables_equal_counting_in_one_place_however_tasks_flush(spark, corpus, m
     assert (again.mixer.weights == model.mixer.weights).all()
 
 
+def test_the_mixer_reads_every_text_without_the_counts_of_its_own_rows(spark, corpus, monkeypatch):
+    read, leaked = (spark.sparkContext.accumulator(0) for _ in range(2))
+    rare = "ξένο" * 20
+
+    def spy(streams, code, excerpt, mixer, learn):
+        read.add(len(streams))
+        for stream, starts in zip(streams, excerpt.starts):
+            if rare.encode() in stream:
+                leaked.add(int(np.count_nonzero(excerpt.values[starts[2, 8:100]])))
+        return code_lengths(streams, code, excerpt, mixer, learn)
+
+    monkeypatch.setattr(language_model, "code_lengths", spy)
+    train_language_model(texts(spark, [*enumerate(corpus), (-1, rare), (-1, rare)]))
+    assert (read.value, leaked.value) == (len(corpus) + 1, 0)
+
+
 def test_tables_keep_growing_with_the_distinct_contexts(spark):
     # Made-up noise, in which nearly every context is new.
     random = Random(2)
