@@ -40,10 +40,10 @@ def read_csv(
     return rows.select(*[_checked(field).alias(field.name) for field in layout.fields])
 
 
-def write_csv(rows: DataFrame, folder: str, layout: Layout) -> None:
+def write_csv(rows: DataFrame, folder: str, layout: Layout, compression: str = "none") -> None:
     """Export a table to ``folder`` as :func:`read_csv` expects it. It must not be there yet."""
     headed = rows.select(*[F.col(field.name).alias(field.heading) for field in layout.fields])
-    headed.write.options(**_DIALECT).csv(f"{folder}/{layout.file_name}")
+    headed.write.options(**_DIALECT).csv(f"{folder}/{layout.file_name}", compression=compression)
 
 
 def _checked(field: Field) -> Column:

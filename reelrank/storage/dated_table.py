@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ class DatedTable(SavedTable):
     :func:`in_time_order` let Parquet's statistics skip all but the row groups of the wanted dates.
     """
 
+    # Titles repeat on every row but outgrow Parquet's dictionaries, so they need a strong codec.
+    _parquet_options: ClassVar[dict[str, str]] = {"compression": "zstd"}
+
     def save(self, rows: DataFrame, batch: Batch | None = None) -> DatedTable:
         """Make ``rows`` the whole table."""
         self.replace(rows, F.zeroifnull(F.year(event_date("ts"))), batch, sort_by="ts")

@@ -16,7 +16,7 @@ import json
 import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,6 +51,8 @@ class _Version:
 class SavedTable:
     """A table under ``path``, made of named parts that can be replaced separately."""
 
+    _parquet_options: ClassVar[dict[str, str]] = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
@@ -147,12 +149,13 @@ class SavedTable:
         folder = self._data.new_folder(_FOLDER_LABEL)
         self._last_used[folder] = 0
         if isinstance(part, str):
-            rows.write.parquet(folder.path, mode="append")
+            rows.write.options(**self._parquet_options).parquet(folder.path, mode="append")
             return {part: folder.name}
         parted = rows.withColumn(_PART_COLUMN, part)
         if sort_by:
             parted = parted.sortWithinPartitions(_PART_COLUMN, sort_by)
-        parted.write.parquet(folder.path, mode="append", partitionBy=_PART_COLUMN)
+        writer = parted.write.options(**self._parquet_options)
+        writer.parquet(folder.path, mode="append", partitionBy=_PART_COLUMN)
         prefix = f"{_PART_COLUMN}="
         return {
             entry.removeprefix(prefix): f"{folder.name}/{entry}"
