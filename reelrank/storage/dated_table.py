@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import UTC, event_date
 from reelrank.operators.periods import filter_date_range
+from reelrank.operators.sizes import split_limit
+from reelrank.session import overriding
 from reelrank.storage.saved_table import Batch, SavedTable
 
+# Rows take many times more room in a sort than in a file. So a row group, and with it what one task
+# reads to make the next table, is kept small enough to be sorted in memory.
+_SPLIT_BYTES = 16 << 20
+
 
 def in_time_order(rows: DataFrame) -> DataFrame:
     """Sort log rows by time. The ids spread a mass of rows that share one time over tasks."""
@@ -26,11 +32,16 @@ class DatedTable(SavedTable):
     """
 
     # Titles repeat on every row but outgrow Parquet's dictionaries, so they need a strong codec.
-    _parquet_options: ClassVar[dict[str, str]] = {"compression": "zstd"}
+    _parquet_options: ClassVar[dict[str, str]] = {
+        "compression": "zstd",
+        "parquet.block.size": str(_SPLIT_BYTES),
+    }
 
     def save(self, rows: DataFrame, batch: Batch | None = None) -> DatedTable:
         """Make ``rows`` the whole table."""
-        self.replace(rows, F.zeroifnull(F.year(event_date("ts"))), batch, sort_by="ts")
+        split = min(_SPLIT_BYTES, split_limit(rows.sparkSession))
+        with overriding(rows.sparkSession, {"spark.sql.files.maxPartitionBytes": str(split)}):
+            self.replace(rows, F.zeroifnull(F.year(event_date("ts"))), batch, sort_by="ts")
         return self
 
     def between(self, first: date, last: date, zone: str = UTC) -> DataFrame:

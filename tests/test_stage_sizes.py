@@ -1,13 +1,31 @@
 """Saved stages are compact, and no task sorts more than a bounded share of one."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelrank.jobs import exploration
+from reelrank.session import overriding
 from reelrank.sources.csv_files import read_csv, write_csv
 from reelrank.sources.layouts import RATINGS
+from reelrank.sources.tables import read_ratings_and_movies, write_table
+from reelrank.storage import dated_table
 from tests.support import bag, dense_log
 
 
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """Row groups of 1,000 rows, in a session that would read a whole stage in one task."""
+    monkeypatch.setattr(dated_table, "_SPLIT_BYTES", 16 << 10, raising=False)
+    options = dated_table.DatedTable._parquet_options
+    monkeypatch.setitem(options, "parquet.block.row.count.limit", "1000")
+    with overriding(spark, {"spark.sql.files.openCostInBytes": "64m"}):
+        yield
+
+
+def most_rows_in_a_file(rows) -> int:
+    return max(count for _, count in rows.groupBy("_metadata.file_path").count().collect())
+
+
 def test_compressed_csv_files_become_a_compressed_stage(spark, tmp_path):
     ratings, movies = dense_log(spark, users=50, each=20)
     write_csv(ratings, tmp_path, RATINGS, compression="gzip")
@@ -16,3 +34,12 @@ def test_compressed_csv_files_become_a_compressed_stage(spark, tmp_path):
     assert bag(saved.read(), *ratings.columns) == bag(ratings)
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_resumed_stage_is_sorted_in_bounded_pieces(spark, tmp_path, small_splits):
+    for name, rows in zip(("ratings", "movies"), dense_log(spark, users=200, each=100)):
+        write_table(rows, tmp_path, name)
+    inputs = read_ratings_and_movies(spark, tmp_path)
+    exploration.build_stages(*inputs, tmp_path, through="dated")
+    rows = exploration.build_stages(*inputs, tmp_path, resume=True)["by_genre"].rows
+    assert rows.count() == 40_000 and most_rows_in_a_file(rows) <= 10_000
