@@ -43,3 +43,9 @@ def test_a_resumed_stage_is_sorted_in_bounded_pieces(spark, tmp_path, small_spli
     exploration.build_stages(*inputs, tmp_path, through="dated")
     rows = exploration.build_stages(*inputs, tmp_path, resume=True)["by_genre"].rows
     assert rows.count() == 40_000 and most_rows_in_a_file(rows) <= 10_000
+
+
+def test_genre_rows_replace_a_table_in_bounded_pieces(spark, tmp_path, small_splits):
+    saved = exploration.save_dated_ratings(*dense_log(spark, users=200, each=100), tmp_path)
+    rows = exploration.replace_with_genre_rows(saved).read()
+    assert rows.count() == 40_000 and most_rows_in_a_file(rows) <= 10_000
