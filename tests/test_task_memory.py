@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.learning import taste_segments
 from reelrank.operators import sizes
 from reelrank.operators.joins import join_movies_by_user
 from tests.support import bag, dense_log
@@ -24,3 +25,15 @@ def test_users_are_gathered_after_a_join_that_moves_the_log(log, no_broadcast):
     homes = bag(joined, "user_id", "task")
     assert homes.total() == 4000 and len(homes) == 400
     assert most_rows_in_a_task(joined) < 400
+
+
+def test_mixes_are_built_in_more_tasks_as_the_log_grows(log, monkeypatch):
+    largest = []
+
+    def one_segment(users, *_):
+        largest.append(most_rows_in_a_task(users))
+        return users.withColumn("segment", F.lit(0))
+
+    monkeypatch.setattr(taste_segments, "_assign", one_segment)
+    assert taste_segments.taste_segments(*log).members.count() == 400
+    assert largest[0] < 40
