@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from reelrank.functions.bitsets import bitset_of, bitset_size, common_size
 from reelrank.mining.audiences import audience_pairs, like_pairs
 from reelrank.operators.aggregates import sums
+from reelrank.operators.frequency import hot_values
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.overlaps import count_shared_groups
 from reelrank.operators.ranking import best_first, number_list, top_k_per_group
+from reelrank.operators.sizes import bounded_partitions
 from reelrank.sources.tables import read_ratings_and_movies
 from reelrank.storage.scratch import checkpoint, materialize
 
@@ -48,17 +50,37 @@ def user_co_liked_candidates(ratings: DataFrame, movies: DataFrame, *, k: int =
 
     A movie scores its similarity to every liked movie that lists it as a neighbour. Returns
     ``user_id, movie_id, place, score, like_count``, the last being the number of such likes.
+
+    A like travels with its movie's whole list, which is unpacked only in the task that holds all of
+    the user's rows and picks their best. Only hot users' offers are shuffled one by one.
     """
     units = F.floor(F.col("similarity") * _SCORE_UNITS).alias("units")
     likes = checkpoint(like_pairs(ratings, movies))
     neighbours = _neighbours(likes, NEIGHBOURS, MIN_SHARED, HEAVY_LIKES)
+    offers = F.collect_list(F.struct("neighbour_id", units)).alias("offers")
+    lists = neighbours.groupBy("movie_id").agg(offers)
+    lists = materialize(lists.select("movie_id", "offers.neighbour_id", "offers.units"))
+    offered = join_lookup(likes, lists, "movie_id").drop("movie_id")
+    rows = offered.unionByName(audience_pairs(ratings, movies), allowMissingColumns=True)
+
+    partitions = bounded_partitions(likes, NEIGHBOURS * likes.count() + ratings.count())
+    is_hot = F.col("user_id").isin(hot_values(ratings, "user_id", one_in=partitions))
+    gathered = rows.where(~is_hot | F.col("user_id").isNull()).repartition(partitions, "user_id")
+    return _best_offers(gathered, k).unionByName(_best_offers(rows.where(is_hot), k))
+
+
+def _best_offers(rows: DataFrame, k: int) -> DataFrame:
+    """A row has either arrays of ``neighbour_id`` and ``units``, or a rated ``movie_id``."""
+    offer = F.inline_outer(F.arrays_zip("neighbour_id", "units"))
     scored = (
-        join_lookup(
-            likes, materialize(neighbours.select("movie_id", "neighbour_id", units)), "movie_id"
+        rows.select("user_id", F.col("movie_id").alias("rated_id"), offer)
+        .groupBy("user_id", F.coalesce("neighbour_id", "rated_id").alias("movie_id"))
+        .agg(
+            (F.sum("units") / _SCORE_UNITS).alias("score"),
+            F.count("units").alias("like_count"),
+            F.count("*").alias("row_count"),
         )
-        .groupBy("user_id", F.col("neighbour_id").alias("movie_id"))
-        .agg((F.sum("units") / _SCORE_UNITS).alias("score"), F.count("*").alias("like_count"))
-        .join(audience_pairs(ratings, movies), ["user_id", "movie_id"], "left_anti")
+        .where(F.col("like_count") == F.col("row_count"))
     )
     listed = top_k_per_group(scored, "user_id", best_first("score"), k)
     return listed.select("user_id", "movie_id", "place", "score", "like_count")

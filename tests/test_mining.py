@@ -144,3 +144,15 @@ def test_the_walk_spreads_the_score_of_a_dead_end_evenly(spark):
     scores = dict(tuples(movie_walk_rank(table(spark, "ratings", ratings), movies, steps=1)))
     even = 0.15 / 3 + 0.85 * (2 / 3) / 3
     assert scores == pytest.approx({1: even, 2: even + 0.85 / 3, 3: even})
+
+
+def test_ordinary_users_offers_are_unpacked_after_the_last_shuffle(spark, monkeypatch, capsys):
+    inputs = liked(spark, [{1, 2, 3}] * 3 + [{1}, {1, 2}])
+    lists = []
+    for hot in ([4], []):
+        monkeypatch.setattr(co_likes, "hot_values", lambda *_, hot=hot, **__: hot, raising=False)
+        found = co_likes.user_co_liked_candidates(*inputs)
+        lists.append(sorted(tuples(found, "user_id", "movie_id", "place", "like_count")))
+    assert lists[0] == lists[1] == [(3, 2, 1, 1), (3, 3, 2, 1), (4, 3, 1, 2)]
+    found.explain()
+    assert "Generate" in capsys.readouterr().out.partition("Exchange")[0]
