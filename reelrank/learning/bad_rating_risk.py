@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.scores import damped_mean, is_bad
 from reelrank.learning.logistic import LogisticModel, area_under_roc, fit_logistic, log_odds
 from reelrank.learning.splits import hold_out_latest_week
-from reelrank.operators.aggregates import quality_counts, sums
+from reelrank.operators.aggregates import gather_tail, quality_counts, sums
 from reelrank.operators.joins import join_lookup
 from reelrank.sources.tables import read_ratings_and_movies
 from reelrank.storage.scratch import checkpoint, checkpoint_measured, materialize
@@ -72,8 +72,9 @@ class RiskModel:
 
 def fit_risk_model(training: DataFrame) -> RiskModel:
     """Learn from non-null ratings."""
+    gathered = gather_tail(training.select("user_id", "movie_id", "rating"), "user_id", "movie_id")
     pairs, overall = checkpoint_measured(
-        training.groupBy("user_id", "movie_id").agg(
+        gathered.groupBy("user_id", "movie_id").agg(
             *quality_counts(), F.sum("rating").alias("rating_sum")
         ),
         **{total: F.zeroifnull(F.sum(total)) for total in _TOTALS},

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.learning import taste_segments
+from reelrank.learning.bad_rating_risk import fit_risk_model
 from reelrank.operators import sizes
 from reelrank.operators.joins import join_movies_by_user
 from tests.support import bag, dense_log
@@ -16,6 +17,20 @@ def log(spark, monkeypatch):
     return dense_log(spark, users=400, each=10)
 
 
+@pytest.fixture
+def grouped(spark, monkeypatch):
+    """The first table that is grouped by each list of column names."""
+    frame, tables = type(spark.range(0)), {}
+    group_by = frame.groupBy
+
+    def spy(rows, *keys):
+        tables.setdefault(tuple(map(str, keys)), rows)
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", spy)
+    return tables
+
+
 def most_rows_in_a_task(rows) -> int:
     return max(bag(rows.select(F.spark_partition_id().alias("task"))).values())
 
@@ -37,3 +52,9 @@ def test_mixes_are_built_in_more_tasks_as_the_log_grows(log, monkeypatch):
     monkeypatch.setattr(taste_segments, "_assign", one_segment)
     assert taste_segments.taste_segments(*log).members.count() == 400
     assert largest[0] < 40
+
+
+def test_track_records_are_totalled_in_bounded_tasks(log, grouped):
+    model = fit_risk_model(log[0].withColumn("rating", F.lit(4.0)))
+    assert bag(model.records.users, "user_rating_count") == {(10,): 400}
+    assert most_rows_in_a_task(grouped["user_id", "movie_id"]) < 400
