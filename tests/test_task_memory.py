@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.learning import taste_segments
+from reelrank.learning import pool_ranking, taste_segments
 from reelrank.learning.bad_rating_risk import fit_risk_model
 from reelrank.operators import sizes
 from reelrank.operators.joins import join_movies_by_user
@@ -58,3 +58,13 @@ def test_track_records_are_totalled_in_bounded_tasks(log, grouped):
     model = fit_risk_model(log[0].withColumn("rating", F.lit(4.0)))
     assert bag(model.records.users, "user_rating_count") == {(10,): 400}
     assert most_rows_in_a_task(grouped["user_id", "movie_id"]) < 400
+
+
+def test_snapshots_total_users_and_their_genres_in_bounded_tasks(log, grouped, monkeypatch):
+    pool = pool_ranking.Pool([1], [1.0], [1.0], [0.0], ["Saga1"], [[1.0]])
+    monkeypatch.setattr(pool_ranking, "_build_pool", lambda *_: pool)
+    [snapshot] = pool_ranking.snapshots(*log, 1)
+    assert snapshot.users.count() == 400
+    assert most_rows_in_a_task(grouped["user_id", "age"]) < 400
+    tasks = bag(grouped["user_id", "genre"].select(F.spark_partition_id().alias("task")))
+    assert len(tasks) >= tasks.total() / 200 > 8
