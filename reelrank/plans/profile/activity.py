@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import UTC, event_date, floor_to, weekday_name
-from reelrank.operators.aggregates import activity, quality_counts, sums
+from reelrank.operators.aggregates import activity, gather_tail, quality_counts, sums
 from reelrank.operators.joins import of_known_movies
 from reelrank.operators.periods import WEEK_DAYS
 from reelrank.sources.tables import read_ratings_and_movies, read_table
@@ -21,15 +21,20 @@ def daily_activity(ratings: DataFrame, movies: DataFrame, *, zone: str = UTC) ->
     Returns ``rating_date, weekday, row_count, user_count, movie_count, mean_rating, week_rows``,
     where ``week_rows`` covers the seven calendar dates that end on that one.
     """
+    timed = of_known_movies(ratings.where(F.col("ts").isNotNull()), movies)
+    dated = timed.withColumn("rating_date", event_date("ts", zone))
+
+    def distinct_count(owner: str) -> DataFrame:
+        keys = "rating_date", f"{owner}_id"
+        pairs = gather_tail(dated.select(*keys), *keys).distinct()
+        return pairs.groupBy("rating_date").agg(F.count(f"{owner}_id").alias(f"{owner}_count"))
+
     daily = checkpoint(
-        of_known_movies(ratings.where(F.col("ts").isNotNull()), movies)
-        .groupBy(event_date("ts", zone).alias("rating_date"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.count_distinct("movie_id").alias("movie_count"),
-            F.avg("rating").alias("mean_rating"),
-        )
+        dated.groupBy("rating_date")
+        .agg(F.count("*").alias("row_count"), F.avg("rating").alias("mean_rating"))
+        .join(distinct_count("user"), "rating_date")
+        .join(distinct_count("movie"), "rating_date")
+        .select("rating_date", "row_count", "user_count", "movie_count", "mean_rating")
     )
     span = daily.agg(F.sequence(F.min("rating_date"), F.max("rating_date")).alias("dates"))
     calendar = span.select(F.explode("dates").alias("rating_date"))

@@ -7,6 +7,7 @@ from reelrank.learning import pool_ranking, taste_segments
 from reelrank.learning.bad_rating_risk import fit_risk_model
 from reelrank.operators import sizes
 from reelrank.operators.joins import join_movies_by_user
+from reelrank.plans.profile import activity
 from tests.support import bag, dense_log
 
 
@@ -68,3 +69,11 @@ def test_snapshots_total_users_and_their_genres_in_bounded_tasks(log, grouped, m
     assert most_rows_in_a_task(grouped["user_id", "age"]) < 400
     tasks = bag(grouped["user_id", "genre"].select(F.spark_partition_id().alias("task")))
     assert len(tasks) >= tasks.total() / 200 > 8
+
+
+def test_daily_distinct_counts_do_not_multiply_the_rows_of_a_scan(log, monkeypatch, capsys):
+    monkeypatch.setattr(activity, "checkpoint", lambda rows: rows.explain() or rows.checkpoint())
+    found = activity.daily_activity(*log)
+    assert sum(row.row_count for row in found.collect()) == 4000
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan and plan.count(", 21), REPARTITION_BY_NUM") == 2
