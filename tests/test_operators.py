@@ -89,6 +89,14 @@ def test_a_hubs_edges_are_spread_and_each_meets_its_value_once(spark):
     assert not partitioned.rows.is_cached
 
 
+def test_millions_of_edges_still_send_one_sum_per_node_and_core(spark):
+    edges = spark.range(20_000_000).selectExpr("id AS key", "id AS next", "1.0 AS share")
+    many = overriding(spark, {"spark.sql.shuffle.partitions": "200"})
+    with many, iterating_over(edges, "key") as (partitioned,):
+        partitions = int(partitioned.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions <= max(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_row_numbers_and_running_sums_continue_across_partitions(spark):
     rows = spark.range(3000).selectExpr("id AS movie_id", "id * id % 7 AS score")
     numbered = number_rows(rows, best_first("score"), running_sums={"total": "score"})
