@@ -98,7 +98,7 @@ def build_stages(
     commit, so it is built again. ``prepare`` is applied to the inputs if they have to be read.
     """
     steps: dict[str, Callable[[DataFrame], DataFrame]] = {
-        "joined": lambda rows: in_time_order(join_movies(prepare(rows), prepare(movies))),
+        "joined": lambda rows: join_movies(rows, prepare(movies), in_time_order),
         "dated": partial(add_dates, zone=zone),
         "by_genre": explode_genres,
     }
@@ -108,7 +108,10 @@ def build_stages(
         table = DatedTable(ratings.sparkSession, f"{stage_dir}/{name}")
         reused = resume and table.last_batch(_ORIGIN) == origin
         if not reused:
-            table.save(steps[name](rows), Batch(_ORIGIN, origin))
+            source = prepare(rows) if name == "joined" else rows
+            built = steps[name](source)
+            row_count = built.count() if name == "by_genre" else None
+            table.save(built, Batch(_ORIGIN, origin), source, row_count)
         log.info("Stage %s was %s", name, "reused" if reused else "built")
         rows, origin = table.read(), zlib.crc32(f"{origin} {table.version()} {zone}".encode())
         stages[name] = Stage(table, reused)
@@ -169,8 +172,8 @@ def save_dated_ratings(
     ratings: DataFrame, movies: DataFrame, path: str, *, zone: str = UTC
 ) -> DatedTable:
     """Save the ``dated`` form of the ratings in one step, replacing any earlier table."""
-    dated = add_dates(in_time_order(join_movies(ratings, movies)), zone)
-    return DatedTable(ratings.sparkSession, path).save(dated)
+    dated = add_dates(join_movies(ratings, movies, in_time_order), zone)
+    return DatedTable(ratings.sparkSession, path).save(dated, source=ratings)
 
 
 def replace_with_genre_rows(table: DatedTable) -> DatedTable:
@@ -178,7 +181,8 @@ def replace_with_genre_rows(table: DatedTable) -> DatedTable:
     dated = table.read()
     if "genres" not in dated.columns:
         return table
-    return table.save(explode_genres(dated).select("genre", *dated.drop("genres").columns))
+    by_genre = explode_genres(dated).select("genre", *dated.drop("genres").columns)
+    return table.save(by_genre, source=dated, row_count=by_genre.count())
 
 
 def dated_ratings_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def publish_facts(
     any executor, and later queries read only the columns and the dates they need.
     """
     saved = DatedTable(ratings.sparkSession, path)
-    saved.save(as_facts(in_time_order(join_movies(ratings, movies)), zone))
+    saved.save(as_facts(join_movies(ratings, movies, in_time_order), zone), source=ratings)
     saved.read().createOrReplaceTempView(view)
     return saved
 

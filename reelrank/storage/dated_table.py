@@ -5,42 +5,57 @@ from __future__ import annotations
 from datetime import date, timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.calendar import UTC, event_date
 from reelrank.operators.periods import filter_date_range
-from reelrank.operators.sizes import split_limit
-from reelrank.session import overriding
+from reelrank.operators.sizes import estimated_bytes, merge_limit, split_limit
+from reelrank.session import overriding, shuffle_partitions
 from reelrank.storage.saved_table import Batch, SavedTable
 
 # Rows take many times more room in a sort than in a file. So a row group, and with it what one task
 # reads to make the next table, is kept small enough to be sorted in memory.
 _SPLIT_BYTES = 16 << 20
+# Well-compressed files hold many more rows in those bytes, so the rows are bounded too.
+_ROWS_PER_SORT = 1_000_000
 
 
 def in_time_order(rows: DataFrame) -> DataFrame:
     """Sort log rows by time. The ids spread a mass of rows that share one time over tasks."""
-    return rows.orderBy("ts", "user_id", "movie_id")
+    keys = "ts", "user_id", "movie_id"
+    # Unlike those of ``orderBy``, these ranges are kept when a join follows.
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 class DatedTable(SavedTable):
     """A saved table with one part per UTC year of ``ts``, and part 0 for undated rows.
 
-    The parts spare a reader the files of other years. Within a year, rows that were saved
-    :func:`in_time_order` let Parquet's statistics skip all but the row groups of the wanted dates.
+    The parts spare a reader the files of other years. Every file is sorted by time, so Parquet's
+    statistics skip all but its pages of the wanted dates. Rows that were put :func:`in_time_order`
+    have those pages in a few files.
     """
 
     # Titles repeat on every row but outgrow Parquet's dictionaries, so they need a strong codec.
     _parquet_options: ClassVar[dict[str, str]] = {
         "compression": "zstd",
         "parquet.block.size": str(_SPLIT_BYTES),
+        "parquet.block.row.count.limit": str(_ROWS_PER_SORT // 4),
     }
 
-    def save(self, rows: DataFrame, batch: Batch | None = None) -> DatedTable:
-        """Make ``rows`` the whole table."""
-        split = min(_SPLIT_BYTES, split_limit(rows.sparkSession))
-        with overriding(rows.sparkSession, {"spark.sql.files.maxPartitionBytes": str(split)}):
+    def save(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        source: DataFrame | None = None,
+        row_count: int | None = None,
+    ) -> DatedTable:
+        """Make ``rows`` the whole table.
+
+        ``source`` is the log that they are made from, by which the tasks are sized. Pass the
+        ``row_count`` too if there are more ``rows`` than it has.
+        """
+        with overriding(rows.sparkSession, _small_tasks(rows.sparkSession, source, row_count)):
             self.replace(rows, F.zeroifnull(F.year(event_date("ts"))), batch, sort_by="ts")
         return self
 
@@ -48,3 +63,20 @@ class DatedTable(SavedTable):
         """The rows dated from ``first`` to ``last`` in ``zone``, both included."""
         years = range((first - timedelta(days=1)).year, (last + timedelta(days=1)).year + 1)
         return filter_date_range(self.read(map(str, years)), first, last, zone)
+
+
+def _small_tasks(
+    spark: SparkSession, source: DataFrame | None, row_count: int | None
+) -> dict[str, str]:
+    """Settings under which a task can sort in memory what it reads from files or from a shuffle."""
+    split, merged = min(_SPLIT_BYTES, split_limit(spark)), min(_SPLIT_BYTES, merge_limit(spark))
+    partitions = shuffle_partitions(spark)
+    if source is not None and (tasks := (row_count or source.count()) // _ROWS_PER_SORT + 1) > 1:
+        split, partitions = min(split, estimated_bytes(source) // tasks + 1), max(partitions, tasks)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        # Spark's usual allowance for opening a file would leave each small file a task of its own.
+        "spark.sql.files.openCostInBytes": str(split // 64),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(merged),
+    }

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.jobs import exploration
 from reelrank.session import overriding
@@ -9,7 +10,7 @@ from reelrank.sources.csv_files import read_csv, write_csv
 from reelrank.sources.layouts import RATINGS
 from reelrank.sources.tables import read_ratings_and_movies, write_table
 from reelrank.storage import dated_table
-from tests.support import bag, dense_log
+from tests.support import bag, dense_log, shuffle_bytes_left
 
 
 @pytest.fixture
@@ -49,3 +50,33 @@ def test_genre_rows_replace_a_table_in_bounded_pieces(spark, tmp_path, small_spl
     saved = exploration.save_dated_ratings(*dense_log(spark, users=200, each=100), tmp_path)
     rows = exploration.replace_with_genre_rows(saved).read()
     assert rows.count() == 40_000 and most_rows_in_a_file(rows) <= 10_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_no_title_is_shuffled_with_its_ratings(spark, tmp_path, broadcast_limit):
+    ratings, _ = dense_log(spark, users=200, each=100)
+    ratings = ratings.withColumn("movie_id", F.expr("if(user_id % 5 = 0, 7, xxhash64(ts) % 5000)"))
+    # Made-up titles that do not compress.
+    columns = "id AS movie_id", "sha2(string(id), 512) AS title", "'Saga|Farce' AS genres"
+    movies = spark.range(-5000, 5000).selectExpr(*columns)
+    ratings = ratings.union(ratings.withColumn("ts", F.col("ts") - 40_000_000))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        moved = shuffle_bytes_left(
+            spark, lambda: exploration.save_dated_ratings(ratings, movies, tmp_path)
+        )
+    assert moved < 40_000 * 80
+    saved = dated_table.DatedTable(spark, tmp_path).read()
+    expected = exploration.add_dates(ratings.join(movies, "movie_id"))
+    assert bag(saved) == bag(expected, *saved.columns)
+    for path in tmp_path.rglob("*.parquet"):
+        times = pq.ParquetFile(path).read(["ts"])["ts"].to_pylist()
+        assert times == sorted(times)
+
+
+def test_sorts_are_bounded_in_rows_however_well_files_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dated_table, "_ROWS_PER_SORT", 500, raising=False)
+    options = dated_table.DatedTable._parquet_options
+    monkeypatch.setitem(options, "parquet.block.row.count.limit", "250")
+    saved = exploration.save_dated_ratings(*dense_log(spark, users=200, each=100), tmp_path)
+    rows = exploration.replace_with_genre_rows(saved).read()
+    assert rows.count() == 40_000 and most_rows_in_a_file(rows) <= 2_000
