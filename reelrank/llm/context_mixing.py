@@ -9,6 +9,9 @@ Bytes become decisions by a Huffman code of their ranks, which takes under three
 Many texts are read side by side, a segment of decisions at a time. After each segment, every text
 takes a gradient step on its own copy of the weights and the map, so no text's score depends on
 another's.
+
+Bytes with the same history have the same contexts and predictions. One sort brings them together,
+so that they are hashed, counted and looked up once.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from reelrank.llm.arrays import GOLDEN, bounds_of, mix, opens_group, slices_by_s
 from reelrank.llm.words import NON_WHITESPACE
 
 # The bytes of history that each predictor sees. ``None`` is the current word, from 2 to 8 bytes.
+# It comes last.
 ORDERS = (3, 5, 7, None)
 
 _END = b"\n"
@@ -31,6 +35,10 @@ _END = b"\n"
 _PADDING = b"\t" * 8
 _NODES = 256
 _WORD_POSITIONS = 8
+# From this position on, a word's context reaches the eighth byte back, which no other context does.
+_LONG_WORD = _WORD_POSITIONS - 1
+# The position in a word, by which of the last eight bytes are letters; the latest is the top bit.
+_IN_WORD = np.array([min(8 - (255 - bits).bit_length(), _LONG_WORD) for bits in range(256)], "u1")
 _GATES = _WORD_POSITIONS * 4
 # Tables hold log-odds in steps of 1/12, which fits a signed byte.
 _SCALE = 12
@@ -46,6 +54,13 @@ _MAX_GRADIENT = 50
 _PIECE_BYTES = 1 << 14
 _CHUNK_BYTES = 3 << 19
 _CHUNK_TEXTS = 160
+_SORTED_BYTES = 1 << 15
+# What the mixer reads of a decision. It is moved as one 64-bit number, which is the fastest way.
+_DECISION = np.dtype(
+    [("inputs", np.int8, len(ORDERS)), ("sign", np.int8), ("gate", np.uint8), ("row", np.int16)]
+)
+# Fills a text's last segment. It has no outcome, the first gate and a map row that no node has.
+_BLANK = np.array((0, 0, 0, (_NODES - 1) * _MAP_STEPS), _DECISION).view(np.int64).item()
 
 
 def token_stream(text: bytes) -> bytes:
@@ -107,9 +122,10 @@ class ByteCode:
     def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each decision of some symbols, the position of its symbol and its step."""
         symbols = symbols.astype(np.intp)
-        lengths = self.lengths.take(symbols)
+        lengths = self.lengths.take(symbols, mode="wrap")
         positions = np.repeat(np.arange(len(symbols)), lengths)
-        at = (self.starts.take(symbols) - bounds_of(lengths)[:-1]).take(positions, mode="wrap")
+        shifts = self.starts.take(symbols, mode="wrap") - lengths.cumsum() + lengths
+        at = shifts.take(positions, mode="wrap")
         at += np.arange(len(at))
         return positions, self.steps.take(at, mode="wrap")
 
@@ -118,31 +134,62 @@ class ByteCode:
 class Excerpt:
     """What some streams need of tables that are kept elsewhere.
 
-    ``values`` has the log-odds of every decision of their :func:`distinct_events`. ``starts`` says
-    for each stream, predictor and byte where in ``values`` its decisions are.
+    ``decisions`` has those of each history, as the mixer reads them. ``places`` says for each
+    stream and byte where its decisions begin.
     """
 
-    values: np.ndarray
-    starts: Sequence[np.ndarray]
+    decisions: np.ndarray
+    places: Sequence[np.ndarray]
 
     @classmethod
     def of(
         cls, streams: Sequence[bytes], code: ByteCode, table_bits: int, values: np.ndarray
     ) -> Excerpt:
-        """Lead every byte of ``streams`` to its place in ``values``."""
-        starts, done = context_events([*streams, b""], code, table_bits).view(np.int64), 0
-        for own in starts:
-            events, order = _sorted_with_order(own.view(np.uint64), table_bits + 8)
-            opens = np.flatnonzero(opens_group(events))
-            bounds = done + bounds_of(code.lengths[events[opens].astype(np.uint8)])
-            own[order] = np.repeat(bounds[:-1], np.diff(opens, append=len(events)))
+        """From the log-odds of every decision of the streams' :func:`distinct_events`."""
+        if not streams:
+            return cls(np.zeros(0, np.int64), [])
+        padded = _padded([*streams, b""])
+        places = np.empty(len(padded), np.min_scalar_type(-len(padded) * code.lengths.max()))
+        pieces, runs, done = [], [], 0
+        for order, edges, in_word, events in _histories(padded, code, table_bits):
+            symbols = events[0].astype(np.uint8)
+            bounds = done + bounds_of(code.lengths.take(symbols))
+            places.put(order, np.repeat(bounds[:-1].astype(places.dtype), np.diff(edges)), "clip")
+            pieces.append((slice(done, bounds[-1]), symbols, in_word))
+            runs.append([_runs(own, bounds) for own in events])
             done = bounds[-1]
+
+        starts, used = [], 0
+        for own in zip(*runs, strict=True):
+            found, used = _value_starts([events for events, _ in own], code, table_bits, used)
+            starts.append(found)
+
+        decisions = np.empty(done, np.int64)
+        for (span, symbols, in_word), own, *found in zip(pieces, runs, *starts, strict=True):
+            positions, steps = code.decisions(symbols)
+            depths = code.depths.take(steps, mode="wrap")
+            inputs = [
+                values.take(np.repeat(firsts, sizes) + depths, mode="wrap")
+                for firsts, (_, sizes) in zip(found, own, strict=True)
+            ]
+            decisions[span] = _pack_decisions(inputs, steps, in_word.take(positions, mode="wrap"))
         ends = np.cumsum([len(stream) + len(_PADDING) for stream in streams], dtype=np.int64)
-        return cls(values, np.split(starts, ends, axis=1)[:-1])
+        return cls(decisions, np.split(places, ends)[:-1])
+
+    @property
+    def values(self) -> np.ndarray:
+        """The log-odds of all predictors, decision by decision."""
+        return self.decisions.view(_DECISION)["inputs"].ravel()
+
+    @property
+    def starts(self) -> list[np.ndarray]:
+        """For each stream, predictor and byte, where in ``values`` its first decision is."""
+        predictors = np.arange(len(ORDERS))[:, None]
+        return [len(ORDERS) * own.astype(np.intp) + predictors for own in self.places]
 
     def select(self, rows: np.ndarray) -> Excerpt:
         """The excerpt for some of the streams."""
-        return Excerpt(self.values, [self.starts[row] for row in rows])
+        return Excerpt(self.decisions, [self.places[row] for row in rows])
 
 
 def byte_triples(streams: Sequence[bytes]) -> np.ndarray:
@@ -168,37 +215,47 @@ def context_events(streams: Sequence[bytes], code: ByteCode, table_bits: int) ->
     return events
 
 
+def event_tallies(
+    streams: Sequence[bytes], code: ByteCode, table_bits: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per predictor, the distinct :func:`context_events` in order, and how often each comes."""
+    tallies = []
+    for own in _event_runs(_padded(streams), code, table_bits):
+        events, repeats = map(np.concatenate, zip(*own, strict=True))
+        events, order = _sorted_with_order(events, table_bits + 8)
+        tallies.append(_runs(events, bounds_of(repeats.take(order, mode="wrap"))))
+    return tallies
+
+
 def distinct_events(streams: Sequence[bytes], code: ByteCode, table_bits: int) -> list[np.ndarray]:
     """Per predictor, the sorted events whose log-odds an :class:`Excerpt` holds."""
-    events = context_events([*streams, b""], code, table_bits)
-    events.sort()
-    return [own[opens_group(own)] for own in events]
+    runs = _event_runs(_padded([*streams, b""]), code, table_bits)
+    all_events = [np.concatenate([events for events, _ in own]) for own in runs]
+    for own in all_events:
+        own.sort()
+    return [own[opens_group(own)] for own in all_events]
 
 
 def decision_cells(events: np.ndarray, code: ByteCode) -> tuple[np.ndarray, np.ndarray]:
     """For each decision of some events, the position of its event and its cell in the table."""
     positions, steps = code.decisions(events & 0xFF)
-    return positions, (events >> 8).astype(np.intp).take(positions) ^ (steps >> 1)
+    return positions, (events >> 8).astype(np.intp).take(positions, mode="wrap") ^ (steps >> 1)
 
 
 def count_decisions(
     counts: np.ndarray, events: np.ndarray, repeats: np.ndarray, code: ByteCode
 ) -> None:
     """Add events to ``counts``, which has both outcomes of each cell of a part of a table."""
-    positions, steps = code.decisions(events & 0xFF)
-    slots = (events >> 8).astype(np.intp) % len(counts)
-    np.add.at(counts.reshape(-1), (2 * slots).take(positions) ^ steps, repeats.take(positions))
+    np.add.at(counts.reshape(-1), *_outcomes(counts, events, repeats, code))
 
 
 def left_out_log_odds(
     counts: np.ndarray, events: np.ndarray, repeats: np.ndarray, code: ByteCode
 ) -> np.ndarray:
     """The log-odds of each decision of some events, had those events not been counted."""
-    positions, steps = code.decisions(events & 0xFF)
-    slots = (events >> 8).astype(np.intp) % len(counts)
-    outcomes, own = (2 * slots).take(positions) ^ steps, repeats.take(positions)
+    outcomes, own = _outcomes(counts, events, repeats, code)
     np.subtract.at(counts.reshape(-1), outcomes, own)
-    others = counts.take(outcomes >> 1, axis=0)
+    others = counts.take(outcomes >> 1, axis=0, mode="wrap")
     np.add.at(counts.reshape(-1), outcomes, own)
     return log_odds_table(others)
 
@@ -244,6 +301,16 @@ def code_lengths(
     return bits
 
 
+def _outcomes(
+    counts: np.ndarray, events: np.ndarray, repeats: np.ndarray, code: ByteCode
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each decision's place in ``counts``, whose length is a power of two, and its repeats."""
+    positions, steps = code.decisions(events & 0xFF)
+    slots = (events >> 8).astype(np.intp) & len(counts) - 1
+    own = repeats.astype(counts.dtype).take(positions, mode="wrap")
+    return (2 * slots).take(positions, mode="wrap") ^ steps, own
+
+
 def _sorted_with_order(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort numbers of ``bits`` bits. It is faster where their positions fit in the spare bits."""
     spare = 64 - bits
@@ -279,62 +346,174 @@ def _pieces(padded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield piece, in_word
 
 
+def _slots(history: np.ndarray, in_word: np.ndarray, table_bits: int) -> np.ndarray:
+    """Each predictor's slots, given the eight bytes before each byte as one number."""
+    slots = np.empty((len(ORDERS), len(history)), np.uint64)
+    for own, order in zip(slots, ORDERS, strict=True):
+        np.right_shift(history, 64 - 8 * (order or np.maximum(in_word, 1) + 1), out=own)
+    slots *= GOLDEN
+    slots >>= 64 - table_bits
+    return slots
+
+
 def _contexts(padded: np.ndarray, table_bits: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Pieces with the eight bytes before them, each predictor's slots, and positions in words."""
     for piece, in_word in _pieces(padded):
         history = np.ndarray(len(piece) - 8, "<u8", piece, strides=1).copy()
-        slots = np.empty((len(ORDERS), len(history)), np.uint64)
-        for own, order in zip(slots, ORDERS, strict=True):
-            np.right_shift(history, 64 - 8 * (order or np.maximum(in_word, 1) + 1), out=own)
-        slots *= GOLDEN
-        slots >>= 64 - table_bits
-        yield piece, slots.view(np.int64), in_word
+        yield piece, _slots(history, in_word, table_bits).view(np.int64), in_word
+
+
+def _events(
+    history: np.ndarray, following: np.ndarray, code: ByteCode, table_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in words and each predictor's events, for bytes that follow these histories."""
+    letters = np.packbits(history.view(np.uint8) > ord(" "), bitorder="little")
+    in_word = _IN_WORD.take(letters, mode="wrap")
+    cells = code.rows.take((history >> 48).view(np.int64), mode="wrap") + following.astype(np.intp)
+    events = _slots(history, in_word, table_bits)
+    events <<= 8
+    events |= code.ranks.take(cells, mode="wrap").astype(np.uint64)
+    return in_word, events
+
+
+def _event_runs(padded: np.ndarray, code: ByteCode, table_bits: int) -> list[list[tuple]]:
+    """Per predictor, pieces of events and their repeats, in which most events come only once.
+
+    Each byte is sorted with the seven before it, latest first, so equal shorter contexts meet too.
+    """
+    runs = [[(np.zeros(0, np.uint64), np.zeros(0, np.uint32))] for _ in ORDERS]
+    windows = np.sort(np.ndarray(len(padded) - 7, "<u8", padded, strides=1)[1:])
+    for first in range(0, len(windows), _SORTED_BYTES):
+        some = windows[first : first + _SORTED_BYTES]
+        edges = np.flatnonzero(np.append(opens_group(some), True))
+        some = some.take(edges[:-1], mode="wrap")
+        in_word, (*by_order, by_word) = _events(some << 8, some >> 56, code, table_bits)
+        for own, events in zip(runs[:-1], by_order, strict=True):
+            own.append(_runs(events, edges))
+        short = np.flatnonzero(in_word < _LONG_WORD)
+        runs[-1].append(_runs(by_word[short], bounds_of(np.diff(edges)[short])))
+    for piece, in_word in _pieces(padded):
+        long = np.flatnonzero(in_word == _LONG_WORD)
+        history = np.ndarray(len(piece) - 8, "<u8", piece, strides=1)[long]
+        by_word = _events(history, piece[8:][long], code, table_bits)[1][-1]
+        runs[-1].append((by_word.copy(), np.ones(len(long), np.uint32)))
+    return runs
+
+
+def _histories(
+    padded: np.ndarray, code: ByteCode, table_bits: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Group the bytes that no predictor can tell apart, and yield some groups at a time.
+
+    That gives the bytes' positions, the groups' bounds among them, and each group's position in its
+    word and events. Equal bytes are sorted by a digest of their history, which leaves room for the
+    position. The histories themselves are compared afterwards: a clash of digests can split a
+    group, but never joins two.
+    """
+    size = len(padded) - len(_PADDING)
+    bits, done = size.bit_length(), 0
+    keys, histories = np.empty(size, np.uint64), np.empty(size, np.uint64)
+    for piece, in_word in _pieces(padded):
+        span = slice(done, done + len(in_word))
+        history = histories[span]
+        history[:] = np.ndarray(len(history), "<u8", piece, strides=1)
+        history.view(np.uint8)[::8] = piece[:-8] * (in_word == _LONG_WORD).view(np.uint8)
+        digits = (piece & 0x1F).astype(np.uint32)
+        pairs = digits[1:] << 5 | digits[:-1]
+        digests = (history >> 40) * GOLDEN >> 28 + bits << 20 | (pairs[3:-4] << 10 | pairs[1:-6])
+        digests <<= bits
+        digests |= np.arange(span.start, span.stop, dtype=np.uint64)
+        np.bitwise_or(piece[8:].astype(np.uint64) << 56, digests, out=keys[span])
+        done = span.stop
+    keys.sort()
+    for first in range(0, size, _SORTED_BYTES):
+        some = keys[first : first + _SORTED_BYTES]
+        order, following = (some & (1 << bits) - 1).view(np.int64), some >> 56
+        history = histories.take(order, mode="clip")
+        opens = np.flatnonzero(opens_group(history, following))
+        found = _events(history[opens], following[opens], code, table_bits)
+        yield order, np.append(opens, len(order)), *found
+
+
+def _runs(events: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The event of each run of equal ones, and how much lies between that run's ``bounds``."""
+    edges = np.flatnonzero(np.append(opens_group(events), True))
+    sizes = np.diff(bounds.take(edges, mode="wrap")).astype(np.uint32)
+    return events.take(edges[:-1], mode="wrap"), sizes
+
+
+def _value_starts(
+    pieces: Sequence[np.ndarray], code: ByteCode, table_bits: int, first: int
+) -> tuple[list[np.ndarray], int]:
+    """Where each event's decisions begin and where all end, with the distinct events in order."""
+    events, order = _sorted_with_order(np.concatenate(pieces), table_bits + 8)
+    lengths = code.lengths.astype(np.uint8).take(events.astype(np.uint8), mode="wrap")
+    ends = np.cumsum(lengths * opens_group(events), dtype=np.int64)
+    ends += first
+    starts = events.view(np.int64)
+    starts[order] = ends - lengths
+    return np.split(starts, np.cumsum(list(map(len, pieces))))[:-1], ends[-1]
+
+
+def _pack_decisions(
+    inputs: Sequence[np.ndarray], steps: np.ndarray, in_word: np.ndarray
+) -> np.ndarray:
+    decisions = np.empty(len(steps), _DECISION)
+    for predictor, own in enumerate(inputs):
+        decisions["inputs"][:, predictor] = own
+    # The gate knows how far the word has come and whether the two longest contexts were seen.
+    unseen = [(own == 0).view(np.uint8) for own in inputs[-2:]]
+    decisions["gate"] = in_word * 4 + unseen[0] * 2 + unseen[1]
+    decisions["sign"] = 2 * (steps & 1) - 1
+    decisions["row"] = (steps >> 1) * _MAP_STEPS
+    return decisions.view(np.int64)
 
 
 def _look_up(
-    padded: np.ndarray, code: ByteCode, tables: np.ndarray | Excerpt
+    padded: np.ndarray, code: ByteCode, tables: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pieces with the eight bytes before them, where each byte's decisions end, and those."""
+    for piece, slots, in_word in _contexts(padded, tables.shape[1].bit_length() - 1):
+        symbols = code.symbols(piece)
+        positions, steps = code.decisions(symbols)
+        nodes = (steps >> 1).astype(np.intp)
+        inputs = [
+            table.take(own.take(positions, mode="wrap") ^ nodes, mode="wrap")
+            for table, own in zip(tables, slots, strict=True)
+        ]
+        decisions = _pack_decisions(inputs, steps, in_word.take(positions, mode="wrap"))
+        yield piece, np.cumsum(code.lengths.take(symbols)), decisions
+
+
+def _read_excerpt(
+    padded: np.ndarray, code: ByteCode, excerpt: Excerpt
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Pieces, positions in words, and each decision's byte, step and inputs."""
-    if is_excerpt := isinstance(tables, Excerpt):
-        starts, tables = np.hstack(tables.starts), [tables.values] * len(ORDERS)
-        contexts = (
-            (piece, starts[:, index * _PIECE_BYTES :][:, :_PIECE_BYTES], in_word)
-            for index, (piece, in_word) in enumerate(_pieces(padded))
-        )
-    else:
-        contexts = _contexts(padded, tables.shape[1].bit_length() - 1)
-    shift = np.add if is_excerpt else np.bitwise_xor
-    for piece, slots, in_word in contexts:
-        positions, steps = code.decisions(code.symbols(piece))
-        offsets = code.depths.take(steps) if is_excerpt else (steps >> 1).astype(np.intp)
-        inputs = np.empty((len(tables), len(steps)), np.int8)
-        for table, own_slots, own_inputs in zip(tables, slots, inputs, strict=True):
-            cells = own_slots.take(positions, mode="wrap")
-            table.take(shift(cells, offsets, out=cells), out=own_inputs, mode="wrap")
-        yield piece, in_word, positions, steps, inputs
+    """What :func:`_look_up` would find in the whole tables."""
+    places = np.concatenate(excerpt.places)
+    for start in range(0, len(padded) - 8, _PIECE_BYTES):
+        piece = padded[start : start + 8 + _PIECE_BYTES]
+        lengths = code.lengths.take(code.symbols(piece), mode="wrap")
+        ends = np.cumsum(lengths)
+        # Decisions follow each other, except for a jump to where the next byte's begin.
+        shifts = places[start : start + len(ends)] - ends + lengths
+        moves = np.ones(ends[-1] + 1, np.int64)
+        moves[0] = shifts[0]
+        np.add.at(moves, ends[:-1], np.diff(shifts).view(np.int64))
+        yield piece, ends, excerpt.decisions.take(np.cumsum(moves[:-1]), mode="wrap")
 
 
 def _predictions(
     streams: Sequence[bytes], code: ByteCode, tables: np.ndarray | Excerpt
-) -> tuple[np.ndarray, ...]:
-    """The predictors' inputs, the gate and the step of every decision, and where each text ends.
-
-    The first three have a row for each decision, which holds the segment that starts there.
-    """
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every decision the segment that starts there, and where each text ends."""
+    look_up = _read_excerpt if isinstance(tables, Excerpt) else _look_up
     pieces, ends, done = [], [], 0
-    for piece, in_word, positions, steps, inputs in _look_up(_padded(streams), code, tables):
-        # The gate knows how far the word has come and whether the two longest contexts were seen.
-        unseen = (inputs[-2:] == 0).view(np.uint8)
-        gates = in_word.take(positions, mode="wrap") * 4 + unseen[0] * 2 + unseen[1]
-        pieces.append((inputs, gates, steps))
-        ends.append(done + positions.searchsorted(np.flatnonzero(piece[8:] == _END[0]), "right"))
-        done += len(steps)
-
-    def in_segments(*parts: np.ndarray) -> np.ndarray:
-        spare = np.zeros((*parts[0].shape[:-1], _SEGMENT), parts[0].dtype)
-        return sliding_window_view(np.hstack([*parts, spare]), _SEGMENT, axis=-1)
-
-    return *map(in_segments, *pieces), np.concatenate(ends)
+    for piece, byte_ends, decisions in look_up(_padded(streams), code, tables):
+        pieces.append(decisions)
+        ends.append(done + byte_ends[piece[8:] == _END[0]])
+        done += len(decisions)
+    decisions = np.concatenate([*pieces, np.full(_SEGMENT, _BLANK)])
+    return sliding_window_view(decisions, _SEGMENT), np.concatenate(ends)
 
 
 def _mix(
@@ -344,52 +523,70 @@ def _mix(
     mixer: Mixer,
     learn: bool,
 ) -> np.ndarray:
-    all_inputs, all_gates, all_steps, ends = _predictions(streams, code, tables)
+    segments, ends = _predictions(streams, code, tables)
     starts, nats = np.append(0, ends[:-1]), np.zeros(len(streams))
+    # These describe the texts that have not ended yet, as do the adjustments and the own weights.
+    texts, sizes = np.arange(len(streams)), ends - starts
     adjustments = np.zeros((len(ORDERS), len(streams), 1), np.float32)
-    if learn:
-        copies, weights, corrections = np.zeros_like(ends), mixer.weights, mixer.corrections
-    else:
-        copies, weights = np.arange(len(streams)), np.tile(mixer.weights, len(streams))
+    weights, corrections = mixer.weights[:, None], mixer.corrections
+    if not learn:
+        weights = np.repeat(weights, len(streams), axis=1)
         # The view restores NumPy's own dtype: ``add.at`` is far slower on an unpickled one.
-        corrections = np.tile(mixer.corrections, len(streams)).view(np.float32)
-    within = np.arange(_SEGMENT, dtype=np.int16)
-    for read in range(0, (ends - starts).max(), _SEGMENT):
-        texts = np.flatnonzero(starts + read < ends)
-        at = starts[texts] + read
-        inside = within < np.minimum(ends[texts] - at, _SEGMENT).astype(np.int16)[:, None]
-        gates, steps = all_gates[at] + _GATES * copies[texts, None], all_steps[at]
-        inputs = [own[at].astype(np.float32) for own in all_inputs]
-
-        log_odds = np.zeros(gates.shape, np.float32)
-        for by_gate, by_text, own_inputs in zip(weights, adjustments, inputs, strict=True):
-            weighted = by_gate.take(gates, mode="wrap")
-            weighted += by_text[texts]
-            weighted *= own_inputs
-            log_odds += weighted
-        log_odds = (log_odds / _SCALE).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        map_cells = (steps >> 1) * _MAP_STEPS + (log_odds + _MAP_STEPS / 2).astype(np.int16)
-        map_cells = map_cells + len(mixer.corrections) * copies[texts, None]
+        corrections = np.tile(corrections, len(streams)).view(np.float32)
+    first_gates, shortest = _GATES * texts[:, None], sizes.min()
+    for read in range(0, sizes.max(), _SEGMENT):
+        segment = segments[starts + read]
+        if some_end := shortest <= read + _SEGMENT:
+            outside = np.arange(read, read + _SEGMENT) >= sizes[:, None]
+            segment[outside] = _BLANK
+        segment = segment.view(_DECISION)
+        inputs = segment["inputs"].transpose(2, 0, 1).astype(np.float32, order="C")
+        sign, gates = segment["sign"].astype(np.float32), segment["gate"].astype(np.intp)
+        own_gates = gates + first_gates[: len(texts)]
+
+        weighted = (weights + adjustments).reshape(len(ORDERS), -1).take(own_gates, 1, mode="wrap")
+        weighted *= inputs
+        log_odds = np.add.reduce(weighted)
+        log_odds /= _SCALE
+        log_odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=log_odds)
+        map_cells = (segment["row"] + (log_odds + _MAP_STEPS / 2).astype(np.int16)).astype(np.intp)
+        if not learn:
+            map_cells += len(mixer.corrections) * texts[:, None]
         log_odds += corrections.take(map_cells, mode="wrap")
 
-        sign = (2 * (steps & 1) - 1).astype(np.float32)
-        surprise = 1 + np.exp(-sign * log_odds) * inside
-        nats[texts] += np.log(surprise).sum(axis=1)
+        surprise = np.exp(-sign * log_odds)
+        surprise += 1
+        if some_end:
+            surprise[outside] = 1
+        nats[texts] += np.add.reduce(np.log(surprise), axis=1)
         error = sign - sign / surprise
-        rates = _rates(gates[inside], weights.shape[1]) / _SCALE
-        for by_gate, by_text, own_inputs in zip(weights, adjustments, inputs, strict=True):
-            gradient = np.einsum("td,td->t", own_inputs, error) / _SCALE
-            by_text[texts, 0] += _TEXT_RATE * gradient.clip(-_MAX_GRADIENT, _MAX_GRADIENT)
-            by_gate += rates * np.bincount(gates.ravel(), (own_inputs * error).ravel(), len(rates))
+
+        gradients = np.einsum("ptd,td->pt", inputs, error) / _SCALE
+        adjustments[..., 0] += _TEXT_RATE * gradients.clip(-_MAX_GRADIENT, _MAX_GRADIENT)
+        gates = (gates if learn else own_gates).ravel()
+        uses = np.bincount(gates, minlength=weights[0].size)
+        if some_end:
+            uses[::_GATES] -= np.count_nonzero(outside, axis=None if learn else 1)
+        inputs *= error
+        changes = np.array([np.bincount(gates, own.ravel(), len(uses)) for own in inputs])
+        changes *= _rates(uses) / _SCALE
+        weights += changes.reshape(weights.shape)
+        map_cells, error = map_cells.ravel(), error.ravel()
         if learn:
-            error *= _rates(map_cells[inside], len(corrections)).take(map_cells)
+            error *= _rates(np.bincount(map_cells).take(map_cells, mode="wrap"))
         else:
             # One text's segment is too short to overshoot, so its step needs no damping.
             error *= _SHARED_RATE
-        np.add.at(corrections, map_cells.ravel(), error.ravel())
+        np.add.at(corrections, map_cells, error.view(np.float32))
+
+        if some_end:
+            left = sizes > read + _SEGMENT
+            texts, starts, sizes = texts[left], starts[left], sizes[left]
+            adjustments, shortest = adjustments.compress(left, 1), sizes.min(initial=ends[-1])
+            weights = weights if learn else weights.compress(left, 1)
     return nats / np.log(2)
 
 
-def _rates(cells: np.ndarray, size: int) -> np.ndarray:
-    """The step size for each of ``size`` cells, damped where many decisions share it."""
-    return _SHARED_RATE / (1 + np.bincount(cells, minlength=size) / 8)
+def _rates(uses: np.ndarray) -> np.ndarray:
+    """The step sizes for cells that so many decisions share, damped where they are many."""
+    return 8 * _SHARED_RATE / (uses + 8.0)

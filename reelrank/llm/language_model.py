@@ -28,10 +28,10 @@ from reelrank.llm.context_mixing import (
     Mixer,
     byte_triples,
     code_lengths,
-    context_events,
     count_decisions,
     decision_cells,
     distinct_events,
+    event_tallies,
     history_hashes,
     left_out_log_odds,
     log_odds_table,
@@ -108,8 +108,9 @@ def train_language_model(documents: DataFrame, warm_up_texts: int = WARM_UP_TEXT
             for row in batch.to_pylist():
                 cells, repeats = _unpack(row["payload"])
                 counts[row["predictor"]].reshape(-1)[cells] += repeats
-        tables = pa.compress(log_odds_table(counts).tobytes(), "zstd", asbytes=True)
-        cells = np.flatnonzero(counts)
+        cells, log_odds = np.flatnonzero(counts > 0), np.zeros(counts.size // 2, np.int8)
+        log_odds[cells >> 1] = log_odds_table(counts.reshape(-1, 2).take(cells >> 1, axis=0))
+        tables = pa.compress(log_odds.tobytes(), "zstd", asbytes=True)
         part, packed = pa.array([key[0].as_py()], pa.int32()), _pack(cells, counts.take(cells))
         yield pa.record_batch([part, [tables], [packed]], ["part", "tables", "counts"])
 
@@ -208,7 +209,7 @@ def _fit_mixer(
         for copies in np.unique(all_copies):
             texts = block["text"].filter(all_copies == copies).combine_chunks()
             for streams in map(_streams, text_chunks(texts, _CHUNK_BYTES)):
-                fresh = list(map(_tally, context_events(streams, code, table_bits)))
+                fresh = event_tallies(streams, code, table_bits)
                 for index, (events, repeats) in enumerate(fresh):
                     tallies[index] = _merge_tallies(tallies[index], (events, repeats * copies))
         requests = pa.Table.from_batches(list(map(_tally_rows, range(len(ORDERS)), tallies)))
@@ -216,12 +217,17 @@ def _fit_mixer(
         return requests.select(["part", "predictor", "payload"]).add_column(1, "block", number)
 
     def answer(requests: pa.Table, part: pa.Table) -> pa.Table:
-        counts = np.zeros(_PART_SHAPE, np.int64)
+        cells = totals = np.zeros(0, np.int64)
         if part.num_rows and requests.num_rows:
-            counts.put(*_unpack(part["counts"][0].as_py()))
+            cells, totals = _unpack(part["counts"][0].as_py())
+        # Narrow counts, read one predictor at a time, stay in the processor's cache.
+        counts = np.zeros(_PART_SHAPE, np.min_scalar_type(totals.max(initial=0)))
+        counts.reshape(-1)[cells] = totals
+        requests = requests.sort_by("predictor")
+        asked = zip(requests["predictor"].to_numpy(), requests["payload"].to_numpy(), strict=True)
         replies = [
-            left_out_log_odds(counts[row["predictor"]], *_unpack(row["payload"]), code).tobytes()
-            for row in requests.to_pylist()
+            left_out_log_odds(counts[predictor], *_unpack(payload), code).tobytes()
+            for predictor, payload in asked
         ]
         payloads = pa.array(replies, pa.binary())
         return requests.drop_columns("payload").append_column("payload", payloads)
@@ -366,7 +372,7 @@ def _decision_counts(texts: DataFrame, code: ByteCode, table_bits: int) -> DataF
             for row in batch.to_pylist():
                 count_decisions(counts[row["predictor"]], *_unpack(row["payload"]), code)
         for predictor, own in enumerate(counts.reshape(len(ORDERS), -1)):
-            if len(cells := np.flatnonzero(own)):
+            if len(cells := np.flatnonzero(own > 0)):
                 yield _count_rows(predictor, [key[0].as_py() % parts], [_pack(cells, own[cells])])
 
     events = map_batches(texts, lambda batches: _count_events(batches, code, table_bits), _COUNTS)
@@ -386,9 +392,8 @@ def _count_events(batches: Batches, code: ByteCode, table_bits: int) -> Batches:
             tallies[predictor] = empty
 
     for batch in batches:
-        for streams in map(_streams, text_chunks(batch["text"], _CHUNK_BYTES)):
-            fresh = list(map(_tally, context_events(streams, code, table_bits)))
-            for predictor, tally in enumerate(fresh):
+        for streams in map(_streams, text_chunks(batch["text"], 2 * _CHUNK_BYTES)):
+            for predictor, tally in enumerate(event_tallies(streams, code, table_bits)):
                 tallies[predictor] = _merge_tallies(tallies[predictor], tally)
             counted += sum(map(len, streams))
             held = sum(len(events) for events, _ in tallies)
@@ -413,6 +418,8 @@ def _tally(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _merge_tallies(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]:
     events, repeats = map(np.concatenate, zip(first, second, strict=True))
+    if not len(first[0]):
+        return events, repeats
     order = np.argsort(events, kind="stable")
     events, repeats = events[order], repeats[order]
     opens = opens_group(events)
@@ -438,7 +445,8 @@ def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Sorted keys, as gaps, and their counts. Byte by byte, such small numbers compress well."""
     numbers = np.stack([np.diff(keys.astype(np.int64), prepend=0), counts], dtype=np.int64)
     width = max(int(numbers.max()).bit_length() + 7, 8) // 8
-    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    # Without the copy, ``tobytes`` would move one byte at a time.
+    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width].copy().tobytes()
     header = np.array([len(keys), width], np.int64).tobytes()
     return header + pa.compress(planes, "zstd", asbytes=True)
 

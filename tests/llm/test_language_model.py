@@ -1,6 +1,7 @@
 """Context mixing gives true probabilities that beat word counts on held-out text."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from copy import deepcopy
@@ -11,11 +12,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.llm import language_model
+from reelrank.llm import context_mixing, language_model
 from reelrank.llm.context_mixing import (
+    ByteCode,
+    Excerpt,
+    Mixer,
+    byte_triples,
     code_lengths,
     context_events,
     count_decisions,
+    decision_cells,
+    distinct_events,
     log_odds_table,
     token_stream,
 )
@@ -94,6 +101,50 @@ def test_tables_that_stay_in_spark_give_the_same_scores(spark, corpus, model, mo
     assert score_texts(documents.limit(0), replace(broadcast, tables=None)).collect() == []
 
 
+def code_for(streams):
+    return ByteCode.fit(*np.unique(byte_triples(streams).astype(np.int64), return_counts=True))
+
+
+def excerpt_from(tables, streams, code):
+    table_bits = tables.shape[1].bit_length() - 1
+    asked = zip(tables, distinct_events(streams, code, table_bits))
+    values = [table[decision_cells(events, code)[1]] for table, events in asked]
+    return Excerpt.of(streams, code, table_bits, np.concatenate(values))
+
+
+def test_a_lookup_holds_less_than_an_event_for_every_byte_and_predictor():
+    random = Random(4)
+    streams = [token_stream(" ".join(random.choices(PHRASES, k=1000)).encode()) for _ in range(50)]
+    code, tables = code_for(streams), np.ones((4, 1 << 18), np.int8)
+    tracemalloc.start()
+    try:
+        excerpt_from(tables, streams, code)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < context_events(streams, code, 18).nbytes
+
+
+@pytest.mark.parametrize("letters", ["", "a", "a!", "a!\1 ", "ab \t", "é\0😀ξ字 xyz"])
+def test_shared_histories_change_no_count_and_no_score(letters):
+    # Made-up noise. "a", "!" and byte 1 agree in their low bits, so their digests clash.
+    random = Random(5)
+    noise = ["".join(random.choices(letters or [""], k=size)) for size in (0, 1, 255, 900, 40_000)]
+    streams = [token_stream(text.encode()) for text in noise]
+    code = code_for(streams)
+    for table_bits in 18, 50:
+        tallies = context_mixing.event_tallies(streams, code, table_bits)
+        for found, events in zip(tallies, context_events(streams, code, table_bits), strict=True):
+            assert dict(zip(*found)) == Counter(events)
+            assert found[0].tolist() == sorted(set(events))
+
+    tables = np.random.default_rng(5).integers(-9, 9, (4, 1 << 18), np.int8)
+    excerpt, mixers = excerpt_from(tables, streams, code), (Mixer.neutral(), Mixer.neutral())
+    for learn in True, False:
+        expected = code_lengths(streams, code, tables, mixers[0], learn)
+        assert (code_lengths(streams, code, excerpt, mixers[1], learn) == expected).all()
+
+
 def test_the_byte_code_knows_a_script_that_only_one_text_has(spark, corpus):
     rare = "ξένο"
     code = train_language_model(texts(spark, enumerate([*corpus, rare])), warm_up_texts=1).code
