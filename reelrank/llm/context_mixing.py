@@ -29,6 +29,7 @@ from reelrank.llm.words import NON_WHITESPACE
 # The bytes of history that each predictor sees. ``None`` is the current word, from 2 to 8 bytes.
 # It comes last.
 ORDERS = (3, 5, 7, None)
+NO_EVENTS = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
 
 _END = b"\n"
 # Precedes each text, so that no context reaches into the text before. It is never coded.
@@ -54,6 +55,8 @@ _MAX_GRADIENT = 50
 _PIECE_BYTES = 1 << 14
 _CHUNK_BYTES = 3 << 19
 _CHUNK_TEXTS = 160
+# Fewer fit where each has its own copy of the mixer. No score depends on this number.
+_SCORED_TEXTS = 64
 _SORTED_BYTES = 1 << 15
 # What the mixer reads of a decision. It is moved as one 64-bit number, which is the fastest way.
 _DECISION = np.dtype(
@@ -119,6 +122,11 @@ class ByteCode:
         cells = self.rows.take(_pairs_before(padded), mode="wrap") + padded[8:]
         return self.ranks.take(cells, mode="wrap")
 
+    def symbols_after(self, history: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """The symbols of some bytes, given the eight bytes before each as one number."""
+        rows = self.rows.take((history >> 48).view(np.int64), mode="wrap")
+        return self.ranks.take(rows + following.astype(np.intp), mode="wrap")
+
     def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each decision of some symbols, the position of its symbol and its step."""
         symbols = symbols.astype(np.intp)
@@ -135,11 +143,12 @@ class Excerpt:
     """What some streams need of tables that are kept elsewhere.
 
     ``decisions`` has those of each history, as the mixer reads them. ``places`` says for each
-    stream and byte where its decisions begin.
+    stream and byte where its decisions begin, and ``lengths`` how many they are.
     """
 
     decisions: np.ndarray
     places: Sequence[np.ndarray]
+    lengths: Sequence[np.ndarray]
 
     @classmethod
     def of(
@@ -147,34 +156,38 @@ class Excerpt:
     ) -> Excerpt:
         """From the log-odds of every decision of the streams' :func:`distinct_events`."""
         if not streams:
-            return cls(np.zeros(0, np.int64), [])
+            return cls(np.zeros(0, np.int64), [], [])
         padded = _padded([*streams, b""])
-        places = np.empty(len(padded), np.min_scalar_type(-len(padded) * code.lengths.max()))
+        places = np.zeros(len(padded), np.min_scalar_type(-len(padded) * code.lengths.max()))
+        lengths = np.zeros(len(padded), np.uint8)
         pieces, runs, done = [], [], 0
-        for order, edges, in_word, events in _histories(padded, code, table_bits):
+        for order, opens, in_word, events in _histories(padded, code, table_bits, lengths):
             symbols = events[0].astype(np.uint8)
-            bounds = done + bounds_of(code.lengths.take(symbols))
-            places.put(order, np.repeat(bounds[:-1].astype(places.dtype), np.diff(edges)), "clip")
-            pieces.append((slice(done, bounds[-1]), symbols, in_word))
-            runs.append([_runs(own, bounds) for own in events])
-            done = bounds[-1]
+            length = int(code.lengths[symbols[0]])
+            places[order] = opens.cumsum(dtype=places.dtype) * length + (done - length)
+            pieces.append((slice(done, done + length * len(symbols)), length, symbols, in_word))
+            runs.append(list(map(_runs, events)))
+            done += length * len(symbols)
 
-        starts, used = [], 0
+        all_found, used = [], 0
         for own in zip(*runs, strict=True):
-            found, used = _value_starts([events for events, _ in own], code, table_bits, used)
-            starts.append(found)
-
-        decisions = np.empty(done, np.int64)
-        for (span, symbols, in_word), own, *found in zip(pieces, runs, *starts, strict=True):
-            positions, steps = code.decisions(symbols)
-            depths = code.depths.take(steps, mode="wrap")
+            found, used = _find_values([events for events, _ in own], code, values, used)
+            all_found.append(found)
+
+        decisions, steps = np.empty(done, np.int64), _packed_steps(code.steps)
+        for piece, own, *found in zip(pieces, runs, *all_found, strict=True):
+            span, length, symbols, in_word = piece
+            paths = steps.take(code.starts[:, None] + np.arange(length), mode="clip")
+            paths = paths.take(symbols, 0, decisions[span].reshape(-1, length), "wrap")
             inputs = [
-                values.take(np.repeat(firsts, sizes) + depths, mode="wrap")
-                for firsts, (_, sizes) in zip(found, own, strict=True)
+                _spread_values(entries.repeat(sizes), values, length)
+                for entries, (_, sizes) in zip(found, own, strict=True)
             ]
-            decisions[span] = _pack_decisions(inputs, steps, in_word.take(positions, mode="wrap"))
-        ends = np.cumsum([len(stream) + len(_PADDING) for stream in streams], dtype=np.int64)
-        return cls(decisions, np.split(places, ends)[:-1])
+            for depth in range(length):
+                _fill_in(paths[:, depth], [log_odds[:, depth] for log_odds in inputs], in_word)
+        bounds = bounds_of([len(stream) + len(_PADDING) for stream in streams]).tolist()
+        spans = list(map(slice, bounds, bounds[1:]))
+        return cls(decisions, [places[at] for at in spans], [lengths[at] for at in spans])
 
     @property
     def values(self) -> np.ndarray:
@@ -189,7 +202,8 @@ class Excerpt:
 
     def select(self, rows: np.ndarray) -> Excerpt:
         """The excerpt for some of the streams."""
-        return Excerpt(self.decisions, [self.places[row] for row in rows])
+        places, lengths = ([own[row] for row in rows] for own in (self.places, self.lengths))
+        return Excerpt(self.decisions, places, lengths)
 
 
 def byte_triples(streams: Sequence[bytes]) -> np.ndarray:
@@ -216,15 +230,36 @@ def context_events(streams: Sequence[bytes], code: ByteCode, table_bits: int) ->
 
 
 def event_tallies(
-    streams: Sequence[bytes], code: ByteCode, table_bits: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per predictor, the distinct :func:`context_events` in order, and how often each comes."""
-    tallies = []
-    for own in _event_runs(_padded(streams), code, table_bits):
-        events, repeats = map(np.concatenate, zip(*own, strict=True))
-        events, order = _sorted_with_order(events, table_bits + 8)
-        tallies.append(_runs(events, bounds_of(repeats.take(order, mode="wrap"))))
-    return tallies
+    streams: Sequence[bytes],
+    code: ByteCode,
+    table_bits: int,
+    earlier: Sequence[tuple] = (NO_EVENTS,) * len(ORDERS),
+    copies: int = 1,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per predictor, the distinct :func:`context_events` in order, and how often each comes.
+
+    Every stream counts ``copies`` times, on top of the ``earlier`` tallies.
+    """
+    all_runs = _event_runs(_padded(streams), code, table_bits)
+    for tally in earlier:
+        runs = all_runs.pop(0)
+        if copies > 1:
+            runs = [(events, repeats * np.uint64(copies)) for events, repeats in runs]
+        yield merge_tallies([tally, *runs])
+
+
+def merge_tallies(tallies: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """From pairs of unsigned keys and their repeats, the distinct keys in order and their sums."""
+    keys, repeats = _sort_together(*map(np.concatenate, zip(*tallies, strict=True)))
+    # Piece by piece, the sums take the place of what they add up, so no second copy is needed.
+    cuts, done = np.union1d(keys.searchsorted(keys[::_SORTED_BYTES]), len(keys)), 0
+    for some in map(slice, cuts, cuts[1:]):
+        distinct, sums = _runs(keys[some], bounds_of(repeats[some]))
+        keys[done : done + len(sums)], repeats[done : done + len(sums)] = distinct, sums
+        done += len(sums)
+    for own in keys, repeats:
+        own.resize(done, refcheck=False)
+    return keys, repeats
 
 
 def distinct_events(streams: Sequence[bytes], code: ByteCode, table_bits: int) -> list[np.ndarray]:
@@ -246,26 +281,36 @@ def count_decisions(
     counts: np.ndarray, events: np.ndarray, repeats: np.ndarray, code: ByteCode
 ) -> None:
     """Add events to ``counts``, which has both outcomes of each cell of a part of a table."""
-    np.add.at(counts.reshape(-1), *_outcomes(counts, events, repeats, code))
+    np.add.at(counts.reshape(-1), *_outcomes(counts, events, repeats, code)[1:])
 
 
 def left_out_log_odds(
-    counts: np.ndarray, events: np.ndarray, repeats: np.ndarray, code: ByteCode
-) -> np.ndarray:
-    """The log-odds of each decision of some events, had those events not been counted."""
-    outcomes, own = _outcomes(counts, events, repeats, code)
-    np.subtract.at(counts.reshape(-1), outcomes, own)
-    others = counts.take(outcomes >> 1, axis=0, mode="wrap")
-    np.add.at(counts.reshape(-1), outcomes, own)
-    return log_odds_table(others)
+    counts: np.ndarray, events: np.ndarray, repeats: np.ndarray, bounds: np.ndarray, code: ByteCode
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of each decision of some events, had its event's group not been counted.
+
+    The groups lie between ``bounds``. Their bounds among the decisions are returned too.
+    """
+    positions, outcomes, own = _outcomes(counts, events, repeats, code)
+    bounds, cells, by_outcome = positions.searchsorted(bounds), outcomes >> 1, counts.reshape(-1)
+    others = np.empty((len(cells), 2), counts.dtype)
+    for group in map(slice, bounds.tolist(), bounds[1:].tolist()):
+        np.subtract.at(by_outcome, outcomes[group], own[group])
+        counts.take(cells[group], 0, others[group], "wrap")
+        np.add.at(by_outcome, outcomes[group], own[group])
+    return log_odds_table(others), bounds
 
 
 def log_odds_table(counts: np.ndarray) -> np.ndarray:
     """Turn pairs of counts into one byte of log-odds each. Zero means that nothing was seen."""
-    noes, ayes = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
-    scaled = _SCALE * np.log((ayes + _PRIOR) / (noes + _PRIOR))
-    steps = np.copysign(np.clip(np.rint(np.abs(scaled)), 1, 127), scaled)
-    return (steps * (noes + ayes > 0)).astype(np.int8)
+    smoothed = counts.astype(np.float32, order="C")
+    seen = (smoothed > 0).view(np.uint16)[..., 0] > 0
+    smoothed += _PRIOR
+    scaled = np.log(smoothed[..., 1] / smoothed[..., 0])
+    scaled *= _SCALE
+    least = seen.view(np.int8) - 2 * (scaled < 0).view(np.int8)
+    steps = np.rint(scaled.clip(-127, 127, scaled), scaled).astype(np.int8)
+    return steps + least * (steps == 0).view(np.int8)
 
 
 @dataclass(frozen=True)
@@ -293,36 +338,40 @@ def code_lengths(
     sizes = np.array([len(stream) for stream in streams], np.int64)
     by_size = np.argsort(-sizes, kind="stable")
     bits = np.zeros(len(streams))
-    room = np.maximum(sizes[by_size], _CHUNK_BYTES // _CHUNK_TEXTS)
+    room = np.maximum(sizes[by_size], _CHUNK_BYTES // (_CHUNK_TEXTS if learn else _SCORED_TEXTS))
     for part in slices_by_size(room, _CHUNK_BYTES):
-        chunk = [streams[row] for row in by_size[part]]
-        own = tables.select(by_size[part]) if isinstance(tables, Excerpt) else tables
-        bits[by_size[part]] = _mix(chunk, code, own, mixer, learn)
+        rows = by_size[part]
+        if isinstance(tables, Excerpt):
+            decisions, ends = _read_excerpt(tables.select(rows))
+        else:
+            decisions, ends = _look_up([streams[row] for row in rows], code, tables)
+        bits[rows] = _mix(decisions, ends, mixer, learn)
     return bits
 
 
 def _outcomes(
     counts: np.ndarray, events: np.ndarray, repeats: np.ndarray, code: ByteCode
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each decision's place in ``counts``, whose length is a power of two, and its repeats."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each decision's event, its place in ``counts`` (a power of two long), and its repeats."""
     positions, steps = code.decisions(events & 0xFF)
     slots = (events >> 8).astype(np.intp) & len(counts) - 1
-    own = repeats.astype(counts.dtype).take(positions, mode="wrap")
-    return (2 * slots).take(positions, mode="wrap") ^ steps, own
-
-
-def _sorted_with_order(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort numbers of ``bits`` bits. It is faster where their positions fit in the spare bits."""
-    spare = 64 - bits
-    if len(values) > 1 << spare:
-        order = np.argsort(values)
-        return values[order], order
-    packed = values << spare
-    packed |= np.arange(len(values), dtype=np.uint64)
-    packed.sort()
-    order = (packed & (1 << spare) - 1).view(np.int64)
-    packed >>= spare
-    return packed, order
+    outcomes = (2 * slots).take(positions, mode="wrap")
+    outcomes ^= steps
+    return positions, outcomes, repeats.astype(counts.dtype).take(positions, mode="wrap")
+
+
+def _sort_together(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort unsigned values by their keys, using both up. It is faster where a pair fits 64 bits."""
+    key_bits, value_bits = (int(own.max(initial=0)).bit_length() for own in (keys, values))
+    if key_bits + value_bits > 64:
+        order = np.argsort(keys)
+        return keys[order], values[order]
+    keys <<= value_bits
+    keys |= values
+    keys.sort()
+    np.bitwise_and(keys, (1 << value_bits) - 1, out=values)
+    keys >>= value_bits
+    return keys, values
 
 
 def _padded(streams: Sequence[bytes]) -> np.ndarray:
@@ -334,10 +383,10 @@ def _pairs_before(padded: np.ndarray) -> np.ndarray:
     return padded[7:-1].astype(np.uint16) << 8 | padded[6:-2]
 
 
-def _pieces(padded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pieces(padded: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pieces with the eight bytes before them, and the positions of their bytes in words."""
-    for start in range(len(_PADDING), len(padded), _PIECE_BYTES):
-        piece = padded[start - 8 : start + _PIECE_BYTES]
+    for start in range(len(_PADDING), len(padded), size):
+        piece = padded[start - 8 : start + size]
         is_letter = piece > ord(" ")
         in_word, unbroken = np.zeros(len(piece) - 8, np.uint8), np.ones(len(piece) - 8, bool)
         for back in range(1, _WORD_POSITIONS):
@@ -358,22 +407,25 @@ def _slots(history: np.ndarray, in_word: np.ndarray, table_bits: int) -> np.ndar
 
 def _contexts(padded: np.ndarray, table_bits: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Pieces with the eight bytes before them, each predictor's slots, and positions in words."""
-    for piece, in_word in _pieces(padded):
+    for piece, in_word in _pieces(padded, _PIECE_BYTES):
         history = np.ndarray(len(piece) - 8, "<u8", piece, strides=1).copy()
         yield piece, _slots(history, in_word, table_bits).view(np.int64), in_word
 
 
-def _events(
-    history: np.ndarray, following: np.ndarray, code: ByteCode, table_bits: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in words and each predictor's events, for bytes that follow these histories."""
+def _in_word(history: np.ndarray) -> np.ndarray:
+    """The positions in words of the bytes that follow these histories."""
     letters = np.packbits(history.view(np.uint8) > ord(" "), bitorder="little")
-    in_word = _IN_WORD.take(letters, mode="wrap")
-    cells = code.rows.take((history >> 48).view(np.int64), mode="wrap") + following.astype(np.intp)
+    return _IN_WORD.take(letters, mode="wrap")
+
+
+def _events(
+    history: np.ndarray, in_word: np.ndarray, symbols: np.ndarray, table_bits: int
+) -> np.ndarray:
+    """Each predictor's events, for symbols that follow these histories."""
     events = _slots(history, in_word, table_bits)
     events <<= 8
-    events |= code.ranks.take(cells, mode="wrap").astype(np.uint64)
-    return in_word, events
+    events |= symbols.astype(np.uint64, copy=False)
+    return events
 
 
 def _event_runs(padded: np.ndarray, code: ByteCode, table_bits: int) -> list[list[tuple]]:
@@ -381,99 +433,140 @@ def _event_runs(padded: np.ndarray, code: ByteCode, table_bits: int) -> list[lis
 
     Each byte is sorted with the seven before it, latest first, so equal shorter contexts meet too.
     """
-    runs = [[(np.zeros(0, np.uint64), np.zeros(0, np.uint32))] for _ in ORDERS]
+    runs = [[NO_EVENTS] for _ in ORDERS]
     windows = np.sort(np.ndarray(len(padded) - 7, "<u8", padded, strides=1)[1:])
     for first in range(0, len(windows), _SORTED_BYTES):
         some = windows[first : first + _SORTED_BYTES]
-        edges = np.flatnonzero(np.append(opens_group(some), True))
-        some = some.take(edges[:-1], mode="wrap")
-        in_word, (*by_order, by_word) = _events(some << 8, some >> 56, code, table_bits)
+        edges = _edges(some)
+        some, edges = some.take(edges[:-1], mode="wrap"), edges.astype(np.uint32)
+        history = some << 8
+        in_word, symbols = _in_word(history), code.symbols_after(history, some >> 56)
+        *by_order, by_word = _events(history, in_word, symbols, table_bits)
         for own, events in zip(runs[:-1], by_order, strict=True):
             own.append(_runs(events, edges))
         short = np.flatnonzero(in_word < _LONG_WORD)
-        runs[-1].append(_runs(by_word[short], bounds_of(np.diff(edges)[short])))
-    for piece, in_word in _pieces(padded):
+        runs[-1].append(_runs(by_word[short], bounds_of(np.diff(edges)[short]).astype(np.uint32)))
+    for piece, in_word in _pieces(padded, 8 * _PIECE_BYTES):
         long = np.flatnonzero(in_word == _LONG_WORD)
         history = np.ndarray(len(piece) - 8, "<u8", piece, strides=1)[long]
-        by_word = _events(history, piece[8:][long], code, table_bits)[1][-1]
+        symbols = code.symbols_after(history, piece[8:][long])
+        by_word = _events(history, in_word[long], symbols, table_bits)[-1]
         runs[-1].append((by_word.copy(), np.ones(len(long), np.uint32)))
     return runs
 
 
 def _histories(
-    padded: np.ndarray, code: ByteCode, table_bits: int
+    padded: np.ndarray, code: ByteCode, table_bits: int, lengths: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Group the bytes that no predictor can tell apart, and yield some groups at a time.
+    """Group the bytes that no predictor can tell apart, and fill in their codes' ``lengths``.
 
-    That gives the bytes' positions, the groups' bounds among them, and each group's position in its
-    word and events. Equal bytes are sorted by a digest of their history, which leaves room for the
-    position. The histories themselves are compared afterwards: a clash of digests can split a
-    group, but never joins two.
+    Some groups with equally long codes are yielded at a time. That gives the bytes' positions,
+    which of them open a group, and each group's position in its word and events. Equal symbols are
+    sorted by a digest of their history, which leaves room for the position. The histories
+    themselves are compared afterwards: a clash of digests can split a group, but never joins two.
     """
     size = len(padded) - len(_PADDING)
-    bits, done = size.bit_length(), 0
-    keys, histories = np.empty(size, np.uint64), np.empty(size, np.uint64)
-    for piece, in_word in _pieces(padded):
-        span = slice(done, done + len(in_word))
-        history = histories[span]
-        history[:] = np.ndarray(len(history), "<u8", piece, strides=1)
-        history.view(np.uint8)[::8] = piece[:-8] * (in_word == _LONG_WORD).view(np.uint8)
+    keys, bits = np.empty(size, np.uint64), size.bit_length()
+    for start in range(0, size, _PIECE_BYTES):
+        piece, stop = padded[start : start + 8 + _PIECE_BYTES], min(start + _PIECE_BYTES, size)
+        symbols = code.symbols(piece).astype(np.intp)
+        lengths[start:stop] = code.lengths.take(symbols, mode="wrap")
         digits = (piece & 0x1F).astype(np.uint32)
         pairs = digits[1:] << 5 | digits[:-1]
-        digests = (history >> 40) * GOLDEN >> 28 + bits << 20 | (pairs[3:-4] << 10 | pairs[1:-6])
+        digests = np.ndarray(stop - start, "<u8", piece, strides=1) >> 40
+        digests *= GOLDEN
+        digests >>= 28 + bits
+        digests <<= 20
+        digests |= pairs[3:-4] << 10 | pairs[1:-6]
         digests <<= bits
-        digests |= np.arange(span.start, span.stop, dtype=np.uint64)
-        np.bitwise_or(piece[8:].astype(np.uint64) << 56, digests, out=keys[span])
-        done = span.stop
+        digests |= np.arange(start, stop, dtype=np.uint64)
+        np.bitwise_or(symbols.view(np.uint64) << 56, digests, out=keys[start:stop])
     keys.sort()
-    for first in range(0, size, _SORTED_BYTES):
-        some = keys[first : first + _SORTED_BYTES]
-        order, following = (some & (1 << bits) - 1).view(np.int64), some >> 56
-        history = histories.take(order, mode="clip")
-        opens = np.flatnonzero(opens_group(history, following))
-        found = _events(history[opens], following[opens], code, table_bits)
-        yield order, np.append(opens, len(order)), *found
 
+    changes = np.flatnonzero(opens_group(code.lengths)).astype(np.uint64)
+    # The last change is to the padding, which has no decisions.
+    cuts = keys.searchsorted(changes << 56)
+    cuts = np.union1d(cuts, np.arange(0, cuts[-1], _SORTED_BYTES))
+    histories = np.ndarray(size, "<u8", padded, strides=1)
+    for some in np.split(keys, cuts)[1:-1]:
+        order, symbols = (some & (1 << bits) - 1).view(np.int64), some >> 56
+        history = histories[order]
+        in_word = _in_word(history)
+        history.view(np.uint8)[::8] *= (in_word == _LONG_WORD).view(np.uint8)
+        opens = opens_group(history, symbols)
+        firsts = np.flatnonzero(opens)
+        in_word = in_word[firsts]
+        yield order, opens, in_word, _events(history[firsts], in_word, symbols[firsts], table_bits)
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    opens = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=opens[1:-1])
+    return opens.nonzero()[0]
+
+
+def _runs(events: np.ndarray, bounds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The event of each run of equal ones, and its length or what lies between its ``bounds``."""
+    edges = _edges(events)
+    bounds = edges.astype(np.uint32) if bounds is None else bounds.take(edges, mode="wrap")
+    return events.take(edges[:-1], mode="wrap"), bounds[1:] - bounds[:-1]
+
+
+def _find_values(
+    pieces: Sequence[np.ndarray], code: ByteCode, values: np.ndarray, first: int
+) -> tuple[list[np.ndarray], int]:
+    """An entry for each event, whose log-odds lie in order from ``first`` on, and where they end.
 
-def _runs(events: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The event of each run of equal ones, and how much lies between that run's ``bounds``."""
-    edges = np.flatnonzero(np.append(opens_group(events), True))
-    sizes = np.diff(bounds.take(edges, mode="wrap")).astype(np.uint32)
-    return events.take(edges[:-1], mode="wrap"), sizes
+    An entry holds the log-odds themselves, or where they begin if they are more than eight.
+    """
+    events = np.concatenate(pieces)
+    order = np.arange(len(events), dtype=np.min_scalar_type(len(events)))
+    events, order = _sort_together(events, order)
+    symbols, opens, entries = events.astype(np.uint8), opens_group(events), events.view(np.int64)
+    for start in range(0, len(events), _SORTED_BYTES):
+        some = slice(start, start + _SORTED_BYTES)
+        lengths = code.lengths.take(symbols[some], mode="wrap")
+        ends = first + np.cumsum(lengths * opens[some])
+        starts, first = ends - lengths, ends[-1]
+        near = np.append(values[starts[0] : first], np.zeros(7, np.int8))
+        found = np.ndarray(len(near) - 7, np.int64, near, strides=1).take(starts - starts[0])
+        long = np.flatnonzero(lengths > 8)
+        found[long] = starts[long]
+        entries[order[some].astype(np.intp)] = found
+    return np.split(entries, np.cumsum(list(map(len, pieces))))[:-1], first
+
+
+def _spread_values(entries: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
+    """For each entry of :func:`_find_values`, a row that begins with its ``length`` log-odds."""
+    if length > 8:
+        return values.take(entries[:, None] + np.arange(length))
+    return entries.view(np.int8).reshape(-1, 8)
+
+
+def _packed_steps(steps: np.ndarray) -> np.ndarray:
+    """Decisions that have their outcome and their row of the map, but no predictions yet."""
+    decisions = np.zeros(len(steps), _DECISION)
+    decisions["sign"] = 2 * (steps & 1) - 1
+    decisions["row"] = (steps >> 1) * _MAP_STEPS
+    return decisions.view(np.int64)
 
 
-def _value_starts(
-    pieces: Sequence[np.ndarray], code: ByteCode, table_bits: int, first: int
-) -> tuple[list[np.ndarray], int]:
-    """Where each event's decisions begin and where all end, with the distinct events in order."""
-    events, order = _sorted_with_order(np.concatenate(pieces), table_bits + 8)
-    lengths = code.lengths.astype(np.uint8).take(events.astype(np.uint8), mode="wrap")
-    ends = np.cumsum(lengths * opens_group(events), dtype=np.int64)
-    ends += first
-    starts = events.view(np.int64)
-    starts[order] = ends - lengths
-    return np.split(starts, np.cumsum(list(map(len, pieces))))[:-1], ends[-1]
-
-
-def _pack_decisions(
-    inputs: Sequence[np.ndarray], steps: np.ndarray, in_word: np.ndarray
-) -> np.ndarray:
-    decisions = np.empty(len(steps), _DECISION)
+def _fill_in(decisions: np.ndarray, inputs: Sequence[np.ndarray], in_word: np.ndarray) -> None:
+    decisions = decisions.view(_DECISION)
     for predictor, own in enumerate(inputs):
         decisions["inputs"][:, predictor] = own
     # The gate knows how far the word has come and whether the two longest contexts were seen.
-    unseen = [(own == 0).view(np.uint8) for own in inputs[-2:]]
+    unseen = [(np.ascontiguousarray(own) == 0).view(np.uint8) for own in inputs[-2:]]
     decisions["gate"] = in_word * 4 + unseen[0] * 2 + unseen[1]
-    decisions["sign"] = 2 * (steps & 1) - 1
-    decisions["row"] = (steps >> 1) * _MAP_STEPS
-    return decisions.view(np.int64)
 
 
 def _look_up(
-    padded: np.ndarray, code: ByteCode, tables: np.ndarray
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Pieces with the eight bytes before them, where each byte's decisions end, and those."""
-    for piece, slots, in_word in _contexts(padded, tables.shape[1].bit_length() - 1):
+    streams: Sequence[bytes], code: ByteCode, tables: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The decisions of all streams, followed by a blank segment, and where each stream ends."""
+    pieces, ends, done = [], [], 0
+    for piece, slots, in_word in _contexts(_padded(streams), tables.shape[1].bit_length() - 1):
         symbols = code.symbols(piece)
         positions, steps = code.decisions(symbols)
         nodes = (steps >> 1).astype(np.intp)
@@ -481,112 +574,113 @@ def _look_up(
             table.take(own.take(positions, mode="wrap") ^ nodes, mode="wrap")
             for table, own in zip(tables, slots, strict=True)
         ]
-        decisions = _pack_decisions(inputs, steps, in_word.take(positions, mode="wrap"))
-        yield piece, np.cumsum(code.lengths.take(symbols)), decisions
+        pieces.append(_packed_steps(steps))
+        _fill_in(pieces[-1], inputs, in_word.take(positions, mode="wrap"))
+        ends.append(done + np.cumsum(code.lengths.take(symbols))[piece[8:] == _END[0]])
+        done += len(steps)
+    return np.concatenate([*pieces, np.full(_SEGMENT, _BLANK)]), np.concatenate(ends)
 
 
-def _read_excerpt(
-    padded: np.ndarray, code: ByteCode, excerpt: Excerpt
-) -> Iterator[tuple[np.ndarray, ...]]:
+def _read_excerpt(excerpt: Excerpt) -> tuple[np.ndarray, np.ndarray]:
     """What :func:`_look_up` would find in the whole tables."""
-    places = np.concatenate(excerpt.places)
-    for start in range(0, len(padded) - 8, _PIECE_BYTES):
-        piece = padded[start : start + 8 + _PIECE_BYTES]
-        lengths = code.lengths.take(code.symbols(piece), mode="wrap")
-        ends = np.cumsum(lengths)
-        # Decisions follow each other, except for a jump to where the next byte's begin.
-        shifts = places[start : start + len(ends)] - ends + lengths
-        moves = np.ones(ends[-1] + 1, np.int64)
-        moves[0] = shifts[0]
-        np.add.at(moves, ends[:-1], np.diff(shifts).view(np.int64))
-        yield piece, ends, excerpt.decisions.take(np.cumsum(moves[:-1]), mode="wrap")
-
-
-def _predictions(
-    streams: Sequence[bytes], code: ByteCode, tables: np.ndarray | Excerpt
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every decision the segment that starts there, and where each text ends."""
-    look_up = _read_excerpt if isinstance(tables, Excerpt) else _look_up
-    pieces, ends, done = [], [], 0
-    for piece, byte_ends, decisions in look_up(_padded(streams), code, tables):
-        pieces.append(decisions)
-        ends.append(done + byte_ends[piece[8:] == _END[0]])
-        done += len(decisions)
-    decisions = np.concatenate([*pieces, np.full(_SEGMENT, _BLANK)])
-    return sliding_window_view(decisions, _SEGMENT), np.concatenate(ends)
+    places, all_lengths = np.concatenate(excerpt.places), np.concatenate(excerpt.lengths)
+    firsts = bounds_of(list(map(len, excerpt.lengths)))[:-1]
+    ends = np.add.reduceat(all_lengths, firsts, dtype=places.dtype).cumsum()
+    decisions, done = np.empty(ends[-1] + _SEGMENT, np.int64), 0
+    for start in range(0, len(places), _PIECE_BYTES):
+        lengths = all_lengths[start : start + _PIECE_BYTES].astype(np.intp)
+        at = (places[start : start + _PIECE_BYTES] - lengths.cumsum() + lengths).repeat(lengths)
+        at += np.arange(len(at))
+        excerpt.decisions.take(at, out=decisions[done : done + len(at)], mode="wrap")
+        done += len(at)
+    decisions[done:] = _BLANK
+    return decisions, ends
 
 
-def _mix(
-    streams: Sequence[bytes],
-    code: ByteCode,
-    tables: np.ndarray | Excerpt,
-    mixer: Mixer,
-    learn: bool,
-) -> np.ndarray:
-    segments, ends = _predictions(streams, code, tables)
-    starts, nats = np.append(0, ends[:-1]), np.zeros(len(streams))
+def _mix(decisions: np.ndarray, ends: np.ndarray, mixer: Mixer, learn: bool) -> np.ndarray:
+    segments = sliding_window_view(decisions, _SEGMENT)
+    starts, nats = np.append(0, ends[:-1]), np.zeros(len(ends))
     # These describe the texts that have not ended yet, as do the adjustments and the own weights.
-    texts, sizes = np.arange(len(streams)), ends - starts
-    adjustments = np.zeros((len(ORDERS), len(streams), 1), np.float32)
+    texts, sizes = np.arange(len(ends)), ends - starts
+    adjustments = np.zeros((len(ORDERS), len(ends), 1), np.float32)
     weights, corrections = mixer.weights[:, None], mixer.corrections
     if not learn:
-        weights = np.repeat(weights, len(streams), axis=1)
+        weights = np.repeat(weights, len(ends), axis=1)
         # The view restores NumPy's own dtype: ``add.at`` is far slower on an unpickled one.
-        corrections = np.tile(corrections, len(streams)).view(np.float32)
-    first_gates, shortest = _GATES * texts[:, None], sizes.min()
+        corrections = np.tile(corrections, len(ends)).view(np.float32)
+    first_gates, shortest = np.repeat(_GATES * texts, _SEGMENT), sizes.min()
+    first_cells = (len(mixer.corrections) * texts[:, None]).astype(np.int32)
+    rates = _rates(np.arange(_SEGMENT * (len(ends) if learn else 1) + 1))
+    gate_rates = rates / _SCALE
     for read in range(0, sizes.max(), _SEGMENT):
         segment = segments[starts + read]
         if some_end := shortest <= read + _SEGMENT:
-            outside = np.arange(read, read + _SEGMENT) >= sizes[:, None]
-            segment[outside] = _BLANK
-        segment = segment.view(_DECISION)
-        inputs = segment["inputs"].transpose(2, 0, 1).astype(np.float32, order="C")
+            blanks = np.maximum(read + _SEGMENT - sizes, 0)
+            for row in blanks.nonzero()[0]:
+                segment[row, -blanks[row] :] = _BLANK
+        segment, shape = segment.ravel().view(_DECISION), segment.shape
+        inputs = segment["inputs"].T.astype(np.float32, order="C")
         sign, gates = segment["sign"].astype(np.float32), segment["gate"].astype(np.intp)
-        own_gates = gates + first_gates[: len(texts)]
+        map_cells = segment["row"].astype(np.int32)
+        own_gates = np.add(gates, first_gates[: len(gates)], None if learn else gates)
 
         weighted = (weights + adjustments).reshape(len(ORDERS), -1).take(own_gates, 1, mode="wrap")
         weighted *= inputs
         log_odds = np.add.reduce(weighted)
+        # What is freed early is used again while it is still in the processor's cache.
+        del segment, own_gates, weighted
         log_odds /= _SCALE
         log_odds.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=log_odds)
-        map_cells = (segment["row"] + (log_odds + _MAP_STEPS / 2).astype(np.int16)).astype(np.intp)
+        map_cells += (log_odds + _MAP_STEPS / 2).astype(np.int32)
         if not learn:
-            map_cells += len(mixer.corrections) * texts[:, None]
+            map_cells = (map_cells.reshape(shape) + first_cells).ravel()
+        map_cells = map_cells.astype(np.intp)
         log_odds += corrections.take(map_cells, mode="wrap")
 
-        surprise = np.exp(-sign * log_odds)
-        surprise += 1
-        if some_end:
-            surprise[outside] = 1
-        nats[texts] += np.add.reduce(np.log(surprise), axis=1)
-        error = sign - sign / surprise
+        log_odds *= sign
+        surprise = np.exp(np.negative(log_odds, log_odds), log_odds)
+        # A blank has no sign, and so costs nothing.
+        surprise += np.abs(sign) if some_end else 1
+        nats[texts] += np.add.reduce(np.log(surprise).reshape(shape), axis=1)
+        error = np.subtract(sign, np.divide(sign, surprise, surprise), surprise)
 
-        gradients = np.einsum("ptd,td->pt", inputs, error) / _SCALE
+        gradients = np.einsum("ptd,td->pt", inputs.reshape(-1, *shape), error.reshape(shape))
+        gradients /= _SCALE
         adjustments[..., 0] += _TEXT_RATE * gradients.clip(-_MAX_GRADIENT, _MAX_GRADIENT)
-        gates = (gates if learn else own_gates).ravel()
         uses = np.bincount(gates, minlength=weights[0].size)
         if some_end:
-            uses[::_GATES] -= np.count_nonzero(outside, axis=None if learn else 1)
+            uses[::_GATES] -= blanks.sum() if learn else blanks
         inputs *= error
-        changes = np.array([np.bincount(gates, own.ravel(), len(uses)) for own in inputs])
-        changes *= _rates(uses) / _SCALE
+        changes = _sums_by_gate(inputs, gates, len(uses))
+        changes *= gate_rates.take(uses, mode="wrap")
         weights += changes.reshape(weights.shape)
-        map_cells, error = map_cells.ravel(), error.ravel()
         if learn:
-            error *= _rates(np.bincount(map_cells).take(map_cells, mode="wrap"))
+            error *= rates.take(np.bincount(map_cells), mode="wrap").take(map_cells, mode="wrap")
         else:
             # One text's segment is too short to overshoot, so its step needs no damping.
             error *= _SHARED_RATE
         np.add.at(corrections, map_cells, error.view(np.float32))
+        del inputs, sign, gates, map_cells
 
         if some_end:
             left = sizes > read + _SEGMENT
             texts, starts, sizes = texts[left], starts[left], sizes[left]
+            first_cells = first_cells[left]
             adjustments, shortest = adjustments.compress(left, 1), sizes.min(initial=ends[-1])
             weights = weights if learn else weights.compress(left, 1)
     return nats / np.log(2)
 
 
+def _sums_by_gate(values: np.ndarray, gates: np.ndarray, size: int) -> np.ndarray:
+    """Add up each row of ``values`` by gate. As complex numbers, two rows take only one pass."""
+    half = len(values) // 2
+    sums, both = np.zeros((half, size), np.complex128), np.empty(len(gates), np.complex128)
+    for row in range(half):
+        both.real, both.imag = values[row], values[half + row]
+        np.add.at(sums[row], gates, both)
+    return np.concatenate([sums.real, sums.imag])
+
+
 def _rates(uses: np.ndarray) -> np.ndarray:
     """The step sizes for cells that so many decisions share, damped where they are many."""
     return 8 * _SHARED_RATE / (uses + 8.0)

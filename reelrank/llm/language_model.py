@@ -11,17 +11,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrays import from_blobs, opens_group, text_chunks, to_blobs
+from reelrank.llm.arrays import (
+    bounds_of,
+    from_blobs,
+    opens_group,
+    slices_by_size,
+    text_chunks,
+    to_blobs,
+)
 from reelrank.llm.blocks import BLOCK_BYTES, Blocks, block_count, block_documents, document_blocks
 from reelrank.llm.context_mixing import (
+    NO_EVENTS,
     ORDERS,
     ByteCode,
     Excerpt,
@@ -35,6 +45,7 @@ from reelrank.llm.context_mixing import (
     history_hashes,
     left_out_log_odds,
     log_odds_table,
+    merge_tallies,
     token_stream,
 )
 from reelrank.llm.frames import (
@@ -47,6 +58,7 @@ from reelrank.llm.frames import (
     whole_text,
 )
 from reelrank.operators.batches import Batches, map_batches, send_code_along
+from reelrank.storage.scratch import saved_in_parts
 
 WARM_UP_TEXTS = 256
 MAX_BROADCAST_BYTES = 64 << 20
@@ -56,6 +68,8 @@ _CELLS_PER_HISTORY = 8
 _SKETCH_SIZE = 4096
 # Blocks are scored in up to this many waves, and a wave's shuffle files are freed before the next.
 _WAVES = 8
+# For more waves than this, it is cheaper to save the texts by wave than to read all for each.
+_MAX_SCANS = 4
 # The mixer learns on at least this many blocks, so that most counts remain when one is left out.
 _MIN_BLOCKS = 8
 _TEXT_OVERHEAD = 64
@@ -67,7 +81,14 @@ _MAX_COUNTED_BYTES = 1 << 28
 # The counts of this many tasks are added up first, so that no task receives those of all.
 _FAN_IN = 1024
 _COUNTS = "predictor INT, part INT, payload BINARY"
-_LOOKUPS = "part INT, block INT, predictor INT, payload BINARY"
+# A request has 32 bits per event. Those above the event's own hold how often the block has it, and
+# numbers too large for them follow in ``many``.
+_EVENT_BITS = _PART_BITS + 8
+_MANY = (1 << 32 - _EVENT_BITS) - 1
+# A part answers about this many events at a time, whichever blocks they come from.
+_ANSWERED_EVENTS = 1 << 13
+_REPLIES = "part INT, block INT, predictor INT, payload BINARY"
+_REQUESTS = f"{_REPLIES}, many BINARY"
 _COSTS = "doc_id LONG, text_hash LONG, bits DOUBLE, bytes LONG"
 _PART_SHAPE = (len(ORDERS), 1 << _PART_BITS, 2)
 
@@ -164,29 +185,21 @@ def _costs_by_block(documents: DataFrame, model: LanguageModel) -> DataFrame:
     code, mixer, table_bits = model.code, model.mixer, model.table_bits
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
-        streams, requests = _streams(block_documents(block)["text"]), []
-        for predictor, events in enumerate(distinct_events(streams, code, table_bits)):
-            parts, bounds = _part_bounds(events)
-            # Within a part, the predictors' tables lie end to end.
-            local = events.astype(np.uint32) & (1 << _PART_BITS + 8) - 1
-            columns = {
-                "part": parts,
-                "block": np.full(len(parts), key[0].as_py(), np.int32),
-                "predictor": np.full(len(parts), predictor, np.int32),
-                "payload": to_blobs(local | predictor << _PART_BITS + 8, bounds),
-            }
-            requests.append(pa.table(columns))
-        return pa.concat_tables(requests)
+        asked = distinct_events(_streams(block_documents(block)["text"]), code, table_bits)
+        return pa.concat_tables(_requests(key[0].as_py(), *own) for own in enumerate(asked))
 
     def answer(requests: pa.Table, part: pa.Table) -> pa.Table:
+        tables = np.zeros(_PART_SHAPE[:2], np.int8)
+        if part.num_rows and requests.num_rows:
+            tables = _part_tables(part["tables"][0].as_py())
+        requests = requests.sort_by("predictor")
         events, bounds = from_blobs(requests["payload"], np.uint32)
-        positions, cells = decision_cells(events, code)
-        if part.num_rows:
-            values = _part_tables(part["tables"][0].as_py()).take(cells)
-        else:
-            values = np.zeros(len(cells), np.int8)
-        replies = to_blobs(values, positions.searchsorted(bounds))
-        return requests.drop_columns("payload").append_column("payload", replies)
+
+        def look_up(predictor: int, some: slice, rows: np.ndarray) -> tuple:
+            positions, cells = decision_cells(events[some], code)
+            return tables[predictor].take(cells, mode="wrap"), positions.searchsorted(rows)
+
+        return _replies(requests, bounds, look_up)
 
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
         block = block_documents(block)
@@ -204,17 +217,14 @@ def _fit_mixer(
     """The mean, by bytes, of the mixers that all blocks learn from the other blocks' counts."""
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
-        tallies = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * len(ORDERS)
+        tallies = [NO_EVENTS] * len(ORDERS)
         all_copies = block["copies"].to_numpy().astype(np.int64)
         for copies in np.unique(all_copies):
             texts = block["text"].filter(all_copies == copies).combine_chunks()
-            for streams in map(_streams, text_chunks(texts, _CHUNK_BYTES)):
-                fresh = event_tallies(streams, code, table_bits)
-                for index, (events, repeats) in enumerate(fresh):
-                    tallies[index] = _merge_tallies(tallies[index], (events, repeats * copies))
-        requests = pa.Table.from_batches(list(map(_tally_rows, range(len(ORDERS)), tallies)))
-        number = pa.array(np.full(requests.num_rows, key[0].as_py(), np.int32))
-        return requests.select(["part", "predictor", "payload"]).add_column(1, "block", number)
+            for streams in map(_streams, text_chunks(texts, 2 * _CHUNK_BYTES)):
+                tallies = list(event_tallies(streams, code, table_bits, tallies, copies))
+        number = key[0].as_py()
+        return pa.concat_tables(_requests(number, index, *own) for index, own in enumerate(tallies))
 
     def answer(requests: pa.Table, part: pa.Table) -> pa.Table:
         cells = totals = np.zeros(0, np.int64)
@@ -224,13 +234,14 @@ def _fit_mixer(
         counts = np.zeros(_PART_SHAPE, np.min_scalar_type(totals.max(initial=0)))
         counts.reshape(-1)[cells] = totals
         requests = requests.sort_by("predictor")
-        asked = zip(requests["predictor"].to_numpy(), requests["payload"].to_numpy(), strict=True)
-        replies = [
-            left_out_log_odds(counts[predictor], *_unpack(payload), code).tobytes()
-            for predictor, payload in asked
-        ]
-        payloads = pa.array(replies, pa.binary())
-        return requests.drop_columns("payload").append_column("payload", payloads)
+        events, bounds = from_blobs(requests["payload"], np.uint32)
+        repeats = (events >> _EVENT_BITS).astype(counts.dtype)
+        repeats[repeats == _MANY] = from_blobs(requests["many"], np.int64)[0]
+
+        def look_up(predictor: int, some: slice, rows: np.ndarray) -> tuple:
+            return left_out_log_odds(counts[predictor], events[some], repeats[some], rows, code)
+
+        return _replies(requests, bounds, look_up)
 
     def learn(block: pa.Table, replies: pa.Table) -> pa.Table:
         streams, mixer = _streams(block_documents(block)["text"]), Mixer.neutral()
@@ -258,6 +269,45 @@ def _fit_mixer(
     return mixer
 
 
+def _requests(
+    block: int, predictor: int, events: np.ndarray, repeats: np.ndarray | None = None
+) -> pa.Table:
+    """A block's sorted events and any repeats of them, in one row for each part."""
+    parts, bounds = _part_bounds(events)
+    packed = events.astype(np.uint32) & (1 << _EVENT_BITS) - 1
+    many = pa.nulls(len(parts), pa.binary())
+    if repeats is not None:
+        packed |= np.minimum(repeats, _MANY).astype(np.uint32) << _EVENT_BITS
+        frequent = np.flatnonzero(repeats >= _MANY)
+        many = to_blobs(repeats[frequent].astype(np.int64), frequent.searchsorted(bounds))
+    columns = {
+        "part": parts,
+        "block": np.full(len(parts), block, np.int32),
+        "predictor": np.full(len(parts), predictor, np.int32),
+        "payload": to_blobs(packed, bounds),
+        "many": many,
+    }
+    return pa.table(columns)
+
+
+def _replies(requests: pa.Table, bounds: np.ndarray, look_up: Callable) -> pa.Table:
+    """Answer a part's requests, which are in order of predictor and have events within ``bounds``.
+
+    ``look_up`` gets a predictor, a slice of the events and the bounds of the rows within it. It
+    returns the log-odds and the bounds of the rows among those.
+    """
+    values, sizes = [np.zeros(0, np.int8)], np.zeros(requests.num_rows, np.int64)
+    firsts = requests["predictor"].to_numpy().searchsorted(np.arange(len(ORDERS) + 1))
+    for predictor, (first, end) in enumerate(pairwise(firsts)):
+        for rows in slices_by_size(np.diff(bounds[first : end + 1]), _ANSWERED_EVENTS):
+            own = bounds[first + rows.start : first + rows.stop + 1]
+            found, found_bounds = look_up(predictor, slice(own[0], own[-1]), own - own[0])
+            values.append(found)
+            sizes[first:end][rows] = found_bounds[1:] - found_bounds[:-1]
+    payloads = to_blobs(np.concatenate(values), bounds_of(sizes))
+    return requests.drop_columns(["payload", "many"]).append_column("payload", payloads)
+
+
 def _excerpt(streams: list[bytes], replies: pa.Table, code: ByteCode, table_bits: int) -> Excerpt:
     replies = replies.sort_by([("predictor", "ascending"), ("part", "ascending")])
     return Excerpt.of(streams, code, table_bits, from_blobs(replies["payload"], np.int8)[0])
@@ -276,18 +326,20 @@ def _in_waves(
     def outcome(rows: DataFrame) -> DataFrame:
         # Both passes over the blocks read the same shuffle files.
         texts = in_even_groups(rows, "block")
-        requests = in_even_groups(texts.applyInArrow(ask, _LOOKUPS), "part")
+        requests = in_even_groups(texts.applyInArrow(ask, _REQUESTS), "part")
         by_part = requests.cogroup(in_even_groups(parts, "part"))
-        replies = in_even_groups(by_part.applyInArrow(answer, _LOOKUPS), "block")
+        replies = in_even_groups(by_part.applyInArrow(answer, _REPLIES), "block")
         return save_step(texts.cogroup(replies).applyInArrow(conclude, schema))
 
     cores = parts.sparkSession.sparkContext.defaultParallelism
     per_wave = cores * max(math.ceil(blocks.count / (_WAVES * cores)), 2)
-    waves = (
-        blocks.rows.where(F.col("block").between(first, first + per_wave - 1))
-        for first in range(0, blocks.count, per_wave)
-    )
-    return reduce(DataFrame.unionByName, map(outcome, waves))
+    count = math.ceil(blocks.count / per_wave)
+    rows = blocks.rows.withColumn("wave", F.floor(F.col("block") / per_wave))
+    with ExitStack() as cleanup:
+        if count > _MAX_SCANS:
+            rows = cleanup.enter_context(saved_in_parts(rows, "wave"))
+        waves = (rows.where(F.col("wave") == wave).drop("wave") for wave in range(count))
+        return reduce(DataFrame.unionByName, map(outcome, waves))
 
 
 @dataclass(frozen=True)
@@ -311,17 +363,17 @@ def _survey(texts: DataFrame) -> tuple[ByteCode, int]:
     """
 
     def read(batches: Batches) -> Batches:
-        kept, tally = np.zeros(0, np.int64), (np.zeros(0, np.int64),) * 2
+        kept, tally = np.zeros(0, np.int64), (np.zeros(0, np.uint64),) * 2
         for batch in batches:
             for streams in map(_streams, text_chunks(batch["text"], _CHUNK_BYTES // 4)):
-                tally = _merge_tallies(tally, _tally(byte_triples(streams)))
+                tally = merge_tallies([tally, _tally(byte_triples(streams))])
                 hashes = history_hashes(streams).view(np.int64)
                 if len(kept) == _SKETCH_SIZE:
                     hashes = hashes[hashes < kept[-1]]
                 hashes = np.sort(np.concatenate([kept, hashes]))
                 kept = hashes[opens_group(hashes)][:_SKETCH_SIZE]
         for is_hash, (keys, repeats) in (False, tally), (True, (kept, np.ones_like(kept))):
-            columns = [np.full(len(keys), is_hash), keys, repeats]
+            columns = [np.full(len(keys), is_hash), keys.view(np.int64), repeats.view(np.int64)]
             yield pa.record_batch(columns, ["is_hash", "key", "repeats"])
 
     found = map_batches(texts, read, "is_hash BOOLEAN, key LONG, repeats LONG")
@@ -369,7 +421,7 @@ def _decision_counts(texts: DataFrame, code: ByteCode, table_bits: int) -> DataF
     def expand(key: tuple, batches: Batches) -> Batches:
         counts = np.zeros(_PART_SHAPE, np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in batch.sort_by("predictor").to_pylist():
                 count_decisions(counts[row["predictor"]], *_unpack(row["payload"]), code)
         for predictor, own in enumerate(counts.reshape(len(ORDERS), -1)):
             if len(cells := np.flatnonzero(own > 0)):
@@ -383,18 +435,17 @@ def _decision_counts(texts: DataFrame, code: ByteCode, table_bits: int) -> DataF
 
 def _count_events(batches: Batches, code: ByteCode, table_bits: int) -> Batches:
     """Count a task's events. A tally has the sorted events and how often each of them came."""
-    empty = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-    tallies, counted = [empty] * len(ORDERS), 0
+    tallies, counted = [NO_EVENTS] * len(ORDERS), 0
 
     def flush() -> Batches:
         for predictor, tally in enumerate(tallies):
             yield _tally_rows(predictor, tally)
-            tallies[predictor] = empty
+            tallies[predictor] = NO_EVENTS
 
     for batch in batches:
         for streams in map(_streams, text_chunks(batch["text"], 2 * _CHUNK_BYTES)):
-            for predictor, tally in enumerate(event_tallies(streams, code, table_bits)):
-                tallies[predictor] = _merge_tallies(tallies[predictor], tally)
+            for predictor, tally in enumerate(event_tallies(streams, code, table_bits, tallies)):
+                tallies[predictor] = tally
             counted += sum(map(len, streams))
             held = sum(len(events) for events, _ in tallies)
             if held > _MAX_EVENTS or counted > _MAX_COUNTED_BYTES:
@@ -405,7 +456,7 @@ def _count_events(batches: Batches, code: ByteCode, table_bits: int) -> Batches:
 
 def _part_bounds(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The parts that sorted events fall in, and the bounds of each part's events."""
-    parts = events >> (_PART_BITS + 8)
+    parts = events >> _EVENT_BITS
     starts = np.flatnonzero(opens_group(parts))
     return parts[starts].astype(np.int32), np.append(starts, len(events))
 
@@ -416,18 +467,6 @@ def _tally(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return events[starts], np.diff(starts, append=len(events)).astype(np.uint32)
 
 
-def _merge_tallies(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]:
-    events, repeats = map(np.concatenate, zip(first, second, strict=True))
-    if not len(first[0]):
-        return events, repeats
-    order = np.argsort(events, kind="stable")
-    events, repeats = events[order], repeats[order]
-    opens = opens_group(events)
-    seconds = np.flatnonzero(~opens)
-    repeats[seconds - 1] += repeats[seconds]
-    return events[opens], repeats[opens]
-
-
 def _tally_rows(predictor: int, tally: tuple) -> pa.RecordBatch:
     events, repeats = tally
     parts, bounds = _part_bounds(events)

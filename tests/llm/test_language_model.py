@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from copy import deepcopy
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -145,6 +146,61 @@ def test_shared_histories_change_no_count_and_no_score(letters):
         assert (code_lengths(streams, code, excerpt, mixers[1], learn) == expected).all()
 
 
+def test_an_excerpt_gives_the_scores_of_the_tables_for_bytes_with_long_codes():
+    # Made-up noise, under a code for text in which each letter is half as frequent as the next.
+    random, letters = Random(6), "abcdefghijklmnop"
+    code = ByteCode.fit(np.array(list(letters.encode())), 1024 << np.arange(len(letters)))
+    noise = ["".join(random.choices(letters + " ξ字", k=size)) for size in (300, 40_000, 0)]
+    streams = [token_stream(text.encode()) for text in noise]
+    assert {1, 8, 9} < set(code.lengths[code.symbols(np.frombuffer(streams[1], np.uint8))])
+    tables = np.random.default_rng(6).integers(-127, 128, (4, 1 << 18), np.int8)
+    found = code_lengths(streams, code, excerpt_from(tables, streams, code), Mixer.neutral())
+    assert (found == code_lengths(streams, code, tables, Mixer.neutral())).all()
+
+
+def test_blocks_that_are_answered_together_each_miss_only_their_own_counts(spark, corpus):
+    corpus = [*corpus, *["snow fell " * times for times in (62, 63, 64, 300, 70_000)]]
+    model = train_language_model(texts(spark, enumerate(corpus)))
+    streams = [token_stream(text.encode()) for text in corpus]
+    block = F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(8)).alias("block")
+    blocks = dict(texts(spark, enumerate(corpus)).select("doc_id", block).collect())
+    weights, sizes = [], []
+    for number in range(8):
+        own = [stream for row, stream in enumerate(streams) if blocks[row] == number]
+        others = [stream for row, stream in enumerate(streams) if blocks[row] != number]
+        counts, mixer = np.zeros((*model.tables.shape, 2), np.int64), Mixer.neutral()
+        for table, events in zip(counts, context_events(others, model.code, model.table_bits)):
+            count_decisions(table, events, np.ones(len(events), np.int64), model.code)
+        code_lengths(own, model.code, log_odds_table(counts), mixer, learn=True)
+        weights.append(mixer.weights)
+        sizes.append(sum(map(len, own)))
+    assert model.mixer.weights == pytest.approx(np.average(weights, 0, sizes), abs=1e-7)
+
+
+def test_more_waves_of_blocks_do_not_read_the_texts_more_often(spark, corpus, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    documents = texts(spark, enumerate(corpus))
+    counted = documents.mapInArrow(count_rows, documents.schema)
+    train_language_model(counted)
+    for_one_wave = read.value
+    blocks = 10 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(language_model, "block_count", lambda *sizes: blocks)
+    saved = train_language_model(counted).mixer
+    assert read.value - for_one_wave == for_one_wave
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("wave=*"))
+
+    monkeypatch.setattr(language_model, "_MAX_SCANS", blocks)
+    scanned = train_language_model(documents).mixer
+    assert (saved.weights == scanned.weights).all()
+    assert (saved.corrections == scanned.corrections).all()
+
+
 def test_the_byte_code_knows_a_script_that_only_one_text_has(spark, corpus):
     rare = "ξένο"
     code = train_language_model(texts(spark, enumerate([*corpus, rare])), warm_up_texts=1).code
